@@ -17,7 +17,9 @@ from stayscore.sources.workspace import Workspace
 
 def validate_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """A verdict on every delivered file, before any of it reaches training."""
-    return validate_deliveries(from_table(read_table(spark, data_dir, "export_files")), Workspace(spark, out_dir), strict)
+    delivered = from_table(read_table(spark, data_dir, "export_files"))
+    verdicts = validate_deliveries(delivered, Workspace(spark, out_dir), strict)
+    return verdicts.select("file_id", "status", "missing_columns", "extra_columns", "n_rows", "n_bad_rows")
 
 
 def validate_deliveries(delivered: Deliveries, out: Workspace, strict: bool = False) -> DataFrame:
@@ -26,7 +28,7 @@ def validate_deliveries(delivered: Deliveries, out: Workspace, strict: bool = Fa
     verdicts = out.table("verdicts").replace(csv_checks.verdicts(delivered.files, bad))
     if strict and (refused := verdicts.where(F.col("status") != "ok").orderBy("path", "file_id").first()):
         raise DatasetRefused(f"{refused.path} is refused ({refused.status}); all verdicts are in {out.path('verdicts')}")
-    return verdicts.select("file_id", "status", "missing_columns", "extra_columns", "n_rows", "n_bad_rows")
+    return verdicts
 
 
 def export_cell_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
