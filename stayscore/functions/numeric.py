@@ -97,7 +97,7 @@ def _written_out(size: Column) -> Column:
         )
 
     candidates = F.array(*[F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)])
-    exact = F.filter(candidates, lambda text: text.cast("double") == size)
+    exact = F.filter(candidates, lambda text: text.try_cast("double") == size)
     return F.get(F.transform(exact, move_point), 0)
 
 

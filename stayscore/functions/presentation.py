@@ -56,7 +56,7 @@ def value_text(feature: Column, value: Column) -> Column:
     code_book = _look_up({field.name: list(field.labels) for field in RAW_FIELDS if field.coded}, feature)
     return F.coalesce(
         F.get(code_book, F.when(is_whole(value), value.try_cast("int"))),
-        F.when(feature == "monthly_charges", F.format_string("$%.0f", F.round(value))),
+        F.when(feature == "monthly_charges", F.concat(F.lit("$"), plain_decimal(F.round(value)))),
         F.concat_ws("", plain_decimal(value), _look_up(_UNITS, feature)),
     )
 
