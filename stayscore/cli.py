@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from stayscore import plans, streaming
+from stayscore.catalog import all_jobs
 from stayscore.model.grids import GRIDS, Candidate
 from stayscore.model.saved import ModelUnavailable, PromotionRefused, load_model, promote
 from stayscore.operators.validation import DatasetRefused
-from stayscore.plans import drift, exports, lifecycle, scoring, training
+from stayscore.plans import drift, evaluation, exports, lifecycle, scoring, training
 from stayscore.session import build_session
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources import deliveries, files
@@ -24,7 +22,6 @@ from stayscore.sources.tables import read_as
 from stayscore.sources.workspace import Workspace
 from stayscore.streaming.runner import Pace
 
-Job = Callable[..., DataFrame]
 _GRIDS = GRIDS | {"untuned": (Candidate(),)}
 _DATASET = "a Parquet table, a CSV file or a folder of CSV files"
 _OPTIONS = {
@@ -50,26 +47,10 @@ _OPTIONS = {
 }
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir, ...)`` in the job packages, by name."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give each delivered CSV file a verdict."""
-    exports.validate_deliveries(_deliveries(spark, args.files), Workspace(spark, args.out), args.strict).show(truncate=False)
+    verdicts = exports.validate_deliveries(_deliveries(spark, args.files), Workspace(spark, args.out), args.strict)
+    verdicts.show(truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +70,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate a saved model on the holdout."""
     model = load_model(spark, args.model)
-    result = training.evaluate(model, read_dataset(spark, args.data), Workspace(spark, args.reports), args.settings)
+    result = evaluation.evaluate(model, read_dataset(spark, args.data), Workspace(spark, args.reports), args.settings)
     result.show(truncate=False, vertical=True)
 
 

@@ -23,7 +23,7 @@ def seconds(count: Column | int) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Fractional seconds since 1970."""
-    return (as_column(ts) - moment(_EPOCH)).cast("decimal(18,6)").cast("double")
+    return F.call_function("div", as_column(ts) - moment(_EPOCH), F.expr("INTERVAL 1 MICROSECOND")) / 1e6
 
 
 def from_epoch_seconds(whole_seconds: Column) -> Column:

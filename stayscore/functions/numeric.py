@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+import string
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -70,9 +71,11 @@ def numeral(text: Column | str) -> Column:
     """The finite double that the text spells, else null.
 
     A plain cast is too lenient: it also takes ``NaN``, ``inf``, ``1d`` and hexadecimal floats.
+    Codes are single digits, which need neither the pattern nor the cast.
     """
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{NUMERAL}\z"), finite(text.try_cast("double")))
+    digit = F.when(text.isin(*string.digits), (F.ascii(text) - ord("0")).cast("double"))
+    return digit.when(text.rlike(rf"\A{NUMERAL}\z"), finite(text.try_cast("double")))
 
 
 def plain_decimal(value: Column) -> Column:

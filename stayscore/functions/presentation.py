@@ -39,12 +39,12 @@ def percent_text(probability: Column) -> Column:
     return F.format_string("%.1f%%", F.round(probability, 3) * 100)
 
 
-def alert_levels() -> list[Column]:
-    """error_level and churn_level, from the columns error_pct and churn_pct."""
-    return [
-        graded("error_pct", ERROR_PERCENT_LEVELS, "green").alias("error_level"),
-        graded("churn_pct", CHURN_PERCENT_LEVELS, "green").alias("churn_level"),
-    ]
+def alert_levels(error_pct: Column, churn_pct: Column) -> dict[str, Column]:
+    """The traffic lights for an error rate and a churn rate, both in percent."""
+    return {
+        "error_level": graded(error_pct, ERROR_PERCENT_LEVELS, "green"),
+        "churn_level": graded(churn_pct, CHURN_PERCENT_LEVELS, "green"),
+    }
 
 
 def display_name(feature: Column) -> Column:

@@ -16,6 +16,7 @@ import stayscore.model
 from stayscore.model.trees import Trees, sigmoid
 from stayscore.operators.classification import LOSS_EPSILON, f1_score
 from stayscore.schema import DECISION_THRESHOLD, FEATURES
+from stayscore.session import shuffle_partitions
 
 # Task code is sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(stayscore.model)
@@ -37,8 +38,12 @@ def batched(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[Column
             return pa.array(result)
         return pa.ListArray.from_arrays(np.arange(0, result.size + 1, len(result), dtype=np.int32), result.T.ravel())
 
-    # Marked so that the optimizer does not copy the call into filters and evaluate the model twice.
-    return F.arrow_udf(apply_model, result_type).asNondeterministic()(*inputs)
+    return model_call(apply_model, result_type, inputs)
+
+
+def model_call(compute: Callable[..., pa.Array], result_type: str, inputs: Sequence[Column | str]) -> Column:
+    """A call of a function over Arrow arrays, marked so that the optimizer does not repeat it inside filters."""
+    return F.arrow_udf(compute, result_type).asNondeterministic()(*inputs)
 
 
 def with_probability(features: DataFrame, trees: Trees) -> DataFrame:
@@ -99,7 +104,7 @@ def shuffled_f1(labelled: DataFrame, trees: Trees, seed: int) -> DataFrame:
         return pa.table([pa.array(FEATURES), *np.array(rows).T], names=["feature", *counts])
 
     n_blocks = max(math.ceil(labelled.count() / _ROWS_PER_SHUFFLE_BLOCK), 1)
-    tasks = min(n_blocks, int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(n_blocks, shuffle_partitions(labelled.sparkSession))
     return (
         labelled.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(n_blocks)))
         .repartition(tasks, "block")

@@ -6,16 +6,20 @@ A batch is a matrix with one row per feature, in ``FEATURES`` order, and one col
 from __future__ import annotations
 
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from stayscore.schema import FEATURES, RAW_FEATURES, SENIOR_AGE
 
+# The bit sets of this many customers stay in the processor's cache while they are combined.
+_ROWS_IN_CACHE = 256
+
 
 class Node(NamedTuple):
     """A split (at most the threshold goes left) or, without a feature, a leaf. Cover counts training rows."""
@@ -80,10 +84,13 @@ class Trees:
         one leaf per tree in common (Lucchese et al., QuickScorer, 2015).
         """
         edges, allowed, values = self._bit_tables
-        reached = np.full((batch.shape[1], allowed[0].shape[1]), 255, np.uint8)
-        for column, feature_edges, bit_sets in zip(self._prepared(batch), edges, allowed, strict=True):
-            reached &= bit_sets.take(np.searchsorted(feature_edges, column), axis=0)
-        leaf_bytes = iter(np.ascontiguousarray(reached.T))
+        intervals = [np.searchsorted(cuts, column) for cuts, column in zip(edges, self._prepared(batch), strict=True)]
+        reached = np.empty((allowed[0].shape[1], batch.shape[1]), np.uint8)
+        for start in range(0, batch.shape[1], _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            bit_sets = (table.take(found[rows], axis=0) for table, found in zip(allowed, intervals, strict=True))
+            reached[:, rows] = reduce(operator.iand, bit_sets).T
+        leaf_bytes = iter(reached)
         for first, *others in values:
             yield sum((table.take(next(leaf_bytes)) for table in others), first.take(next(leaf_bytes)))
 

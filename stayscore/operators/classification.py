@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import quantile_sketch, ratio_or_zero
-from stayscore.operators.frames import fan_out, named, record
+from stayscore.functions.structs import fan_out, named, record
 from stayscore.operators.ordered import Ordering
 from stayscore.schema import DECISION_THRESHOLD
 
 # Probabilities are kept this far from 0 and 1, so that a sure but wrong score has a finite loss.
 LOSS_EPSILON = 2.0**-52
 HISTOGRAM_BINS = 50
+CONFUSION_CELLS = ("tp", "fp", "fn", "tn")
 # The measures that are compared between training and validation rows.
 OVERFIT_MEASURES = ("f1", "accuracy", "roc_auc")
 # Each class is summarized by this many quantiles; the area is then off by less than 0.0013.
@@ -35,8 +36,8 @@ def confusion_counts(positive: Column | None = None, negative: Column | None = N
     positive = F.col("churn") if positive is None else positive
     negative = 1 - positive if negative is None else negative
     flagged = F.col("probability") > DECISION_THRESHOLD
-    cells = {"tp": (flagged, positive), "fp": (flagged, negative), "fn": (~flagged, positive), "tn": (~flagged, negative)}
-    return {name: F.zeroifnull(F.sum(F.when(side, count))) for name, (side, count) in cells.items()}
+    cells = [F.when(side, count) for side in (flagged, ~flagged) for count in (positive, negative)]
+    return {name: F.zeroifnull(F.sum(cell)) for name, cell in zip(CONFUSION_CELLS, cells, strict=True)}
 
 
 def confusion(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def confusion(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def confusion_measures() -> dict[str, Column]:
     """Everything that follows from the columns tp, fp, fn and tn."""
-    tp, fp, fn, tn = (F.col(name).cast("double") for name in ("tp", "fp", "fn", "tn"))
+    tp, fp, fn, tn = (F.col(name).cast("double") for name in CONFUSION_CELLS)
     sensitivity, specificity = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
     determinant = tp * tn - fp * fn
     return {
@@ -162,7 +163,7 @@ def histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def per_class_report(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """From confusion counts: a row per class that occurs or is predicted, and their two averages."""
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
     total = tp + fp + fn + tn
 
     def measures(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
@@ -186,4 +187,13 @@ def per_class_report(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
             record(label="weighted avg", **weighted, support=total, shown=True),
         ]
     )
-    return counts.select(*groups, lines, ratio_or_zero(tp + tn, total).alias("accuracy")).where("shown").drop("shown")
+    accuracy = ratio_or_zero(tp + tn, total).alias("accuracy")
+    return counts.select(*groups, lines, accuracy).where("shown").drop("shown")
+
+
+def nested_report(counts: DataFrame) -> dict[str, dict[str, float]]:
+    """The ``per_class_report`` of one row of confusion counts, at most four lines, as members of a JSON report."""
+    return {
+        line.label: {"precision": line.precision, "recall": line.recall, "f1-score": line.f1, "support": line.support}
+        for line in per_class_report(counts, []).collect()
+    }

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import count_below, holds, quantile_sketch
 from stayscore.functions.p_values import chi_squared_tail, kolmogorov_tail
-from stayscore.operators.features import feature_values
-from stayscore.operators.frames import fan_out, record
+from stayscore.operators.features import feature_values, with_every_feature
+from stayscore.functions.structs import fan_out, record
 from stayscore.operators.ordered import Ordering
 from stayscore.schema import FEATURES, NUMERIC_FEATURES
 from stayscore.session import materialize
@@ -113,8 +113,7 @@ def _with_p_value(tests: DataFrame, p_value: Column) -> DataFrame:
 def jensen_shannon(aligned: DataFrame, periods: Sequence[str]) -> DataFrame:
     """The square root of the Jensen-Shannon divergence between the value shares."""
     p, q = F.col("base_here") / F.col("base_total"), F.col("cur") / F.col("cur_total")
-    matched = F.when(p > 0, p * F.log(2 * p / (p + q))).otherwise(0.0) + q * F.log(2 * q / (p + q))
-    divergence = (F.sum(matched) + math.log(2) * _unmatched_baseline() / F.max("base_total")) / 2
+    divergence = F.sum(_divergence_term(p, q)) + math.log(2) / 2 * _unmatched_baseline() / F.max("base_total")
     return _per_period(aligned, [*periods, "feature"], score=F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
 
@@ -156,8 +155,44 @@ def wasserstein(aligned: DataFrame, periods: Sequence[str]) -> DataFrame:
 def distances(counts: DataFrame, periods: Sequence[str]) -> DataFrame:
     """A ``score`` per period and feature: Wasserstein for numeric features, Jensen-Shannon for coded ones."""
     aligned = materialize(align(counts, periods))
-    is_numeric = F.col("feature").isin(*NUMERIC_FEATURES)
-    return wasserstein(aligned.where(is_numeric), periods).unionByName(jensen_shannon(aligned.where(~is_numeric), periods))
+    numeric, coded = aligned.where(_is_numeric()), aligned.where(~_is_numeric())
+    return wasserstein(numeric, periods).unionByName(jensen_shannon(coded, periods))
+
+
+def two_sample_distances(counts: DataFrame) -> DataFrame:
+    """The ``distances`` when there is just one current sample, from a row per feature and value with both counts.
+
+    Here one sort is enough: each value ends the gap between the distribution functions that lies before it, and
+    starts the next. Every feature gets a row; its score is null if a side is empty.
+    """
+    value, base, cur = F.col("value"), F.col("base"), F.col("cur")
+    ordering = Ordering.fitted(counts, ["feature"], ["value"])
+    placed = ordering.running_sums(counts.withColumn("mass", base * value), ["base", "cur", "mass"])
+    p, q, mean = F.try_divide(base, "base_total"), F.try_divide(cur, "cur_total"), F.try_divide("mass_total", "base_total")
+
+    def gap(base_count: Column, cur_count: Column) -> Column:
+        return F.abs(F.try_divide(base_count, "base_total") - F.try_divide(cur_count, "cur_total"))
+
+    base_upto, cur_upto = F.col("base_upto"), F.col("cur_upto")
+    area = F.abs(F.sum(value * (gap(base_upto - base, cur_upto - cur) - gap(base_upto, cur_upto))))
+    deviation = F.greatest(F.sqrt(F.sum(p * F.pow(value - mean, 2))), F.lit(_MIN_DEVIATION))
+    divergence = F.greatest(F.sum(_divergence_term(p, q)), F.lit(0.0))
+    score = F.when(_is_numeric(), area / deviation).otherwise(F.sqrt(divergence))
+    return with_every_feature(placed).groupBy("feature").agg(
+        F.when(_is_numeric(), "wasserstein").otherwise("jensen_shannon").alias("test"),
+        F.zeroifnull(F.sum(base)).alias("n_reference"),
+        F.zeroifnull(F.sum(cur)).alias("n_current"),
+        F.when((F.sum(base) > 0) & (F.sum(cur) > 0), score).alias("score"),
+    )
+
+
+def _is_numeric() -> Column:
+    return F.col("feature").isin(*NUMERIC_FEATURES)
+
+
+def _divergence_term(p: Column, q: Column) -> Column:
+    """What a value with these two shares adds to the Jensen-Shannon divergence."""
+    return sum(F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0.0) for share in (p, q)) / 2
 
 
 def with_verdicts(scores: DataFrame, periods: Sequence[str]) -> DataFrame:

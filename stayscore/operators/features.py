@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayscore.functions.numeric import all_of, holds, is_finite, round_even
 from stayscore.operators.validation import is_valid
 from stayscore.schema import FEATURES, RAW_FEATURES, SCALED_FEATURES, SENIOR_AGE
+from stayscore.session import small_frame
 
 # The (mean, population standard deviation) of each standardized feature.
 Scaling = Mapping[str, Sequence[float]]
@@ -57,6 +58,12 @@ def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
     return feature_values(rows, features, by).groupBy(*by, "feature", "value").agg(F.count("*").alias("n"))
 
 
+def with_every_feature(rows: DataFrame) -> DataFrame:
+    """Add an otherwise null row per feature, which keeps the feature in an aggregate when it has no values."""
+    placeholders = small_frame(rows.sparkSession, [(name,) for name in FEATURES], "feature string")
+    return rows.unionByName(placeholders.coalesce(1), allowMissingColumns=True)
+
+
 def fit_scaling(rows: DataFrame) -> Scaling:
     """Measure the features to standardize. A constant feature has a deviation of exactly 0."""
     moments = [

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import finite
-from stayscore.operators.frames import fan_out, record
+from stayscore.functions.structs import fan_out, record
 from stayscore.operators.series import interpolate
 
 # Upper bucket edges of the service's histograms; each also has a last bucket, +Inf.
@@ -20,6 +20,7 @@ INPUT_EDGES = {
     "monthly_charges": range(20, 101, 10),
     "num_tickets": range(9),
 }
+REQUEST_LABELS = ("method", "endpoint", "status")
 COUNTED_CODES = ("contract_type", "internet_service")
 LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The metric under which each outcome count is published.
@@ -42,6 +43,11 @@ def outcome_counts() -> dict[str, Column]:
     }
 
 
+def probability_summary() -> dict[str, Column]:
+    """Aggregates over ``of_successes("probability")``: how many there are, and their sum."""
+    return {"probability_count": F.count("probability"), "probability_sum": F.zeroifnull(F.sum("probability"))}
+
+
 def of_successes(name: str) -> Column:
     """The column where it is finite and the call succeeded, else null."""
     return F.when(F.col("prediction").isNotNull(), finite(name)).alias(name)
@@ -74,9 +80,9 @@ def observed_inputs() -> list[Column]:
     return [finite(f"inputs.{name}").alias(name) for name in INPUT_EDGES]
 
 
-def input_histograms() -> list[Column]:
+def input_histograms() -> dict[str, Column]:
     """Aggregates over ``observed_inputs``: one array of cumulative counts per input."""
-    return [cumulative_counts(name, edges).alias(name) for name, edges in INPUT_EDGES.items()]
+    return {name: cumulative_counts(name, edges) for name, edges in INPUT_EDGES.items()}
 
 
 def input_bucket_rows(histograms: DataFrame, *keys: str) -> DataFrame:

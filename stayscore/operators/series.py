@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stayscore.functions.clock import epoch_seconds, from_epoch_seconds
 from stayscore.functions.metric_text import bucket_edge, label_value
 from stayscore.functions.numeric import holds, is_finite
-from stayscore.operators.frames import named
+from stayscore.functions.structs import named
+from stayscore.operators.frames import with_parsed
 
 SERIES = ("instance_id", "metric", "label_set")
 # Panels are evaluated at every multiple of the scrape interval.
@@ -56,23 +57,26 @@ def _consecutive_pairs() -> Column:
     )
 
 
-def hourly_summaries(hours: DataFrame) -> DataFrame:
-    """Reduce ``hourly_samples`` to their count, their ends, and the increase and resets between those."""
-    pairs = F.col("pairs")
-    return hours.withColumn("pairs", _consecutive_pairs()).select(
-        *SERIES,
-        "hour_start",
-        F.size("samples").cast("bigint").alias("n_samples"),
-        F.element_at("samples", 1)["value"].alias("first_value"),
-        F.element_at("samples", -1)["ts"].alias("last_ts"),
-        F.element_at("samples", -1)["value"].alias("last_value"),
-        F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + rise(pair["value"], pair["previous"])).alias("increase"),
-        F.size(F.filter(pairs, lambda pair: pair["value"] < pair["previous"])).cast("bigint").alias("n_resets"),
-    )
+def with_hour_summary(hours: DataFrame) -> DataFrame:
+    """Add to ``hourly_samples`` their count, their ends, and the increase and resets between those."""
+
+    def add_rise(total: Column, pair: Column) -> Column:
+        return total + rise(pair["value"], pair["previous"])
+
+    first, last = F.element_at("samples", 1), F.element_at("samples", -1)
+    summary = {
+        "n_samples": F.size("samples").cast("bigint"),
+        "first_value": first["value"],
+        "last_ts": last["ts"],
+        "last_value": last["value"],
+        "increase": F.aggregate("pairs", F.lit(0.0), add_rise),
+        "n_resets": F.size(F.filter("pairs", lambda pair: pair["value"] < pair["previous"])).cast("bigint"),
+    }
+    return hours.withColumn("pairs", _consecutive_pairs()).withColumns(summary).drop("pairs")
 
 
 def with_carried_rise(summaries: DataFrame) -> DataFrame:
-    """Add to ``hourly_summaries`` the rise that leads into each hour, and count all its rises in ``n_rises``."""
+    """Add to ``with_hour_summary`` the rise that leads into each hour, and count all its rises in ``n_rises``."""
     first, previous = F.col("first_value"), F.col("previous")
     return summaries.withColumn("previous", _previous_hour("last_value")).withColumns(
         {
@@ -83,10 +87,24 @@ def with_carried_rise(summaries: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """Each distinct finite sample with the named labels and its series' ``previous`` value, null for the first."""
-    hours = hourly_samples(samples).withColumns({name: label_value(F.col("label_set"), name) for name in labels})
-    keys = [*SERIES, "hour_start", *labels]
+def lifetime_totals(summaries: DataFrame) -> DataFrame:
+    """Each series' sample count, last sample, whole increase and resets, from all its ``with_hour_summary`` rows."""
+    return (
+        with_carried_rise(summaries)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum("n_samples").alias("n_samples"),
+            F.max("last_ts").alias("last_ts"),
+            F.max_by("last_value", "last_ts").alias("last_value"),
+            F.sum("increase").alias("total_increase"),
+            F.sum("n_resets").alias("n_resets"),
+        )
+    )
+
+
+def with_previous(hours: DataFrame) -> DataFrame:
+    """``hourly_samples`` as a row per sample, with its series' ``previous`` value; null for the first."""
+    keys = [name for name in hours.columns if name != "samples"]
     first, last = F.element_at("samples", 1), F.element_at("samples", -1)
     openers = hours.select(*keys, first["ts"].alias("ts"), first["value"].alias("value"), last["value"].alias("previous"))
     followers = hours.select(*keys, F.inline(_consecutive_pairs()))
@@ -94,14 +112,27 @@ def with_previous(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 
 
 def rises(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """The ``rise`` at each sample after a series' first."""
-    later = with_previous(samples, labels).where(F.col("previous").isNotNull())
-    return later.withColumn("rise", rise(F.col("value"), F.col("previous")))
+    """The ``rise`` at each sample after a series' first, with the named labels as columns."""
+    return _rises(_labelled_hours(samples, labels))
 
 
 def bucket_rises(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """The ``rises`` of histogram buckets that have a readable ``le`` and all the named labels."""
-    return rises(samples, ["le", *labels]).where(bucket_edge(F.col("le")).isNotNull()).dropna(subset=["le", *labels])
+    """The ``rises`` of histogram buckets that have all the named labels and an ``le`` that reads as an ``edge``."""
+    hours = with_parsed(_labelled_hours(samples, ["le", *labels]), "edge", bucket_edge(F.col("le")))
+    return _rises(hours.dropna(subset=["edge", *labels]))
+
+
+def _labelled_hours(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Labels are read once per series and hour, not once per sample."""
+    hours = hourly_samples(samples)
+    for name in labels:
+        hours = with_parsed(hours, name, label_value(F.col("label_set"), name))
+    return hours
+
+
+def _rises(hours: DataFrame) -> DataFrame:
+    later = with_previous(hours).where(F.col("previous").isNotNull())
+    return later.withColumn("rise", rise(F.col("value"), F.col("previous")))
 
 
 def trailing_sums(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], seconds: int) -> DataFrame:
@@ -132,7 +163,7 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Co
 
 
 def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Each histogram's ``total`` and quantiles, from one row per bucket with its ``le`` and cumulative ``count``.
+    """Each histogram's ``total`` and quantiles, from a row per bucket with ``le``, ``edge`` and cumulative ``count``.
 
     Counts are first raised so that they never fall. A quantile is interpolated inside the first
     bucket that reaches it; beyond the last finite edge it is that edge.
@@ -141,7 +172,7 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], quantiles: Mapp
     upwards = Window.partitionBy(*keys).orderBy("edge", "le")
     below = upwards.rowsBetween(Window.unboundedPreceding, -1)
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = buckets.withColumn("edge", bucket_edge(F.col("le"))).withColumns(
+    placed = buckets.withColumns(
         {
             "lower_edge": F.max(edge).over(below),
             "lower_count": F.zeroifnull(F.max(count).over(below)),

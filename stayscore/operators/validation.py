@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import all_of, holds
-from stayscore.operators.frames import fan_out, record
+from stayscore.functions.structs import fan_out, record
 from stayscore.schema import FIELDS, REQUIRED_COLUMNS, Field
 
 
@@ -24,17 +24,14 @@ def require_columns(columns: Sequence[str]) -> None:
         raise DatasetRefused(f"missing columns: {missing}; extra columns: {extra}")
 
 
-def below_range(field: Field, value: Column) -> Column:
-    return value < field.low if field.ends_allowed else value <= field.low
-
-
-def above_range(field: Field, value: Column) -> Column:
-    return value > field.high if field.ends_allowed else value >= field.high
+def declared(attribute: str, index: Column, fields: Sequence[Field] = FIELDS) -> Column:
+    """An attribute of the field number ``index``, for checks that go through a row's cells; null beyond the last."""
+    return F.get(F.lit([getattr(field, attribute) for field in fields]), index)
 
 
 def in_range(field: Field, value: Column) -> Column:
     """False for NaN, which Spark orders above every number; null for null."""
-    return ~(below_range(field, value) | above_range(field, value))
+    return value.between(field.least, field.greatest)
 
 
 def is_valid(fields: Sequence[Field] = FIELDS) -> Column:
@@ -44,8 +41,16 @@ def is_valid(fields: Sequence[Field] = FIELDS) -> Column:
 
 def invalid_rows(customers: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """The rows that break a rule, with their ``violations`` as (column_name, rule, value)."""
-    cells = F.array(*[_violation(field) for field in fields])
-    return customers.where(~holds(is_valid(fields))).withColumn("violations", F.array_compact(cells))
+    invalid = customers.where(~holds(is_valid(fields)))
+    cells = F.array(*[field.name for field in fields]).cast("array<double>")
+
+    def violation(cell: Column, index: Column) -> Column:
+        value = F.nanvl(cell, F.lit(None))
+        within = value.between(declared("least", index, fields), declared("greatest", index, fields))
+        rule = F.when(value.isNull(), "not_null").otherwise(declared("rule", index, fields))
+        return F.when(~holds(within), record(column_name=declared("name", index, fields), rule=rule, value=value))
+
+    return invalid.withColumn("violations", F.array_compact(F.transform(cells, violation)))
 
 
 def violation_counts(customers: DataFrame) -> DataFrame:
@@ -78,17 +83,5 @@ def violation_counts(customers: DataFrame) -> DataFrame:
 
 def _rules(field: Field) -> dict[str, Column]:
     """A column's two rules, each with the condition under which a cell fails it."""
-    value = _cell(field)
-    return {"not_null": value.isNull(), "allowed_values" if field.coded else "range": ~in_range(field, value)}
-
-
-def _violation(field: Field) -> Column:
-    found = [
-        F.when(fails, record(column_name=field.name, rule=rule, value=_cell(field)))
-        for rule, fails in _rules(field).items()
-    ]
-    return F.coalesce(*found)
-
-
-def _cell(field: Field) -> Column:
-    return F.nanvl(F.col(field.name).cast("double"), F.lit(None))
+    value = F.nanvl(F.col(field.name).cast("double"), F.lit(None))
+    return {"not_null": value.isNull(), field.rule: ~in_range(field, value)}

@@ -133,7 +133,7 @@ def category_split_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every counter series rose in each clock hour, across restarts and gaps."""
     counters = _samples(spark, data_dir).where(any_of(F.col("metric").endswith(suffix) for suffix in _COUNTER_SUFFIXES))
-    hours = series.with_carried_rise(series.hourly_summaries(series.hourly_samples(counters)))
+    hours = series.with_carried_rise(series.with_hour_summary(series.hourly_samples(counters)))
     return hours.where(F.col("n_rises") > 0).select(*SERIES, "hour_start", "increase", "n_resets")
 
 
@@ -169,20 +169,20 @@ def prediction_ratio_panels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(100 * F.col("churn"), predictions).alias("churn_pct"),
         F.try_divide("probability_sum", "probability_count").alias("avg_probability"),
     )
-    return ratios.select("*", *presentation.alert_levels())
+    return ratios.withColumns(presentation.alert_levels(F.col("error_pct"), F.col("churn_pct")))
 
 
 def model_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's five-minute p50, p95 and p99 of model latency, estimated from its histogram buckets."""
     rises = series.bucket_rises(_samples(spark, data_dir, "predict_latency_seconds_bucket"))
-    buckets = series.trailing_sums(rises, ["instance_id", "le"], {"count": F.col("rise")}, _FIVE_MINUTES)
+    buckets = series.trailing_sums(rises, ["instance_id", "edge", "le"], {"count": F.col("rise")}, _FIVE_MINUTES)
     return series.histogram_quantiles(buckets, ["instance_id", "eval_ts"], LATENCY_QUANTILES)
 
 
 def endpoint_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet-wide five-minute p95 of request duration per endpoint, estimated from histogram buckets."""
     rises = series.bucket_rises(_samples(spark, data_dir, "http_request_duration_seconds_bucket"), ["endpoint"])
-    buckets = series.trailing_sums(rises, ["endpoint", "le"], {"count": F.col("rise")}, _FIVE_MINUTES)
+    buckets = series.trailing_sums(rises, ["endpoint", "edge", "le"], {"count": F.col("rise")}, _FIVE_MINUTES)
     return series.histogram_quantiles(buckets, ["endpoint", "eval_ts"], {"p95": LATENCY_QUANTILES["p95"]})
 
 
@@ -216,7 +216,8 @@ def instance_availability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("outage").alias("n_outages"),
         F.max(failed).alias("longest_outage_scrapes"),
     )
-    lives = series.with_previous(gauge(_START_TIME)).groupBy("instance_id").agg(
+    starts = series.with_previous(series.hourly_samples(gauge(_START_TIME)))
+    lives = starts.groupBy("instance_id").agg(
         F.count_if(F.col("value") != F.col("previous")).alias("n_restarts"),
         F.max(epoch_seconds("ts") - F.col("value")).alias("max_uptime_s"),
     )

@@ -9,10 +9,10 @@ from stayscore.operators import profile
 from stayscore.operators.features import CLIP_BOUNDS, clip, fit_scaling, labelled_features, standardize
 from stayscore.operators.splits import with_folds, with_split
 from stayscore.operators.validation import DatasetRefused, invalid_rows, is_valid, violation_counts
-from stayscore.schema import FEATURES, SCALED_FEATURES, UNSCALED_FEATURES
+from stayscore.schema import FEATURES, RAW_FEATURES, SCALED_FEATURES, UNSCALED_FEATURES
 from stayscore.session import concurrently, materialize
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources.datasets import admit, read_dataset, valid_features
+from stayscore.sources.datasets import admitted, read_dataset, valid_features
 from stayscore.sources.tables import read_table, table_path
 from stayscore.sources.workspace import Workspace
 
@@ -41,7 +41,8 @@ def violation_summary(spark: SparkSession, data_dir: str, strict: bool = False)
 def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model's input for each valid customer, stored as ``features``; the others are quarantined."""
     out = Workspace(spark, out_dir)
-    return out.table("features").replace(admit(read_table(spark, data_dir, "subscribers"), out))
+    with admitted(read_table(spark, data_dir, "subscribers"), out) as features:
+        return out.table("features").replace(features)
 
 
 def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's quartiles from one pass, for datasets where exact ones cost too much."""
-    return profile.sketch_quartiles(valid_features(spark, data_dir))
+    return profile.sketch_quartiles(valid_features(spark, data_dir, spread=True))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,10 +88,17 @@ def stratified_split(
     out, rows = Workspace(spark, out_dir), with_split(valid_features(spark, data_dir), settings)
 
     def store(side: str) -> DataFrame:
-        return out.table(side).replace(rows.where(F.col("split") == side))
+        stored = out.table(side).replace(rows.where(F.col("split") == side).drop("split"))
+        return stored.select("customer_id", "churn", F.lit(side).alias("split"))
 
     training, validation = concurrently(spark, lambda: store("train"), lambda: store("validation"))
-    return training.unionByName(validation).select("customer_id", "churn", "split")
+    return training.unionByName(validation)
+
+
+def training_feature_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each raw feature's mean over the training side of the split: the baseline that explanations reset it to."""
+    training = with_split(valid_features(spark, data_dir), settings).where(F.col("split") == "train")
+    return profile.raw_feature_means(training).unpivot([], list(RAW_FEATURES), "feature", "mean")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.clock import day, week_start
 from stayscore.operators import classification, drift
-from stayscore.operators.features import complete_inputs, value_counts, with_derived
+from stayscore.operators.features import complete_inputs, feature_values, value_counts, with_derived
 from stayscore.operators.frames import once_per_request
 from stayscore.operators.splits import in_random_part
 from stayscore.schema import CODED_FEATURES, DECISION_THRESHOLD, FEATURES, NUMERIC_FEATURES
-from stayscore.session import materialize
+from stayscore.session import materialize, small_frame
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources.datasets import admit, valid_features
+from stayscore.sources.datasets import admitted, valid_features
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
 _WEEK = ("week_start",)
+_REPORTED = ("test", "score", "drifted")
 
 
 def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,38 +35,31 @@ def report_drift(
     customers: DataFrame, reports: Workspace, current: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare ``current`` customers, or else a random part of the dataset, with it; write ``drift_report.json``."""
-    features = admit(customers, reports)
-    if current is None:
-        sides = features.withColumn("is_current", in_random_part(features, settings))
-    else:
-        newer = admit(current, reports.folder("current"))
-        sides = features.withColumn("is_current", F.lit(False)).unionByName(newer.withColumn("is_current", F.lit(True)))
-    counted = value_counts(sides, FEATURES, ["is_current"])
-    cur = F.when(F.col("is_current"), F.col("n")).otherwise(0)
-    counts = materialize(counted.select("feature", "value", (F.col("n") - cur).alias("base"), cur.alias("cur")))
-
-    sizes = counts.where(F.col("feature") == FEATURES[0]).agg(
-        F.zeroifnull(F.sum("base")).alias("n_reference"), F.zeroifnull(F.sum("cur")).alias("n_current")
-    )
-    test = F.when(F.col("feature").isin(*NUMERIC_FEATURES), "wasserstein").otherwise("jensen_shannon")
-    scores = (
-        sizes.withColumn("feature", F.explode(F.lit(list(FEATURES))))
-        .join(drift.distances(counts, []).select("feature", "score"), "feature", "left")
-        .select("feature", test.alias("test"), "n_reference", "n_current", "score")
-    )
-    report = materialize(drift.with_verdicts(scores, []))
-    results = report.orderBy("feature").collect()
+    with admitted(customers, reports) as features:
+        if current is None:
+            counts = _counts_by_side(features.withColumn("is_current", in_random_part(features, settings)))
+        else:
+            with admitted(current, reports.folder("current")) as newer:
+                older = features.withColumn("is_current", F.lit(False))
+                counts = _counts_by_side(older.unionByName(newer.withColumn("is_current", F.lit(True))))
+    verdicts = drift.with_verdicts(drift.two_sample_distances(counts), [])
+    per_feature = verdicts.collect()
     reports.write_report(
         "drift_report",
         {
-            "dataset_drift": results[0].dataset_drift,
-            "n_drifted_features": sum(row.drifted for row in results),
-            "n_reference": results[0].n_reference,
-            "n_current": results[0].n_current,
-            "features": {row.feature: {"test": row.test, "score": row.score, "drifted": row.drifted} for row in results},
+            **{name: per_feature[0][name] for name in ("dataset_drift", "n_reference", "n_current")},
+            "n_drifted_features": sum(row.drifted for row in per_feature),
+            "features": {row.feature: {name: row[name] for name in _REPORTED} for row in per_feature},
         },
     )
-    return report
+    return small_frame(reports.spark, per_feature, verdicts.schema)
+
+
+def _counts_by_side(sides: DataFrame) -> DataFrame:
+    """How often each feature takes each value among the rows that are ``is_current``, and among the others."""
+    values, is_current = feature_values(sides, FEATURES, ["is_current"]), F.col("is_current")
+    counts = F.count_if(~is_current).alias("base"), F.count_if(is_current).alias("cur")
+    return materialize(values.groupBy("feature", "value").agg(*counts))
 
 
 def _weekly_counts(spark: SparkSession, data_dir: str, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -54,7 +54,8 @@ def shuffled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's loss and F1 on fresh labelled data after each tree, to see how many trees it needs."""
-    by_tree = scoring.quality_by_tree(valid_features(spark, data_dir), serving_model(spark, data_dir).trees)
+    customers = valid_features(spark, data_dir, spread=True)
+    by_tree = scoring.quality_by_tree(customers, serving_model(spark, data_dir).trees)
     # One row per tree is ranked here.
     place = F.row_number().over(Window.orderBy(round_even("log_loss", 9), "n_trees"))
     return by_tree.withColumn("is_best", place == 1)

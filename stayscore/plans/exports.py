@@ -9,6 +9,7 @@ from stayscore.functions.json_text import as_string
 from stayscore.operators import csv_checks, registry
 from stayscore.operators.features import with_derived
 from stayscore.operators.validation import DatasetRefused
+from stayscore.schema import REQUIRED_COLUMNS
 from stayscore.session import concurrently, materialize
 from stayscore.sources.deliveries import Deliveries, from_table
 from stayscore.sources.tables import read_table
@@ -34,7 +35,8 @@ def validate_deliveries(delivered: Deliveries, out: Workspace, strict: bool = Fa
 def export_cell_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The row, column and rule of each bad cell in files with a correct header, stored as ``cell_violations``."""
     lines = from_table(read_table(spark, data_dir, "export_files")).lines
-    return Workspace(spark, out_dir).table("cell_violations").replace(csv_checks.cell_violations(lines))
+    violations = csv_checks.cell_violations(lines).drop("line", "positions")
+    return Workspace(spark, out_dir).table("cell_violations").replace(violations)
 
 
 def load_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,8 +58,8 @@ def load_deliveries(delivered: Deliveries, out: Workspace) -> DataFrame:
         loaded = table.read().where(F.col("row_no") == 0).select("path", delivery.alias("loaded"))
         newest = newest.join(loaded, "path", "left").where(F.col("loaded").isNull() | (F.col("loaded") < F.col("delivery")))
     chosen = newest.select("path", "delivery.*")
-    rows = csv_checks.read_cells(delivered.lines.join(chosen, "file_id")).select(
-        "path", "row_no", "file_id", "delivered_at", *csv_checks.typed_columns()
+    rows = csv_checks.typed_rows(delivered.lines.join(chosen, "file_id")).select(
+        "path", "row_no", "file_id", "delivered_at", *REQUIRED_COLUMNS
     )
     marked = with_derived(rows).unionByName(chosen.withColumn("row_no", F.lit(0)), allowMissingColumns=True)
     concurrently(

@@ -15,11 +15,12 @@ from stayscore.model.grids import Candidate
 from stayscore.model.saved import PromotionRefused, load_model, promote
 from stayscore.operators.profile import content_hash
 from stayscore.plans.drift import report_drift
-from stayscore.plans.training import evaluate, train
+from stayscore.plans.evaluation import evaluate
+from stayscore.plans.training import train
 from stayscore.session import small_frame
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources import files
-from stayscore.sources.datasets import admit
+from stayscore.sources.datasets import admitted
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
@@ -56,6 +57,10 @@ def run_stages(
         files.write_json(spark, receipt, {"stage": name, "inputs": inputs, "inputs_hash": inputs_hash, "results": results})
         return Outcome(name, "ran", results)
 
+    def run_validation() -> dict[str, Any]:
+        with admitted(customers, reports) as features:
+            return {"n_rows": features.count()}
+
     def run_training() -> dict[str, Any]:
         metadata = train(customers, models, reports, grid, settings)
         return {"model_version": metadata["model_version"], "n_rows": metadata["train_samples"]}
@@ -75,7 +80,7 @@ def run_stages(
         result = report_drift(customers, reports, settings=settings).first()
         return {"n_rows": result.n_reference + result.n_current, "dataset_drift": result.dataset_drift}
 
-    yield stage("validate", data, lambda: {"n_rows": admit(customers, reports).count()})
+    yield stage("validate", data, run_validation)
     trained = stage("train", split | {"grid": [asdict(candidate) for candidate in grid]}, run_training)
     yield trained
     version = trained.results["model_version"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stayscore.functions.json_text import as_number, as_string, as_strings, is_object, member
 from stayscore.functions.numeric import holds
 from stayscore.operators import registry
-from stayscore.operators.frames import fan_out, once_per_request, record
+from stayscore.functions.structs import fan_out, record
+from stayscore.operators.frames import once_per_request
 from stayscore.operators.ordered import with_position
 from stayscore.operators.registry import field
 from stayscore.operators.run_log import current_value
@@ -55,7 +56,8 @@ def model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     members = ["model_type", "feature_cols", "raw_feature_cols", "best_params", *_CARD_NUMBERS]
     features, raw = as_strings(field("feature_cols")), as_strings(field("raw_feature_cols"))
-    return registry.readable(read_table(spark, data_dir, "model_versions"), "metadata", members).select(
+    versions = read_table(spark, data_dir, "model_versions", spread=True)
+    return registry.readable(versions, "metadata", members).select(
         "model_version",
         F.substring("model_version", 1, _SHORT_VERSION).alias("short_version"),
         F.coalesce(F.nullif(field("model_type").try_cast("string"), F.lit("")), F.lit("N/A")).alias("model_type"),
@@ -90,7 +92,7 @@ def eval_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def version_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model folders that lack a required file, or whose name is not the fingerprint of their metadata."""
-    versions = read_table(spark, data_dir, "model_versions")
+    versions = read_table(spark, data_dir, "model_versions", spread=True)
     expected = F.col("expected")
     problems = fan_out(
         [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import round_even
 from stayscore.operators import classification
-from stayscore.operators.frames import fan_out, record
+from stayscore.functions.structs import fan_out, record
 from stayscore.schema import DECISION_THRESHOLD
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources.datasets import valid_features

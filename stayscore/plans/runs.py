@@ -9,7 +9,7 @@ from stayscore.functions.json_text import as_number, sorted_members
 from stayscore.functions.numeric import any_of, holds, numeral, plain_decimal
 from stayscore.model.grids import SETTING_PREFIX
 from stayscore.operators import registry
-from stayscore.operators.frames import fan_out, record
+from stayscore.functions.structs import fan_out, record
 from stayscore.operators.ordered import with_rank
 from stayscore.operators.run_log import (
     COMPLETED,

@@ -14,21 +14,21 @@ from stayscore.functions.clock import day, moment
 from stayscore.functions.metric_text import counter_line, label_set_text
 from stayscore.functions.numeric import finite, is_finite
 from stayscore.operators import instruments
-from stayscore.operators.frames import fan_out, named, once_per_request, record, with_share
-from stayscore.operators.instruments import LATENCY_QUANTILES, MODEL_SECONDS_EDGES, REQUEST_SECONDS_EDGES
+from stayscore.functions.structs import fan_out, named, record
+from stayscore.operators.frames import once_per_request, with_share
+from stayscore.operators.instruments import LATENCY_QUANTILES, MODEL_SECONDS_EDGES, REQUEST_LABELS, REQUEST_SECONDS_EDGES
 from stayscore.operators.ordered import Ordering, exact_quantiles
 from stayscore.operators.profile import SKETCH_ACCURACY
 from stayscore.session import materialize
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
-_REQUEST_LABELS = ("method", "endpoint", "status")
 _RECENT = timedelta(hours=1)
 
 
 def _request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = once_per_request(read_table(spark, data_dir, "http_requests"), "instance_id", *_REQUEST_LABELS)
-    return requests.groupBy("instance_id", *_REQUEST_LABELS).agg(F.count("*").alias("n_requests"))
+    requests = once_per_request(read_table(spark, data_dir, "http_requests"), "instance_id", *REQUEST_LABELS)
+    return requests.groupBy("instance_id", *REQUEST_LABELS).agg(F.count("*").alias("n_requests"))
 
 
 def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,7 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             *named(counts),
             F.try_divide(counts["churn"], counts["predictions"]).alias("churn_share"),
-            F.count("probability").alias("probability_count"),
-            F.zeroifnull(F.sum("probability")).alias("probability_sum"),
+            *named(instruments.probability_summary()),
             F.zeroifnull(F.sum("latency_s")).alias("latency_sum"),
             instruments.cumulative_counts("latency_s", MODEL_SECONDS_EDGES).alias("latency_buckets"),
         )
@@ -75,8 +74,10 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_feature_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative histograms of the numeric inputs each instance received. Failed calls count too."""
-    calls = once_per_request(read_table(spark, data_dir, "prediction_log"), "instance_id", *instruments.observed_inputs())
-    return instruments.input_bucket_rows(calls.groupBy("instance_id").agg(*instruments.input_histograms()), "instance_id")
+    log = read_table(spark, data_dir, "prediction_log")
+    calls = once_per_request(log, "instance_id", *instruments.observed_inputs())
+    histograms = calls.groupBy("instance_id").agg(*named(instruments.input_histograms()))
+    return instruments.input_bucket_rows(histograms, "instance_id")
 
 
 def input_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None =
     requests = counts.where(F.col("status").isNotNull()).select(
         "instance_id",
         F.lit("http_requests_total").alias("metric"),
-        label_set_text({name: F.col(name) for name in _REQUEST_LABELS}).alias("label_set"),
+        label_set_text({name: F.col(name) for name in REQUEST_LABELS}).alias("label_set"),
         F.col("n_requests").alias("value"),
     )
     outcomes = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 
@@ -17,10 +18,25 @@ class Field:
     whole: bool = True
     ends_allowed: bool = True
 
+    @property
+    def least(self) -> float:
+        """The smallest allowed value."""
+        return self.low if self.ends_allowed else math.nextafter(self.low, math.inf)
+
+    @property
+    def greatest(self) -> float:
+        """The largest allowed value."""
+        return self.high if self.ends_allowed else math.nextafter(self.high, -math.inf)
+
     @property
     def coded(self) -> bool:
         return bool(self.labels)
 
+    @property
+    def rule(self) -> str:
+        """The name under which a value outside the range is reported."""
+        return "allowed_values" if self.coded else "range"
+
     @property
     def dtype(self) -> str:
         return "int" if self.whole else "double"

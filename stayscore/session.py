@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         SparkSession.builder.appName("stayscore")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(conf or {}))
     )
@@ -56,9 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of Python tuples, such as one per feature, as a DataFrame of known size."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -71,3 +73,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T], workers: int =
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action while the block runs. Leaving the block waits for it and raises its error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles of few bytes that must not be merged into one task."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.operators.csv_checks import read_cells, typed_columns, with_header_faults
+from stayscore.operators.csv_checks import typed_rows, with_header_faults
 from stayscore.operators.features import labelled_features
 from stayscore.operators.ordered import Ordering
 from stayscore.operators.validation import DatasetRefused, invalid_rows, require_columns
-from stayscore.schema import FIELDS
-from stayscore.session import materialize
+from stayscore.schema import REQUIRED_COLUMNS
+from stayscore.session import alongside, materialize
 from stayscore.sources import deliveries, files
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
@@ -30,10 +33,11 @@ def valid_features(spark: SparkSession, data_dir: str, spread: bool = False) ->
     return labelled_features(read_table(spark, data_dir, "subscribers", spread))
 
 
-def admit(customers: DataFrame, out: Workspace) -> DataFrame:
-    """Quarantine the invalid customers and return the features of the valid ones."""
-    out.table("invalid_customers").replace(invalid_rows(customers))
-    return labelled_features(customers)
+@contextmanager
+def admitted(customers: DataFrame, out: Workspace) -> Iterator[DataFrame]:
+    """The features of the valid customers. While the block runs, the others are put in ``invalid_customers``."""
+    with alongside(out.spark, lambda: out.table("invalid_customers").replace(invalid_rows(customers))):
+        yield labelled_features(customers)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,5 +53,6 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     sizes = delivered.files.select("file_id", "path", "n_rows")
     offsets = Ordering.fitted(sizes, [], ["path"]).running_sums(sizes, ["n_rows"])
     customer_id = (F.col("n_rows_upto") - F.col("n_rows") + F.col("row_no")).alias("customer_id")
-    rows = read_cells(delivered.lines.join(offsets, "file_id")).select(customer_id, *typed_columns(), "cells")
-    return materialize(rows.withColumn("churn", F.when(F.size("cells") <= len(FIELDS), F.col("churn"))).drop("cells"))
+    rows = typed_rows(delivered.lines.join(offsets, "file_id"))
+    labelled = rows.withColumn("churn", F.when(F.col("n_cells") <= len(REQUIRED_COLUMNS), F.col("churn")))
+    return materialize(labelled.select(customer_id, *REQUIRED_COLUMNS))

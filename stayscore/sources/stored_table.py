@@ -31,6 +31,7 @@ class StoredTable:
         self._number = 0
         self._parts: list[str] = []
         self._schema = StructType()
+        self._last_batch = -1
         if lists := files.names_in(spark, f"{self.root}/_current"):
             self._load(int(lists[-1].removesuffix(".json")))
 
@@ -38,6 +39,10 @@ class StoredTable:
         self._refresh()
         return self._number > 0
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the stream that feeds the table has upserted this batch already."""
+        return self.exists() and batch_id <= self._last_batch
+
     def read(self, or_empty: StructType | str | None = None) -> DataFrame:
         """The current rows. If nothing was ever stored: an error, or no rows under the schema ``or_empty``."""
         if self.exists():
@@ -61,15 +66,20 @@ class StoredTable:
         if self.exists() and (kept := self._parts_without(where)) != self._parts:
             self._commit(kept, self._schema)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Put rows in place of all stored rows with the same keys. Evaluates them once; returns them as stored."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int = -1) -> DataFrame:
+        """Put rows in place of all stored rows with the same keys. Evaluates them once; returns them as stored.
+
+        A stream's ``batch_id`` is recorded in the same step as its rows; see ``has_batch``.
+        """
         is_new = not self.exists()
         part = self._write(rows)
         written = self._scan([part], rows.schema)
         kept = []
         if not is_new:
-            kept = self._rewrite(self.matching(written, keys), lambda old: _match(old, written, keys, "anti"))
-        self._commit([*kept, part], rows.schema)
+            # Rewritten rows are laid out by key, so that later changes touch ever fewer of their files.
+            leaving = self.matching(written, keys)
+            kept = self._rewrite(leaving, lambda old: _by_key(_match(old, written, keys, "anti"), keys))
+        self._commit([*kept, part], rows.schema, batch_id)
         return written
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,7 +105,7 @@ class StoredTable:
         return [f"{self.root}/{file}" for file in sorted(every - current)]
 
     def _parts_without(self, where: Column) -> list[str]:
-        return self._rewrite(self.read().where(where), lambda old: old.where(~holds(where)))
+        return self._rewrite(self.read().where(where), lambda old: old.where(~holds(where)).hint("rebalance"))
 
     def _rewrite(self, leaving: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The current parts, with the files that hold leaving rows swapped for their surviving rows."""
@@ -105,7 +115,7 @@ class StoredTable:
             return self._parts
         folders = {file.split("/")[0] for file in touched}
         entries = [entry for part in self._parts for entry in (self._files_of(part) if part in folders else [part])]
-        rewritten = self._write(survivors(self._scan(sorted(touched), self._schema)).hint("rebalance"))
+        rewritten = self._write(survivors(self._scan(sorted(touched), self._schema)))
         return [entry for entry in entries if entry not in touched] + [rewritten]
 
     def _files_of(self, part: str) -> list[str]:
@@ -130,13 +140,21 @@ class StoredTable:
             self._load(self._number + 1)
 
     def _load(self, number: int) -> None:
-        listed = files.read_json(self.spark, self._list_path(number))
-        self._number, self._parts, self._schema = number, listed["parts"], StructType.fromJson(listed["schema"])
+        self._adopt(number, files.read_json(self.spark, self._list_path(number)))
 
-    def _commit(self, parts: list[str], schema: StructType) -> None:
-        listed = {"parts": parts, "schema": schema.jsonValue()}
+    def _commit(self, parts: list[str], schema: StructType, batch_id: int = -1) -> None:
+        listed = {"parts": parts, "schema": schema.jsonValue(), "last_batch": max(batch_id, self._last_batch)}
         files.write_json(self.spark, self._list_path(self._number + 1), listed, replace=False)
-        self._number, self._parts, self._schema = self._number + 1, parts, schema
+        self._adopt(self._number + 1, listed)
+
+    def _adopt(self, number: int, listed: dict) -> None:
+        self._number, self._parts, self._last_batch = number, listed["parts"], listed["last_batch"]
+        self._schema = StructType.fromJson(listed["schema"])
+
+
+def _by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in ranges of their keys. A hash of the whole row lets one frequent key span several ranges."""
+    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.session import fresh_folder, materialize
+from stayscore.session import fresh_folder, materialize, shuffle_partitions
 from stayscore.sources import files
 from stayscore.sources.stored_table import StoredTable
 
@@ -67,8 +67,7 @@ class Workspace:
     def export_pages(self, name: str, lines: DataFrame, page: str) -> str:
         """The column ``line`` as sorted text, in one folder per value of the ``page`` column."""
         folder = self._export_folder(name)
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = lines.select(page, "line").repartitionByRange(writers, page, "line")
+        ordered = lines.select(page, "line").repartitionByRange(shuffle_partitions(self.spark), page, "line")
         ordered.sortWithinPartitions(page, "line").write.partitionBy(page).text(folder)
         return folder
 

@@ -1 +1,6 @@
-"""Structured Streaming jobs. Run one again with the same ``out_dir`` and it resumes where it stopped."""
+"""Structured Streaming jobs.
+
+Rows count however late they arrive and however often they are repeated, so no watermark could ever
+let Spark's state store forget anything. What a stream has to remember is kept in tables on shared
+storage instead, of which a batch reads only the days it touches. Executors hold no state.
+"""

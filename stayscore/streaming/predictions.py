@@ -15,7 +15,9 @@ from stayscore.schema import FEATURES
 from stayscore.session import materialize
 from stayscore.sources.datasets import valid_features
 from stayscore.sources.workspace import Workspace
-from stayscore.streaming.runner import CATCH_UP, Pace, first_arrivals, keep_windows, run_stream
+from stayscore.streaming.arrivals import run_on_first_arrivals
+from stayscore.streaming.runner import CATCH_UP, Pace, run_stream
+from stayscore.streaming.totals import Totals, add_batch
 
 _VERDICTS = "request_date date, n_current bigint, drifted_features array<string>, max_score double, retrain boolean"
 
@@ -25,11 +27,13 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score and explain requests as they arrive, into ``inference_log`` and ``rejected_requests``.
 
-    The two tables themselves say which requests were seen, so the stream holds no state.
+    The two tables themselves say which requests were seen, so a copy or a repeated batch adds nothing.
     """
     out, model = Workspace(spark, out_dir), serving_model(spark, data_dir)
     requests, log = pace.read(spark, data_dir, "scoring_requests"), out.table("inference_log")
-    run_stream(requests, "inference_log", out, pace, lambda batch: log_requests(batch, model, out))
+    # A batch is often a single file, which one core would otherwise have to decode alone.
+    dealt_out = requests.repartition(spark.sparkContext.defaultParallelism)
+    run_stream(dealt_out, "inference_log", out, pace, lambda batch, _batch_id: log_requests(batch, model, out))
     if not log.exists():
         log_requests(spark.createDataFrame([], requests.schema), model, out)
     return log.read().select(
@@ -49,33 +53,32 @@ def stream_prediction_alerts(
 ) -> DataFrame:
     """Five-minute error rate, churn rate and average probability with alert levels, kept in ``prediction_alerts``."""
     log = pace.read(spark, data_dir, "prediction_log")
-    counts = instruments.outcome_counts()
-    rates = (
-        first_arrivals(log.select("request_id", "ts", "prediction", instruments.of_successes("probability")))
-        .groupBy(F.window("ts", "5 minutes", "1 minute")["start"].alias("window_start"))
-        .agg(
-            counts["predictions"].alias("predictions"),
-            counts["errors"].alias("errors"),
-            F.try_divide(100 * counts["errors"], counts["predictions"]).alias("error_pct"),
-            F.try_divide(100 * counts["churn"], counts["predictions"]).alias("churn_pct"),
-            F.avg("probability").alias("avg_probability"),
-        )
+    calls = log.select("request_id", "ts", "prediction", instruments.of_successes("probability"))
+    error_pct, churn_pct = (F.try_divide(100 * F.col(name), "predictions") for name in ("errors", "churn"))
+    shown = {
+        "error_pct": error_pct,
+        "churn_pct": churn_pct,
+        "avg_probability": F.try_divide("probability_sum", "probability_count"),
+        **alert_levels(error_pct, churn_pct),
+    }
+    alerts = Totals(
+        "prediction_alerts",
+        window=F.window("ts", "5 minutes", "1 minute"),
+        aggregates=instruments.outcome_counts() | instruments.probability_summary(),
+        derived=shown,
     )
-    return keep_windows(rates.select("*", *alert_levels()), "prediction_alerts", [], Workspace(spark, out_dir), pace)
+    stored = alerts.keep_up(calls, Workspace(spark, out_dir), pace)
+    return stored.select("window_start", "predictions", "errors", *shown)
 
 
 def stream_feature_buckets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Thirty-minute histograms of the numeric inputs, every five minutes; a row per window in ``input_histograms``."""
-    log = pace.read(spark, data_dir, "prediction_log")
-    histograms = (
-        first_arrivals(log.select("request_id", "ts", *instruments.observed_inputs()))
-        .groupBy(F.window("ts", "30 minutes", "5 minutes")["start"].alias("window_start"))
-        .agg(*instruments.input_histograms())
-    )
-    stored = keep_windows(histograms, "input_histograms", [], Workspace(spark, out_dir), pace)
-    return instruments.input_bucket_rows(stored, "window_start")
+    """Thirty-minute histograms of the numeric inputs, every five minutes, kept in ``input_histograms``."""
+    calls = pace.read(spark, data_dir, "prediction_log").select("request_id", "ts", *instruments.observed_inputs())
+    window = F.window("ts", "30 minutes", "5 minutes")
+    histograms = Totals("input_histograms", window=window, aggregates=instruments.input_histograms())
+    return instruments.input_bucket_rows(histograms.keep_up(calls, Workspace(spark, out_dir), pace), "window_start")
 
 
 def stream_drift_monitor(
@@ -90,8 +93,10 @@ def stream_drift_monitor(
     counts, verdicts = out.table("daily_value_counts"), out.table("daily_drift")
     baseline = materialize(value_counts(valid_features(spark, data_dir), FEATURES))
 
-    def revise(changed: DataFrame) -> None:
-        days = counts.matching(counts.upsert(changed, [*by_day, "feature", "value"]), by_day)
+    def revise(calls: DataFrame, batch_id: int) -> None:
+        increments = value_counts(with_derived(calls), FEATURES, by_day)
+        add_batch(counts, increments, [*by_day, "feature", "value"], batch_id, {"revised_in": F.lit(batch_id)})
+        days = counts.matching(counts.read().where(F.col("revised_in") == batch_id), by_day)
         scores = drift.with_verdicts(drift.distances(drift.side_by_side(baseline, days), by_day), by_day)
         summary = scores.groupBy(*by_day).agg(
             F.max("n_current").alias("n_current"),
@@ -101,6 +106,6 @@ def stream_drift_monitor(
         )
         verdicts.upsert(summary, by_day)
 
-    calls = complete_inputs(pace.read(spark, data_dir, "prediction_log"), day("ts").alias("request_date"))
-    run_stream(value_counts(with_derived(first_arrivals(calls)), FEATURES, by_day), "daily_drift", out, pace, revise)
+    log = complete_inputs(pace.read(spark, data_dir, "prediction_log"), "ts", day("ts").alias("request_date"))
+    run_on_first_arrivals(log, "daily_drift", out, pace, revise)
     return verdicts.read(or_empty=_VERDICTS)

@@ -1,32 +1,15 @@
-"""What the streaming jobs share: pacing, counting each request once, and running into stored tables.
-
-Rows count however late they come, so there is no watermark and state is never evicted. It is
-kept in RocksDB, on disk. Each batch hands on the full new value of every changed result, and
-upserting that again after a restart changes nothing.
-"""
+"""Reading a table as a stream and running its batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayscore.sources.tables import stream_table
 from stayscore.sources.workspace import Workspace
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,64 +22,26 @@ class Pace:
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """The named table as a stream, under its declared schema."""
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
 
 CATCH_UP = Pace()
 
 
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Each ``request_id`` of a stream once.
+def run_stream(rows: DataFrame, name: str, out: Workspace, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
+    """Pass each batch and its number to ``apply``. Progress is kept under ``_checkpoints/<name>``.
 
-    Streaming de-duplication shuffles before it drops anything, so a flood of copies would all reach
-    one task. They are thinned out where they are read first.
+    After a stop the last batch may be passed once more, with the same rows and number.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
-
-    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
-
-
-def run_stream(changes: DataFrame, name: str, out: Workspace, pace: Pace, apply: Callable[[DataFrame], object]) -> None:
-    """Pass each batch's new or changed rows to ``apply``. Progress is kept under ``_checkpoints/<name>``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", out.path(f"_checkpoints/{name}"))
+    query = (
+        rows.writeStream.option("checkpointLocation", out.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
+        .start()
     )
-    with _state_on_disk(changes.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def keep_table(changes: DataFrame, name: str, keys: Sequence[str], out: Workspace, pace: Pace) -> DataFrame:
-    """Upsert a streaming aggregate into the named table, and return the table."""
-    table = out.table(name)
-    run_stream(changes, name, out, pace, lambda batch: table.upsert(batch, keys))
-    return table.read(or_empty=changes.schema)
-
-
-def keep_windows(changes: DataFrame, name: str, keys: Sequence[str], out: Workspace, pace: Pace) -> DataFrame:
-    """Like ``keep_table`` for results per ``window_start``. A stored date lets a batch skip the files of other days."""
-    dated = changes.withColumn("date", F.col("window_start").cast("date"))
-    return keep_table(dated, name, ["date", "window_start", *keys], out, pace).drop("date")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query takes its state settings from the session when it starts. Those the user has set are respected."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscore.functions.clock import day
 from stayscore.functions.numeric import finite, is_finite
 from stayscore.operators import instruments, series
-from stayscore.operators.instruments import LATENCY_QUANTILES, REQUEST_SECONDS_EDGES
+from stayscore.operators.instruments import LATENCY_QUANTILES, REQUEST_LABELS, REQUEST_SECONDS_EDGES
 from stayscore.operators.series import SERIES
+from stayscore.session import materialize
 from stayscore.sources.workspace import Workspace
-from stayscore.streaming.runner import CATCH_UP, Pace, first_arrivals, keep_table, keep_windows, run_stream
+from stayscore.streaming.runner import CATCH_UP, Pace, run_stream
+from stayscore.streaming.totals import Totals
 
-_TOTALS = """
+_SERIES_HOUR = ("date", "hour_start", *SERIES)
+_COUNTER_TOTALS = """
     instance_id bigint, metric string, label_set string,
     n_samples bigint, last_ts timestamp_ntz, last_value double, total_increase double, n_resets bigint"""
 
@@ -21,19 +25,18 @@ def stream_request_counters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Ever-growing request counters by method, endpoint and status, kept in ``request_counters``."""
-    labels = ["method", "endpoint", "status"]
-    requests = pace.read(spark, data_dir, "http_requests").select("request_id", "ts", *labels, finite("duration_s").alias("seconds"))
-    counters = (
-        first_arrivals(requests)
-        .groupBy(*labels)
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count("seconds").alias("n_timed"),
-            F.zeroifnull(F.sum("seconds")).alias("sum_seconds"),
-            F.max("ts").alias("last_ts"),
-        )
+    requests = pace.read(spark, data_dir, "http_requests").select("request_id", "ts", *REQUEST_LABELS, "duration_s")
+    counters = Totals(
+        "request_counters",
+        labels=REQUEST_LABELS,
+        aggregates={
+            "n_requests": F.count("*"),
+            "n_timed": F.count(finite("duration_s")),
+            "sum_seconds": F.zeroifnull(F.sum(finite("duration_s"))),
+            "last_ts": F.max("ts"),
+        },
     )
-    return keep_table(counters, "request_counters", labels, Workspace(spark, out_dir), pace)
+    return counters.keep_up(requests, Workspace(spark, out_dir), pace)
 
 
 def stream_request_rates(
@@ -41,27 +44,32 @@ def stream_request_rates(
 ) -> DataFrame:
     """One-minute request rates per status code, every 15 seconds of event time, kept in ``request_rates``."""
     requests = pace.read(spark, data_dir, "http_requests").select("request_id", "ts", "status")
-    rates = (
-        first_arrivals(requests)
-        .groupBy(F.window("ts", "1 minute", "15 seconds")["start"].alias("window_start"), "status")
-        .agg(F.count("*").alias("n_requests"), (F.count("*") / 60).alias("per_second"))
+    rates = Totals(
+        "request_rates",
+        window=F.window("ts", "1 minute", "15 seconds"),
+        labels=["status"],
+        aggregates={"n_requests": F.count("*")},
+        derived={"per_second": F.col("n_requests") / 60},
     )
-    return keep_windows(rates, "request_rates", ["status"], Workspace(spark, out_dir), pace)
+    return rates.keep_up(requests, Workspace(spark, out_dir), pace).drop("date")
 
 
 def stream_endpoint_p95(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The five-minute p95 of request duration per endpoint, from fixed buckets, kept in ``endpoint_p95``."""
-    requests = pace.read(spark, data_dir, "http_requests").where(is_finite("duration_s"))
-    histograms = (
-        first_arrivals(requests.select("request_id", "ts", "endpoint", "duration_s"))
-        .groupBy(F.window("ts", "5 minutes")["start"].alias("window_start"), "endpoint")
-        .agg(F.count("*").alias("n_requests"), instruments.cumulative_counts("duration_s", REQUEST_SECONDS_EDGES).alias("counts"))
-    )
+    requests = pace.read(spark, data_dir, "http_requests").select("request_id", "ts", "endpoint", "duration_s")
+    counts = instruments.cumulative_counts("duration_s", REQUEST_SECONDS_EDGES)
     p95 = instruments.quantile_from_counts(F.col("counts"), REQUEST_SECONDS_EDGES, LATENCY_QUANTILES["p95"])
-    windows = histograms.withColumn("p95", p95).drop("counts")
-    return keep_windows(windows, "endpoint_p95", ["endpoint"], Workspace(spark, out_dir), pace)
+    latencies = Totals(
+        "endpoint_p95",
+        window=F.window("ts", "5 minutes"),
+        labels=["endpoint"],
+        aggregates={"n_requests": F.count("*"), "counts": counts},
+        derived={"p95": p95},
+    )
+    stored = latencies.keep_up(requests.where(is_finite("duration_s")), Workspace(spark, out_dir), pace)
+    return stored.drop("date", "counts")
 
 
 def stream_counter_totals(
@@ -69,28 +77,23 @@ def stream_counter_totals(
 ) -> DataFrame:
     """A running total of each scraped counter that survives restarts and late scrapes, kept in ``counter_totals``.
 
-    A late sample changes the rises around it, so the state holds each series' samples by the hour.
-    A batch revises the summaries of the hours it touches, in ``counter_hours``, and adds up anew
-    the summaries of just those series.
+    A late sample changes the rises around it, so ``counter_hours`` keeps each series' samples by the
+    hour, beside their summary. A batch merges its samples into the hours it touches, and adds up anew
+    the summaries of just those series. Merging the same samples again changes nothing.
     """
     out = Workspace(spark, out_dir)
     hours, totals = out.table("counter_hours"), out.table("counter_totals")
 
-    def revise(summaries: DataFrame) -> None:
-        changed = hours.upsert(summaries, [*SERIES, "hour_start"])
-        added_up = (
-            series.with_carried_rise(hours.matching(changed, SERIES))
-            .groupBy(*SERIES)
-            .agg(
-                F.sum("n_samples").alias("n_samples"),
-                F.max("last_ts").alias("last_ts"),
-                F.max_by("last_value", "last_ts").alias("last_value"),
-                F.sum("increase").alias("total_increase"),
-                F.sum("n_resets").alias("n_resets"),
-            )
-        )
-        totals.upsert(added_up, SERIES)
+    def revise(batch: DataFrame, _batch_id: int) -> None:
+        touched = series.hourly_samples(batch).withColumn("date", day("hour_start"))
+        if hours.exists():
+            touched = materialize(touched)
+            stored = hours.matching(touched, _SERIES_HOUR).select(*_SERIES_HOUR, F.col("samples").alias("stored"))
+            merged = F.coalesce(F.sort_array(F.array_union("stored", "samples")), "samples")
+            touched = touched.join(stored, list(_SERIES_HOUR), "left").withColumn("samples", merged).drop("stored")
+        changed = hours.upsert(series.with_hour_summary(touched), _SERIES_HOUR)
+        totals.upsert(series.lifetime_totals(hours.matching(changed, SERIES)), SERIES)
 
     counters = pace.read(spark, data_dir, "metric_samples").where(F.col("metric").endswith("_total"))
-    run_stream(series.hourly_summaries(series.hourly_samples(counters)), "counter_totals", out, pace, revise)
-    return totals.read(or_empty=_TOTALS)
+    run_stream(counters, "counter_totals", out, pace, revise)
+    return totals.read(or_empty=_COUNTER_TOTALS)

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from stayscore.cli import all_jobs
+from stayscore.catalog import all_jobs
 from tests.support import assert_same_rows, sql_rows
 
 

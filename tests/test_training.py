@@ -16,7 +16,7 @@ from stayscore.model.scoring import with_probability
 from stayscore.operators import classification
 from stayscore.operators.splits import with_folds
 from stayscore.operators.validation import DatasetRefused
-from stayscore.plans import experiments, lifecycle, registry, training
+from stayscore.plans import evaluation, experiments, lifecycle, registry, training
 from stayscore.schema import FEATURES, RAW_FEATURES
 from stayscore.settings import Settings
 from stayscore.sources.datasets import valid_features
@@ -152,8 +152,8 @@ def test_training_job_saves_reports_and_logs_a_model_that_evaluates_the_same(spa
     assert registry.version_folder_audit(spark, write_table(tmp_path, "model_versions", [entry])).isEmpty()
 
     customers = read_table(spark, odd_dir, "subscribers")
-    evaluation = training.evaluate(load_model(spark, folder), customers, Workspace(spark, reports)).first()
-    assert (evaluation.test_f1, evaluation.test_roc_auc) == pytest.approx((summary.val_f1, summary.val_roc_auc))
+    result = evaluation.evaluate(load_model(spark, folder), customers, Workspace(spark, reports)).first()
+    assert (result.test_f1, result.test_roc_auc) == pytest.approx((summary.val_f1, summary.val_roc_auc))
     log = stored_rows(spark, reports, "run_log")
     assert len(set(column(log, "run_id"))) == 1
     assert {"data_hash", "max_depth", "cv_f1", "val_mcc", "eval_f1", "evaluation.status"} <= set(column(log, "name"))
@@ -167,7 +167,7 @@ def test_diagnostics_add_the_learning_curve_and_shapley_summary(spark, small_dir
 
 def test_evaluation_writes_its_report_even_if_it_cannot_log(spark, odd_dir, tmp_path, caplog):
     (tmp_path / "run_log").write_text("a file where the table should be")
-    result = training.evaluate_model(spark, odd_dir, tmp_path).first()
+    result = evaluation.evaluate_model(spark, odd_dir, tmp_path).first()
     report = json.loads((tmp_path / "eval_report.json").read_text())
     assert list(report) == sorted(report) and report["test_f1"] == result.test_f1
     assert list(report["classification_report"]) == ["0", "1", "accuracy", "macro avg", "weighted avg"]
