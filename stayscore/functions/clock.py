@@ -18,6 +18,7 @@ def moment(when: datetime | None) -> Column:
 
 
 def seconds(count: Column | int) -> Column:
+    """An interval of that many seconds."""
     return F.expr("INTERVAL 1 SECOND") * count
 
 
@@ -27,10 +28,12 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 
 def from_epoch_seconds(whole_seconds: Column) -> Column:
+    """The timestamp that lies that many seconds after the start of 1970."""
     return moment(_EPOCH) + seconds(whole_seconds)
 
 
 def day(ts: Column | str) -> Column:
+    """The timestamp's date."""
     return as_column(ts).cast("date")
 
 

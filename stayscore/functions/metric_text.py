@@ -43,12 +43,14 @@ def bucket_edge(le: Column) -> Column:
     return F.when(le == "+Inf", math.inf).otherwise(numeral(le))
 
 
-def counter_line(metric: Column, label_set: Column, count: Column) -> Column:
+def sample_line(metric: Column, label_set: Column, number: Column) -> Column:
+    """A sample as a line of a page, given its number as text."""
     braces = F.when(label_set == "", "").otherwise(F.concat(F.lit("{"), label_set, F.lit("}")))
-    return F.concat(metric, braces, F.lit(" "), count.cast("string"), F.lit(".0"))
+    return F.concat(metric, braces, F.lit(" "), number)
 
 
 def is_sample_line(line: Column) -> Column:
+    """Whether the line is a well-formed series name followed by a numeral, NaN, +Inf or -Inf."""
     number = _number_text(line)
     return line.rlike(_SAMPLE_LINE) & (number.isin("NaN", "+Inf", "-Inf") | numeral(number).isNotNull())
 

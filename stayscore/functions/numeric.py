@@ -16,14 +16,17 @@ NUMERAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 
 def as_column(value: Column | str) -> Column:
+    """A column given by itself or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
     return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(operator.or_, conditions)
 
 
@@ -43,6 +46,7 @@ def finite(value: Column | str) -> Column:
 
 
 def is_whole(value: Column) -> Column:
+    """Whether a double has no fractional part."""
     return value == F.rint(value)
 
 
@@ -53,10 +57,12 @@ def round_even(value: Column | str, decimals: int) -> Column:
 
 
 def ratio_or_zero(numerator: Column, divisor: Column) -> Column:
+    """The ratio, or 0 where the divisor is 0."""
     return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))
 
 
 def sigmoid(log_odds: Column) -> Column:
+    """The probability that the log-odds stand for."""
     return 1 / (1 + F.exp(-log_odds))
 
 

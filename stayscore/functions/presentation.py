@@ -23,14 +23,17 @@ _UNITS = {"tenure_months": " mo", "age": " yrs"}
 
 
 def prediction(probability: Column | str) -> Column:
+    """1 if the probability predicts churn, else 0."""
     return (as_column(probability) > DECISION_THRESHOLD).cast("int")
 
 
 def risk_band(probability: Column | str) -> Column:
+    """'Low', 'Medium' or 'High'."""
     return graded(probability, RISK_BANDS, "Low")
 
 
 def recommended_action(band: Column) -> Column:
+    """What to do about a customer in this risk band."""
     return _look_up(_ACTIONS, band)
 
 
@@ -48,6 +51,7 @@ def alert_levels(error_pct: Column, churn_pct: Column) -> dict[str, Column]:
 
 
 def display_name(feature: Column) -> Column:
+    """A raw feature's name for people; any other name stays as it is."""
     return F.coalesce(_look_up({field.name: field.display_name for field in RAW_FIELDS}, feature), feature)
 
 

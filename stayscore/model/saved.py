@@ -32,6 +32,8 @@ class PromotionRefused(RuntimeError):
 
 @dataclass(frozen=True)
 class Model:
+    """Trees with their version, the means and churn rate of their training data, and the run that made them."""
+
     version: str
     trees: Trees
     feature_means: Mapping[str, float]
@@ -40,10 +42,13 @@ class Model:
 
     @property
     def baseline_churn_rate(self) -> float:
+        """The churn rate that answers show beside a customer's probability."""
         return FALLBACK_CHURN_RATE if self.churn_rate is None else self.churn_rate
 
 
-def save_model(spark: SparkSession, folder: str, model: Model, details: Mapping[str, Any] | None = None) -> dict[str, Any]:
+def save_model(
+    spark: SparkSession, folder: str, model: Model, details: Mapping[str, Any] | None = None
+) -> dict[str, Any]:
     """Write the trees with their standardization, then the metadata, which is returned.
 
     The metadata comes last, so a folder that has it is complete.
@@ -97,6 +102,7 @@ def load_model(spark: SparkSession, location: str) -> Model:
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model in a data folder's table serving_model."""
     return load_model(spark, table_path(data_dir, "serving_model"))
 
 
@@ -118,4 +124,10 @@ def _from_folder(spark: SparkSession, folder: str) -> Model:
     scaling = {entry["feature"]: entry["moments"] for entry in record["scaling"]}
     trees = Trees([Node(**node) for node in record["nodes"]], record["base_score"], scaling)
     metadata = files.read_json(spark, f"{folder}/{METADATA_FILE}")
-    return Model(metadata["model_version"], trees, metadata["feature_means"], metadata.get("churn_rate"), metadata.get("run_id"))
+    return Model(
+        version=metadata["model_version"],
+        trees=trees,
+        feature_means=metadata["feature_means"],
+        churn_rate=metadata.get("churn_rate"),
+        run_id=metadata.get("run_id"),
+    )

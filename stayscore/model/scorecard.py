@@ -46,7 +46,8 @@ def log_odds(points: Mapping[str, float] = POINTS) -> Column:
 def refit(labelled: DataFrame) -> dict[str, float]:
     """Maximum-likelihood points, by reweighted least squares: one pass over the rows per iteration."""
     terms = labelled.select("churn", *[_term(name).alias(name) for name in _TERMS])
-    design = VectorAssembler(inputCols=_TERMS, outputCol="features").transform(terms).select("churn", "features").persist()
+    assembler = VectorAssembler(inputCols=_TERMS, outputCol="features")
+    design = assembler.transform(terms).select("churn", "features").persist()
     try:
         fitted = GeneralizedLinearRegression(family="binomial", labelCol="churn", tol=1e-7, maxIter=50).fit(design)
     finally:

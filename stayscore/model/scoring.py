@@ -26,6 +26,7 @@ _SHUFFLES = 3
 
 
 def as_batch(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Arrow columns as a matrix with one row per column."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 

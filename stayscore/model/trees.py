@@ -57,6 +57,7 @@ def with_derived(raw: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that the log-odds stand for."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-log_odds))
 
@@ -75,6 +76,7 @@ class Trees:
         return replace(self, nodes=[node for node in self.nodes if node.tree in kept])
 
     def probability(self, batch: np.ndarray) -> np.ndarray:
+        """Each customer's probability of churn."""
         return sigmoid(sum(self.leaf_values(batch), np.full(batch.shape[1], self.base_score)))
 
     def leaf_values(self, batch: np.ndarray) -> Iterator[np.ndarray]:
@@ -98,7 +100,8 @@ class Trees:
     def expected_log_odds(self) -> float:
         """The log-odds when nothing is known: each leaf weighted by its share of the training rows."""
         leaves = (leaf for tree in self._leaves() for leaf in tree)
-        return self.base_score + sum(leaf.value * math.prod(span.share for span in leaf.spans.values()) for leaf in leaves)
+        weighted = (leaf.value * math.prod(span.share for span in leaf.spans.values()) for leaf in leaves)
+        return self.base_score + sum(weighted)
 
     def shapley(self, batch: np.ndarray) -> np.ndarray:
         """Exact Shapley values in log-odds; an unknown feature follows both branches by their cover.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import quantile_sketch, ratio_or_zero
 from stayscore.functions.structs import fan_out, named, record
+from stayscore.operators.frames import with_group_totals
 from stayscore.operators.ordered import Ordering
 from stayscore.schema import DECISION_THRESHOLD
 
@@ -24,10 +25,12 @@ _SKETCH_ACCURACY = 10_000
 
 
 def usable(scores: DataFrame) -> DataFrame:
+    """The rows with a label of 0 or 1 and a probability in 0..1."""
     return scores.where(F.col("churn").isin(0, 1) & F.col("probability").between(0, 1))
 
 
 def f1_score(tp: Column, fp: Column, fn: Column) -> Column:
+    """The harmonic mean of precision and recall; 0 where it is undefined."""
     return ratio_or_zero(2 * tp, 2 * tp + fp + fn)
 
 
@@ -41,6 +44,7 @@ def confusion_counts(positive: Column | None = None, negative: Column | None = N
 
 
 def confusion(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The confusion matrix of each group, as the columns tp, fp, fn and tn."""
     return scores.groupBy(*groups).agg(*named(confusion_counts()))
 
 
@@ -131,7 +135,8 @@ def sketched_roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.array(sketch(0), sketch(1)).alias("classes"),
     )
     keys = [*groups, "churned", "retained"]
-    points = sketches.select(*keys, F.inline("classes")).select(*keys, "churn", F.explode("points").alias("probability"))
+    by_class = sketches.select(*keys, F.inline("classes"))
+    points = by_class.select(*keys, "churn", F.explode("points").alias("probability"))
     areas = ranking(thresholds(points, keys, Ordering(keys, ["probability"], descending=True)), keys)
     return areas.select(*groups, F.col("churned").alias("n_positive"), F.col("retained").alias("n_negative"), "roc_auc")
 
@@ -139,10 +144,11 @@ def sketched_roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Equal-width bins between each group's least and greatest probability, empty bins too."""
     probability, low, high = F.col("probability"), F.col("low"), F.col("high")
-    extremes = scores.groupBy(*groups).agg(F.min(probability).alias("low"), F.max(probability).alias("high"))
+    ties = scores.groupBy(*groups, "probability").count()
+    ranged = with_group_totals(ties, groups, ["probability"], low=(F.min, "probability"), high=(F.max, "probability"))
     position = F.coalesce(F.try_divide(probability - low, high - low), F.lit(0.5))
     bin_number = F.least(F.floor(position * HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS - 1)).cast("int")
-    counts = scores.join(extremes, list(groups)).groupBy(*groups, "low", "high", bin_number.alias("bin")).count()
+    counts = ranged.groupBy(*groups, "low", "high", bin_number.alias("bin")).agg(F.sum("count").alias("count"))
     filled = counts.groupBy(*groups, "low", "high").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("filled")
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import count_below, holds, quantile_sketch
 from stayscore.functions.p_values import chi_squared_tail, kolmogorov_tail
-from stayscore.operators.features import feature_values, with_every_feature
 from stayscore.functions.structs import fan_out, record
+from stayscore.operators.features import feature_values, with_every_feature
+from stayscore.operators.frames import with_group_totals
 from stayscore.operators.ordered import Ordering
 from stayscore.schema import FEATURES, NUMERIC_FEATURES
 from stayscore.session import materialize
@@ -26,6 +27,7 @@ DISTANCE_THRESHOLD = 0.1
 SIGNIFICANCE = 0.05
 MIN_DRIFTED_FEATURES = len(FEATURES) // 2
 _MIN_DEVIATION = 0.001
+_CHART_BINS = 10
 # Two sketches of this resolution give the Kolmogorov-Smirnov distance within 0.006.
 _SKETCH_POINTS = 250
 _SKETCH_ACCURACY = 2_000
@@ -92,7 +94,7 @@ def chi_squared(baseline: DataFrame, current: DataFrame, periods: Sequence[str])
         F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("codes"), F.sum("n").alias("base_total")
     )
     cells = (
-        current.join(current.groupBy(*groups).agg(F.sum("n").alias("cur_total")), groups)
+        with_group_totals(current, groups, ["value"], cur_total=(F.sum, "n"))
         .join(F.broadcast(code_counts), "feature")
         .withColumns({"cur": F.col("n"), "base_here": F.zeroifnull(F.try_element_at("codes", "value"))})
     )
@@ -168,7 +170,8 @@ def two_sample_distances(counts: DataFrame) -> DataFrame:
     value, base, cur = F.col("value"), F.col("base"), F.col("cur")
     ordering = Ordering.fitted(counts, ["feature"], ["value"])
     placed = ordering.running_sums(counts.withColumn("mass", base * value), ["base", "cur", "mass"])
-    p, q, mean = F.try_divide(base, "base_total"), F.try_divide(cur, "cur_total"), F.try_divide("mass_total", "base_total")
+    p, q = F.try_divide(base, "base_total"), F.try_divide(cur, "cur_total")
+    mean = F.try_divide("mass_total", "base_total")
 
     def gap(base_count: Column, cur_count: Column) -> Column:
         return F.abs(F.try_divide(base_count, "base_total") - F.try_divide(cur_count, "cur_total"))
@@ -186,6 +189,30 @@ def two_sample_distances(counts: DataFrame) -> DataFrame:
     )
 
 
+def binned_shares(counts: DataFrame) -> DataFrame:
+    """Both samples' counts and shares per code, or per occupied tenth of a numeric feature's range."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    per_feature = counts.groupBy("feature").agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), F.sum("base").alias("n"), F.sum("cur").alias("m")
+    )
+    position = F.zeroifnull(F.try_divide(value - low, high - low))
+    index = F.least(F.floor(position * _CHART_BINS), F.lit(_CHART_BINS - 1))
+
+    def edge(number: Column) -> Column:
+        return F.when(_is_numeric(), low + (high - low) * number / _CHART_BINS).otherwise(value)
+
+    return (
+        counts.join(F.broadcast(per_feature), "feature")
+        .groupBy("feature", edge(index).alias("bin_low"), edge(index + 1).alias("bin_high"))
+        .agg(
+            F.sum("base").alias("n_reference"),
+            F.sum("cur").alias("n_current"),
+            F.try_divide(F.sum("base"), F.max("n")).alias("reference_share"),
+            F.try_divide(F.sum("cur"), F.max("m")).alias("current_share"),
+        )
+    )
+
+
 def _is_numeric() -> Column:
     return F.col("feature").isin(*NUMERIC_FEATURES)
 

@@ -74,6 +74,7 @@ def fit_scaling(rows: DataFrame) -> Scaling:
 
 
 def standardize(rows: DataFrame, scaling: Scaling) -> DataFrame:
+    """Replace each scaled feature by its distance from the mean in deviations; a constant one by 0."""
     return rows.withColumns(
         {
             name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

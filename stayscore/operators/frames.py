@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PIECES_PER_GROUP = 1_024
+
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
@@ -22,10 +24,26 @@ def once_per_request(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
+def with_group_totals(
+    rows: DataFrame, groups: Sequence[str], salt_by: Sequence[str], **totals: tuple[Callable[[str], Column], str]
+) -> DataFrame:
+    """Add to each row a sum, minimum or maximum over its whole group, given as ``name=(F.sum, column)``.
+
+    A window or a plain join would bring a whole group into one task. Here a hash of the ``salt_by``
+    columns cuts it into pieces, and only the pieces' totals meet.
+    """
+    pieces, whole_group = [*groups, "_salt"], Window.partitionBy(*groups)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_PIECES_PER_GROUP)))
+    partial = salted.groupBy(*pieces).agg(*[total(column).alias(name) for name, (total, column) in totals.items()])
+    complete = partial.withColumns({name: total(name).over(whole_group) for name, (total, _) in totals.items()})
+    return salted.join(complete, pieces).select(*rows.columns, *totals)
+
+
 def with_share(counts: DataFrame, groups: Sequence[str], count: str, name: str) -> DataFrame:
-    """Add each count's share of its group. A join, unlike a window, can split a very large group."""
-    totals = counts.groupBy(*groups).agg(F.sum(count).alias("_total"))
-    return counts.join(totals, list(groups)).select(*counts.columns, F.try_divide(count, "_total").alias(name))
+    """Add each count's share of its group. All other columns are the keys that were counted by."""
+    keys = [column for column in counts.columns if column != count]
+    totalled = with_group_totals(counts, groups, keys, _total=(F.sum, count))
+    return totalled.select(*counts.columns, F.try_divide(count, "_total").alias(name))
 
 
 def by_importance(features: DataFrame, measure: str) -> DataFrame:

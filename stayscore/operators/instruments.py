@@ -59,6 +59,7 @@ def cumulative_counts(name: str, edges: Sequence[float]) -> Column:
 
 
 def edge_labels(edges: Sequence[float]) -> Column:
+    """The array of the buckets' ``le`` labels."""
     return F.lit([*map(str, edges), "+Inf"])
 
 

@@ -26,10 +26,12 @@ def with_document(versions: DataFrame, text: str, members: Sequence[str] | None)
 
 
 def readable(versions: DataFrame, text: str, members: Sequence[str] | None) -> DataFrame:
+    """``with_document``, without the versions whose JSON is unreadable."""
     return with_document(versions, text, members).where(F.col("doc").isNotNull())
 
 
 def field(name: str) -> Column:
+    """A member of the column ``doc``, as a JSON value."""
     return F.col("doc")[name]
 
 
@@ -39,6 +41,7 @@ def names_own_folder() -> Column:
 
 
 def has_file(name: str) -> Column:
+    """Whether the version's folder holds a file of exactly this name."""
     return holds(F.array_contains("files", name))
 
 
@@ -53,6 +56,7 @@ def logged_name(test_metric: str) -> str:
 
 
 def setting_name(saved_name: Column) -> Column:
+    """A setting's name without the prefix it is saved under."""
     return F.regexp_replace(saved_name, rf"\A{SETTING_PREFIX}", "")
 
 
@@ -81,7 +85,8 @@ def fingerprint() -> Column:
         return F.concat(F.lit("'"), name, F.lit("': "), number_text(value), point)
 
     seed = F.when(is_integer(field("random_state")), field("random_state").try_cast("string"))
-    text = F.concat(as_string(field("data_hash")), F.lit(":"), seed, F.lit(f":{_ALGORITHM}:{{"), settings_text(setting), F.lit("}"))
+    settings = F.concat(F.lit("{"), settings_text(setting), F.lit("}"))
+    text = F.concat(as_string(field("data_hash")), F.lit(":"), seed, F.lit(f":{_ALGORITHM}:"), settings)
     all_numbers = F.forall(sorted_members(field("best_params")), lambda entry: as_number(entry["value"]).isNotNull())
     return F.when(all_numbers, F.sha2(text, 256))
 

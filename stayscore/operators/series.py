@@ -106,7 +106,7 @@ def with_previous(hours: DataFrame) -> DataFrame:
     """``hourly_samples`` as a row per sample, with its series' ``previous`` value; null for the first."""
     keys = [name for name in hours.columns if name != "samples"]
     first, last = F.element_at("samples", 1), F.element_at("samples", -1)
-    openers = hours.select(*keys, first["ts"].alias("ts"), first["value"].alias("value"), last["value"].alias("previous"))
+    openers = hours.select(*keys, *named({"ts": first["ts"], "value": first["value"], "previous": last["value"]}))
     followers = hours.select(*keys, F.inline(_consecutive_pairs()))
     return followers.unionByName(openers.withColumn("previous", _previous_hour("previous")))
 
@@ -149,15 +149,15 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Co
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     last_seen = step + width - 1
-    blocks = per_step.withColumn("block", F.explode(F.sequence(F.floor(step / block_steps), F.floor(last_seen / block_steps))))
+    blocks_reached = F.sequence(F.floor(step / block_steps), F.floor(last_seen / block_steps))
+    blocks = per_step.withColumn("block", F.explode(blocks_reached))
 
     in_block = Window.partitionBy(*keys, "block")
     until = F.least(last_seen, F.lead(step).over(in_block.orderBy(step)) - 1)
     dense = blocks.withColumn("until", until).withColumn("position", F.explode(F.sequence(step, "until")))
     trailing = in_block.orderBy(position).rangeBetween(1 - width, 0)
-    summed = dense.select(
-        *keys, block, position, *[F.sum(F.when(position == step, F.col(name))).over(trailing).alias(name) for name in amounts]
-    )
+    sums = {name: F.sum(F.when(position == step, F.col(name))).over(trailing) for name in amounts}
+    summed = dense.select(*keys, block, position, *named(sums))
     eval_ts = from_epoch_seconds(position * STEP_SECONDS).alias("eval_ts")
     return summed.where(F.floor(position / block_steps) == block).select(*keys, eval_ts, *amounts)
 

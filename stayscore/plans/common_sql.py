@@ -14,10 +14,12 @@ def rounded(value: str, decimals: int) -> str:
 
 
 def or_zero(numerator: str, divisor: str) -> str:
+    """The ratio, or 0 where the divisor is 0."""
     return f"coalesce(({numerator}) / nullif({divisor}, 0), 0)"
 
 
 def numeral(text: str) -> str:
+    """The finite double that the text spells, else null."""
     spelled = rf"regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
     return f"if({spelled} AND isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
 

@@ -36,7 +36,9 @@ def _samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     return samples.where(F.col("metric").isin(*metrics)) if metrics else samples
 
 
-def ingest_scrapes(spark: SparkSession, data_dir: str, out_dir: str | None = None, service: str = "scoring") -> DataFrame:
+def ingest_scrapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: str = "scoring"
+) -> DataFrame:
     """The time-series store after merging in the fetched pages and dropping what is past retention.
 
     The store is the table ``samples``; unusable pages go to ``bad_pages``. A stored sample is never
@@ -67,7 +69,8 @@ def ingest_scrapes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _latest_samples(samples: DataFrame, wanted: Column) -> DataFrame:
     """Each wanted series' last sample. All others of an instance make one row with a null metric, for its ts."""
     names = [F.when(wanted, F.col(name)).alias(name) for name in ("metric", "label_set")]
-    return samples.groupBy("instance_id", *names).agg(F.max("ts").alias("ts"), finite(F.max_by("value", "ts")).alias("value"))
+    last_value = finite(F.max_by("value", "ts"))
+    return samples.groupBy("instance_id", *names).agg(F.max("ts").alias("ts"), last_value.alias("value"))
 
 
 def _is_fresh(ts: Column, as_of: Column) -> Column:
@@ -118,7 +121,7 @@ def category_split_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = {name: F.col("metric") == f"feature_{name}_total" for name in COUNTED_CODES}
     latest = materialize(_latest_samples(_samples(spark, data_dir), any_of(metrics.values())))
     feature = F.coalesce(*[F.when(is_metric, name) for name, is_metric in metrics.items()])
-    code = F.coalesce(*[F.when(is_metric, label_value(F.col("label_set"), name)) for name, is_metric in metrics.items()])
+    code = F.coalesce(*[F.when(metrics[name], label_value(F.col("label_set"), name)) for name in metrics])
     counts = (
         latest.join(latest.groupBy("instance_id").agg(F.max("ts").alias("as_of")), "instance_id")
         .where(_is_fresh(F.col("ts"), F.col("as_of")))
@@ -156,7 +159,7 @@ def prediction_ratio_panels(spark: SparkSession, data_dir: str) -> DataFrame:
         "probability_sum": "predict_probability_sum",
         "probability_count": "predict_probability_count",
     }
-    amounts = {name: F.when(F.col("metric") == metric, F.col("rise")).otherwise(0.0) for name, metric in metrics.items()}
+    amounts = {name: F.when(F.col("metric") == metrics[name], F.col("rise")).otherwise(0.0) for name in metrics}
     rises = series.rises(_samples(spark, data_dir, *metrics.values()))
     predictions, errors = F.col("predictions"), F.col("errors")
     ratios = series.trailing_sums(rises, ["instance_id"], amounts, _FIVE_MINUTES).select(

@@ -18,14 +18,16 @@ def _windowed(metrics: tuple[str, ...], seconds: int, *labels: str) -> str:
     labelled AS (
         SELECT *, {columns}(epoch_us(ts) + 14999999) // 15000000 AS step
         FROM rises WHERE rise IS NOT NULL AND metric IN {list(metrics)}),
-    windowed AS (SELECT *, make_timestamp((step + unnest(range({seconds // 15}))) * 15000000) AS eval_ts FROM labelled)"""
+    windowed AS (
+        SELECT *, make_timestamp((step + unnest(range({seconds // 15}))) * 15000000) AS eval_ts FROM labelled)"""
 
 
 def _quantiles(key: str, **quantiles: float) -> str:
     """The total and quantiles of the ``windowed`` buckets per key."""
     estimates = ", ".join(
         f"""first(if(isinf(edge), edge_before, coalesce(edge_before, 0)
-            + (edge - coalesce(edge_before, 0)) * ({share}::DOUBLE * total - n_before) / (n - n_before)) ORDER BY edge, le)
+            + (edge - coalesce(edge_before, 0)) * ({share}::DOUBLE * total - n_before) / (n - n_before))
+            ORDER BY edge, le)
             FILTER (total > 0 AND n >= {share}::DOUBLE * total) AS {name}"""
         for name, share in quantiles.items()
     )
@@ -72,7 +74,8 @@ loaded AS (
 SELECT instance_id, as_of, CASE up WHEN 1 THEN 'UP' WHEN 0 THEN 'DOWN' END AS api_status,
     epoch_us(as_of) / 1e6 - started AS uptime_s, predictions, churn, no_churn, errors,
     churn / nullif(predictions, 0) AS churn_share,
-    CASE WHEN churn_share >= 0.6 THEN 'red' WHEN churn_share >= 0.3 THEN 'yellow' WHEN churn_share < 0.3 THEN 'green' END
+    CASE WHEN churn_share >= 0.6 THEN 'red' WHEN churn_share >= 0.3 THEN 'yellow'
+        WHEN churn_share < 0.3 THEN 'green' END
         AS churn_level,
     CASE WHEN errors >= 1 THEN 'red' WHEN errors < 1 THEN 'green' END AS error_level,
     CASE WHEN predictions >= 100 THEN 'green' WHEN predictions < 100 THEN 'blue' END AS traffic_level, model_version

@@ -78,7 +78,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The Pearson correlation of every ordered pair of features; the square matrix is exported as CSV."""
     matrix = profile.correlations(valid_features(spark, data_dir))
     Workspace(spark, out_dir).export_csv("correlation_matrix", matrix)
-    return matrix.unpivot("feature", list(FEATURES), "feature_b", "correlation").withColumnRenamed("feature", "feature_a")
+    pairs = matrix.unpivot("feature", list(FEATURES), "feature_b", "correlation")
+    return pairs.withColumnRenamed("feature", "feature_a")
 
 
 def stratified_split(
@@ -117,7 +118,8 @@ def record_dataset(customers: DataFrame, name: str, out: Workspace) -> DataFrame
     totals = customers.agg(
         F.count("*").alias("n_rows"), F.count_if(is_valid()).alias("n_valid"), profile.content_hash().alias("data_hash")
     )
-    examples = labelled_features(customers).orderBy("customer_id").limit(_EXAMPLE_ROWS).select(F.struct("*").alias("example"))
+    first_customers = labelled_features(customers).orderBy("customer_id").limit(_EXAMPLE_ROWS)
+    examples = first_customers.select(F.struct("*").alias("example"))
     in_order = F.sort_array(F.collect_list("example"))
     names, types = zip(*customers.dtypes, strict=True)
     entry = materialize(

@@ -1,7 +1,7 @@
 """What the dataset jobs return, in DuckDB SQL."""
 
 from stayscore.plans.common_sql import FEATURE_NAMES, VALID, long_form, rounded
-from stayscore.schema import FEATURES, FIELDS, SCALED_FEATURES, UNSCALED_FEATURES
+from stayscore.schema import FEATURES, FIELDS, RAW_FEATURES, SCALED_FEATURES, UNSCALED_FEATURES
 
 _CELLS = " UNION ALL ".join(
     f"""SELECT customer_id, '{field.name}' AS column_name, if(isnan({field.name}::DOUBLE), NULL, {field.name}) AS value,
@@ -78,3 +78,10 @@ SELECT customer_id, churn,
     if(row_number() OVER (PARTITION BY churn ORDER BY sha256('42:' || customer_id))
         <= (count(*) OVER (PARTITION BY churn) + 2) // 4, 'validation', 'train') AS split
 FROM valid"""
+
+TRAINING_FEATURE_MEANS = f"""
+WITH {VALID},
+training AS (FROM valid WHERE customer_id IN (SELECT customer_id FROM ({STRATIFIED_SPLIT}) WHERE split = 'train'))
+SELECT feature, {rounded("avg(value)", 4)} AS mean
+FROM unnest({list(RAW_FEATURES)}) AS names(feature) LEFT JOIN ({long_form("training")}) USING (feature)
+GROUP BY feature"""

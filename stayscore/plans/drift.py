@@ -26,9 +26,11 @@ _WEEK = ("week_start",)
 _REPORTED = ("test", "score", "drifted")
 
 
-def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each feature's distance between a random quarter of the dataset and the rest, with a verdict for the whole."""
-    return report_drift(read_table(spark, data_dir, "subscribers"), Workspace(spark, out_dir))
+    return report_drift(read_table(spark, data_dir, "subscribers"), Workspace(spark, out_dir), settings=settings)
 
 
 def report_drift(
@@ -55,6 +57,12 @@ def report_drift(
     return small_frame(reports.spark, per_feature, verdicts.schema)
 
 
+def drift_distributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The two distributions behind each score of ``drift_report``, which show where a feature has moved."""
+    features = valid_features(spark, data_dir)
+    return drift.binned_shares(_counts_by_side(features.withColumn("is_current", in_random_part(features, settings))))
+
+
 def _counts_by_side(sides: DataFrame) -> DataFrame:
     """How often each feature takes each value among the rows that are ``is_current``, and among the others."""
     values, is_current = feature_values(sides, FEATURES, ["is_current"]), F.col("is_current")

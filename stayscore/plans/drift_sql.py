@@ -11,7 +11,8 @@ def comparison(baseline: str, current: str, period: str) -> str:
         SELECT period, feature, value, sum(a) AS a, sum(b) AS b
         FROM (
             SELECT period, feature, value, a, 0 AS b
-            FROM (SELECT feature, value, count(*) AS a FROM baseline GROUP BY ALL), (SELECT DISTINCT period FROM observed)
+            FROM (SELECT feature, value, count(*) AS a FROM baseline GROUP BY ALL),
+                (SELECT DISTINCT period FROM observed)
             UNION ALL SELECT period, feature, value, 0, 1 FROM observed)
         GROUP BY ALL),
     shares AS (
@@ -23,20 +24,39 @@ def comparison(baseline: str, current: str, period: str) -> str:
     distances AS (
         SELECT period, feature, m,
             if({IS_NUMERIC}, coalesce(sum(gap * width), 0) / deviation,
-                sqrt(greatest(sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))), 0) / 2)
+                sqrt(greatest(
+                    sum(p * ln(if(p > 0, 2 * p / (p + q), 1)) + q * ln(if(q > 0, 2 * q / (p + q), 1))), 0) / 2)
             ) AS score
         FROM shares JOIN (
-            SELECT feature, greatest(stddev_pop(value), 0.001) AS deviation FROM baseline GROUP BY feature) USING (feature)
+            SELECT feature, greatest(stddev_pop(value), 0.001) AS deviation
+            FROM baseline GROUP BY feature) USING (feature)
         GROUP BY period, feature, m, deviation)"""
 
 
 _WEEKLY = f"{VALID}, {LIVE}, {comparison('valid', 'live', 'week_start')}"
 
-DRIFT_REPORT = f"""
-WITH {VALID},
+_PARTS = f"""{VALID},
 parts AS (
     SELECT *, row_number() OVER (ORDER BY sha256('42:' || customer_id)) <= ceil(count(*) OVER () / 4) AS is_new
-    FROM valid),
+    FROM valid)"""
+
+DRIFT_DISTRIBUTIONS = f"""
+WITH {_PARTS},
+ranged AS (
+    SELECT *, min(value) OVER whole AS low, max(value) OVER whole - min(value) OVER whole AS span
+    FROM ({long_form("parts", "is_new")}) WINDOW whole AS (PARTITION BY feature)),
+placed AS (SELECT *, if(span = 0, 0, least(floor((value - low) / span * 10), 9)) AS bin FROM ranged),
+bins AS (
+    SELECT feature, if({IS_NUMERIC}, low + span * bin / 10, value) AS bin_low,
+        if({IS_NUMERIC}, low + span * (bin + 1) / 10, value) AS bin_high,
+        count(*) FILTER (NOT is_new) AS n_reference, count(*) FILTER (is_new) AS n_current
+    FROM placed GROUP BY ALL)
+SELECT *, n_reference / nullif(sum(n_reference) OVER whole, 0) AS reference_share,
+    n_current / nullif(sum(n_current) OVER whole, 0) AS current_share
+FROM bins WINDOW whole AS (PARTITION BY feature)"""
+
+DRIFT_REPORT = f"""
+WITH {_PARTS},
 older AS (FROM parts WHERE NOT is_new), newer AS (FROM parts WHERE is_new), {comparison("older", "newer", "0")}
 SELECT feature, if({IS_NUMERIC}, 'wasserstein', 'jensen_shannon') AS test,
     (SELECT count(*) FROM older) AS n_reference, (SELECT count(*) FROM newer) AS n_current,
@@ -70,7 +90,8 @@ sides AS (
     SELECT model_version, run_id, probability, 0 FROM scores JOIN model_versions USING (run_id)
     WHERE split = 'validation'),
 gaps AS (
-    SELECT *, sum(live) OVER upwards / sum(live) OVER whole - sum(1 - live) OVER upwards / sum(1 - live) OVER whole AS gap
+    SELECT *,
+        sum(live) OVER upwards / sum(live) OVER whole - sum(1 - live) OVER upwards / sum(1 - live) OVER whole AS gap
     FROM sides
     WINDOW whole AS (PARTITION BY model_version), upwards AS (PARTITION BY model_version ORDER BY probability))
 SELECT model_version, run_id, count(*) FILTER (live = 1) AS n_live, count(*) FILTER (live = 0) AS n_validation,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscore.functions import presentation
 from stayscore.functions.numeric import finite, is_finite, round_even
 from stayscore.model import explain, scoring
 from stayscore.model.saved import serving_model
-from stayscore.operators.frames import by_importance, once_per_request
+from stayscore.operators.frames import by_importance, once_per_request, with_group_totals
 from stayscore.session import materialize
 from stayscore.settings import DEFAULTS
 from stayscore.sources.datasets import valid_features
@@ -25,7 +25,7 @@ def leave_one_out_contributions(spark: SparkSession, data_dir: str) -> DataFrame
     model = serving_model(spark, data_dir)
     customers = valid_features(spark, data_dir, spread=True)
     explained = explain.with_contributions(customers, model.trees.probability, model.feature_means)
-    entries = explained.select("customer_id", F.posexplode_outer("contributions").alias("index", "entry")).dropna(subset="index")
+    entries = explained.select("customer_id", F.posexplode("contributions").alias("index", "entry"))
     return entries.select("customer_id", (F.col("index") + 1).alias("position"), "entry.*")
 
 
@@ -76,12 +76,14 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_usable(entry: Column) -> Column:
+    return entry["feature"].isNotNull() & is_finite(entry["contribution"])
+
+
 def key_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six leading features of each served prediction, with readable names, values and bar sizes."""
     calls = once_per_request(read_table(spark, data_dir, "prediction_log"), "contributions")
-    kept = F.filter(
-        "contributions", lambda entry: entry["feature"].isNotNull() & is_finite(entry["value"]) & is_finite(entry["contribution"])
-    )
+    kept = F.filter("contributions", lambda entry: _is_usable(entry) & is_finite(entry["value"]))
     strongest = F.greatest(F.array_max("kept.contribution"), -F.array_min("kept.contribution"))
     entries = (
         calls.withColumn("kept", kept)
@@ -102,8 +104,9 @@ def key_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per served model: which features drive its live predictions, how strongly, and how often they lead."""
     answered = read_table(spark, data_dir, "prediction_log").where(F.col("prediction").isNotNull())
-    calls = once_per_request(answered, F.coalesce("model_version", F.lit("unknown")).alias("model_version"), "contributions")
-    kept = F.filter("contributions", lambda entry: entry["feature"].isNotNull() & is_finite(entry["contribution"]))
+    version = F.coalesce("model_version", F.lit("unknown")).alias("model_version")
+    calls = once_per_request(answered, version, "contributions")
+    kept = F.filter("contributions", _is_usable)
     contribution = F.col("entry.contribution")
     # A call without entries counts as led by a null feature, so the leads of a model add up to its calls.
     features = (
@@ -116,11 +119,9 @@ def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.abs(contribution)).alias("strength"),
         )
     )
-    features = materialize(features)
-    totals = features.groupBy("model_version").agg(F.sum("n_top").alias("n_calls"))
     return (
-        features.where(F.col("feature").isNotNull())
-        .join(totals, "model_version")
+        with_group_totals(materialize(features), ["model_version"], ["feature"], n_calls=(F.sum, "n_top"))
+        .where(F.col("feature").isNotNull())
         .withColumn("mean_abs_contribution", F.col("strength") / F.col("n_calls"))
         .select("model_version", "feature", "n_calls", "n_listed", "n_toward_churn", "n_top", "mean_abs_contribution")
     )

@@ -28,7 +28,7 @@ def validate_deliveries(delivered: Deliveries, out: Workspace, strict: bool = Fa
     bad = out.table("bad_rows").replace(csv_checks.bad_rows(delivered.lines).select("file_id", "row_no", "line"))
     verdicts = out.table("verdicts").replace(csv_checks.verdicts(delivered.files, bad))
     if strict and (refused := verdicts.where(F.col("status") != "ok").orderBy("path", "file_id").first()):
-        raise DatasetRefused(f"{refused.path} is refused ({refused.status}); all verdicts are in {out.path('verdicts')}")
+        raise DatasetRefused(f"{refused.path} is refused ({refused.status}); see {out.path('verdicts')}")
     return verdicts
 
 
@@ -56,7 +56,8 @@ def load_deliveries(delivered: Deliveries, out: Workspace) -> DataFrame:
     newest = verdicts.where(F.col("status") == "ok").groupBy("path").agg(F.max(delivery).alias("delivery"))
     if table.exists():
         loaded = table.read().where(F.col("row_no") == 0).select("path", delivery.alias("loaded"))
-        newest = newest.join(loaded, "path", "left").where(F.col("loaded").isNull() | (F.col("loaded") < F.col("delivery")))
+        is_newer = F.col("loaded").isNull() | (F.col("loaded") < F.col("delivery"))
+        newest = newest.join(loaded, "path", "left").where(is_newer)
     chosen = newest.select("path", "delivery.*")
     rows = csv_checks.typed_rows(delivered.lines.join(chosen, "file_id")).select(
         "path", "row_no", "file_id", "delivered_at", *REQUIRED_COLUMNS

@@ -26,10 +26,13 @@ from stayscore.sources.workspace import Workspace
 
 STAGES = ("validate", "train", "evaluate", "promote", "drift_report")
 _UNTUNED_ONLY = (Candidate(),)
+_ATTEMPTS = "attempt int, stage string, action string, n_rows bigint, test_f1 double, promoted boolean"
 
 
 @dataclass(frozen=True)
 class Outcome:
+    """A stage that was reached, whether it 'ran' or was 'skipped', and the results it recorded."""
+
     stage: str
     action: str
     results: dict[str, Any]
@@ -54,7 +57,7 @@ def run_stages(
         if files.exists(spark, receipt):
             return Outcome(name, "skipped", files.read_json(spark, receipt)["results"])
         results = work()
-        files.write_json(spark, receipt, {"stage": name, "inputs": inputs, "inputs_hash": inputs_hash, "results": results})
+        files.write_json(spark, receipt, {"inputs": inputs, "inputs_hash": inputs_hash, "results": results})
         return Outcome(name, "ran", results)
 
     def run_validation() -> dict[str, Any]:
@@ -99,4 +102,4 @@ def retrain_lifecycle(
         for outcome in islice(run_stages(read_table(spark, data_dir, "subscribers"), out, grid), n_stages):
             results = [outcome.results.get(name) for name in ("n_rows", "test_f1", "promoted")]
             rows.append((attempt, outcome.stage, outcome.action, *results))
-    return small_frame(spark, rows, "attempt int, stage string, action string, n_rows bigint, test_f1 double, promoted boolean")
+    return small_frame(spark, rows, _ATTEMPTS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.json_text import as_number, as_string, as_strings, is_object, member
 from stayscore.functions.numeric import holds
-from stayscore.operators import registry
 from stayscore.functions.structs import fan_out, record
+from stayscore.operators import registry
 from stayscore.operators.frames import once_per_request
 from stayscore.operators.ordered import with_position
 from stayscore.operators.registry import field
@@ -33,7 +33,8 @@ def promote_model(
     version and its metadata in one row, and is left alone when nothing passes.
     """
     out, versions = Workspace(spark, out_dir), read_table(spark, data_dir, "model_versions")
-    decisions = materialize(registry.gate(versions, settings.min_f1).select("model_version", "modified_at", "test_f1", "status"))
+    gated = registry.gate(versions, settings.min_f1)
+    decisions = materialize(gated.select("model_version", "modified_at", "test_f1", "status"))
     promoted = decisions.where(F.col("status") == "promoted").drop("status")
     current = promoted.agg(F.max(registry.recency())["model_version"]).first()[0]
     is_current = F.col("model_version").eqNullSafe(current)
@@ -103,7 +104,8 @@ def version_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     read = registry.with_document(versions, "metadata", registry.FINGERPRINT_MEMBERS)
-    return read.withColumn("expected", registry.fingerprint()).select("model_version", problems).where("found").drop("found")
+    checks = read.withColumn("expected", registry.fingerprint()).select("model_version", problems)
+    return checks.where("found").drop("found")
 
 
 def served_model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,10 @@ def served_model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "run_log")
         .where(F.col("name").isin("data_hash", "code.commit"))
         .groupBy("run_id")
-        .agg(current_value("param", "data_hash").alias("data_hash"), current_value("tag", "code.commit").alias("code_commit"))
+        .agg(
+            current_value("param", "data_hash").alias("data_hash"),
+            current_value("tag", "code.commit").alias("code_commit"),
+        )
     )
     datasets = (
         read_table(spark, data_dir, "export_files")

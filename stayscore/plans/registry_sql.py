@@ -4,10 +4,12 @@ from stayscore.plans.common_sql import CALLS, CURRENT_ENTRIES
 
 
 def json_number(value: str) -> str:
+    """A member of a JSON text if it is a number, else null."""
     return f"if(json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast({value} AS DOUBLE), NULL)"
 
 
 def json_string(value: str) -> str:
+    """A member of a JSON text if it is a string, else null."""
     return f"if(json_type({value}) = 'VARCHAR', ({value}) ->> '$', NULL)"
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import round_even
-from stayscore.operators import classification
 from stayscore.functions.structs import fan_out, record
+from stayscore.operators import classification
 from stayscore.schema import DECISION_THRESHOLD
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources.datasets import valid_features
@@ -84,7 +84,11 @@ def overfit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         measured.select(*_RUN_AND_SPLIT, values)
         .groupBy("run_id", "metric")
-        .agg(on("train").alias("train_value"), on("validation").alias("validation_value"), F.count("*").alias("n_splits"))
+        .agg(
+            on("train").alias("train_value"),
+            on("validation").alias("validation_value"),
+            F.count("*").alias("n_splits"),
+        )
         .where(F.col("n_splits") == 2)
         .drop("n_splits")
         .withColumn("gap", round_even(F.col("train_value") - F.col("validation_value"), 4))

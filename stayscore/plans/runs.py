@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.json_text import as_number, sorted_members
 from stayscore.functions.numeric import any_of, holds, numeral, plain_decimal
+from stayscore.functions.structs import fan_out, record
 from stayscore.model.grids import SETTING_PREFIX
 from stayscore.operators import registry
-from stayscore.functions.structs import fan_out, record
 from stayscore.operators.ordered import with_rank
 from stayscore.operators.run_log import (
     COMPLETED,
@@ -57,7 +57,8 @@ def backfill_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .groupBy("run_id")
         .agg(F.max_by(_offered_entries(), registry.recency()).alias("entries"))
     )
-    offered = newest.select("run_id", F.inline("entries")).dropna().groupBy(*ENTRY_KEY).agg(F.max("value").alias("value"))
+    entries = newest.select("run_id", F.inline("entries")).dropna()
+    offered = entries.groupBy(*ENTRY_KEY).agg(F.max("value").alias("value"))
     lost, stored = concurrently(
         spark,
         lambda: materialize(offered.join(_keys_with_values(log), list(ENTRY_KEY), "anti")),
@@ -106,7 +107,8 @@ def attach_eval_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
             record(kind="param", name="model_version", value=F.when(is_new_run, F.col("model_version"))),
         ]
     )
-    wanted = changes.select(F.col("target_run_id").alias("run_id"), entries, registry.recency().alias("recency")).dropna()
+    run_id, recency = F.col("target_run_id").alias("run_id"), registry.recency().alias("recency")
+    wanted = changes.select(run_id, entries, recency).dropna()
     make_current(stored, wanted.groupBy(*ENTRY_KEY).agg(F.max_by("value", "recency").alias("value")))
     return changes.select(
         "model_version",
@@ -139,7 +141,8 @@ def _offered_entries() -> Column:
         return any_of(entry["key"].startswith(prefix) for prefix in _METRIC_PREFIXES)
 
     metrics = F.filter(F.map_entries("doc"), is_metric)
-    params = F.filter(sorted_members(registry.field("best_params")), lambda entry: entry["key"].startswith(SETTING_PREFIX))
+    best_params = sorted_members(registry.field("best_params"))
+    params = F.filter(best_params, lambda entry: entry["key"].startswith(SETTING_PREFIX))
     return F.concat(
         F.transform(metrics, lambda entry: as_entry("metric", entry["key"], entry["value"])),
         F.coalesce(

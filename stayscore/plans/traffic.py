@@ -7,16 +7,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.functions.clock import day, moment
-from stayscore.functions.metric_text import counter_line, label_set_text
+from stayscore.functions.metric_text import sample_line
 from stayscore.functions.numeric import finite, is_finite
-from stayscore.operators import instruments
 from stayscore.functions.structs import fan_out, named, record
+from stayscore.operators import exposition, instruments
+from stayscore.operators.exposition import Distribution
 from stayscore.operators.frames import once_per_request, with_share
-from stayscore.operators.instruments import LATENCY_QUANTILES, MODEL_SECONDS_EDGES, REQUEST_LABELS, REQUEST_SECONDS_EDGES
+from stayscore.operators.instruments import (
+    LATENCY_QUANTILES,
+    MODEL_SECONDS_EDGES,
+    REQUEST_LABELS,
+    REQUEST_SECONDS_EDGES,
+)
 from stayscore.operators.ordered import Ordering, exact_quantiles
 from stayscore.operators.profile import SKETCH_ACCURACY
 from stayscore.session import materialize
@@ -24,6 +30,12 @@ from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
 _RECENT = timedelta(hours=1)
+_REQUEST_DISTRIBUTIONS = [Distribution("http_request_duration_seconds", "duration_s", REQUEST_SECONDS_EDGES)]
+_CALL_DISTRIBUTIONS = [
+    Distribution("predict_latency_seconds", "latency_s", MODEL_SECONDS_EDGES),
+    Distribution("predict_probability", "probability"),
+    *[Distribution(f"feature_{name}", name, edges) for name, edges in instruments.INPUT_EDGES.items()],
+]
 
 
 def _request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +108,7 @@ def input_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each instance's request and prediction counters as lines of a metric page, exported one page per instance."""
     counts = materialize(_request_counts(spark, data_dir))
-    requests = counts.where(F.col("status").isNotNull()).select(
-        "instance_id",
-        F.lit("http_requests_total").alias("metric"),
-        label_set_text({name: F.col(name) for name in REQUEST_LABELS}).alias("label_set"),
-        F.col("n_requests").alias("value"),
-    )
+    requests = exposition.counter_samples(counts, "http_requests_total", REQUEST_LABELS, "n_requests")
     outcomes = (
         once_per_request(read_table(spark, data_dir, "prediction_log"), "instance_id", "prediction")
         .groupBy("instance_id")
@@ -109,11 +116,32 @@ def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None =
         .join(counts.select("instance_id").distinct(), "instance_id", "full")
     )
     counters = fan_out(
-        record(metric=metric, label_set="", value=F.zeroifnull(name)) for name, metric in instruments.OUTCOME_METRICS.items()
+        record(metric=metric, label_set="", value=F.zeroifnull(name))
+        for name, metric in instruments.OUTCOME_METRICS.items()
     )
     samples = requests.unionByName(outcomes.select("instance_id", counters))
-    lines = materialize(samples.withColumn("line", counter_line(F.col("metric"), F.col("label_set"), F.col("value"))))
-    Workspace(spark, out_dir).export_pages("metric_pages", lines, page="instance_id")
+    return _publish(samples, F.concat("value", F.lit(".0")), "metric_pages", Workspace(spark, out_dir))
+
+
+def histogram_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rest of each instance's metric page: latency and input histograms, probability summary and code counters."""
+    requests = once_per_request(_timed_requests(spark, data_dir), "instance_id", "method", "endpoint", "duration_s")
+    measures = map(instruments.of_successes, ("probability", "latency_s"))
+    codes = [f"inputs.{name}" for name in instruments.COUNTED_CODES]
+    log = read_table(spark, data_dir, "prediction_log")
+    calls = materialize(once_per_request(log, "instance_id", *measures, *instruments.observed_inputs(), *codes))
+    samples = exposition.distribution_samples(requests, _REQUEST_DISTRIBUTIONS, ["method", "endpoint"])
+    samples = samples.unionByName(exposition.distribution_samples(calls, _CALL_DISTRIBUTIONS))
+    for name in instruments.COUNTED_CODES:
+        counts = calls.groupBy("instance_id", name).count()
+        samples = samples.unionByName(exposition.counter_samples(counts, f"feature_{name}_total", [name], "count"))
+    return _publish(samples, F.col("value").cast("string"), "histogram_pages", Workspace(spark, out_dir)).drop("line")
+
+
+def _publish(samples: DataFrame, number: Column, name: str, out: Workspace) -> DataFrame:
+    """Export the samples as one page per instance, and return them with their ``line``."""
+    lines = materialize(samples.withColumn("line", sample_line(F.col("metric"), F.col("label_set"), number)))
+    out.export_pages(name, lines, page="instance_id")
     return lines
 
 
@@ -136,7 +164,8 @@ def last_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "http_requests")
     now = log.agg(F.max("ts")).first()[0]
     last_hour = log.where(F.col("ts") > moment(now and now - _RECENT))
-    recent = materialize(once_per_request(last_hour, "endpoint", "instance_id", "status", finite("duration_s").alias("value")))
+    duration = finite("duration_s").alias("value")
+    recent = materialize(once_per_request(last_hour, "endpoint", "instance_id", "status", duration))
     traffic = recent.groupBy("endpoint").agg(
         F.count("*").alias("n_requests"),
         F.count_distinct("instance_id").alias("n_instances"),

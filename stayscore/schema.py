@@ -30,6 +30,7 @@ class Field:
 
     @property
     def coded(self) -> bool:
+        """Whether the values are codes rather than amounts."""
         return bool(self.labels)
 
     @property
@@ -39,6 +40,7 @@ class Field:
 
     @property
     def dtype(self) -> str:
+        """The column's Spark type."""
         return "int" if self.whole else "double"
 
 

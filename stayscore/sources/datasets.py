@@ -49,7 +49,8 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     delivered = deliveries.from_folder(spark, path)
     headers = with_header_faults(delivered.files)
     if wrong := headers.where(F.size("missing_columns") + F.size("extra_columns") > 0).orderBy("path").first():
-        raise DatasetRefused(f"{wrong.path}: missing columns: {wrong.missing_columns}; extra columns: {wrong.extra_columns}")
+        faults = f"missing columns: {wrong.missing_columns}; extra columns: {wrong.extra_columns}"
+        raise DatasetRefused(f"{wrong.path}: {faults}")
     sizes = delivered.files.select("file_id", "path", "n_rows")
     offsets = Ordering.fitted(sizes, [], ["path"]).running_sums(sizes, ["n_rows"])
     customer_id = (F.col("n_rows_upto") - F.col("n_rows") + F.col("row_no")).alias("customer_id")

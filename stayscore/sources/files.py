@@ -15,16 +15,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
 
 def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
@@ -39,6 +42,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -64,6 +68,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool =
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The JSON document in a small file."""
     return json.loads(read_bytes(spark, path))
 
 

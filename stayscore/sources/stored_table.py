@@ -36,6 +36,7 @@ class StoredTable:
             self._load(int(lists[-1].removesuffix(".json")))
 
     def exists(self) -> bool:
+        """Whether anything was ever stored."""
         self._refresh()
         return self._number > 0
 
@@ -52,6 +53,7 @@ class StoredTable:
         return self.spark.createDataFrame([], or_empty)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to those that are stored."""
         self._refresh()
         self._commit([*self._parts, self._write(rows)], rows.schema)
 
@@ -63,6 +65,7 @@ class StoredTable:
         return self._scan([part], rows.schema)
 
     def delete(self, where: Column) -> None:
+        """Take out the rows that ``where`` selects."""
         if self.exists() and (kept := self._parts_without(where)) != self._parts:
             self._commit(kept, self._schema)
 
@@ -95,6 +98,7 @@ class StoredTable:
         return _match(rows, self.matching(rows, keys), keys, "anti")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not stored yet."""
         self.append(self.missing(rows, keys))
 
     def superseded_files(self) -> list[str]:

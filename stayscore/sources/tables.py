@@ -45,6 +45,7 @@ _SCAN_TASK_BYTES = 32 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

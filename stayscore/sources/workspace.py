@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscore.session import fresh_folder, materialize, shuffle_partitions
 from stayscore.sources import files
@@ -20,6 +21,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A page of more lines than this is written as several files.
+LONG_PAGE = 5_000_000
 
 
 class Workspace:
@@ -34,20 +37,25 @@ class Workspace:
         self._tables: dict[str, StoredTable] = {}
 
     def path(self, name: str) -> str:
+        """The path of a name inside the workspace."""
         return f"{self.root}/{name}"
 
     def folder(self, name: str) -> Workspace:
+        """A workspace inside this one."""
         return Workspace(self.spark, self.path(name))
 
     def table(self, name: str) -> StoredTable:
+        """The stored table of that name, which need not exist yet."""
         if name not in self._tables:
             self._tables[name] = StoredTable(self.spark, self.path(name))
         return self._tables[name]
 
     def write_report(self, name: str, document: Any) -> None:
+        """Write ``<name>.json``, in place of an earlier report of that name."""
         files.write_json(self.spark, self.path(f"{name}.json"), document)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
+        """Write the rows as CSV with a header, and return the folder."""
         folder = self._export_folder(name)
         rows.write.options(**CSV_OPTIONS).csv(folder)
         return folder
@@ -65,10 +73,15 @@ class Workspace:
         return folder
 
     def export_pages(self, name: str, lines: DataFrame, page: str) -> str:
-        """The column ``line`` as sorted text, in one folder per value of the ``page`` column."""
+        """Write the column ``line`` as sorted text, in one folder per value of the ``page`` column.
+
+        A page is one file, unless it is so long that all tasks share in writing it.
+        """
         folder = self._export_folder(name)
-        ordered = lines.select(page, "line").repartitionByRange(shuffle_partitions(self.spark), page, "line")
-        ordered.sortWithinPartitions(page, "line").write.partitionBy(page).text(folder)
+        long_pages = [row[page] for row in lines.groupBy(page).count().where(F.col("count") > LONG_PAGE).collect()]
+        piece = F.when(F.col(page).isin(long_pages), F.col("line"))
+        dealt_out = lines.select(page, "line").repartition(shuffle_partitions(self.spark), page, piece)
+        dealt_out.sortWithinPartitions(page, "line").write.partitionBy(page).text(folder)
         return folder
 
     def _export_folder(self, name: str) -> str:

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import sys
 from collections import Counter
 from itertools import combinations
 
@@ -13,7 +14,7 @@ from tests.support import table_rows
 
 
 def is_finite(value):
-    return value is not None and math.isfinite(value)
+    return value is not None and abs(value) <= sys.float_info.max
 
 
 def rounded(value, decimals):

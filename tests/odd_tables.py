@@ -93,9 +93,14 @@ def scoring_requests():
 
     values = ['"41"', '" 4.1e1 "', "true", "false", '"true"', "null", "[1]", '{"a": 1, "a": 2}', '""', '"NaN"', '"4d"']
     values += ["1.5", "2.0", "1e999", "1e300", "-0.0", "123456789012345678901234567890123456789012", '"\\u0031"', "NaN"]
+    values += ["-7", "01", "1.", ".5", "+1", "9" * 18, "9" * 400, "0." + "0" * 29 + "1"]
     bodies = [json.dumps(customer(random)) for _ in range(30)]
-    bodies += [good.replace(f'"{name}": {GOOD_BODY[name]}', f'"{name}": {value}')
-               for name in ("gender", "tenure_months") for value in values]
+    bodies += [
+        good.replace(f'"{name}": {GOOD_BODY[name]}', f'"{name}": {value}')
+        for name in ("gender", "tenure_months")
+        for value in values
+    ]
+    bodies += [good.replace(" ", ""), adding(", ".join(f'"extra_{index}": {index}' for index in range(5_000)))]
     bodies += [adding('"age": 70'), adding('"age": "old"'), '{"age": "old", ' + good[1:], adding('"Age": null')]
     bodies += [adding('"x": {"age": "no", "y": [{}]}'), adding('"_seal": 1'), adding('"x": 01'), adding('"x": "\\q"')]
     bodies += [f" \n{good}\t", good.replace('"age"', '"\\u0061ge"'), good.replace('"age"', '"AGE"'), "{}"]
@@ -170,7 +175,9 @@ def prediction_log():
                 "model_version": random.choice(["v0", "v1", "v2", "v3", "v12", "gone", "unknown", None]),
                 "inputs": None if number % 100 == 0 else inputs,
                 "prediction": random.choice([0, 0, 1, 1, 2, None]),
-                "probability": sometimes(random, random.choice([0.35, 0.5, 0.6, 0.0625, random.random()]), None, nan, 1.5),
+                "probability": sometimes(
+                    random, random.choice([0.35, 0.5, 0.6, 0.0625, random.random()]), None, nan, 1.5
+                ),
                 "latency_s": sometimes(random, random.choice([0.001, random.random()]), None, nan),
                 "contributions": sometimes(random, entries, None, flat),
             }

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -70,6 +71,12 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def stored_rows(spark, *path):
     return rows_of(StoredTable(spark, str(Path(*path))).read())
 

@@ -1,11 +1,12 @@
-"""Every job that has an SQL statement beside it returns what that statement returns."""
+"""Every job that has an SQL statement beside it returns what it returns, without pairing all rows."""
 
 import importlib
+import re
 
 import pytest
 
 from stayscore.catalog import all_jobs
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, physical_plan, sql_rows
 
 
 def _statement(job):
@@ -19,4 +20,6 @@ STATED = {name: (job, _statement(job)) for name, job in all_jobs().items() if _s
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, data_dir, name):
     job, statement = STATED[name]
-    assert_same_rows(job(spark, data_dir), sql_rows(data_dir, statement))
+    result = job(spark, data_dir)
+    assert_same_rows(result, sql_rows(data_dir, statement))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, exported_csv, rows_of, sql_rows, sto
 
 
 def customers(spark, n_rows):
-    return spark.range(n_rows).select(F.col("id").alias("customer_id"), (F.col("id") % 3 == 0).cast("int").alias("churn"))
+    churn = (F.col("id") % 3 == 0).cast("int")
+    return spark.range(n_rows).select(F.col("id").alias("customer_id"), churn.alias("churn"))
 
 
 def test_wrong_columns_are_refused_by_name(spark, odd_dir, tmp_path):

@@ -105,7 +105,8 @@ def test_shuffled_importance_is_near_the_mean_over_whole_permutations(spark, dat
             Random(seed).shuffle(shuffled[FEATURES.index(row["feature"])])
             scores.append(f1(churn, trees.probability(shuffled)))
         assert (row["n_rows"], row["baseline_f1"]) == (len(customers), f1(churn, trees.probability(batch)))
-        assert row["f1_drop"] == pytest.approx(row["baseline_f1"] - np.mean(scores), abs=2.5 / math.sqrt(len(customers)))
+        mean_drop = row["baseline_f1"] - np.mean(scores)
+        assert row["f1_drop"] == pytest.approx(mean_drop, abs=2.5 / math.sqrt(len(customers)))
         assert row["f1_drop"] == 0 or any(node.feature == row["feature"] for node in trees.nodes)
     assert_same_rows(explanations.shuffled_feature_importance(spark, data_dir), rows)
 

@@ -2,7 +2,9 @@ import re
 from collections import defaultdict
 from datetime import timedelta
 
-from stayscore.operators.instruments import LATENCY_QUANTILES
+import pytest
+
+from stayscore.operators.instruments import INPUT_EDGES, LATENCY_QUANTILES, MODEL_SECONDS_EDGES, REQUEST_SECONDS_EDGES
 from stayscore.plans import dashboard, traffic
 from tests import odd_tables
 from tests.brute_force import assert_near_rank, is_finite, numeral, once
@@ -49,7 +51,8 @@ def test_ingesting_in_parts_and_again_expires_old_samples_and_doubles_nothing(sp
     assert_same_rows(store, merged_store(odd_dir))
     assert {row["service"] for row in stored_rows(spark, tmp_path, "out", "samples")} == {"churn"}
     bad = {(page["instance_id"], page["ts"]) for page in pages if not page_samples(page["body"])["up", ""]}
-    assert sorted((row["instance_id"], row["ts"]) for row in stored_rows(spark, tmp_path, "out", "bad_pages")) == sorted(bad)
+    quarantined = stored_rows(spark, tmp_path, "out", "bad_pages")
+    assert sorted((row["instance_id"], row["ts"]) for row in quarantined) == sorted(bad)
 
 
 def test_each_instance_gets_a_page_that_reads_back_as_its_counters(spark, odd_dir, tmp_path):
@@ -72,3 +75,48 @@ def test_sketched_latency_percentiles_are_near_in_rank(spark, data_dir):
         assert (row["n"], row["max_seconds"]) == (len(durations), max(durations))
         for name, share in LATENCY_QUANTILES.items():
             assert_near_rank(row[name], share, durations)
+
+
+def observed_one_by_one(folder):
+    """The samples that a service would hold after observing each logged request in turn."""
+    samples = defaultdict(float)
+
+    def add(row, metric, amount, **labels):
+        escaped = str.maketrans({"\\": "\\\\", '"': '\\"', "\n": "\\n"})
+        label_set = ",".join(f'{name}="{str(text).translate(escaped)}"' for name, text in sorted(labels.items()))
+        samples[row["instance_id"], metric, label_set] += amount
+
+    def observe(row, metric, value, edges=(), **labels):
+        counts = is_finite(value)
+        add(row, f"{metric}_count", counts, **labels)
+        add(row, f"{metric}_sum", value if counts else 0, **labels)
+        for edge in [*map(float, edges), "+Inf"] if edges else []:
+            add(row, f"{metric}_bucket", counts and value <= float(edge), le=edge, **labels)
+
+    for request in once(table_rows(folder, "http_requests"), "request_id"):
+        if is_finite(seconds := request["duration_s"]):
+            labels = {name: request[name] for name in ("method", "endpoint")}
+            observe(request, "http_request_duration_seconds", seconds, REQUEST_SECONDS_EDGES, **labels)
+    for call in once(table_rows(folder, "prediction_log"), "request_id"):
+        answer, inputs = {} if call["prediction"] is None else call, call["inputs"] or {}
+        observe(call, "predict_latency_seconds", answer.get("latency_s"), MODEL_SECONDS_EDGES)
+        observe(call, "predict_probability", answer.get("probability"))
+        for name, edges in INPUT_EDGES.items():
+            observe(call, f"feature_{name}", inputs.get(name), edges)
+        for name in ("contract_type", "internet_service"):
+            if inputs.get(name) is not None:
+                add(call, f"feature_{name}_total", 1, **{name: inputs[name]})
+    return samples
+
+
+def test_histogram_pages_hold_what_observing_each_request_gives(spark, data_dir, tmp_path):
+    expected = pytest.approx(observed_one_by_one(data_dir))
+    rows = traffic.histogram_exposition(spark, data_dir, tmp_path).collect()
+    assert {row[:3]: row.value for row in rows} == expected
+    read_back = [
+        ((int(page.parent.name.removeprefix("instance_id=")), *series), value)
+        for page in tmp_path.glob("histogram_pages/*/*/*.txt")
+        for series, value in page_samples(page.read_bytes().decode()).items()
+        if series != ("up", "")
+    ]
+    assert len(read_back) == len(rows) and dict(read_back) == expected

@@ -28,7 +28,8 @@ def assert_extends(stored, given):
 
 def test_promotion_is_recorded_once_and_latest_only_moves_to_a_passing_version(spark, odd_dir, tmp_path):
     decisions = [rows_of(registry.promote_model(spark, odd_dir, tmp_path)) for _ in range(2)][-1]
-    registry.promote_model(spark, write_table(tmp_path / "in", "model_versions", odd_tables.model_versions()[:2]), tmp_path, Settings(min_f1=0.9))
+    older = write_table(tmp_path / "in", "model_versions", odd_tables.model_versions()[:2])
+    registry.promote_model(spark, older, tmp_path, Settings(min_f1=0.9))
     promoted = sorted(row["model_version"] for row in decisions if row["status"] == "promoted")
     assert sorted(row["model_version"] for row in stored_rows(spark, tmp_path, "promotions")) == promoted
     (latest,) = stored_rows(spark, tmp_path, "latest")
@@ -40,9 +41,13 @@ def test_model_cards(spark, data_dir):
     for version in oldest_first(data_dir):
         if (saved := json_object(version["metadata"])) is None:
             continue
-        features, raw, params = saved.get("feature_cols") or [], saved.get("raw_feature_cols") or [], saved.get("best_params")
+        features, raw = saved.get("feature_cols") or [], saved.get("raw_feature_cols") or []
+        params = saved.get("best_params")
         settings = sorted(params.items()) if isinstance(params, dict) else None
-        texts = [f"{name.removeprefix('clf__')}: {plain(value) if is_number(value) else value}" for name, value in settings or []]
+        texts = [
+            f"{name.removeprefix('clf__')}: {plain(value) if is_number(value) else value}"
+            for name, value in settings or []
+        ]
         expected.append(
             {"model_version": version["model_version"], "short_version": version["model_version"][:12]}
             | {"model_type": saved.get("model_type") or "N/A", "n_features": len(features), "n_raw": len(raw)}
@@ -80,7 +85,8 @@ def test_report_tables_survive_both_formats(spark, odd_dir, tmp_path):
     table = registry.eval_report_tables(spark, odd_dir, tmp_path)
     (as_csv,) = (tmp_path / "eval_reports_csv").iterdir()
     assert_same_rows(spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(str(as_csv)), rows_of(table))
-    lines = [line for part in Path(tmp_path).glob("eval_reports_json/*/*.json") for line in part.read_text().splitlines()]
+    parts = Path(tmp_path).glob("eval_reports_json/*/*.json")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     assert lines and all(list(json.loads(line)) == sorted(table.columns) for line in lines)
 
 

@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from stayscore.session import materialize, shared_folder, small_frame
-from stayscore.sources import files
+from stayscore.sources import files, workspace
 from stayscore.sources.stored_table import StoredTable
 from stayscore.sources.workspace import Workspace
 
@@ -38,6 +38,14 @@ def test_upsert_matches_null_keys_and_rewrites_only_affected_files(table, rows):
     assert [Path(file).exists() for file in table.superseded_files()] == [True]
 
 
+def test_a_batch_is_recorded_with_its_rows_and_outlasts_other_changes(spark, table, rows):
+    assert not table.has_batch(0)
+    table.upsert(rows((1, "a", 5)), KEYS, batch_id=3)
+    table.append(rows((8, "a", 8)))
+    reopened = StoredTable(spark, table.root)
+    assert (reopened.has_batch(3), reopened.has_batch(4)) == (True, False)
+
+
 def test_insert_missing_keeps_what_is_stored(table, rows):
     table.insert_missing(rows((1, None, 5), (4, "a", 6)), KEYS)
     assert contents(table) == [(1, "a", 1), (1, None, 1), (2, "a", 1), (3, "a", 1), (4, "a", 6)]
@@ -78,6 +86,15 @@ def test_a_file_is_replaced_only_on_request(spark, tmp_path):
     assert list(files.read_json(spark, path).items()) == [("a", 2), ("b", 2)]
 
 
+def test_only_a_long_page_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "LONG_PAGE", 100)
+    lines = spark.range(1_000).selectExpr("IF(id < 100, 'short', 'long') AS page", "CAST(id AS STRING) AS line")
+    folder = Path(Workspace(spark, tmp_path).export_pages("pages", lines, "page"))
+    short, long = (list(folder.glob(f"page={page}/*.txt")) for page in ("short", "long"))
+    assert len(short) == 1 < len(long)
+    assert sorted(int(line) for part in short + long for line in part.read_text().split()) == list(range(1_000))
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))

@@ -22,7 +22,6 @@ from stayscore.settings import Settings
 from stayscore.sources.datasets import valid_features
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
-from tests import odd_tables
 from tests.brute_force import f1, roc_auc, valid_customers
 from tests.support import exported_csv, rows_of, stored_rows, write_table
 
@@ -77,11 +76,18 @@ def test_training_without_valid_rows_is_refused(spark, empty_dir):
         experiments.train_and_score(spark, empty_dir)
 
 
+@pytest.mark.parametrize("job", [experiments.grid_search_fits, experiments.learning_curve_scores])
+def test_cross_validation_on_fewer_rows_than_folds_is_refused(spark, odd_dir, tmp_path, job):
+    with pytest.raises(DatasetRefused, match="4 valid rows are too few"):
+        job(spark, write_table(tmp_path, "subscribers", valid_customers(odd_dir)[:4]))
+
+
 def test_untuned_model_is_accurate_on_held_out_rows(spark, sample_dir):
     rows = rows_of(experiments.train_and_score(spark, sample_dir))
     held_out = [row for row in rows if row["split"] == "validation"]
     churn, probability = np.array(column(held_out, "churn")), np.array(column(held_out, "probability"))
-    assert Counter(churn) == {label: (n + 2) // 4 for label, n in Counter(column(valid_customers(sample_dir), "churn")).items()}
+    class_sizes = Counter(column(valid_customers(sample_dir), "churn"))
+    assert Counter(churn) == {label: (n + 2) // 4 for label, n in class_sizes.items()}
     assert roc_auc(churn, probability) >= 0.87 and f1(churn, probability) >= 0.70
     assert -np.log(np.where(churn, probability, 1 - probability)).mean() <= 0.45
     assert all(row["prediction"] == (row["probability"] > 0.5) for row in rows)
@@ -94,7 +100,8 @@ def test_risky_and_loyal_profiles_are_told_apart(spark, sample_dir):
 
 def test_importance_goes_to_the_feature_that_decides(spark, odd_dir, tmp_path):
     decided = [row | {"churn": int(row["payment_method"] > 1)} for row in valid_customers(odd_dir)]
-    rows = rows_of(experiments.feature_importances(spark, write_table(tmp_path, "subscribers", decided), tmp_path, QUICK))
+    folder = write_table(tmp_path, "subscribers", decided)
+    rows = rows_of(experiments.feature_importances(spark, folder, tmp_path, QUICK))
     assert (rows[0]["feature"], rows[0]["importance"]) == ("payment_method", pytest.approx(1))
     assert column(exported_csv(tmp_path, "feature_importances"), "position") == [str(n) for n in range(1, 17)]
     assert set(column(stored_rows(spark, tmp_path, "run_log"), "name")) == {f"importance_{name}" for name in FEATURES}
@@ -114,7 +121,8 @@ def test_shapley_values_of_a_trained_model_add_up(spark, sample_dir):
 def test_grid_search_scores_equal_those_of_separate_fits(spark, small_dir, tmp_path):
     fits = rows_of(experiments.grid_search_fits(spark, small_dir, tmp_path, QUICK_GRID))
     assert len(fits) == len(column(exported_csv(tmp_path, "search_fits"), "fit_seconds")) == 20
-    assert {sum(fit[name] for name in ("n_train", "tp", "fp", "fn", "tn")) for fit in fits} == {len(valid_customers(small_dir))}
+    rows_seen = {sum(fit[name] for name in ("n_train", "tp", "fp", "fn", "tn")) for fit in fits}
+    assert rows_seen == {len(valid_customers(small_dir))}
     totals = Counter()
     for fit in fits:
         totals[fit["max_depth"], fit["n_estimators"], fit["is_best"]] += fit["test_f1"]
@@ -196,7 +204,8 @@ def test_lifecycle_resumes_after_a_stop(spark, odd_dir):
     assert column(rows, "action") == ["ran"] * 2 + ["skipped"] * 2 + ["ran"] * 3 + ["skipped"] * 5
     assert [row | {"attempt": 3, "action": "skipped"} for row in rows[2:7]] == rows[7:]
     validate, train, evaluate, promotion, drift = rows[7:]
-    assert validate["n_rows"] == drift["n_rows"] == train["n_rows"] + evaluate["n_rows"] == len(valid_customers(odd_dir))
+    n_valid = len(valid_customers(odd_dir))
+    assert validate["n_rows"] == drift["n_rows"] == train["n_rows"] + evaluate["n_rows"] == n_valid
     assert promotion["promoted"] == (evaluate["test_f1"] >= 0.72)
 
 
