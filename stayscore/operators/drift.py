@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayscore.functions.numeric import count_below, holds, quantile_sketch
 from stayscore.functions.p_values import chi_squared_tail, kolmogorov_tail
 from stayscore.functions.structs import fan_out, record
-from stayscore.operators.features import feature_values, with_every_feature
+from stayscore.operators.features import with_every_feature
 from stayscore.operators.frames import with_group_totals
 from stayscore.operators.ordered import Ordering
 from stayscore.schema import FEATURES, NUMERIC_FEATURES
@@ -201,6 +201,7 @@ def binned_shares(counts: DataFrame) -> DataFrame:
     def edge(number: Column) -> Column:
         return F.when(_is_numeric(), low + (high - low) * number / _CHART_BINS).otherwise(value)
 
+    # One row per feature is broadcast.
     return (
         counts.join(F.broadcast(per_feature), "feature")
         .groupBy("feature", edge(index).alias("bin_low"), edge(index + 1).alias("bin_high"))
@@ -231,13 +232,15 @@ def with_verdicts(scores: DataFrame, periods: Sequence[str]) -> DataFrame:
 
 def sketched_ks_distance(baseline: DataFrame, current: DataFrame, periods: Sequence[str]) -> DataFrame:
     """The Kolmogorov-Smirnov distance of each numeric feature, between evenly spaced quantiles of both sides."""
-    sketch = quantile_sketch("value", _SKETCH_POINTS, _SKETCH_ACCURACY)
-    expected = feature_values(baseline, NUMERIC_FEATURES).groupBy("feature").agg(sketch.alias("expected"))
-    observed = (
-        feature_values(current, NUMERIC_FEATURES, periods)
-        .groupBy(*periods, "feature")
-        .agg(F.count("*").alias("n_current"), sketch.alias("observed"))
-    )
+
+    def sketches(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        points = {name: quantile_sketch(name, _SKETCH_POINTS, _SKETCH_ACCURACY) for name in NUMERIC_FEATURES}
+        features = F.array(*[record(feature=name, points=points[name].cast("array<double>")) for name in points])
+        sketched = rows.groupBy(*groups).agg(F.count("*").alias("n"), features.alias("features"))
+        return sketched.where(F.col("n") > 0).select(*groups, "n", F.inline("features"))
+
+    expected = sketches(baseline, []).select("feature", F.col("points").alias("expected"))
+    observed = sketches(current, periods).withColumnsRenamed({"n": "n_current", "points": "observed"})
 
     def gap(point: Column, index: Column) -> Column:
         at_point = index + 1 - count_below(F.col("expected"), _SKETCH_POINTS, point, or_equal=True)

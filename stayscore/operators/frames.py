@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscore.session import materialize
+
 _PIECES_PER_GROUP = 1_024
 
 
@@ -33,7 +35,7 @@ def with_group_totals(
     columns cuts it into pieces, and only the pieces' totals meet.
     """
     pieces, whole_group = [*groups, "_salt"], Window.partitionBy(*groups)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_PIECES_PER_GROUP)))
+    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_PIECES_PER_GROUP))))
     partial = salted.groupBy(*pieces).agg(*[total(column).alias(name) for name, (total, column) in totals.items()])
     complete = partial.withColumns({name: total(name).over(whole_group) for name, (total, _) in totals.items()})
     return salted.join(complete, pieces).select(*rows.columns, *totals)

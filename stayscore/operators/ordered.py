@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stayscore.functions.numeric import count_below
+from stayscore.session import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.stayscore.rowsPerSlice"
-_ROWS_PER_SLICE = 200_000
+_ROWS_PER_SLICE = 50_000
+# With fewer slices than this, carrying sums across them costs more than a plain window.
+_MIN_SLICES = 5
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 
@@ -44,7 +47,7 @@ class Ordering:
         n_rows = rows.count()
         rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
         n_slices = min(math.ceil(n_rows / rows_per_slice), _MAX_SLICES)
-        if n_slices <= 1:
+        if n_slices < _MIN_SLICES:
             return cls(groups, order, descending)
         key = F.struct(*groups, *order)
         keys = rows.select(key.alias("key"))
@@ -95,7 +98,8 @@ class Ordering:
         return joined.withColumn(name, F.greatest(name, "_before")).drop("_before")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self.slice_number)
+        """The rows are read twice, for their own sums and for the slices' summaries, but computed once."""
+        return rows if "_slice" in rows.columns else materialize(rows.withColumn("_slice", self.slice_number))
 
     def _directed(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)

@@ -62,7 +62,7 @@ def ingest_scrapes(
         lambda: out.table("bad_pages").insert_missing(bad, ["instance_id", "ts"]),
     )
     if had_samples:
-        store.delete(expired)
+        store.delete(expired, ["date", "ts"])
     return store.read().drop("service", "date")
 
 

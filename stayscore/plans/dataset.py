@@ -58,9 +58,9 @@ def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip(read_table(spark, data_dir, "subscribers").select("customer_id", *CLIP_BOUNDS), CLIP_BOUNDS)
 
 
-def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dataset's size, class counts, churn rate and class balance."""
-    return profile.class_balance(read_table(spark, data_dir, "subscribers"))
+    return profile.class_balance(read_table(spark, data_dir, "subscribers"), settings)
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,9 +102,9 @@ def training_feature_means(spark: SparkSession, data_dir: str, settings: Setting
     return profile.raw_feature_means(training).unpivot([], list(RAW_FEATURES), "feature", "mean")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valid customer's cross-validation fold; every fold keeps the class balance."""
-    return with_folds(valid_features(spark, data_dir)).select("customer_id", "churn", "fold")
+    return with_folds(valid_features(spark, data_dir), settings.seed).select("customer_id", "churn", "fold")
 
 
 def dataset_lineage_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

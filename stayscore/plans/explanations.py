@@ -10,8 +10,7 @@ from stayscore.functions.numeric import finite, is_finite, round_even
 from stayscore.model import explain, scoring
 from stayscore.model.saved import serving_model
 from stayscore.operators.frames import by_importance, once_per_request, with_group_totals
-from stayscore.session import materialize
-from stayscore.settings import DEFAULTS
+from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources.datasets import valid_features
 from stayscore.sources.tables import read_table
 
@@ -40,16 +39,16 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_importance(explain.shapley_by_feature(shapley_values(spark, data_dir)), "mean_abs_shapley")
 
 
-def shapley_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_sampled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated Shapley values of the raw inputs on the probability scale, by a method that fits any scorer."""
     model = serving_model(spark, data_dir)
     customers = valid_features(spark, data_dir, spread=True)
-    return explain.sampled_shapley(customers, model.trees.probability, model.feature_means, DEFAULTS.seed)
+    return explain.sampled_shapley(customers, model.trees.probability, model.feature_means, settings.seed)
 
 
-def shuffled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shuffled_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much F1 the model loses when one feature's values are shuffled among the customers."""
-    return scoring.shuffled_f1(valid_features(spark, data_dir), serving_model(spark, data_dir).trees, DEFAULTS.seed)
+    return scoring.shuffled_f1(valid_features(spark, data_dir), serving_model(spark, data_dir).trees, settings.seed)
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def _is_usable(entry: Column) -> Column:
 
 def key_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six leading features of each served prediction, with readable names, values and bar sizes."""
-    calls = once_per_request(read_table(spark, data_dir, "prediction_log"), "contributions")
+    calls = read_table(spark, data_dir, "prediction_log").dropDuplicates(["request_id"])
     kept = F.filter("contributions", lambda entry: _is_usable(entry) & is_finite(entry["value"]))
     strongest = F.greatest(F.array_max("kept.contribution"), -F.array_min("kept.contribution"))
     entries = (
@@ -105,7 +104,7 @@ def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per served model: which features drive its live predictions, how strongly, and how often they lead."""
     answered = read_table(spark, data_dir, "prediction_log").where(F.col("prediction").isNotNull())
     version = F.coalesce("model_version", F.lit("unknown")).alias("model_version")
-    calls = once_per_request(answered, version, "contributions")
+    calls = answered.dropDuplicates(["request_id"]).select(version, "contributions")
     kept = F.filter("contributions", _is_usable)
     contribution = F.col("entry.contribution")
     # A call without entries counts as led by a null feature, so the leads of a model add up to its calls.
@@ -120,7 +119,7 @@ def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        with_group_totals(materialize(features), ["model_version"], ["feature"], n_calls=(F.sum, "n_top"))
+        with_group_totals(features, ["model_version"], ["feature"], n_calls=(F.sum, "n_top"))
         .where(F.col("feature").isNotNull())
         .withColumn("mean_abs_contribution", F.col("strength") / F.col("n_calls"))
         .select("model_version", "feature", "n_calls", "n_listed", "n_toward_churn", "n_top", "mean_abs_contribution")

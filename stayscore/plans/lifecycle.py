@@ -94,12 +94,16 @@ def run_stages(
 
 
 def retrain_lifecycle(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Sequence[Candidate] = _UNTUNED_ONLY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[Candidate] = _UNTUNED_ONLY,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A recovery drill: the lifecycle stopped after training, resumed, then repeated. A row per attempt and stage."""
-    out, rows = Workspace(spark, out_dir), []
+    customers, out, rows = read_table(spark, data_dir, "subscribers"), Workspace(spark, out_dir), []
     for attempt, n_stages in enumerate((STAGES.index("train") + 1, len(STAGES), len(STAGES)), start=1):
-        for outcome in islice(run_stages(read_table(spark, data_dir, "subscribers"), out, grid), n_stages):
+        for outcome in islice(run_stages(customers, out, grid, settings), n_stages):
             results = [outcome.results.get(name) for name in ("n_rows", "test_f1", "promoted")]
             rows.append((attempt, outcome.stage, outcome.action, *results))
     return small_frame(spark, rows, _ATTEMPTS)

@@ -21,8 +21,9 @@ class StoredTable:
     all. Only files that hold affected rows are rewritten, and nothing is ever erased: see
     ``superseded_files``. Of two writers that start from the same list, the later one fails.
 
-    Where a method takes ``keys``, the first should be a non-null column that the files are roughly
-    ordered by, such as a date or an id; its range is pushed to the scan to skip the other files.
+    Where a method takes ``keys``, the first should be a non-null column that grows over time, such
+    as a date or an id. Its range is pushed to the scan, and rewritten files are laid out by the
+    keys, so that later changes touch ever fewer of them.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -59,14 +60,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Put rows in place of the whole table, or of the rows ``where`` selects. Returns them as stored."""
-        kept = self._parts_without(where) if self.exists() and where is not None else []
+        kept = self._parts_without(where, keys=()) if self.exists() and where is not None else []
         part = self._write(rows)
         self._commit([*kept, part], rows.schema)
         return self._scan([part], rows.schema)
 
-    def delete(self, where: Column) -> None:
+    def delete(self, where: Column, keys: Sequence[str] = ()) -> None:
         """Take out the rows that ``where`` selects."""
-        if self.exists() and (kept := self._parts_without(where)) != self._parts:
+        if self.exists() and (kept := self._parts_without(where, keys)) != self._parts:
             self._commit(kept, self._schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int = -1) -> DataFrame:
@@ -79,9 +80,7 @@ class StoredTable:
         written = self._scan([part], rows.schema)
         kept = []
         if not is_new:
-            # Rewritten rows are laid out by key, so that later changes touch ever fewer of their files.
-            leaving = self.matching(written, keys)
-            kept = self._rewrite(leaving, lambda old: _by_key(_match(old, written, keys, "anti"), keys))
+            kept = self._rewrite(self.matching(written, keys), lambda old: _match(old, written, keys, "anti"), keys)
         self._commit([*kept, part], rows.schema, batch_id)
         return written
 
@@ -108,18 +107,20 @@ class StoredTable:
         current = {file for part in self._parts for file in self._files_of(part)}
         return [f"{self.root}/{file}" for file in sorted(every - current)]
 
-    def _parts_without(self, where: Column) -> list[str]:
-        return self._rewrite(self.read().where(where), lambda old: old.where(~holds(where)).hint("rebalance"))
+    def _parts_without(self, where: Column, keys: Sequence[str]) -> list[str]:
+        return self._rewrite(self.read().where(where), lambda old: old.where(~holds(where)), keys)
 
-    def _rewrite(self, leaving: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The current parts, with the files that hold leaving rows swapped for their surviving rows."""
+    def _rewrite(self, leaving: DataFrame, keep: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> list[str]:
+        """The current parts, with the files that hold leaving rows swapped for the rows to keep of them."""
         file_name = F.substring_index("_metadata.file_path", "/", -2)
         touched = {row[0] for row in leaving.select(file_name).distinct().collect()}
         if not touched:
             return self._parts
         folders = {file.split("/")[0] for file in touched}
         entries = [entry for part in self._parts for entry in (self._files_of(part) if part in folders else [part])]
-        rewritten = self._write(survivors(self._scan(sorted(touched), self._schema)))
+        survivors = keep(self._scan(sorted(touched), self._schema))
+        # A hash of the whole row lets one frequent key span several files.
+        rewritten = self._write(survivors.repartitionByRange(*keys, F.xxhash64(*survivors.columns)))
         return [entry for entry in entries if entry not in touched] + [rewritten]
 
     def _files_of(self, part: str) -> list[str]:
@@ -156,11 +157,6 @@ class StoredTable:
         self._schema = StructType.fromJson(listed["schema"])
 
 
-def _by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows in ranges of their keys. A hash of the whole row lets one frequent key span several ranges."""
-    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
-
-
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null keys are equal."""
     wanted = others.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()

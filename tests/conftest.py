@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             # The clocks here skip an hour inside the test data, and no result may depend on that.
             "spark.sql.session.timeZone": "America/St_Johns",
             # Small slices send small data down the path that large data takes.
-            ROWS_PER_SLICE_SETTING: "100",
+            ROWS_PER_SLICE_SETTING: "25",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

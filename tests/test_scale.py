@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large and skewed tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,11 @@ from tests.support import assert_same_rows, physical_plan, rows_of, session_sett
 
 
 def plan_of(spark, folder, name):
-    return physical_plan(all_jobs()[name](spark, folder))
+    """The plans of the job's checkpoints and of its result, as one text."""
+    frame_type = type(spark.range(0))
+    with patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as checkpoint:
+        result = all_jobs()[name](spark, folder)
+    return "\n".join(physical_plan(frame) for frame in [*(call.args[0] for call in checkpoint.call_args_list), result])
 
 
 @pytest.mark.parametrize(
@@ -41,10 +46,21 @@ def test_filters_reach_the_scan(spark, small_dir, name, pushed):
     assert pushed in " ".join(re.findall("PushedFilters: .*", plan_of(spark, small_dir, name)))
 
 
-def test_only_the_needed_nested_columns_are_read(spark, small_dir):
-    schemas = set(re.findall("ReadSchema: (.*)", plan_of(spark, small_dir, "input_category_shares")))
-    inputs = "inputs:struct<contract_type:int,internet_service:int>"
-    assert schemas == {f"struct<request_id:bigint,instance_id:bigint,{inputs}>"}
+@pytest.mark.parametrize(
+    "name, inputs",
+    [
+        ("input_category_shares", "contract_type:int,internet_service:int"),
+        ("input_feature_buckets", "age:double,tenure_months:double,monthly_charges:double,num_tickets:double"),
+    ],
+)
+def test_only_the_needed_nested_columns_are_read(spark, small_dir, name, inputs):
+    schemas = set(re.findall("ReadSchema: (.*)", plan_of(spark, small_dir, name)))
+    assert schemas == {f"struct<request_id:bigint,instance_id:bigint,inputs:struct<{inputs}>>"}
+
+
+@pytest.mark.parametrize("name", ["http_request_counts", "ranking_metrics", "probability_histogram"])
+def test_rows_that_are_joined_with_their_own_totals_are_aggregated_once(spark, small_dir, name):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(spark, small_dir, name))) == 1
 
 
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark):
