@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stayscore.functions.numeric import count_below
+from stayscore.functions.numeric import holds
 from stayscore.session import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.stayscore.rowsPerSlice"
@@ -28,15 +28,16 @@ _SAMPLES_PER_SLICE = 20
 
 @dataclass(frozen=True)
 class Ordering:
-    """A sort order within groups (all columns non-null), and the slice of it that a row falls in.
+    """A sort order within groups (all columns non-null), and the keys at which it is cut into slices.
 
-    Without ``slice_number`` each group is one slice, which suits groups of a known, small size.
+    The ``cuts`` ascend and are JSON texts. Without any, each group is one slice, which suits groups
+    of a known, small size.
     """
 
     groups: Sequence[str]
     order: Sequence[str]
     descending: bool = False
-    slice_number: Column | None = None
+    cuts: Sequence[str] = ()
 
     @classmethod
     def fitted(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], descending: bool = False) -> Ordering:
@@ -49,18 +50,30 @@ class Ordering:
         n_slices = min(math.ceil(n_rows / rows_per_slice), _MAX_SLICES)
         if n_slices < _MIN_SLICES:
             return cls(groups, order, descending)
-        key = F.struct(*groups, *order)
-        keys = rows.select(key.alias("key"))
         stride = min(_SAMPLES_PER_SLICE, rows_per_slice)
-        sample = keys.sample(min(1.0, n_slices * stride / n_rows), seed=0)
-        cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % stride == stride - 1)
-        text, n_cuts = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        ascending = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)))
-        return cls(groups, order, descending, count_below(ascending, n_cuts, key))
+        sample = rows.select(*groups, *order).sample(min(1.0, n_slices * stride / n_rows), seed=0)
+        keys = F.sort_array(F.collect_list(F.struct(*groups, *order)))
+        cuts = F.filter(keys, lambda _, index: index % stride == stride - 1)
+        return cls(groups, order, descending, sample.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0])
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts below the row's key, and checkpoint the rows, which are read twice.
+
+        It is a binary search with one projection per binary digit, since Spark compiles those but not a loop.
+        """
+        if "_slice" in rows.columns:
+            return rows
+        rows = rows.withColumns({"_key": F.struct(*self.groups, *self.order), "_slice": F.lit(0)})
+        cuts_type, found = ArrayType(rows.schema["_key"].dataType), F.col("_slice")
+        for digit in reversed(range(len(self.cuts).bit_length())):
+            deciding = self.cuts[2**digit - 1 :: 2 ** (digit + 1)]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(deciding)}]"), cuts_type), found)
+            rows = rows.withColumn("_slice", 2 * found + holds(cut < F.col("_key")).cast("int"))
+        return materialize(rows.drop("_key"))
 
     def window(self, within: Sequence[str] = ()) -> WindowSpec:
         """The ordered window over one slice, for rows that ``running_sums`` returned. Ties share a slice."""
-        slices = [] if self.slice_number is None else ["_slice"]
+        slices = ["_slice"] if self.cuts else []
         return Window.partitionBy(*self.groups, *slices, *within).orderBy(*map(self._directed, self.order))
 
     def running_sums(self, rows: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -70,10 +83,10 @@ class Ordering:
         """
         keys = [*self.groups, *within]
         local = {f"{name}_upto": F.sum(name).over(self.window(within)) for name in names}
-        if self.slice_number is None:
+        if not self.cuts:
             whole = self.window(within).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             return rows.withColumns(local | {f"{name}_total": F.sum(name).over(whole) for name in names})
-        rows = self._with_slice(rows)
+        rows = self.with_slice(rows)
         sums = rows.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in names])
         carried = sums.select(
             *keys,
@@ -89,18 +102,14 @@ class Ordering:
     def running_max(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a column by its greatest value among this row, its ties and all rows before."""
         local = F.max(name).over(self.window())
-        if self.slice_number is None:
+        if not self.cuts:
             return rows.withColumn(name, local)
-        rows = self._with_slice(rows)
+        rows = self.with_slice(rows)
         peaks = rows.groupBy(*self.groups, "_slice").agg(F.max(name).alias("_before"))
         carried = peaks.withColumn("_before", F.max("_before").over(self._earlier_slices(self.groups)))
         joined = rows.withColumn(name, local).join(carried, [*self.groups, "_slice"], "left")
         return joined.withColumn(name, F.greatest(name, "_before")).drop("_before")
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """The rows are read twice, for their own sums and for the slices' summaries, but computed once."""
-        return rows if "_slice" in rows.columns else materialize(rows.withColumn("_slice", self.slice_number))
-
     def _directed(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
 

@@ -21,7 +21,7 @@ from stayscore.sources.workspace import Workspace
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, a CSV file or a folder of CSV files. Wrong columns are refused; wrong values stay."""
-    if any(name.endswith(".csv") for name in files.names_in(spark, path)):
+    if str(path).endswith(".csv") or files.any_match(spark, f"{path}/*.csv"):
         return _read_csv(spark, path)
     customers = spark.read.parquet(path)
     require_columns(customers.columns)

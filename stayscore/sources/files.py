@@ -32,6 +32,12 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; none if it does not exist."""
     system, location = _locate(spark, folder)

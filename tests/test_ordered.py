@@ -32,8 +32,14 @@ def test_running_sum_and_maximum(spark, skewed, rows_per_slice, descending):
     assert_same_rows(ordering.running_max(skewed, "n").select("id", "n"), rows_of(peaks))
 
 
+@pytest.mark.parametrize("cuts", [[5], [2, 2, 7], [0, 3, 4, 8], [1, 2, 3, 3, 3, 6, 7, 8, 9]])
+def test_the_slice_is_the_number_of_cuts_below_the_key(spark, cuts):
+    sliced = Ordering([], ["id"], cuts=[f'{{"id": {cut}}}' for cut in cuts]).with_slice(spark.range(11))
+    assert dict(sliced.collect()) == {key: sum(cut < key for cut in cuts) for key in range(11)}
+
+
 def test_a_hot_group_is_spread_over_many_slices(skewed):
-    sizes = skewed.groupBy(Ordering.fitted(skewed, ["grp"], ["value"]).slice_number).count()
+    sizes = Ordering.fitted(skewed, ["grp"], ["value"]).with_slice(skewed).groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] <= 300
 
 
