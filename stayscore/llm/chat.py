@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.llm.corpus import once, whole_text
+from stayscore.functions.structs import let
+from stayscore.llm.corpus import whole_text
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -75,7 +76,7 @@ def read_loss_texts(formatted: Column, spans: Column) -> Column:
     def under(encoded: Column, span: Column) -> Column:
         return unescape(F.substr(encoded, span.byte_start + 1, span.byte_end - span.byte_start).cast("string"))
 
-    return once(formatted.cast("binary"), lambda encoded: F.transform(spans, lambda span: under(encoded, span)))
+    return let(formatted.cast("binary"), lambda encoded: F.transform(spans, lambda span: under(encoded, span)))
 
 
 def _by_conversation(events: DataFrame, turns_per_part: int | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A table too small to be scanned by every core is dealt out; larger ones are not shuffled."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    cores, size = spark.sparkContext.defaultParallelism, files.total_size(spark, table_path(data_dir, "documents"))
+    """The documents of a data folder, for jobs that do much work on each."""
+    return read_spread(spark, table_path(data_dir, "documents"))
+
+
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet data. A table too small to be scanned by every core is dealt out; larger ones are not shuffled."""
+    docs = spark.read.parquet(path)
+    cores, size = spark.sparkContext.defaultParallelism, files.total_size(spark, path)
     if 2 * _BUSY_TASK_BYTES <= size < cores * _SCAN_TASK_BYTES and len(docs.inputFiles()) < cores:
         return docs.repartition(min(cores, size // _BUSY_TASK_BYTES))
     return docs
@@ -59,11 +64,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row, even if ``use`` reads it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def long_array(values: Sequence[int]) -> Column:
     """A constant array, sent to the JVM as one text instead of element by element."""
     return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<bigint>")

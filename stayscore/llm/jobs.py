@@ -6,12 +6,24 @@ texts or token ids, the job reports their digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.llm import chat, importance, packing, quality_rules, sharding, simhash, token_counts
+from stayscore.llm import (
+    byte_bpe,
+    chat,
+    embedding_dedup,
+    importance,
+    packing,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+)
 from stayscore.llm.corpus import id_and_text, read_corpus_table, read_documents
 from stayscore.llm.runtime import tokenizer_file
+from stayscore.llm.transducer import ID_BYTES
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -47,6 +59,23 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.resample(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")).scores
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and the spans of all."""
+    docs = id_and_text(read_documents(spark, data_dir))
+    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS],
+        F.sha2(secret_scan.span_list(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.size(of_kind(secret_scan.FORMAT_KIND)).cast("long").alias("n_format"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and the rules' weighed verdict."""
     verdicts = quality_rules.assess_quality(read_documents(spark, data_dir)).verdicts
@@ -72,6 +101,12 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return packing.plan_sequences(training_pieces(read_documents(spark, data_dir), tokenizer_dir), SEQUENCE_TOKENS)
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates within its label, and the recall that the audit measured."""
+    groups = embedding_dedup.vector_groups(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
+    return groups.rows.withColumn("audit_recall", F.lit(groups.recall))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 2048 tokens."""
     counts = token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
@@ -82,3 +117,15 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     groups = simhash.simhash_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level token ids and the text decoded from them, as digests."""
+    codec = byte_bpe.ByteBpe(spark, byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir)))
+    coded = id_and_text(read_documents(spark, data_dir)).select("doc_id", codec.round_trip(F.col("text")).alias("both"))
+    return coded.select(
+        "doc_id",
+        (F.length("both.ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
+    )

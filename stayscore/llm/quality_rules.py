@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.corpus import WORD, id_and_text, once, text_hash
+from stayscore.functions.structs import let
+from stayscore.llm.corpus import WORD, id_and_text, text_hash
 from stayscore.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from stayscore.session import materialize
 
@@ -122,12 +123,12 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("text"), start.alias("start")))
-        covered = once(once(F.sort_array(placed), _starts_of_repeats), _covered_words)
+        covered = let(let(F.sort_array(placed), _starts_of_repeats), _covered_words)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
     windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
-    return F.when(F.size(words) > WINDOW_WORDS, once(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
 
 
 def _starts_of_repeats(by_text: Column) -> Column:
