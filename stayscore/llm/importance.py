@@ -3,6 +3,9 @@
 One bag-of-n-grams model is counted on the target, the documents labelled good, and one on the whole raw
 corpus. A document's importance weight is the ratio of its likelihoods under the two. Documents are drawn
 without replacement in proportion to their weights, by adding Gumbel noise and taking the top k.
+
+Documents fall into folds, and each is weighed by the counts of the other folds. Otherwise a labelled document
+would look better than an equal one without a label, only for having been counted in the target.
 """
 
 from __future__ import annotations
@@ -26,6 +29,12 @@ from stayscore.session import materialize
 
 # A longer text is weighed like an average excerpt of this many n-grams, or length would outweigh quality.
 EXCERPT_NGRAMS = 256
+# The target model starts with this many n-grams a bucket, spread as in the raw model.
+SMOOTHING = 2
+# Whatever the labels suggest, a document counts as good unless the raw model makes it 100 times likelier.
+_HIGHEST_THRESHOLD = -math.log(100)
+N_FOLDS = 4
+_COUNTS = [f"{model}_{fold}" for model in ("raw", "target") for fold in range(N_FOLDS)]
 _KEYS_PER_NAT = 2.0**44
 
 _SPACE, _WORD, _MARK = range(3)
@@ -122,33 +131,43 @@ def _bounded_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     return bounded_sample(materialize(usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))), "doc_id", max_labels)
 
 
+def _cells(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's text, and its place in a table of buckets by folds. The content picks the fold, so copies share it."""
+    owners, buckets = hashed_ngrams(texts, n_buckets)
+    folds = np.bincount(owners, buckets, len(texts)).astype(np.intp) % N_FOLDS
+    return owners, buckets * N_FOLDS + folds[owners]
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, n_buckets), np.int64)
+    raw, target = np.zeros((2, n_buckets * N_FOLDS), np.int64)
     for batch in batches:
         is_target = batch["is_target"].to_numpy(zero_copy_only=False)
         for part in slices(batch["text"]):
-            owners, buckets = hashed_ngrams(batch["text"][part], n_buckets)
-            raw += np.bincount(buckets, minlength=n_buckets)
-            target += np.bincount(buckets[is_target[part][owners]], minlength=n_buckets)
-    used = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
+            owners, cells = _cells(batch["text"][part], n_buckets)
+            raw += np.bincount(cells, minlength=len(raw))
+            target += np.bincount(cells[is_target[part][owners]], minlength=len(raw))
+    by_fold = np.vstack([counts.reshape(n_buckets, N_FOLDS).T for counts in (raw, target)])
+    used = np.flatnonzero(by_fold.any(axis=0))
+    yield pa.record_batch([used, *[counts[used] for counts in by_fold]], ["bucket", *_COUNTS])
 
 
 def _log_ratios(labelled: DataFrame, n_buckets: int) -> np.ndarray:
-    """log p_target - log p_raw of each bucket. The target model is smoothed towards the raw one."""
+    """log p_target - log p_raw for each bucket and fold, by the counts of the other folds."""
     texts = labelled.select("text", F.col("quality").eqNullSafe(1).alias("is_target"))
-    partial_counts = texts.mapInArrow(partial(_count_ngrams, n_buckets=n_buckets), "bucket long, raw long, target long")
-    raw, target = np.zeros((2, n_buckets))
-    for bucket, n_raw, n_target in partial_counts.groupBy("bucket").sum("raw", "target").collect():
-        raw[bucket], target[bucket] = n_raw, n_target
-    p_raw = (raw + 1) / (raw.sum() + n_buckets)
-    return np.log((target / p_raw + n_buckets) / (target.sum() + n_buckets))
+    schema = ", ".join(f"{name} long" for name in ("bucket", *_COUNTS))
+    totals = texts.mapInArrow(partial(_count_ngrams, n_buckets=n_buckets), schema).groupBy("bucket").sum(*_COUNTS)
+    counts = np.zeros((n_buckets, len(_COUNTS)))
+    for bucket, *found in totals.collect():
+        counts[bucket] = found
+    raw, target = (own.sum(axis=1, keepdims=True) - own for own in np.hsplit(counts, 2))
+    p_raw, imagined = (raw + 1) / (raw.sum(axis=0) + n_buckets), SMOOTHING * n_buckets
+    return np.log((target / p_raw + imagined) / (target.sum(axis=0) + imagined))
 
 
 def _log_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    owners, buckets = hashed_ngrams(texts, len(ratios))
+    owners, cells = _cells(texts, len(ratios))
     excerpts = np.maximum(1, np.bincount(owners, minlength=len(texts)) / EXCERPT_NGRAMS)
-    return np.bincount(owners, ratios[buckets], len(texts)) / excerpts
+    return np.bincount(owners, ratios.take(cells), len(texts)) / excerpts
 
 
 def _gumbel_noise(seed: int) -> Column:
@@ -171,7 +190,7 @@ def _estimate_good(weighed: DataFrame) -> int:
     threshold = -math.inf
     if good.any() and errors_saved.max(initial=0) > 0:
         best = errors_saved.argmax()
-        threshold = float(nats[best] + 1 + nats[best + 1]) / 2
+        threshold = min(float(nats[best] + 1 + nats[best + 1]) / 2, _HIGHEST_THRESHOLD)
     return weighed.where(F.col("log_weight") >= threshold).count()
 
 

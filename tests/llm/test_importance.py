@@ -27,11 +27,13 @@ def test_exactly_the_k_greatest_keys_are_drawn_and_weights_are_likelihood_ratios
     assert {row.doc_id for row in docs.where(sample.is_drawn).collect()} == {row.doc_id for row in scores[:37]}
 
     buckets = [importance.hashed_ngrams(pa.array([text]), n_buckets)[1] for _, text in rows]
-    raw = np.bincount(np.concatenate(buckets), minlength=n_buckets) + 1
-    target = np.bincount(np.concatenate([buckets[n] for n in range(80) if n % 5]), minlength=n_buckets)
-    p_raw = raw / raw.sum()
-    p_target = (target + n_buckets * p_raw) / (target.sum() + n_buckets)
+    folds, imagined = [own.sum() % importance.N_FOLDS for own in buckets], importance.SMOOTHING * n_buckets
     for row in scores:
+        others = [n for n, fold in enumerate(folds) if fold != folds[row.doc_id]]
+        raw = np.bincount(np.concatenate([buckets[n] for n in others]), minlength=n_buckets) + 1
+        target = np.bincount(np.concatenate([buckets[n] for n in others if n < 80 and n % 5]), minlength=n_buckets)
+        p_raw = raw / raw.sum()
+        p_target = (target + imagined * p_raw) / (target.sum() + imagined)
         ratios = np.log(p_target / p_raw)[buckets[row.doc_id]]
         assert row.log_weight == pytest.approx(ratios.mean() * min(len(ratios), importance.EXCERPT_NGRAMS))
     noise = [row.gumbel_key - row.log_weight for row in scores]
