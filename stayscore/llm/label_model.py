@@ -15,9 +15,9 @@ MAX_RULES = 12
 # How a rule is expected to vote on good documents and on junk, before any are seen.
 _PRIOR_ON_GOOD = {BAD: 0.03, ABSTAIN: 0.37, GOOD: 0.6}
 _PRIOR_ON_JUNK = {BAD: 0.4, ABSTAIN: 0.25, GOOD: 0.35}
-# Each class starts with imagined documents that vote like that: a few, plus a share of the corpus. Without
-# them, a corpus that has no junk would still be divided into two classes, and one of them be called junk.
-_PRIOR_DOCUMENTS, _PRIOR_SHARE = 10, 0.05
+# Each class holds imagined documents that vote like that: a few, a share of the corpus, and as many as fill a rare
+# class up. Without them, a corpus that has no junk would still be divided in two, and one part be called junk.
+_PRIOR_DOCUMENTS, _PRIOR_SHARE, _MIN_CLASS_SHARE = 10, 0.01, 0.05
 _MAX_STEPS, _CONVERGED = 200, 1e-7
 
 Rates = Sequence[Mapping[int, float]]
@@ -79,16 +79,18 @@ class LabelModel:
     @classmethod
     def _most_likely(cls, patterns: Mapping[tuple, int], chances: Mapping[tuple, float], n_rules: int) -> LabelModel:
         total = sum(patterns.values())
-        imagined = _PRIOR_DOCUMENTS + _PRIOR_SHARE * total
         good = {pattern: n * chances[pattern] for pattern, n in patterns.items()}
         junk = {pattern: n - good[pattern] for pattern, n in patterns.items()}
 
+        def imagined(members: Mapping[tuple, float]) -> float:
+            return _PRIOR_DOCUMENTS + max(_PRIOR_SHARE * total, _MIN_CLASS_SHARE * total - sum(members.values()))
+
         def rates(members: Mapping[tuple, float], prior: Mapping[int, float]) -> Rates:
-            cast = [{vote: imagined * rate for vote, rate in prior.items()} for _ in range(n_rules)]
+            cast = [{vote: imagined(members) * rate for vote, rate in prior.items()} for _ in range(n_rules)]
             for pattern, n in members.items():
                 for rule, vote in enumerate(pattern):
                     cast[rule][vote] += n
             return [{vote: n / sum(counts.values()) for vote, n in counts.items()} for counts in cast]
 
-        good_share = (sum(good.values()) + imagined) / (total + 2 * imagined)
+        good_share = (sum(good.values()) + imagined(good)) / (total + imagined(good) + imagined(junk))
         return cls(good_share, rates(good, _PRIOR_ON_GOOD), rates(junk, _PRIOR_ON_JUNK))

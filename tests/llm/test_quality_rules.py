@@ -68,4 +68,4 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
 
 def test_signals_neither_shuffle_nor_leave_the_jvm_and_split_words_once(spark, small_dir):
     plan = physical_plan(quality_rules.signals(spark.read.parquet(f"{small_dir}/documents.parquet")))
-    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("regexp_extract_all(coalesce(text") == 1
+    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("regexp_extract_all(text") == 1
