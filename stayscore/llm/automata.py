@@ -1,104 +1,128 @@
-"""Probabilistic automata inferred from example strings by state merging (Carrasco and Oncina, 1994)."""
+"""Probabilistic automata inferred from example strings by state merging (Carrasco and Oncina, 1994).
+
+Most characters of a credential are random, so a plain prefix tree would consist of paths that one example
+walks, on which no test has any power. Here a character gets an edge of its own only where it stands out, as
+in a fixed prefix. All other characters share one edge, and are counted by their class.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-# The symbol after a string's last character, and about how many symbols there are.
-_END = ""
-ALPHABET_SIZE = 66
+_CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:], "+/_-.=")
+_CLASS_OF = {character: members for members in _CLASSES for character in members}
+# The symbol after a string's last character, and the edge that characters share.
+_END, _SHARED = "", "shared"
+# A character stands out if it is seen this often, and this many times as often as its class would have it.
+_MIN_LITERAL_COUNT, _MIN_LITERAL_LIFT = 8, 4
 _SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state its moves, symbol to (log probability, next state), and the log probability of any other."""
+    """For each state and symbol, its log probability and the next state."""
 
     moves: Sequence[Mapping[str, tuple[float, int]]]
-    unseen: Sequence[float]
 
     @classmethod
-    def inferred(cls, examples: Iterable[str], significance: float = 0.001) -> Automaton:
+    def inferred(cls, examples: Iterable[str], significance: float = 0.01) -> Automaton:
         """Build the examples' prefix tree, and merge the states whose futures a Hoeffding test cannot tell apart.
 
         The busiest state at the fringe is taken first. It joins the compatible settled state that explains
-        it best, or else settles itself.
+        it best, or else settles itself. Examples with other characters than letters, digits and ``+/_-.=``
+        are passed over.
         """
-        settled = [_prefix_tree(examples)]
-        while fringe := [(s, symbol) for s in settled for symbol, child in s.children.items() if child not in settled]:
-            parent, symbol = max(fringe, key=lambda edge: edge[0].children[edge[1]].visits)
-            state = parent.children[symbol]
+        settled = {_prefix_tree([example for example in sorted(examples) if set(example) <= _CLASS_OF.keys()]): 0}
+        while fringe := [(s, edge) for s in settled for edge, child in s.children.items() if child not in settled]:
+            parent, edge = max(fringe, key=lambda found: found[0].children[found[1]].visits)
+            state = parent.children[edge]
             if partners := [other for other in settled if _compatible(other, state, significance)]:
-                parent.children[symbol] = max(partners, key=lambda other: _evidence(other, state))
-                _fold(parent.children[symbol], state)
+                parent.children[edge] = max(partners, key=lambda other: _evidence(other, state))
+                _fold(parent.children[edge], state)
             else:
-                settled.append(state)
-        moves = [
-            {symbol: (state.log_chance(symbol), settled.index(state.children.get(symbol, state))) for symbol in state.counts}
-            for state in settled
-        ]
-        return cls(moves, [state.log_chance(None) for state in settled])
+                settled[state] = len(settled)
+        symbols = (*_CLASS_OF, _END)
+        return cls([{symbol: (s.log_chance(symbol), settled[s.after(symbol)]) for symbol in symbols} for s in settled])
 
     def log_likelihood(self, text: str) -> float:
-        """The log probability of exactly this string. A symbol that a state has never seen leaves it unchanged."""
+        """The log probability of exactly this string."""
         total, state = 0.0, 0
         for symbol in (*text, _END):
-            log_chance, state = self.moves[state].get(symbol) or (self.unseen[state], state)
+            log_chance, state = self.moves[state].get(symbol, (-math.inf, state))
             total += log_chance
         return total
 
 
 @dataclass(eq=False, slots=True)
 class _State:
-    visits: int = 0
+    """``counts`` says what came next: a character that stands out, a class of the others, or the end."""
+
+    visits: int
     counts: Counter[str] = field(default_factory=Counter)
     children: dict[str, _State] = field(default_factory=dict)
 
-    def log_chance(self, symbol: str | None) -> float:
-        return math.log((self.counts[symbol] + _SMOOTHING) / (self.visits + _SMOOTHING * ALPHABET_SIZE))
-
-
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in sorted(examples):
-        state = root
-        for symbol in (*example, _END):
-            state.visits += 1
-            state.counts[symbol] += 1
-            if symbol != _END:
-                state = state.children.get(symbol) or state.children.setdefault(symbol, _State())
+    def share(self, outcome: str) -> float:
+        return (self.counts[outcome] + _SMOOTHING) / (self.visits + _SMOOTHING * (len(_CLASSES) + 1))
+
+    def log_chance(self, symbol: str) -> float:
+        if symbol == _END:
+            return math.log(self.share(_END))
+        members = _CLASS_OF[symbol]
+        return math.log(self.counts[symbol] / max(self.visits, 1) + self.share(members) / len(members))
+
+    def after(self, symbol: str) -> _State:
+        return self.children.get(symbol) or self.children.get(_SHARED, self)
+
+
+def _prefix_tree(examples: list[str]) -> _State:
+    root = _State(len(examples))
+    growing = [(root, examples)]
+    while growing:
+        state, rests = growing.pop()
+        characters = Counter(rest[0] for rest in rests if rest)
+        classes, branches = Counter(_CLASS_OF[rest[0]] for rest in rests if rest), defaultdict(list)
+        for rest in filter(None, rests):
+            n, members = characters[rest[0]], _CLASS_OF[rest[0]]
+            stands_out = n >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_LIFT * classes[members] / len(members), len(rests) / 10)
+            state.counts[rest[0] if stands_out else members] += 1
+            branches[rest[0] if stands_out else _SHARED].append(rest[1:])
+        state.counts[_END] = rests.count("")
+        for edge, tails in branches.items():
+            state.children[edge] = _State(len(tails))
+            growing.append((state.children[edge], tails))
     return root
 
 
 def _side_by_side(state: _State, subtree: _State, min_visits: float = 0) -> Iterator[tuple[_State, _State]]:
-    """The pairs of states that the same symbols lead to, as far as the subtree has that many visits."""
+    """The pairs of states that the same edges lead to, as far as the subtree has that many visits."""
     pairs = [(state, subtree)]
     while pairs:
         ours, theirs = pairs.pop()
         if theirs.visits >= min_visits:
             yield ours, theirs
-            pairs += [(ours.children[symbol], child) for symbol, child in theirs.children.items() if symbol in ours.children]
+            pairs += [(ours.children[edge], child) for edge, child in theirs.children.items() if edge in ours.children]
 
 
 def _compatible(state: _State, subtree: _State, significance: float) -> bool:
     spread = math.log(2 / significance) / 2
     for ours, theirs in _side_by_side(state, subtree, min_visits=spread):
         bound = math.sqrt(spread / ours.visits) + math.sqrt(spread / theirs.visits)
-        symbols = ours.counts.keys() | theirs.counts.keys()
-        if any(abs(ours.counts[s] / ours.visits - theirs.counts[s] / theirs.visits) > bound for s in symbols):
+        outcomes = ours.counts.keys() | theirs.counts.keys()
+        if any(abs(ours.counts[o] / ours.visits - theirs.counts[o] / theirs.visits) > bound for o in outcomes):
             return False
     return True
 
 
 def _evidence(state: _State, subtree: _State) -> float:
-    """How much better than chance the state predicts the subtree's strings."""
+    """How much better the state predicts the subtree's strings than an even guess among the classes would."""
     return sum(
-        n * (ours.log_chance(symbol) + math.log(ALPHABET_SIZE))
+        n * math.log(ours.share(outcome) * (len(_CLASSES) + 1))
         for ours, theirs in _side_by_side(state, subtree)
-        for symbol, n in theirs.counts.items()
+        for outcome, n in theirs.counts.items()
     )
 
 
@@ -108,6 +132,6 @@ def _fold(state: _State, subtree: _State) -> None:
         ours, theirs = pairs.pop()
         ours.visits += theirs.visits
         ours.counts.update(theirs.counts)
-        for symbol, child in theirs.children.items():
-            if ours.children.setdefault(symbol, child) is not child:
-                pairs.append((ours.children[symbol], child))
+        for edge, child in theirs.children.items():
+            if ours.children.setdefault(edge, child) is not child:
+                pairs.append((ours.children[edge], child))

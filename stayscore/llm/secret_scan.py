@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stayscore.llm.automata import ALPHABET_SIZE, Automaton
+from stayscore.llm.automata import Automaton
 from stayscore.llm.corpus import bounded_sample, whole_text
 from stayscore.llm.runtime import map_slices, share, ship_library, slices
 from stayscore.session import materialize
@@ -39,8 +39,9 @@ _MIN_ASSIGNED_CHARS = 6
 _INSIDE_TOKENS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
-_MIN_TOKEN_CHARS, _MAX_EXAMPLE_CHARS = 16, 256
-_TOKEN_MASK = bytes(ord("x" if chr(byte) in _ALPHANUMERIC + "+/_-" else " ") for byte in range(256))
+_TOKEN_CHARS = _ALPHANUMERIC + "+/_-"
+_MIN_TOKEN_CHARS, _MAX_EXAMPLE_CHARS = 16, 128
+_TOKEN_MASK = bytes(ord("x" if chr(byte) in _TOKEN_CHARS else " ") for byte in range(256))
 _MASKED_TOKEN = re.compile(b"x" * _MIN_TOKEN_CHARS + b"+")
 # Numbers and words: a token of these characters is at least as likely as one drawn evenly from so many.
 _PLAIN_TOKENS = ((re.compile(r"[0-9+/-]+"), 10), (re.compile(r"[A-Z]?[a-z_/-]+|[A-Z_/-]+"), 26))
@@ -79,12 +80,11 @@ class SecretFormats:
 
     def is_secret(self, token: str) -> bool:
         """Whether some format makes the token more likely, by ``min_log_ratio``, than text or chance does."""
-        scores = [format_.log_likelihood(token) for format_, lengths in self.credentials.values() if len(token) in lengths]
+        scores = [known.log_likelihood(token) for known, lengths in self.credentials.values() if len(token) in lengths]
         if not scores:
             return False
         to_beat = max(scores) - self.min_log_ratio
-        n_symbols = next((n for plain, n in _PLAIN_TOKENS if plain.fullmatch(token)), ALPHABET_SIZE)
-        return to_beat > -len(token) * math.log(n_symbols) and to_beat > self.ordinary.log_likelihood(token)
+        return to_beat > -len(token) * math.log(_alphabet_size(token)) and to_beat > self.ordinary.log_likelihood(token)
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         """Each text with its secrets, by start and then by kind."""
@@ -112,7 +112,7 @@ def learn_formats(
     """Infer formats from what the patterns label in all texts, and from further ``examples`` by kind.
 
     These default to the published formats. Of each kind found in the texts, and of their ordinary tokens,
-    a sample of at most ``max_examples`` distinct ones of 16 to 256 characters is used; it does not depend on
+    a sample of at most ``max_examples`` distinct ones of 16 to 128 characters is used; it does not depend on
     partitions. A kind with fewer than ``min_examples`` gets no format. Null texts are empty.
     """
     ship_library(docs.sparkSession)
@@ -122,7 +122,7 @@ def learn_formats(
     for kind, n in found.groupBy("kind").count().collect():
         sample = bounded_sample(found.where(F.col("kind") == kind), "token", max_examples, n)
         labelled[kind] = {row.token for row in sample.collect()}
-    ordinary = Automaton.inferred(labelled.pop(_ORDINARY, ()))
+    unlabelled = labelled.pop(_ORDINARY, ())
     for kind, tokens in (published_examples() if examples is None else examples).items():
         labelled[kind].update(tokens)
     credentials = {
@@ -130,7 +130,10 @@ def learn_formats(
         for kind, tokens in labelled.items()
         if len(tokens) >= max(1, min_examples)
     }
-    return SecretFormats(credentials, ordinary, min_log_ratio)
+    # Bare credentials are among the unlabelled tokens, and must not teach that their own format is ordinary.
+    by_chance_alone = SecretFormats(credentials, Automaton.inferred([]), min_log_ratio)
+    ordinary = [token for token in unlabelled if _alphabet_size(token) < len(_TOKEN_CHARS) or not by_chance_alone.is_secret(token)]
+    return SecretFormats(credentials, Automaton.inferred(ordinary), min_log_ratio)
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
@@ -164,6 +167,10 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
+def _alphabet_size(token: str) -> int:
+    return next((size for plain, size in _PLAIN_TOKENS if plain.fullmatch(token)), len(_TOKEN_CHARS))
+
+
 def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with its pattern matches, kind after kind, and the long tokens that none of them covers."""
     may_assign = pc.match_substring_regex(texts, _ASSIGN.pattern).to_pylist()

@@ -77,9 +77,18 @@ def test_redaction_masks_overlapping_secrets_once_and_keeps_all_rows(spark):
     assert as_bag(stages.redact_secrets(spark, docs, ""), "*") == Counter([(1, masked, len(masked))] * 2 + rows[2:])
 
 
-def test_merging_keeps_a_prefix_and_folds_the_random_part_into_a_loop():
-    automaton = Automaton.inferred("key-" + random_text(n, HEX, 20) for n in range(300))
+def test_merging_keeps_a_prefix_and_folds_a_random_part_of_any_length_into_a_loop():
+    lengths = [int(random.Random(-n).expovariate(1 / 20)) for n in range(300, 600)]
+    automaton = Automaton.inferred("key-" + random_text(n, HEX, length) for n, length in enumerate(lengths))
     assert len(automaton.moves) == 5
-    unseen = random_text(-1_000, HEX, 20)
+    unseen = random_text(1_000, HEX, 20)
     assert automaton.log_likelihood("key-" + unseen) == pytest.approx(20 * math.log(20 / 21 / 16) - math.log(21), abs=1)
     assert automaton.log_likelihood("yek-" + unseen) < automaton.log_likelihood("key-" + unseen) - 20
+
+
+def test_two_prefixes_share_the_states_of_a_random_part_of_fixed_length():
+    automaton = Automaton.inferred(("live_", "test_")[n % 2] + random_text(n, HEX, 20) for n in range(300))
+    assert len(automaton.moves) == 1 + 2 * 3 + 1 + 21
+    unseen = "test_" + random_text(1_000, HEX, 20)
+    assert automaton.log_likelihood(unseen) == pytest.approx(-math.log(2 * 16**20), abs=1)
+    assert automaton.log_likelihood(unseen + "0") < automaton.log_likelihood(unseen) - 8
