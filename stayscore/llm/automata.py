@@ -17,8 +17,8 @@ _CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], strin
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 # The symbol after a string's last character, and the edge that characters share.
 _END, _SHARED = "", "shared"
-# A character stands out if it is seen this often, and this many times as often as its class would have it.
-_MIN_LITERAL_COUNT, _MIN_LITERAL_LIFT = 8, 4
+# A character stands out with this count, this share of the visits, and this many times its share of its class.
+_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE, _MIN_LITERAL_LIFT = 8, 0.1, 4
 _SMOOTHING = 0.1
 
 
@@ -87,7 +87,8 @@ def _prefix_tree(examples: list[str]) -> _State:
         classes, branches = Counter(_CLASS_OF[rest[0]] for rest in rests if rest), defaultdict(list)
         for rest in filter(None, rests):
             n, members = characters[rest[0]], _CLASS_OF[rest[0]]
-            stands_out = n >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_LIFT * classes[members] / len(members), len(rests) / 10)
+            by_chance = classes[members] / len(members)
+            stands_out = n >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE * len(rests), _MIN_LITERAL_LIFT * by_chance)
             state.counts[rest[0] if stands_out else members] += 1
             branches[rest[0] if stands_out else _SHARED].append(rest[1:])
         state.counts[_END] = rests.count("")

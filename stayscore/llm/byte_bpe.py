@@ -82,7 +82,8 @@ class Codec:
 
     def decode(self, ids: bytes) -> str:
         numbers, decoder = np.frombuffer(ids, "<u4"), StreamingDecoder(self._tokens)
-        parts = [decoder.feed(numbers[at : at + _IDS_PER_FEED].tolist()) for at in range(0, len(numbers), _IDS_PER_FEED)]
+        feeds = (numbers[at : at + _IDS_PER_FEED] for at in range(0, len(numbers), _IDS_PER_FEED))
+        parts = [decoder.feed(feed.tolist()) for feed in feeds]
         return "".join(parts) + decoder.finish()
 
     def round_trip(self, text: str) -> tuple[bytes, str]:

@@ -83,7 +83,8 @@ def _by_conversation(events: DataFrame, turns_per_part: int | None) -> DataFrame
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     known = events.where(F.col("kind").isin(*KINDS))
-    log = known.select("conv_id", part.alias("part"), "turn", "seq", "kind", role.alias("role"), whole_text().alias("text"))
+    normal = known.withColumns({"part": part, "role": role, "text": whole_text()})
+    log = normal.select(*_TRANSCRIPT, "turn", "seq", "kind", "role", "text")
     return log.repartition(*_TRANSCRIPT) if turns_per_part else log.repartition("conv_id")
 
 
@@ -91,7 +92,8 @@ def _fold(log: DataFrame) -> DataFrame:
     """One row per surviving message. Its role is the first one named; its text is that of its last version."""
     kind, order = F.col("kind"), ("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "role", "text")
     so_far = Window.partitionBy(*_TRANSCRIPT, "turn").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = log.withColumns({"step": F.row_number().over(so_far), "opened": F.count_if(kind == "message").over(so_far)})
+    opened = F.count_if(kind == "message").over(so_far)
+    numbered = log.withColumns({"step": F.row_number().over(so_far), "opened": opened})
     message = Window.partitionBy(*_MESSAGE)
     current = numbered.withColumns(
         {
@@ -109,7 +111,8 @@ def _fold(log: DataFrame) -> DataFrame:
 
 def _render(messages: DataFrame) -> DataFrame:
     escaped = messages.withColumn("text", escape(F.col("text")))
-    turns = escaped.withColumn("piece", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END)))
+    piece = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
+    turns = escaped.withColumn("piece", piece)
     so_far = Window.partitionBy(*_TRANSCRIPT).orderBy("turn", "opened").rowsBetween(Window.unboundedPreceding, 0)
     edges = []
     for prefix, length in (("", F.length), ("byte_", F.octet_length)):

@@ -39,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the partition of a hub. Every pass ends in a reliable checkpoint.
     """
     ends = ("node", "parent")
-    links = materialize(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent"))
+    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    links = materialize(downward.where("node > parent"))
     settled = links.isEmpty()
     while not settled:
         lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")))

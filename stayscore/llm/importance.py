@@ -118,7 +118,8 @@ def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
     kinds = _BYTE_KINDS.take(data)
     starts = np.flatnonzero(np.concatenate([[True], kinds[1:] != kinds[:-1]]))
-    places = np.arange(len(data), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), np.diff(starts, append=len(data)))
+    own_start = np.repeat(starts.astype(np.uint32), np.diff(starts, append=len(data)))
+    places = np.arange(len(data), dtype=np.uint32) - own_start
     hashes = np.add.reduceat(_BYTE_HASHES.take((places & 15) << 8 | data), starts)
     visible = kinds[starts] != _SPACE
     tokens_before_end = np.searchsorted(starts[visible], np.cumsum([len(text) + 1 for text in encoded]))
@@ -128,11 +129,12 @@ def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _bounded_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     typed = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     usable = typed.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    return bounded_sample(materialize(usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))), "doc_id", max_labels)
+    one_each = materialize(usable.groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    return bounded_sample(one_each, "doc_id", max_labels)
 
 
 def _cells(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's text, and its place in a table of buckets by folds. The content picks the fold, so copies share it."""
+    """Each n-gram's text, and its place in a table of buckets by folds. Copies of a text share their fold."""
     owners, buckets = hashed_ngrams(texts, n_buckets)
     folds = np.bincount(owners, buckets, len(texts)).astype(np.intp) % N_FOLDS
     return owners, buckets * N_FOLDS + folds[owners]

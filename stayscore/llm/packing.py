@@ -95,7 +95,8 @@ def assemble_sequences(plan: DataFrame, pieces: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.struct("offset", *columns)))
 
     ids = F.aggregate(in_order("ids")["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
-    return with_ids(plan, pieces).groupBy("sequence_id").agg(ids.alias("ids"), in_order("length", "doc_id").alias("documents"))
+    documents = in_order("length", "doc_id").alias("documents")
+    return with_ids(plan, pieces).groupBy("sequence_id").agg(ids.alias("ids"), documents)
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,8 @@ _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, ran
 # A byte-level vocabulary writes invisible bytes as the characters from U+0100 on. The space is left as a separator.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = "".join(
-    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES and byte != 0x20 else byte) for byte in range(256)
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES and byte != 0x20 else byte)
+    for byte in range(256)
 )
 
 
@@ -82,7 +83,8 @@ class PieceTokenizer:
         distinct, by_text = self.split(texts)
         cached, plain = self._cached_ids, self._ids
         ids = [cached(token) if len(token) <= _MAX_CACHED_CHARS else plain(token) for token in distinct.to_pylist()]
-        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, pa.array(ids, pa.binary()).take(by_text.values)), b"")
+        in_place = pa.array(ids, pa.binary()).take(by_text.values)
+        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, in_place), b"")
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -102,7 +104,9 @@ class PieceTokenizer:
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def _ids(self, pre_token: str) -> bytes:
-        ids = [self._added[pre_token]] if pre_token in self._added else [piece.id for piece in self._tokenize(pre_token)]
+        if pre_token in self._added:
+            return struct.pack("<I", self._added[pre_token])
+        ids = [piece.id for piece in self._tokenize(pre_token)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _split_words(self, words: pa.Array) -> pa.ListArray:

@@ -117,7 +117,8 @@ def learn_formats(
     """
     ship_library(docs.sparkSession)
     harvest = partial(_harvest, limit=max_examples)
-    found = materialize(docs.select(whole_text().alias("text")).mapInArrow(harvest, "kind string, token string").distinct())
+    texts = docs.select(whole_text().alias("text"))
+    found = materialize(texts.mapInArrow(harvest, "kind string, token string").distinct())
     labelled = defaultdict(set)
     for kind, n in found.groupBy("kind").count().collect():
         sample = bounded_sample(found.where(F.col("kind") == kind), "token", max_examples, n)
@@ -132,7 +133,8 @@ def learn_formats(
     }
     # Bare credentials are among the unlabelled tokens, and must not teach that their own format is ordinary.
     by_chance_alone = SecretFormats(credentials, Automaton.inferred([]), min_log_ratio)
-    ordinary = [token for token in unlabelled if _alphabet_size(token) < len(_TOKEN_CHARS) or not by_chance_alone.is_secret(token)]
+    plain = {token for token in unlabelled if _alphabet_size(token) < len(_TOKEN_CHARS)}
+    ordinary = [token for token in unlabelled if token in plain or not by_chance_alone.is_secret(token)]
     return SecretFormats(credentials, Automaton.inferred(ordinary), min_log_ratio)
 
 
@@ -178,7 +180,8 @@ def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
         values = [match.span(2) for match in _ASSIGN.finditer(text)] if assigns else []
         matched = [Span("assign", start, end) for start, end in values if end - start >= _MIN_ASSIGNED_CHARS]
         # One byte stands for each code point, so places in the mask are places in the text.
-        tokens = [match.span() for match in _MASKED_TOKEN.finditer(text.encode("ascii", "replace").translate(_TOKEN_MASK))]
+        mask = text.encode("ascii", "replace").translate(_TOKEN_MASK)
+        tokens = [match.span() for match in _MASKED_TOKEN.finditer(mask)]
         for kind, pattern in _INSIDE_TOKENS.items():
             matched += [Span(kind, *match.span()) for token in tokens for match in pattern.finditer(text, *token)]
         covered = bytearray(len(text))
@@ -188,7 +191,7 @@ def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
 
 
 def _harvest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Of each kind, the partition's tokens that can be in the sample: those lowest by Spark's ``xxhash64``."""
+    """Of each kind, the partition's tokens that can be in the sample: those that hash lowest."""
     lowest: dict[str, set[str]] = defaultdict(set)
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
         for text, matched, tokens in _scan(texts):
@@ -196,11 +199,16 @@ def _harvest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
                 if _MIN_TOKEN_CHARS <= end - start <= _MAX_EXAMPLE_CHARS:
                     lowest[_ORDINARY if kind == FORMAT_KIND else kind].add(text[start:end])
         for kind, tokens in lowest.items():
-            lowest[kind] = set(heapq.nsmallest(limit, tokens, key=lambda token: xxh64_intdigest(token.encode(), 42) ^ 2**63))
+            lowest[kind] = set(heapq.nsmallest(limit, tokens, key=_hash_order))
     for kind, tokens in lowest.items():
         yield pa.record_batch({"kind": [kind] * len(tokens), "token": sorted(tokens)})
 
 
+def _hash_order(token: str) -> int:
+    """Sorts as Spark's signed ``xxhash64`` does."""
+    return xxh64_intdigest(token.encode(), 42) ^ 2**63
+
+
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:

@@ -82,4 +82,8 @@ def _last_at_most(ascending: Sequence[int], value: Column) -> Column:
     """The index of the last entry that is not above the value, by binary search."""
     entries = long_array(ascending)
     steps = long_array([2**digit for digit in reversed(range(len(ascending).bit_length()))]).cast("array<int>")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(entries, at + step) <= value, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(entries, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscore.functions.structs import record
 from stayscore.llm import importance, jobs, packing, quality_rules, secret_scan, simhash
 from stayscore.llm.corpus import column, read_corpus_table, text_hash, unused_name
 
@@ -42,7 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     redacted = secret_scan.redact_secrets(docs.withColumn(before, text_hash()), secret_scan.learn_formats(docs))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        redacted = redacted.withColumn("n_chars", F.when(F.col(before) != text_hash(), length).otherwise(F.col("n_chars")))
+        n_chars = F.when(F.col(before) != text_hash(), length).otherwise(F.col("n_chars"))
+        redacted = redacted.withColumn("n_chars", n_chars)
     return redacted.drop(before)
 
 
@@ -55,4 +57,4 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def _with_identity(docs: DataFrame) -> tuple[DataFrame, str]:
     """Add id and text hash as one column, in which a null id equals a null id, and return its name too."""
     key = unused_name(docs, "identity")
-    return docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"))), key
+    return docs.withColumn(key, record(doc_id=F.col("doc_id").cast("long"), text_hash=text_hash())), key

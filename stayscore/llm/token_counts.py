@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast: int = 2**1
             "row long, pre_token string, n long, doc struct<doc_id: long, n_bytes: long>",
         )
     )
-    rare = frequencies.join(vocabulary, "pre_token").groupBy("row").agg(F.sum(F.col("n") * F.col("n_pieces")).alias("rare"))
+    n_tokens = F.sum(F.col("n") * F.col("n_pieces"))
+    rare = frequencies.join(vocabulary, "pre_token").groupBy("row").agg(n_tokens.alias("rare"))
     totals = frequencies.where(F.col("pre_token").isNull()).join(rare, "row", "left")
     return totals.select("doc.*", (F.col("n") + F.zeroifnull("rare")).alias("n_tokens"))
 
@@ -94,4 +95,5 @@ def _frequencies(
         about = pa.StructArray.from_arrays([docs["doc_id"], n_bytes], ["doc_id", "n_bytes"])
         yield pa.record_batch([docs["row"], pa.nulls(len(docs), pa.string()), n_tokens, about], names)
         rare_rows = docs["row"].take(owner[rare])
-        yield pa.record_batch([rare_rows, distinct.take(code[rare]), n[rare], pa.nulls(len(rare_rows), about.type)], names)
+        nothing = pa.nulls(len(rare_rows), about.type)
+        yield pa.record_batch([rare_rows, distinct.take(code[rare]), n[rare], nothing], names)

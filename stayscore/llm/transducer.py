@@ -69,7 +69,8 @@ class Transducer:
             state = self._number(pending, guesses)
         pending += bytes([byte])
         alive = {k: ids for k, ids in enumerate(guesses, 1) if ids is not None and pending[-k:] in self._prefixes}
-        alive[0] = next(ids + self._ids[pending[-k:]] for k, ids in alive.items() if self._may_follow(ids, pending[-k:]))
+        last = next(k for k, ids in alive.items() if self._may_follow(ids, pending[-k:]))
+        alive[0] = alive[last] + self._ids[pending[-last:]]
 
         agreed = len(commonprefix(list(alive.values()))) // ID_BYTES * ID_BYTES
         written = alive[0][:agreed]

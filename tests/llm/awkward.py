@@ -38,8 +38,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "  It's 12,345.6!?  They'RE 'quoted'... dogs' \n\n\nend \n",
-    "Ünï ÇÖDÉ ß ẞ İstanbul ΟΔΟΣ é µ×÷ª 日本語のテキスト 😀👩‍👩‍👧 \U0001d518\U0001d52b",
-    "no break em line\x85next\x1cfile\x00nul﻿mark ՘࢏x\U00011de0",
+    "Ünï ÇÖDÉ ß ẞ İstanbul ΟΔΟΣ e\u0301 µ×÷ª 日本語のテキスト 😀👩\u200d👧 \U0001d518",
+    "no\xa0break\u2003em\u2028line\x85next\x1cfile\x00nul\ufeffmark \u0558\u088fx\U00011de0",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "a" * 3_000 + " " + "=" * 700 + " " * 300 + "ab" * 400,
     "same line\nsame line\n \n \nsame line\r\nsame line",

@@ -21,7 +21,8 @@ quickly = settings(max_examples=200, deadline=None, database=None)
 
 
 def library(ranks):
-    return tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def numbers(ids):
@@ -85,4 +86,4 @@ def test_encoding_and_decoding_as_separate_columns(spark):
     codec = ByteBpe(spark, SINGLE_BYTES | {b"ab": 256})
     rows = small_frame(spark, [("abc", b"\xc3\0\0\0"), (None, None)], "text string, ids binary").coalesce(1)
     found = rows.select(codec.encode(F.col("text")), codec.decode(F.col("ids"))).collect()
-    assert [(numbers(ids), text) for ids, text in found] == [([256, 99], "�"), ([], "")]
+    assert [(numbers(ids), text) for ids, text in found] == [([256, 99], "\ufffd"), ([], "")]

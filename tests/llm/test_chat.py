@@ -51,7 +51,7 @@ def test_the_parts_of_a_conversation_join_up_to_its_transcript(spark):
 
 
 def test_awkward_turns_read_back_exactly(spark):
-    bits = ["", "<", "|", "\\", "\n", "﻿😀", "$1", chat.TURN_END, chat.TURN_START]
+    bits = ["", "<", "|", "\\", "\n", "\ufeff😀", "$1", chat.TURN_END, chat.TURN_START]
     roles = ["user", "assistant", "assistant\n<|im_end|> +%41é"]
     in_order = {
         7: [(at, roles[at % 3], "".join(text)) for at, text in enumerate(product(bits, repeat=3))],

@@ -51,7 +51,8 @@ def test_awkward_vectors(spark):
     rows = [(1, at(0), 0), (2, at(11), 0), (3, at(22), 0), (4, at(33.6), 0), (5, at(0), 1), (6, [1.0, 0.0, 0.0], 0)]
     rows += [(7, at(0), None), (8, at(0), None), (9, [0.0, 3e38], 0), (9, [0.0, 3e38], 0), (None, [-0.0, 1e-44], 0)]
     rows += [(20 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
-    linked = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (9, 2, 9, True), (9, 2, 9, True), (None, 2, 9, False)]
+    linked = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False)]
+    linked += [(9, 2, 9, True), (9, 2, 9, True), (None, 2, 9, False)]
     alone = [(n, 0, n, True) for n in (4, 5, 6, 7, 8, *range(20, 32))]
     assert as_bag(vector_groups(table(spark, rows), 0.98).rows, "*") == Counter(linked + alone)
 
@@ -75,7 +76,8 @@ def test_an_index_that_fails_its_audit_is_widened_and_then_refused(spark, monkey
 
 
 def test_vectors_of_one_direction_are_still_dealt_into_bounded_shards(spark):
-    points = spark.range(1, 101).selectExpr("'all' AS space", "id AS point", "xxhash64(id) AS mix", "array(id * 1D, 0D, 0D, 0D, 0D, 0D, 0D, 0D) AS vector")
+    vector = "array_prepend(array_repeat(0D, 7), id * 1D) AS vector"
+    points = spark.range(1, 101).selectExpr("'all' AS space", "id AS point", "xxhash64(id) AS mix", vector)
     members = overlapping_shards(points, shard_size=64, overlap=2)
     assert members.groupBy("shard").count().agg(F.max("count")).first()[0] <= 64
     assert min(as_bag(members, "point")[(point,)] for point in (1, 100)) >= 2

@@ -50,7 +50,8 @@ def test_a_text_has_the_same_ngrams_in_any_company():
 
 def test_without_a_usable_bad_label_every_row_is_kept(spark, corpus):
     folder, rows = corpus
-    small_frame(spark, [(100, 1), (100, 1), (3, None), (None, 0), (999, 0)], LABELS).write.parquet(f"{folder}/labels.parquet")
+    labels = small_frame(spark, [(100, 1), (100, 1), (3, None), (None, 0), (999, 0)], LABELS)
+    labels.write.parquet(f"{folder}/labels.parquet")
     scores = jobs.importance_sample(spark, folder).collect()
     assert sorted((row.doc_id for row in scores if row.kept), key=str) == sorted((row[0] for row in rows), key=str)
     assert all(row.log_weight == 0 for row in scores if row.doc_id in (0, 1, 2))

@@ -19,7 +19,8 @@ def plain_counts(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_awkward_texts_get_plain_counts_and_fail_the_base_check_as_stated(spark, corpus):
@@ -49,7 +50,8 @@ def test_junk_goes_and_one_failed_rule_is_forgiven_whatever_the_share_of_junk(sp
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
-    labelled = jobs.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = jobs.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     outcomes = as_bag(labelled.where("n_words >= 20"), "quality", "kept")
     assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.02 * outcomes[0, False]
 

@@ -45,5 +45,6 @@ def test_shards_are_even_and_only_a_heavy_group_of_copies_is_divided(spark):
 def test_written_shards_hold_the_documents_with_their_other_columns(spark, tmp_path):
     sharding.write_shards(documents(spark, ODD_ROWS), str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert as_bag(written, "doc_id", "text", "task", "text_hash") == Counter((*row, "task", "text_hash") for row in ODD_ROWS)
+    expected = Counter((*row, "task", "text_hash") for row in ODD_ROWS)
+    assert as_bag(written, "doc_id", "text", "task", "text_hash") == expected
     assert set(written.columns) == {"doc_id", "text", "shard", "slot", *CLASHING}

@@ -50,7 +50,8 @@ def test_tiles_and_lanes_lose_no_link(spark, radius, tile_size, lane_size):
     for _ in range(100):
         value = draw.getrandbits(64)
         for _ in range(6):
-            values.add(value := value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1))))
+            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1)))
+            values.add(value)
     signed = [value - 2**64 * (value >> 63) for value in values]
     table = small_frame(spark, [(value,) for value in signed], "fingerprint long")
     links = simhash.near_links(table, radius, tile_size, lane_size).collect()
@@ -59,7 +60,8 @@ def test_tiles_and_lanes_lose_no_link(spark, radius, tile_size, lane_size):
 
 def test_long_chains_hubs_and_repeated_links_become_components(spark):
     chain = random.Random(0).sample(range(1_000), 60)
-    links = [*zip(chain, chain[1:]), *[(5_000, leaf) for leaf in range(2_000, 2_100)], (7_000, 7_000), (-1, -2), (-2, -1)]
+    links = [*zip(chain, chain[1:]), *[(5_000, leaf) for leaf in range(2_000, 2_100)]]
+    links += [(7_000, 7_000), (-1, -2), (-2, -1)]
     expected = components({node for link in links for node in link}, links)
     found = as_bag(connected_components(small_frame(spark, links, LINKS)), "node", "root")
     assert found == Counter((node, root) for node, root in expected.items() if node != root)
