@@ -190,7 +190,7 @@ def two_sample_distances(counts: DataFrame) -> DataFrame:
 
 
 def binned_shares(counts: DataFrame) -> DataFrame:
-    """Both samples' counts and shares per code, or per occupied tenth of a numeric feature's range."""
+    """Both samples' counts and shares per code, or per tenth of a numeric feature's range (one bin if constant)."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     per_feature = counts.groupBy("feature").agg(
         F.min(value).alias("low"), F.max(value).alias("high"), F.sum("base").alias("n"), F.sum("cur").alias("m")
@@ -202,9 +202,12 @@ def binned_shares(counts: DataFrame) -> DataFrame:
         return F.when(_is_numeric(), low + (high - low) * number / _CHART_BINS).otherwise(value)
 
     # One row per feature is broadcast.
+    placed = counts.join(F.broadcast(per_feature), "feature").withColumn("bin", index)
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(_CHART_BINS - 1)))
+    empty = per_feature.where(_is_numeric()).withColumns({"bin": every_bin, "base": F.lit(0), "cur": F.lit(0)})
     return (
-        counts.join(F.broadcast(per_feature), "feature")
-        .groupBy("feature", edge(index).alias("bin_low"), edge(index + 1).alias("bin_high"))
+        placed.unionByName(empty, allowMissingColumns=True)
+        .groupBy("feature", edge(F.col("bin")).alias("bin_low"), edge(F.col("bin") + 1).alias("bin_high"))
         .agg(
             F.sum("base").alias("n_reference"),
             F.sum("cur").alias("n_current"),

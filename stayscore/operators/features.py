@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import all_of, holds, is_finite, round_even
 from stayscore.operators.validation import is_valid
-from stayscore.schema import FEATURES, RAW_FEATURES, SCALED_FEATURES, SENIOR_AGE
+from stayscore.schema import FEATURES, FIELDS, RAW_FEATURES, SCALED_FEATURES, SENIOR_AGE
 from stayscore.session import small_frame
 
 # The (mean, population standard deviation) of each standardized feature.
@@ -24,21 +24,25 @@ CLIP_BOUNDS = {
 }
 
 
-def with_derived(rows: DataFrame) -> DataFrame:
-    """Add senior_citizen, total_charges (lifetime billing) and ticket_rate (tickets per year)."""
+def derived_features() -> dict[str, Column]:
+    """The formulas of senior_citizen, total_charges (lifetime billing) and ticket_rate (tickets per year)."""
     tenure = F.col("tenure_months")
-    return rows.withColumns(
-        {
-            "senior_citizen": (F.col("age") >= SENIOR_AGE).cast("int"),
-            "total_charges": round_even(tenure * F.col("monthly_charges"), 2),
-            "ticket_rate": round_even(F.col("num_tickets") / F.greatest(tenure, F.lit(1)) * 12, 4),
-        }
-    )
+    return {
+        "senior_citizen": (F.col("age") >= SENIOR_AGE).cast("int"),
+        "total_charges": round_even(tenure * F.col("monthly_charges"), 2),
+        "ticket_rate": round_even(F.col("num_tickets") / F.greatest(tenure, F.lit(1)) * 12, 4),
+    }
+
+
+def with_derived(rows: DataFrame) -> DataFrame:
+    """Add the ``derived_features``."""
+    return rows.withColumns(derived_features())
 
 
 def labelled_features(customers: DataFrame) -> DataFrame:
-    """The valid customers: id, the 16 features and the label."""
-    return with_derived(customers.where(is_valid())).select("customer_id", *FEATURES, "churn")
+    """The valid customers: id, the 16 features and the label, in their declared types."""
+    typed = {field.name: F.col(field.name).cast(field.dtype) for field in FIELDS}
+    return with_derived(customers.where(is_valid()).withColumns(typed)).select("customer_id", *FEATURES, "churn")
 
 
 def complete_inputs(calls: DataFrame, *columns: Column | str) -> DataFrame:

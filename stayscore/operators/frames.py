@@ -41,6 +41,16 @@ def with_group_totals(
     return salted.join(complete, pieces).select(*rows.columns, *totals)
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str], how: str) -> DataFrame:
+    """Join rows to a table of one row per key, where a few keys may hold most rows and the table need not be small.
+
+    A hash of the ``salt_by`` columns cuts each key's rows into pieces, and the table's row is copied to every piece.
+    """
+    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_PIECES_PER_GROUP))))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def with_share(counts: DataFrame, groups: Sequence[str], count: str, name: str) -> DataFrame:
     """Add each count's share of its group. All other columns are the keys that were counted by."""
     keys = [column for column in counts.columns if column != count]

@@ -120,11 +120,13 @@ class Ordering:
 
 def with_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a higher value; null if group or value is null."""
-    ranked = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    has_rank = F.col(group).isNotNull() & F.col(value).isNotNull()
+    ranked = rows.where(has_rank)
     ties = ranked.groupBy(group, value).agg(F.count("*").alias("n"))
     ranks = Ordering.fitted(ranked, [group], [value], descending=True).running_sums(ties, ["n"])
     rank = (F.col("n_upto") - F.col("n") + 1).cast("int")
-    return rows.join(ranks.select(group, value, rank.alias(name)), [group, value], "left")
+    with_ranks = ranked.join(ranks.select(group, value, rank.alias(name)), [group, value])
+    return with_ranks.unionByName(rows.where(~has_rank), allowMissingColumns=True)
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
-from stayscore.functions.numeric import all_of, holds
+from stayscore.functions.numeric import all_of, holds, is_whole
 from stayscore.functions.structs import record
 from stayscore.schema import FIELDS, REQUIRED_COLUMNS, Field
 
@@ -16,12 +17,14 @@ class DatasetRefused(ValueError):
     """A dataset breaks the column contract in a way that must stop the job."""
 
 
-def require_columns(columns: Sequence[str]) -> None:
-    """Refuse a table whose columns are not exactly customer_id and the required ones."""
+def require_columns(schema: StructType) -> None:
+    """Refuse a table whose columns are not exactly customer_id and the required ones, all of them numbers."""
     expected = {"customer_id", *REQUIRED_COLUMNS}
-    missing, extra = sorted(expected - set(columns)), sorted(set(columns) - expected)
+    missing, extra = sorted(expected - set(schema.names)), sorted(set(schema.names) - expected)
     if missing or extra:
         raise DatasetRefused(f"missing columns: {missing}; extra columns: {extra}")
+    if mistyped := sorted(column.name for column in schema if not isinstance(column.dataType, NumericType)):
+        raise DatasetRefused(f"columns that do not hold numbers: {mistyped}")
 
 
 def declared(attribute: str, index: Column, fields: Sequence[Field] = FIELDS) -> Column:
@@ -34,9 +37,14 @@ def in_range(field: Field, value: Column) -> Column:
     return value.between(field.least, field.greatest)
 
 
+def is_allowed(field: Field, value: Column) -> Column:
+    """Whether the value is in range and, where the field calls for it, whole."""
+    return in_range(field, value) & is_whole(value) if field.whole else in_range(field, value)
+
+
 def is_valid(fields: Sequence[Field] = FIELDS) -> Column:
     """Whether a row keeps every rule. As a filter it reaches the Parquet scan."""
-    return all_of(in_range(field, F.col(field.name)) for field in fields)
+    return all_of(is_allowed(field, F.col(field.name)) for field in fields)
 
 
 def invalid_rows(customers: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
@@ -47,6 +55,7 @@ def invalid_rows(customers: DataFrame, fields: Sequence[Field] = FIELDS) -> Data
     def violation(cell: Column, index: Column) -> Column:
         value = F.nanvl(cell, F.lit(None))
         within = value.between(declared("least", index, fields), declared("greatest", index, fields))
+        within &= is_whole(value) | ~declared("whole", index, fields)
         rule = F.when(value.isNull(), "not_null").otherwise(declared("rule", index, fields))
         return F.when(~holds(within), record(column_name=declared("name", index, fields), rule=rule, value=value))
 
@@ -84,4 +93,4 @@ def violation_counts(customers: DataFrame) -> DataFrame:
 def _rules(field: Field) -> dict[str, Column]:
     """A column's two rules, each with the condition under which a cell fails it."""
     value = F.nanvl(F.col(field.name).cast("double"), F.lit(None))
-    return {"not_null": value.isNull(), field.rule: ~in_range(field, value)}
+    return {"not_null": value.isNull(), field.rule: ~is_allowed(field, value)}

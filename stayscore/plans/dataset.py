@@ -12,8 +12,8 @@ from stayscore.operators.validation import DatasetRefused, invalid_rows, is_vali
 from stayscore.schema import FEATURES, RAW_FEATURES, SCALED_FEATURES, UNSCALED_FEATURES
 from stayscore.session import concurrently, materialize
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources.datasets import admitted, read_dataset, valid_features
-from stayscore.sources.tables import read_table, table_path
+from stayscore.sources.datasets import admitted, read_subscribers, valid_features
+from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
 _EXAMPLE_ROWS = 3
@@ -29,7 +29,7 @@ def violation_summary(spark: SparkSession, data_dir: str, strict: bool = False)
 
     A table with missing or extra columns is always refused; with ``strict``, so is one with any invalid row.
     """
-    summary = violation_counts(read_dataset(spark, table_path(data_dir, "subscribers")))
+    summary = violation_counts(read_subscribers(spark, data_dir))
     if strict:
         summary = materialize(summary)
         if broken := summary.where(F.col("n_violations") > 0).collect():

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from stayscore.functions.clock import day, week_start
 from stayscore.operators import classification, drift
 from stayscore.operators.features import complete_inputs, feature_values, value_counts, with_derived
-from stayscore.operators.frames import once_per_request
+from stayscore.operators.frames import once_per_request, salted_lookup
 from stayscore.operators.splits import in_random_part
 from stayscore.schema import CODED_FEATURES, DECISION_THRESHOLD, FEATURES, NUMERIC_FEATURES
 from stayscore.session import materialize, small_frame
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources.datasets import admitted, valid_features
+from stayscore.sources.datasets import admitted, read_subscribers, valid_features
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
@@ -30,7 +30,7 @@ def drift_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each feature's distance between a random quarter of the dataset and the rest, with a verdict for the whole."""
-    return report_drift(read_table(spark, data_dir, "subscribers"), Workspace(spark, out_dir), settings=settings)
+    return report_drift(read_subscribers(spark, data_dir), Workspace(spark, out_dir), settings=settings)
 
 
 def report_drift(
@@ -123,7 +123,8 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "model_versions").select("model_version", "run_id").dropna()
     live = once_per_request(answered, "model_version", value).groupBy("model_version", "value").agg(n)
     held_out = classification.usable(read_table(spark, data_dir, "run_scores")).where(F.col("split") == "validation")
-    counts = drift.side_by_side(held_out.groupBy("run_id", value).agg(n), live.join(runs, "model_version"))
+    live = salted_lookup(live, runs, "model_version", ["value"], "inner")
+    counts = drift.side_by_side(held_out.groupBy("run_id", value).agg(n), live)
 
     def summary(side: str, name: str, *groups: str) -> DataFrame:
         count = F.col(side)

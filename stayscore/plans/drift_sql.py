@@ -45,7 +45,10 @@ WITH {_PARTS},
 ranged AS (
     SELECT *, min(value) OVER whole AS low, max(value) OVER whole - min(value) OVER whole AS span
     FROM ({long_form("parts", "is_new")}) WINDOW whole AS (PARTITION BY feature)),
-placed AS (SELECT *, if(span = 0, 0, least(floor((value - low) / span * 10), 9)) AS bin FROM ranged),
+placed AS (
+    SELECT *, if(span = 0, 0, least(floor((value - low) / span * 10), 9)) AS bin FROM ranged
+    UNION ALL BY NAME
+    SELECT DISTINCT feature, low, span, bin FROM ranged, range(10) AS tenths(bin) WHERE {IS_NUMERIC}),
 bins AS (
     SELECT feature, if({IS_NUMERIC}, low + span * bin / 10, value) AS bin_low,
         if({IS_NUMERIC}, low + span * (bin + 1) / 10, value) AS bin_high,

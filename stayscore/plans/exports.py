@@ -59,7 +59,7 @@ def load_deliveries(delivered: Deliveries, out: Workspace) -> DataFrame:
         is_newer = F.col("loaded").isNull() | (F.col("loaded") < F.col("delivery"))
         newest = newest.join(loaded, "path", "left").where(is_newer)
     chosen = newest.select("path", "delivery.*")
-    rows = csv_checks.typed_rows(delivered.lines.join(chosen, "file_id")).select(
+    rows = csv_checks.typed_rows(delivered.lines_of(chosen)).select(
         "path", "row_no", "file_id", "delivered_at", *REQUIRED_COLUMNS
     )
     marked = with_derived(rows).unionByName(chosen.withColumn("row_no", F.lit(0)), allowMissingColumns=True)

@@ -15,19 +15,35 @@ from stayscore.operators.validation import DatasetRefused, invalid_rows, require
 from stayscore.schema import REQUIRED_COLUMNS
 from stayscore.session import alongside, materialize
 from stayscore.sources import deliveries, files
-from stayscore.sources.tables import read_table
+from stayscore.sources.stored_table import StoredTable
+from stayscore.sources.tables import read_table, table_path
 from stayscore.sources.workspace import Workspace
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, a CSV file or a folder of CSV files. Wrong columns are refused; wrong values stay."""
+    """A Parquet table, a CSV file, a folder of CSV files, or the stored table ``training_rows``.
+
+    Wrong columns are refused; wrong values stay.
+    """
     if str(path).endswith(".csv") or files.any_match(spark, f"{path}/*.csv"):
         return _read_csv(spark, path)
-    customers = spark.read.parquet(path)
-    require_columns(customers.columns)
+    if (stored := StoredTable(spark, path)).exists():
+        return with_row_ids(stored.read()).select("customer_id", *REQUIRED_COLUMNS)
+    customers = spark.read.parquet(str(path))
+    require_columns(customers.schema)
     return customers
 
 
+def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's subscribers as a dataset, refused if its columns are wrong."""
+    return read_dataset(spark, table_path(data_dir, "subscribers"))
+
+
+def with_row_ids(training_rows: DataFrame) -> DataFrame:
+    """A training table's data rows with a ``customer_id`` that other paths' deliveries do not change."""
+    return training_rows.where(F.col("row_no") > 0).withColumn("customer_id", F.xxhash64("path", "row_no"))
+
+
 def valid_features(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The id, features and label of a data folder's valid subscribers."""
     return labelled_features(read_table(spark, data_dir, "subscribers", spread))
@@ -54,6 +70,6 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     sizes = delivered.files.select("file_id", "path", "n_rows")
     offsets = Ordering.fitted(sizes, [], ["path"]).running_sums(sizes, ["n_rows"])
     customer_id = (F.col("n_rows_upto") - F.col("n_rows") + F.col("row_no")).alias("customer_id")
-    rows = typed_rows(delivered.lines.join(offsets, "file_id"))
+    rows = typed_rows(delivered.lines_of(offsets))
     labelled = rows.withColumn("churn", F.when(F.col("n_cells") <= len(REQUIRED_COLUMNS), F.col("churn")))
     return materialize(labelled.select(customer_id, *REQUIRED_COLUMNS))
