@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from stayscore.functions.clock import moment
 from stayscore.model.trees import Node, Trees
 from stayscore.operators.registry import METADATA_FILE, MODEL_FILE
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources import files
-from stayscore.sources.tables import read_as, table_path
+from stayscore.sources.stored_table import StoredTable
+from stayscore.sources.tables import SCHEMAS, read_as, table_path
 
 # Reported as the churn rate of a model that does not know its own.
 FALLBACK_CHURN_RATE = 0.33
-_POINTER_FILE = "current.json"
+MODEL_TYPE = "boosted_trees"
+POINTER_FILE = "current.json"
 
 
 class ModelUnavailable(FileNotFoundError):
@@ -32,13 +38,18 @@ class PromotionRefused(RuntimeError):
 
 @dataclass(frozen=True)
 class Model:
-    """Trees with their version, the means and churn rate of their training data, and the run that made them."""
+    """Trees with their version, the means and churn rate of their training data, and the run that made them.
+
+    ``split`` is the seed and holdout share that chose the training rows, where they are known.
+    """
 
     version: str
     trees: Trees
     feature_means: Mapping[str, float]
     churn_rate: float | None = None
     run_id: int | None = None
+    val_f1: float | None = None
+    split: tuple[int, float] | None = None
 
     @property
     def baseline_churn_rate(self) -> float:
@@ -74,11 +85,11 @@ def save_model(
 
 def promote(
     spark: SparkSession, folder: str, report: Mapping[str, Any], latest: str, settings: Settings = DEFAULTS
-) -> None:
+) -> str:
     """Publish a version folder as ``latest`` if its own evaluation report passes the gate.
 
     Both files are copied first and a pointer is switched last, so readers never get one version's
-    trees with another's metadata.
+    trees with another's metadata. Returns the name of the copy.
     """
     version, f1 = _from_folder(spark, folder).version, report.get("test_f1")
     if report.get("model_version") != version:
@@ -88,7 +99,30 @@ def promote(
     release = f"{version}-{uuid.uuid4().hex[:8]}"
     for name in (MODEL_FILE, METADATA_FILE):
         files.write_bytes(spark, f"{latest}/{release}/{name}", files.read_bytes(spark, f"{folder}/{name}"))
-    files.write_json(spark, f"{latest}/{_POINTER_FILE}", {"release": release, "model_version": version, "test_f1": f1})
+    files.write_json(spark, f"{latest}/{POINTER_FILE}", {"release": release, "model_version": version, "test_f1": f1})
+    return release
+
+
+def register(versions: StoredTable, metadata: Mapping[str, Any]) -> None:
+    """Enter a saved model in a table like model_versions, as its newest, unless it is there already."""
+    modified_at = moment(datetime.now(UTC).replace(tzinfo=None))
+    after_others = F.max("modified_at") + F.expr("INTERVAL 1 MICROSECOND")
+    entry = versions.read(or_empty=SCHEMAS["model_versions"]).agg(
+        F.lit(metadata["model_version"]).alias("model_version"),
+        F.greatest(modified_at, after_others).alias("modified_at"),
+        F.lit(metadata["run_id"]).cast("bigint").alias("run_id"),
+        F.lit([MODEL_FILE, METADATA_FILE]).alias("files"),
+        F.lit(json.dumps(metadata, sort_keys=True)).alias("metadata"),
+        F.lit(None).cast("string").alias("eval_report"),
+    )
+    versions.insert_missing(entry, ["model_version"])
+
+
+def attach_report(versions: StoredTable, report: Mapping[str, Any]) -> None:
+    """Store an evaluation report with its version, if that is registered in the table."""
+    if versions.exists():
+        entry = versions.read().where(F.col("model_version") == report["model_version"])
+        versions.upsert(entry.withColumn("eval_report", F.lit(json.dumps(report, sort_keys=True))), ["model_version"])
 
 
 def load_model(spark: SparkSession, location: str) -> Model:
@@ -96,8 +130,8 @@ def load_model(spark: SparkSession, location: str) -> Model:
     location = str(location).rstrip("/")
     if not files.exists(spark, location):
         raise ModelUnavailable(f"no model at {location}")
-    if _POINTER_FILE in files.names_in(spark, location):
-        location += "/" + files.read_json(spark, f"{location}/{_POINTER_FILE}")["release"]
+    if POINTER_FILE in files.names_in(spark, location):
+        location += "/" + files.read_json(spark, f"{location}/{POINTER_FILE}")["release"]
     return _from_table(spark, location) if location.endswith(".parquet") else _from_folder(spark, location)
 
 
@@ -130,4 +164,6 @@ def _from_folder(spark: SparkSession, folder: str) -> Model:
         feature_means=metadata["feature_means"],
         churn_rate=metadata.get("churn_rate"),
         run_id=metadata.get("run_id"),
+        val_f1=metadata.get("val_f1"),
+        split=(metadata["random_state"], metadata["test_size"]) if "test_size" in metadata else None,
     )

@@ -16,7 +16,7 @@ from stayscore.operators.frames import with_parsed
 
 MODEL_FILE, METADATA_FILE = "model.bin", "metadata.json"
 TEST_METRICS = ("test_f1", "test_accuracy", "test_precision", "test_recall", "test_roc_auc")
-FINGERPRINT_MEMBERS = ("data_hash", "random_state", "best_params")
+FINGERPRINT_MEMBERS = ("data_hash", "random_state", "best_params", "recipe")
 _ALGORITHM = "gbm"
 
 
@@ -71,14 +71,17 @@ def number_text(value: Column) -> Column:
     return F.when(is_integer(value), value.try_cast("string")).otherwise(plain_decimal(as_number(value)))
 
 
-def version_for(data_hash: str, seed: int, params: Mapping[str, float]) -> str:
+def version_for(data_hash: str, seed: int, params: Mapping[str, float], recipe: str) -> str:
     """The version of a model about to be saved: what ``fingerprint`` will find in its metadata."""
     settings = ", ".join(f"'{name}': {Decimal(repr(value)):f}" for name, value in sorted(params.items()))
-    return hashlib.sha256(f"{data_hash}:{seed}:{_ALGORITHM}:{{{settings}}}".encode()).hexdigest()
+    return hashlib.sha256(f"{data_hash}:{seed}:{_ALGORITHM}:{{{settings}}}:{recipe}".encode()).hexdigest()
 
 
 def fingerprint() -> Column:
-    """The version that metadata calls for: a hash of data, seed, algorithm and settings. Null if one is unusable."""
+    """The version that metadata calls for: a hash of data, seed, algorithm and settings. Null if one is unusable.
+
+    Metadata that has a ``recipe``, which names whatever else shaped the model, has that hashed too.
+    """
 
     def setting(name: Column, value: Column) -> Column:
         point = F.when(~is_integer(value) & is_whole(as_number(value)), ".0").otherwise("")
@@ -87,6 +90,7 @@ def fingerprint() -> Column:
     seed = F.when(is_integer(field("random_state")), field("random_state").try_cast("string"))
     settings = F.concat(F.lit("{"), settings_text(setting), F.lit("}"))
     text = F.concat(as_string(field("data_hash")), F.lit(":"), seed, F.lit(f":{_ALGORITHM}:"), settings)
+    text = F.concat(text, F.coalesce(F.concat(F.lit(":"), as_string(field("recipe"))), F.lit("")))
     all_numbers = F.forall(sorted_members(field("best_params")), lambda entry: as_number(entry["value"]).isNotNull())
     return F.when(all_numbers, F.sha2(text, 256))
 

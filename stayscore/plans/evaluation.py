@@ -8,15 +8,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.model.saved import Model, serving_model
+from stayscore.model.saved import Model, attach_report, serving_model
 from stayscore.model.scoring import with_probability
 from stayscore.operators import classification, registry
 from stayscore.operators.run_log import COMPLETED, EVALUATION_TAG, log_run, run_id_for
 from stayscore.operators.splits import with_split
+from stayscore.operators.validation import DatasetRefused
 from stayscore.session import alongside, materialize, small_frame
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources.datasets import admitted
-from stayscore.sources.tables import read_table
+from stayscore.sources.datasets import admitted, read_subscribers
 from stayscore.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -26,15 +26,20 @@ def evaluate_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The serving model's results on the stratified holdout of the customers."""
-    model, customers = serving_model(spark, data_dir), read_table(spark, data_dir, "subscribers")
+    model, customers = serving_model(spark, data_dir), read_subscribers(spark, data_dir)
     return evaluate(model, customers, Workspace(spark, out_dir), settings)
 
 
-def evaluate(model: Model, customers: DataFrame, reports: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the holdout that ``settings`` picks, write ``eval_report.json`` and return the results as one row.
+def evaluate(model: Model, customers: DataFrame, reports: Workspace, settings: Settings | None = None) -> DataFrame:
+    """Score the model's holdout, write ``eval_report.json`` and return the results as one row.
 
-    The metrics are also logged to the model's training run, or to a run of their own if it has none.
+    A model that knows its split is evaluated on that; ``settings`` that pick another are refused, as they would
+    score training rows. The metrics are logged to the model's training run, or to a run of their own if it has
+    none, and the report is stored with the version if that is registered in ``model_versions``.
     """
+    settings = settings or Settings(*model.split or ())
+    if model.split not in (None, (settings.seed, settings.holdout_share)):
+        raise DatasetRefused(f"{model.version} was trained with the seed and holdout share {model.split}")
     with admitted(customers, reports) as features:
         holdout = with_split(features, settings).where(F.col("split") == "validation")
         scores = materialize(with_probability(holdout, model.trees).select("churn", "probability"))
@@ -49,7 +54,9 @@ def evaluate(model: Model, customers: DataFrame, reports: Workspace, settings: S
     metrics = {name: row[name] for name in registry.TEST_METRICS}
     with alongside(reports.spark, lambda: _try_logging(model, metrics, reports)):
         lines = classification.nested_report(result) | {"accuracy": row.test_accuracy}
-        reports.write_report("eval_report", {"model_version": model.version, "classification_report": lines, **metrics})
+        report = {"model_version": model.version, "classification_report": lines, **metrics}
+        reports.write_report("eval_report", report)
+        attach_report(reports.table("model_versions"), report)
     return result
 
 

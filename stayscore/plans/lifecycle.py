@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict
 from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscore.definitions import definitions_hash, rules_hash
 from stayscore.model.grids import Candidate
-from stayscore.model.saved import PromotionRefused, load_model, promote
+from stayscore.model.saved import POINTER_FILE, PromotionRefused, load_model, promote
 from stayscore.operators.profile import content_hash
+from stayscore.operators.registry import METADATA_FILE, MODEL_FILE
 from stayscore.plans.drift import report_drift
 from stayscore.plans.evaluation import evaluate
 from stayscore.plans.training import train
 from stayscore.session import small_frame
 from stayscore.settings import DEFAULTS, Settings
-from stayscore.sources import files
-from stayscore.sources.datasets import admitted
-from stayscore.sources.tables import read_table
+from stayscore.sources.datasets import admitted, read_subscribers
+from stayscore.sources.receipts import Made, Outcome, run_stage
 from stayscore.sources.workspace import Workspace
 
 STAGES = ("validate", "train", "evaluate", "promote", "drift_report")
@@ -29,68 +28,57 @@ _UNTUNED_ONLY = (Candidate(),)
 _ATTEMPTS = "attempt int, stage string, action string, n_rows bigint, test_f1 double, promoted boolean"
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """A stage that was reached, whether it 'ran' or was 'skipped', and the results it recorded."""
-
-    stage: str
-    action: str
-    results: dict[str, Any]
-
-
 def run_stages(
     customers: DataFrame, out: Workspace, grid: Sequence[Candidate], settings: Settings = DEFAULTS
 ) -> Iterator[Outcome]:
     """Go through ``STAGES``, yielding each outcome as it is reached.
 
-    A completed stage leaves ``stages/<stage>/<hash of its inputs>.json`` with its results, and is
-    skipped from then on for inputs of the same content. Models go to ``models/<version>``, and one
-    that passes the gate is published as ``models/latest``.
+    A stage is skipped for data, settings, column rules and feature formulas that it has completed on (see
+    ``run_stage``). Models go to ``models/<version>``, and one that passes the gate is published as
+    ``models/latest``. Going back to earlier data brings back its reports and its published model.
     """
     spark, models, reports = out.spark, out.folder("models"), out.folder("reports")
-    data = {"data_hash": customers.agg(content_hash()).first()[0]}
-    split = data | {"seed": settings.seed, "holdout_share": settings.holdout_share}
-
-    def stage(name: str, inputs: dict[str, Any], work: Callable[[], dict[str, Any]]) -> Outcome:
-        inputs_hash = hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
-        receipt = out.path(f"stages/{name}/{inputs_hash}.json")
-        if files.exists(spark, receipt):
-            return Outcome(name, "skipped", files.read_json(spark, receipt)["results"])
-        results = work()
-        files.write_json(spark, receipt, {"inputs": inputs, "inputs_hash": inputs_hash, "results": results})
-        return Outcome(name, "ran", results)
-
-    def run_validation() -> dict[str, Any]:
+    data = {"data_hash": customers.agg(content_hash()).first()[0], "rules": rules_hash()}
+    split = data | {"definitions": definitions_hash(), "seed": settings.seed, "holdout_share": settings.holdout_share}
+    fitting = {"grid": [asdict(candidate) for candidate in grid], "rows_per_partition": settings.rows_per_partition}
+
+    def run_validation() -> Made:
         with admitted(customers, reports) as features:
-            return {"n_rows": features.count()}
+            return Made({"n_rows": features.count()}, outputs=["reports/invalid_customers"])
 
-    def run_training() -> dict[str, Any]:
+    def run_training() -> Made:
         metadata = train(customers, models, reports, grid, settings)
-        return {"model_version": metadata["model_version"], "n_rows": metadata["train_samples"]}
+        results = {"model_version": metadata["model_version"], "n_rows": metadata["train_samples"]}
+        return Made(results, ["reports/train_report.json"], _model_files(metadata["model_version"]))
 
-    def run_evaluation(version: str) -> dict[str, Any]:
+    def run_evaluation(version: str) -> Made:
         result = evaluate(load_model(spark, models.path(version)), customers, reports, settings).first()
-        return {"model_version": version, "n_rows": result.n_test, "test_f1": result.test_f1}
+        results = {"model_version": version, "n_rows": result.n_test, "test_f1": result.test_f1}
+        return Made(results, ["reports/eval_report.json"])
 
-    def run_promotion(evaluation: dict[str, Any]) -> dict[str, Any]:
+    def run_promotion(report: dict[str, Any]) -> Made:
         try:
-            promote(spark, models.path(evaluation["model_version"]), evaluation, models.path("latest"), settings)
+            release = promote(spark, models.path(report["model_version"]), report, models.path("latest"), settings)
         except PromotionRefused:
-            return evaluation | {"promoted": False}
-        return evaluation | {"promoted": True}
+            return Made(report | {"promoted": False})
+        return Made(report | {"promoted": True}, [f"models/latest/{POINTER_FILE}"], _model_files(f"latest/{release}"))
 
-    def run_drift() -> dict[str, Any]:
+    def run_drift() -> Made:
         result = report_drift(customers, reports, settings=settings).first()
-        return {"n_rows": result.n_reference + result.n_current, "dataset_drift": result.dataset_drift}
+        results = {"n_rows": result.n_reference + result.n_current, "dataset_drift": result.dataset_drift}
+        return Made(results, ["reports/drift_report.json"])
 
-    yield stage("validate", data, run_validation)
-    trained = stage("train", split | {"grid": [asdict(candidate) for candidate in grid]}, run_training)
-    yield trained
+    yield run_stage(out, "validate", data, run_validation, restore=run_validation)
+    yield (trained := run_stage(out, "train", split | fitting, run_training))
     version = trained.results["model_version"]
-    evaluated = stage("evaluate", split | {"model_version": version}, lambda: run_evaluation(version))
-    yield evaluated
-    yield stage("promote", evaluated.results | {"min_f1": settings.min_f1}, lambda: run_promotion(evaluated.results))
-    yield stage("drift_report", split, run_drift)
+    yield (evaluated := run_stage(out, "evaluate", split | {"model_version": version}, lambda: run_evaluation(version)))
+    report = evaluated.results
+    yield run_stage(out, "promote", report | {"min_f1": settings.min_f1}, lambda: run_promotion(report))
+    yield run_stage(out, "drift_report", split, run_drift)
+
+
+def _model_files(folder: str) -> list[str]:
+    return [f"models/{folder}/{name}" for name in (MODEL_FILE, METADATA_FILE)]
 
 
 def retrain_lifecycle(
@@ -101,7 +89,7 @@ def retrain_lifecycle(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A recovery drill: the lifecycle stopped after training, resumed, then repeated. A row per attempt and stage."""
-    customers, out, rows = read_table(spark, data_dir, "subscribers"), Workspace(spark, out_dir), []
+    customers, out, rows = read_subscribers(spark, data_dir), Workspace(spark, out_dir), []
     for attempt, n_stages in enumerate((STAGES.index("train") + 1, len(STAGES), len(STAGES)), start=1):
         for outcome in islice(run_stages(customers, out, grid, settings), n_stages):
             results = [outcome.results.get(name) for name in ("n_rows", "test_f1", "promoted")]

@@ -9,17 +9,24 @@ N_FOLDS = 5
 
 @dataclass(frozen=True)
 class Settings:
-    """The seed of all random choices, the share of rows held out and the F1 a model must reach."""
+    """The seed of all random choices, the share of rows held out and the F1 a model must reach.
+
+    Spark ML draws its samples partition by partition, so ``rows_per_partition`` shapes a model just as the seed
+    does. It alone decides how training rows are divided, never the size of the cluster.
+    """
 
     seed: int = 42
     holdout_share: float = 0.25
     min_f1: float = 0.72
+    rows_per_partition: int = 50_000
 
     def __post_init__(self) -> None:
         if not 0.05 <= self.holdout_share <= 0.5:
             raise ValueError(f"holdout_share must lie in 0.05..0.5, got {self.holdout_share}")
         if not 0 <= self.min_f1 <= 1:
             raise ValueError(f"min_f1 must lie in 0..1, got {self.min_f1}")
+        if self.rows_per_partition < 1:
+            raise ValueError(f"rows_per_partition must be positive, got {self.rows_per_partition}")
 
 
 DEFAULTS = Settings()
