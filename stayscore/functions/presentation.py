@@ -34,7 +34,12 @@ def risk_band(probability: Column | str) -> Column:
 
 def recommended_action(band: Column) -> Column:
     """What to do about a customer in this risk band."""
-    return _look_up(_ACTIONS, band)
+    return look_up(_ACTIONS, band)
+
+
+def top_feature(contributions: Column | str) -> Column:
+    """The feature of the first and strongest contribution; 'N/A' if there is none."""
+    return F.coalesce(F.get(contributions, 0)["feature"], F.lit("N/A"))
 
 
 def percent_text(probability: Column) -> Column:
@@ -52,18 +57,19 @@ def alert_levels(error_pct: Column, churn_pct: Column) -> dict[str, Column]:
 
 def display_name(feature: Column) -> Column:
     """A raw feature's name for people; any other name stays as it is."""
-    return F.coalesce(_look_up({field.name: field.display_name for field in RAW_FIELDS}, feature), feature)
+    return F.coalesce(look_up({field.name: field.display_name for field in RAW_FIELDS}, feature), feature)
 
 
 def value_text(feature: Column, value: Column) -> Column:
     """A finite feature value for people: its code label, a price, or the number with its unit."""
-    code_book = _look_up({field.name: list(field.labels) for field in RAW_FIELDS if field.coded}, feature)
+    code_book = look_up({field.name: list(field.labels) for field in RAW_FIELDS if field.coded}, feature)
     return F.coalesce(
         F.get(code_book, F.when(is_whole(value), value.try_cast("int"))),
         F.when(feature == "monthly_charges", F.concat(F.lit("$"), plain_decimal(F.round(value)))),
-        F.concat_ws("", plain_decimal(value), _look_up(_UNITS, feature)),
+        F.concat_ws("", plain_decimal(value), look_up(_UNITS, feature)),
     )
 
 
-def _look_up(table: Mapping[str, object], key: Column) -> Column:
+def look_up(table: Mapping[str, object], key: Column) -> Column:
+    """The entry of a small constant table; null if it has none."""
     return F.try_element_at(F.create_map(*[F.lit(item) for pair in table.items() for item in pair]), key)

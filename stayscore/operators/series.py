@@ -42,9 +42,9 @@ def rise(value: Column, previous: Column) -> Column:
     return F.when(value < previous, value).otherwise(value - previous)
 
 
-def _previous_hour(value: Column | str) -> Column:
+def _previous_hour(value: Column | str, within: Sequence[str] = ()) -> Column:
     """A column's value in the series' latest earlier hour, for rows that are one per series and hour."""
-    return F.lag(value).over(Window.partitionBy(*SERIES).orderBy("hour_start"))
+    return F.lag(value).over(Window.partitionBy(*SERIES, *within).orderBy("hour_start"))
 
 
 def _consecutive_pairs() -> Column:
@@ -75,10 +75,10 @@ def with_hour_summary(hours: DataFrame) -> DataFrame:
     return hours.withColumn("pairs", _consecutive_pairs()).withColumns(summary).drop("pairs")
 
 
-def with_carried_rise(summaries: DataFrame) -> DataFrame:
+def with_carried_rise(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add to ``with_hour_summary`` the rise that leads into each hour, and count all its rises in ``n_rises``."""
     first, previous = F.col("first_value"), F.col("previous")
-    return summaries.withColumn("previous", _previous_hour("last_value")).withColumns(
+    return summaries.withColumn("previous", _previous_hour("last_value", within)).withColumns(
         {
             "increase": F.col("increase") + F.zeroifnull(rise(first, previous)),
             "n_resets": F.col("n_resets") + holds(first < previous).cast("int"),
@@ -87,17 +87,23 @@ def with_carried_rise(summaries: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_totals(summaries: DataFrame) -> DataFrame:
-    """Each series' sample count, last sample, whole increase and resets, from all its ``with_hour_summary`` rows."""
+def joined_up(summaries: DataFrame, within: Sequence[str] = (), **more: Column) -> DataFrame:
+    """Each series' consecutive summaries as one, of the same form, for each value of ``within``.
+
+    The summaries are rows of ``with_hour_summary`` or of this function. ``more`` names further aggregates.
+    """
     return (
-        with_carried_rise(summaries)
-        .groupBy(*SERIES)
+        with_carried_rise(summaries, within)
+        .groupBy(*SERIES, *within)
         .agg(
+            F.min("hour_start").alias("hour_start"),
             F.sum("n_samples").alias("n_samples"),
+            F.min_by("first_value", "last_ts").alias("first_value"),
             F.max("last_ts").alias("last_ts"),
             F.max_by("last_value", "last_ts").alias("last_value"),
-            F.sum("increase").alias("total_increase"),
+            F.sum("increase").alias("increase"),
             F.sum("n_resets").alias("n_resets"),
+            *named(more),
         )
     )
 

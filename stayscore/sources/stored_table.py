@@ -13,6 +13,9 @@ from stayscore.functions.numeric import all_of, holds
 from stayscore.session import materialize
 from stayscore.sources import files
 
+# A table of more parts than this has its smallest ones merged.
+MAX_PARTS = 12
+
 
 class StoredTable:
     """A table kept as Parquet files plus numbered lists of the files that are current.
@@ -42,7 +45,7 @@ class StoredTable:
         return self._number > 0
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether the stream that feeds the table has upserted this batch already."""
+        """Whether the stream that feeds the table has written this batch already."""
         return self.exists() and batch_id <= self._last_batch
 
     def read(self, or_empty: StructType | str | None = None) -> DataFrame:
@@ -53,17 +56,17 @@ class StoredTable:
             raise FileNotFoundError(f"no stored table at {self.root}")
         return self.spark.createDataFrame([], or_empty)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add rows to those that are stored."""
         self._refresh()
-        self._commit([*self._parts, self._write(rows)], rows.schema)
+        self._commit(self._parts + self._write(rows), rows.schema, batch_id)
 
     def replace(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Put rows in place of the whole table, or of the rows ``where`` selects. Returns them as stored."""
         kept = self._parts_without(where, keys=()) if self.exists() and where is not None else []
-        part = self._write(rows)
-        self._commit([*kept, part], rows.schema)
-        return self._scan([part], rows.schema)
+        parts = self._write(rows)
+        self._commit(kept + parts, rows.schema)
+        return self._scan(parts, rows.schema)
 
     def delete(self, where: Column, keys: Sequence[str] = ()) -> None:
         """Take out the rows that ``where`` selects."""
@@ -76,25 +79,26 @@ class StoredTable:
         A stream's ``batch_id`` is recorded in the same step as its rows; see ``has_batch``.
         """
         is_new = not self.exists()
-        part = self._write(rows)
-        written = self._scan([part], rows.schema)
-        kept = []
-        if not is_new:
-            kept = self._rewrite(self.matching(written, keys), lambda old: _match(old, written, keys, "anti"), keys)
-        self._commit([*kept, part], rows.schema, batch_id)
+        parts = self._write(rows)
+        written = self._scan(parts, rows.schema)
+        self._commit(([] if is_new else self._parts_beside(parts, written, keys)) + parts, rows.schema, batch_id)
         return written
 
+    def around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows within the given rows' range of the first key."""
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        return self.read().where(F.col(keys[0]).between(low, high))
+
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in ``rows``."""
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        return _match(self.read().where(F.col(keys[0]).between(low, high)), rows, keys, "semi")
+        return match_keys(self.around(rows, keys), rows, keys, "semi")
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The given rows whose keys are not stored yet."""
         if not self.exists():
             return rows
         rows = materialize(rows)
-        return _match(rows, self.matching(rows, keys), keys, "anti")
+        return match_keys(rows, self.matching(rows, keys), keys, "anti")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet."""
@@ -107,6 +111,10 @@ class StoredTable:
         current = {file for part in self._parts for file in self._files_of(part)}
         return [f"{self.root}/{file}" for file in sorted(every - current)]
 
+    def _parts_beside(self, new_parts: list[str], written: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The current parts without the rows that the written ones replace."""
+        return self._rewrite(self.matching(written, keys), lambda old: match_keys(old, written, keys, "anti"), keys)
+
     def _parts_without(self, where: Column, keys: Sequence[str]) -> list[str]:
         return self._rewrite(self.read().where(where), lambda old: old.where(~holds(where)), keys)
 
@@ -121,21 +129,34 @@ class StoredTable:
         survivors = keep(self._scan(sorted(touched), self._schema))
         # A hash of the whole row lets one frequent key span several files.
         rewritten = self._write(survivors.repartitionByRange(*keys, F.xxhash64(*survivors.columns)))
-        return [entry for entry in entries if entry not in touched] + [rewritten]
+        return [entry for entry in entries if entry not in touched] + rewritten
 
     def _files_of(self, part: str) -> list[str]:
-        """A part is one written folder, or a single file of it."""
-        if "/" in part:
+        """A part is a written folder or a single file."""
+        if part.endswith(".parquet"):
             return [part]
-        return [f"{part}/{name}" for name in files.names_in(self.spark, f"{self.root}/{part}")]
+        names = files.names_in(self.spark, f"{self.root}/{part}")
+        return [file for name in names for file in self._files_of(f"{part}/{name}")]
+
+    def _compacted(self, parts: list[str], schema: StructType) -> list[str]:
+        """Few enough parts. A large one is merged only once the smaller ones weigh as much, and so but rarely."""
+        if len(parts) <= MAX_PARTS:
+            return parts
+        sizes, parts = zip(*sorted((files.total_size(self.spark, f"{self.root}/{part}"), part) for part in parts))
+        outweighed = [n for n in range(2, len(parts) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
+        n_merged = max([len(parts) - MAX_PARTS + 1, *outweighed])
+        return [*parts[n_merged:], *self._write(self._scan(parts[:n_merged], schema).hint("rebalance"))]
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}" for part in parts])
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"{self._number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame) -> list[str]:
+        part = self._new_folder()
         rows.write.parquet(f"{self.root}/{part}")
-        return part
+        return [part]
+
+    def _new_folder(self) -> str:
+        return f"{self._number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _list_path(self, number: int) -> str:
         return f"{self.root}/_current/{number:010d}.json"
@@ -148,6 +169,7 @@ class StoredTable:
         self._adopt(number, files.read_json(self.spark, self._list_path(number)))
 
     def _commit(self, parts: list[str], schema: StructType, batch_id: int = -1) -> None:
+        parts = self._compacted(parts, schema)
         listed = {"parts": parts, "schema": schema.jsonValue(), "last_batch": max(batch_id, self._last_batch)}
         files.write_json(self.spark, self._list_path(self._number + 1), listed, replace=False)
         self._adopt(self._number + 1, listed)
@@ -157,7 +179,7 @@ class StoredTable:
         self._schema = StructType.fromJson(listed["schema"])
 
 
-def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null keys are equal."""
     wanted = others.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
     return rows.join(wanted, all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys), how)

@@ -1,11 +1,16 @@
-"""The input tables. Each is ``<data_dir>/<name>.parquet``, one file or a folder of files."""
+"""The input tables. Each is ``<data_dir>/<name>.parquet``, one file or a folder of files.
+
+A job's output folder is a data folder too: where there is no such file, the stored table ``<name>`` is read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayscore.schema import FIELDS, RAW_FEATURES, RAW_FIELDS
 from stayscore.sources import files
+from stayscore.sources.stored_table import StoredTable
 
 _INPUTS = ", ".join(f"{field.name}: {'int' if field.coded else 'double'}" for field in RAW_FIELDS)
 _MEANS = ", ".join(f"{name}: double" for name in RAW_FEATURES)
@@ -51,7 +56,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The named table of a data folder; see ``read_as``."""
-    return read_as(spark, table_path(data_dir, name), name, spread)
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path) and (stored := StoredTable(spark, path.removesuffix(".parquet"))).exists():
+        return stored.read().select(StructType.fromDDL(SCHEMAS[name]).names)
+    return read_as(spark, path, name, spread)
 
 
 def read_as(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:

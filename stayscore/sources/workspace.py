@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.session import fresh_folder, materialize, shuffle_partitions
 from stayscore.sources import files
 from stayscore.sources.stored_table import StoredTable
+from stayscore.sources.timed_table import DAY, TimedTable
 
 # Standard CSV (doubled quotes) that keeps white space, so that texts survive a round trip.
 CSV_OPTIONS = {
@@ -50,6 +52,10 @@ class Workspace:
             self._tables[name] = StoredTable(self.spark, self.path(name))
         return self._tables[name]
 
+    def timed_table(self, name: str, time: str, slot_seconds: int = DAY) -> TimedTable:
+        """A stored table that is partitioned by the column ``time``. It can be read through ``table`` as well."""
+        return TimedTable(self.spark, self.path(name), time, slot_seconds)
+
     def write_report(self, name: str, document: Any) -> None:
         """Write ``<name>.json``, in place of an earlier report of that name."""
         files.write_json(self.spark, self.path(f"{name}.json"), document)
@@ -72,16 +78,18 @@ class Workspace:
         rows.select(*sorted(rows.columns)).write.json(folder, ignoreNullFields=False)
         return folder
 
-    def export_pages(self, name: str, lines: DataFrame, page: str) -> str:
-        """Write the column ``line`` as sorted text, in one folder per value of the ``page`` column.
+    def export_pages(
+        self, name: str, lines: DataFrame, page: str, order: Sequence[Column | str] = ("line",), whole: bool = False
+    ) -> str:
+        """Write the column ``line`` as text in the given order, in one folder per value of the ``page`` column.
 
-        A page is one file, unless it is so long that all tasks share in writing it.
+        A page is one file. Unless it must stay ``whole``, a very long one is shared among all tasks.
         """
         folder = self._export_folder(name)
-        long_pages = [row[page] for row in lines.groupBy(page).count().where(F.col("count") > LONG_PAGE).collect()]
-        piece = F.when(F.col(page).isin(long_pages), F.col("line"))
-        dealt_out = lines.select(page, "line").repartition(shuffle_partitions(self.spark), page, piece)
-        dealt_out.sortWithinPartitions(page, "line").write.partitionBy(page).text(folder)
+        too_long = lines.groupBy(page).count().where(F.col("count") > LONG_PAGE)
+        piece = F.when(F.col(page).isin([] if whole else [row[page] for row in too_long.collect()]), F.col("line"))
+        dealt_out = lines.repartition(shuffle_partitions(self.spark), page, piece)
+        dealt_out.sortWithinPartitions(page, *order).select(page, "line").write.partitionBy(page).text(folder)
         return folder
 
     def _export_folder(self, name: str) -> str:

@@ -7,17 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.functions.clock import day
-from stayscore.session import concurrently
-from stayscore.sources import files
+from stayscore.session import concurrently, materialize
+from stayscore.sources.timed_table import TimedTable
 from stayscore.sources.workspace import Workspace
 from stayscore.streaming.runner import Pace, run_stream
 
 # A batch of at most this many rows (16 MB of ids) is broadcast, so that the ledger is scanned but not shuffled.
 MAX_BROADCAST_IDS = 2_000_000
-_ENTRY = "request_id bigint, date date, batch_id bigint"
-# Ids rarely repeat and mostly ascend, so Parquet stores them best as differences.
-_DELTA_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
 
 
 def run_on_first_arrivals(
@@ -25,34 +21,29 @@ def run_on_first_arrivals(
 ) -> None:
     """Like ``run_stream``, but a batch holds only the requests that no earlier batch held, each once.
 
-    The ids that have arrived are kept in the ledger ``_arrivals/<name>``, partitioned by the date of
-    ``ts``. Copies are exact and so share that date: a batch is compared only with the dates it holds.
+    The ids that have arrived are kept in the ledger ``_arrivals/<name>``, in the order of ``ts``. Copies are
+    exact and so share that time: a batch is compared only with the stretches of time that it holds.
     """
-    ledger = out.path(f"_arrivals/{name}")
+    ledger = out.timed_table(f"_arrivals/{name}", "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unseen = _without_earlier(batch, batch_id, ledger)
-        concurrently(batch.sparkSession, lambda: apply(unseen, batch_id), lambda: _record(batch, batch_id, ledger))
+        unseen = materialize(batch.distinct())
+        if ledger.exists():
+            unseen = materialize(_without_earlier(unseen, batch_id, ledger))
 
-    run_stream(requests, name, out, pace, handle)
+        def record() -> None:
+            if not ledger.has_batch(batch_id):
+                entries = unseen.select("request_id", "ts", F.lit(batch_id).cast("bigint").alias("batch_id"))
+                ledger.append(entries, batch_id)
 
+        concurrently(batch.sparkSession, lambda: apply(unseen, batch_id), record)
 
-def _record(batch: DataFrame, batch_id: int, ledger: str) -> None:
-    """Entries are only ever looked up, so it does no harm if a repeated batch writes them twice."""
-    entries = batch.select("request_id", day("ts").alias("date"), F.lit(batch_id).alias("batch_id"))
-    entries.write.options(**_DELTA_ENCODING).partitionBy("date", "batch_id").parquet(ledger, mode="append")
+    run_stream(requests, name, out, pace, handle)
 
 
-def _without_earlier(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """The batch's distinct rows that are not in the ledger. A repeated batch ignores its own entries."""
-    spark = batch.sparkSession
-    recorded = set(files.names_in(spark, ledger))
-    sizes = {f"date={date}": n for date, n in batch.groupBy(day("ts")).count().collect()} if recorded else {}
-    folders = [f"{ledger}/{name}" for name in sizes if name in recorded]
-    if not folders:
-        return batch.distinct()
-    entries = spark.read.schema(_ENTRY).option("basePath", ledger).parquet(*folders)
-    earlier = entries.where(F.col("batch_id") < batch_id).select("request_id")
-    if sum(sizes.values()) <= MAX_BROADCAST_IDS:
+def _without_earlier(batch: DataFrame, batch_id: int, ledger: TimedTable) -> DataFrame:
+    """The batch's rows that are not in the ledger. A repeated batch ignores its own entries."""
+    earlier = ledger.around(batch).where(F.col("batch_id") < batch_id).select("request_id")
+    if batch.count() <= MAX_BROADCAST_IDS:
         earlier = earlier.join(F.broadcast(batch.select("request_id")), "request_id", "semi")
-    return batch.distinct().join(earlier.distinct(), "request_id", "anti")
+    return batch.join(earlier, "request_id", "anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.functions.clock import day
-from stayscore.functions.presentation import alert_levels
+from stayscore.functions.presentation import alert_levels, top_feature
 from stayscore.model.saved import serving_model
 from stayscore.operators import drift, instruments
 from stayscore.operators.features import complete_inputs, value_counts, with_derived
@@ -31,9 +31,13 @@ def stream_score_requests(
     """
     out, model = Workspace(spark, out_dir), serving_model(spark, data_dir)
     requests, log = pace.read(spark, data_dir, "scoring_requests"), out.table("inference_log")
-    # A batch is often a single file, which one core would otherwise have to decode alone.
-    dealt_out = requests.repartition(spark.sparkContext.defaultParallelism)
-    run_stream(dealt_out, "inference_log", out, pace, lambda batch, _batch_id: log_requests(batch, model, out))
+    cores = spark.sparkContext.defaultParallelism
+
+    def score(batch: DataFrame, _batch_id: int) -> None:
+        # A batch is often a single file, which one core would otherwise have to decode alone.
+        log_requests(batch.repartition(cores) if 2 * batch.rdd.getNumPartitions() < cores else batch, model, out)
+
+    run_stream(requests, "inference_log", out, pace, score)
     if not log.exists():
         log_requests(spark.createDataFrame([], requests.schema), model, out)
     return log.read().select(
@@ -44,7 +48,7 @@ def stream_score_requests(
         F.col("outputs.churn_probability").alias("probability"),
         F.col("outputs.churn_prediction").alias("prediction"),
         F.size("contributions").alias("n_contributions"),
-        F.coalesce(F.get("contributions", 0)["feature"], F.lit("N/A")).alias("top_feature"),
+        top_feature("contributions").alias("top_feature"),
     )
 
 
@@ -90,13 +94,13 @@ def stream_drift_monitor(
     days it touches with the training data.
     """
     out, by_day = Workspace(spark, out_dir), ["request_date"]
-    counts, verdicts = out.table("daily_value_counts"), out.table("daily_drift")
+    counts, verdicts = (out.timed_table(name, "request_date") for name in ("daily_value_counts", "daily_drift"))
     baseline = materialize(value_counts(valid_features(spark, data_dir), FEATURES))
 
     def revise(calls: DataFrame, batch_id: int) -> None:
         increments = value_counts(with_derived(calls), FEATURES, by_day)
-        add_batch(counts, increments, [*by_day, "feature", "value"], batch_id, {"revised_in": F.lit(batch_id)})
-        days = counts.matching(counts.read().where(F.col("revised_in") == batch_id), by_day)
+        add_batch(counts, increments, [*by_day, "feature", "value"], batch_id)
+        days = counts.on_days_of(calls)
         scores = drift.with_verdicts(drift.distances(drift.side_by_side(baseline, days), by_day), by_day)
         summary = scores.groupBy(*by_day).agg(
             F.max("n_current").alias("n_current"),

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType
 
-from stayscore.functions.clock import day
 from stayscore.functions.structs import named
 from stayscore.session import materialize
 from stayscore.sources.stored_table import StoredTable
@@ -34,9 +33,8 @@ class Totals:
 
     def keep_up(self, requests: DataFrame, out: Workspace, pace: Pace) -> DataFrame:
         """Add every request of the stream to the stored table once, and return the table."""
-        table = out.table(self.name)
-        # With the date as first key, a batch skips the stored files of other days.
-        keys = [*self.labels] if self.window is None else ["date", "window_start", *self.labels]
+        table = out.table(self.name) if self.window is None else out.timed_table(self.name, "window_start")
+        keys = [*self.labels] if self.window is None else ["window_start", *self.labels]
 
         def add(batch: DataFrame, batch_id: int) -> None:
             add_batch(table, self._summarize(batch), keys, batch_id, self.derived)
@@ -48,7 +46,7 @@ class Totals:
         if self.window is None:
             return requests.groupBy(*self.labels).agg(*named(self.aggregates))
         windows = requests.groupBy(self.window["start"].alias("window_start"), *self.labels)
-        return windows.agg(*named(self.aggregates)).withColumn("date", day("window_start"))
+        return windows.agg(*named(self.aggregates))
 
 
 def add_batch(

@@ -11,11 +11,12 @@ from stayscore.operators import instruments, series
 from stayscore.operators.instruments import LATENCY_QUANTILES, REQUEST_LABELS, REQUEST_SECONDS_EDGES
 from stayscore.operators.series import SERIES
 from stayscore.session import materialize
+from stayscore.sources.timed_table import HOUR
 from stayscore.sources.workspace import Workspace
 from stayscore.streaming.runner import CATCH_UP, Pace, run_stream
 from stayscore.streaming.totals import Totals
 
-_SERIES_HOUR = ("date", "hour_start", *SERIES)
+_SERIES_HOUR = ("hour_start", *SERIES)
 _COUNTER_TOTALS = """
     instance_id bigint, metric string, label_set string,
     n_samples bigint, last_ts timestamp_ntz, last_value double, total_increase double, n_resets bigint"""
@@ -51,7 +52,7 @@ def stream_request_rates(
         aggregates={"n_requests": F.count("*")},
         derived={"per_second": F.col("n_requests") / 60},
     )
-    return rates.keep_up(requests, Workspace(spark, out_dir), pace).drop("date")
+    return rates.keep_up(requests, Workspace(spark, out_dir), pace)
 
 
 def stream_endpoint_p95(
@@ -69,7 +70,7 @@ def stream_endpoint_p95(
         derived={"p95": p95},
     )
     stored = latencies.keep_up(requests.where(is_finite("duration_s")), Workspace(spark, out_dir), pace)
-    return stored.drop("date", "counts")
+    return stored.drop("counts")
 
 
 def stream_counter_totals(
@@ -78,22 +79,31 @@ def stream_counter_totals(
     """A running total of each scraped counter that survives restarts and late scrapes, kept in ``counter_totals``.
 
     A late sample changes the rises around it, so ``counter_hours`` keeps each series' samples by the
-    hour, beside their summary. A batch merges its samples into the hours it touches, and adds up anew
-    the summaries of just those series. Merging the same samples again changes nothing.
+    hour, beside their summary, and a series' total keeps one summary per day. A batch merges its samples
+    into the hours it touches, sums up those days anew, and then the days of those series. It reads no
+    other day's rows. Merging the same samples again changes nothing.
     """
     out = Workspace(spark, out_dir)
-    hours, totals = out.table("counter_hours"), out.table("counter_totals")
+    hours, totals = out.timed_table("counter_hours", "hour_start", HOUR), out.table("counter_totals")
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        touched = series.hourly_samples(batch).withColumn("date", day("hour_start"))
+        touched = series.hourly_samples(batch)
         if hours.exists():
             touched = materialize(touched)
             stored = hours.matching(touched, _SERIES_HOUR).select(*_SERIES_HOUR, F.col("samples").alias("stored"))
             merged = F.coalesce(F.sort_array(F.array_union("stored", "samples")), "samples")
             touched = touched.join(stored, list(_SERIES_HOUR), "left").withColumn("samples", merged).drop("stored")
         changed = hours.upsert(series.with_hour_summary(touched), _SERIES_HOUR)
-        totals.upsert(series.lifetime_totals(hours.matching(changed, SERIES)), SERIES)
+        same_days = hours.on_days_of(changed).join(changed.select(*SERIES).distinct(), list(SERIES), "semi")
+        days = series.joined_up(same_days.withColumn("date", day("hour_start")), ["date"])
+        if totals.exists():
+            days = materialize(days)
+            known = totals.matching(days, SERIES).select(*SERIES, F.inline("days"))
+            days = days.unionByName(known.join(days, [*SERIES, "date"], "anti"))
+        summary = F.struct(*[name for name in days.columns if name not in SERIES])
+        totals.upsert(series.joined_up(days.withColumn("day", summary), days=F.collect_list("day")), SERIES)
 
     counters = pace.read(spark, data_dir, "metric_samples").where(F.col("metric").endswith("_total"))
     run_stream(counters, "counter_totals", out, pace, revise)
-    return totals.read(or_empty=_COUNTER_TOTALS)
+    stored = totals.read(or_empty=_COUNTER_TOTALS).withColumnRenamed("increase", "total_increase")
+    return stored.select(*SERIES, "n_samples", "last_ts", "last_value", "total_increase", "n_resets")
