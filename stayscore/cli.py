@@ -6,24 +6,26 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from stayscore.catalog import all_jobs
 from stayscore.model.grids import GRIDS, Candidate
 from stayscore.model.saved import ModelUnavailable, PromotionRefused, load_model, promote
 from stayscore.operators.validation import DatasetRefused
-from stayscore.plans import drift, evaluation, exports, lifecycle, scoring, training
+from stayscore.plans import dashboard, drift, evaluation, exports, lifecycle, release, scoring, training
 from stayscore.session import build_session
 from stayscore.settings import DEFAULTS, Settings
 from stayscore.sources import deliveries, files
 from stayscore.sources.datasets import read_dataset
-from stayscore.sources.tables import read_as
+from stayscore.sources.tables import read_as, read_table
 from stayscore.sources.workspace import Workspace
 from stayscore.streaming.runner import Pace
 
 _GRIDS = GRIDS | {"untuned": (Candidate(),)}
-_DATASET = "a Parquet table, a CSV file or a folder of CSV files"
+_DATASET = "a Parquet table, a CSV file, a folder of CSV files, or the training_rows that 'load' keeps"
 _OPTIONS = {
     "data": dict(required=True, help=f"the customers: {_DATASET}"),
     "current": dict(help=f"newer customers to compare with: {_DATASET}"),
@@ -39,8 +41,10 @@ _OPTIONS = {
     "grid": dict(choices=sorted(_GRIDS), default="light", help="72, 4 or 1 candidates (default: %(default)s)"),
     "diagnostics": dict(action="store_true", help="also make the learning curve and the Shapley summary"),
     "strict": dict(action="store_true", help="fail on any violation"),
-    "seed": dict(type=int, default=DEFAULTS.seed, help="default: %(default)s"),
-    "holdout-share": dict(type=float, default=DEFAULTS.holdout_share, help="0.05..0.5 (default: %(default)s)"),
+    "store": dict(required=True, help="the output folder of an ingest_scrapes run"),
+    "seed": dict(type=int, help=f"default: a saved model's own, else {DEFAULTS.seed}"),
+    "holdout-share": dict(type=float, help=f"0.05..0.5 (default: a saved model's own, else {DEFAULTS.holdout_share})"),
+    "rows-per-partition": dict(type=int, help=f"training rows per task (default: {DEFAULTS.rows_per_partition})"),
     "min-f1": dict(type=float, default=DEFAULTS.min_f1, help="0..1 (default: %(default)s)"),
     "files-per-batch": dict(type=int, help="for streams: the most files to take at once"),
     "interval": dict(help="for streams: keep running and look for files this often, such as '15 seconds'"),
@@ -70,7 +74,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate a saved model on the holdout."""
     model = load_model(spark, args.model)
-    result = evaluation.evaluate(model, read_dataset(spark, args.data), Workspace(spark, args.reports), args.settings)
+    settings = replace(Settings(*model.split or ()), **args.given)
+    result = evaluation.evaluate(model, read_dataset(spark, args.data), Workspace(spark, args.reports), settings)
     result.show(truncate=False, vertical=True)
 
 
@@ -99,6 +104,21 @@ def _lifecycle(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{outcome.stage} {outcome.action}: {outcome.results}", flush=True)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV deliveries, then train, register, evaluate, gate and describe a model."""
+    rows = release.release(_deliveries(spark, args.files), Workspace(spark, args.out), _GRIDS[args.grid], args.settings)
+    if not (row := rows.first()):
+        raise DatasetRefused("the deliveries hold too few customers of one class")
+    print(f"registered {row.model_version} with test_f1 {row.test_f1}; current is {row.current_version}")
+
+
+def _health(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show each instance's health from a store of scraped samples and the model_versions among the tables."""
+    samples = read_table(spark, args.store, "metric_samples")
+    versions = read_table(spark, args.tables, "model_versions")
+    dashboard.health_of(samples, versions).orderBy(F.col("health") == "ok", "instance_id").show(truncate=False)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job of the 'list' command on a folder of tables."""
     job = all_jobs()[args.job]
@@ -122,13 +142,15 @@ def _deliveries(spark: SparkSession, location: str) -> deliveries.Deliveries:
 _COMMANDS = {
     "validate": (_validate, "files out strict"),
     "load": (_load, "files out"),
-    "train": (_train, "data models reports grid diagnostics seed holdout-share"),
+    "train": (_train, "data models reports grid diagnostics seed holdout-share rows-per-partition"),
     "evaluate": (_evaluate, "model data reports seed holdout-share"),
     "promote": (_promote, "model report latest min-f1"),
     "drift": (_drift, "data reports current seed holdout-share"),
     "score": (_score, "requests model out"),
-    "lifecycle": (_lifecycle, "data out grid seed holdout-share min-f1"),
-    "run": (_run, "tables out grid strict seed holdout-share min-f1 files-per-batch interval"),
+    "lifecycle": (_lifecycle, "data out grid seed holdout-share rows-per-partition min-f1"),
+    "release": (_release, "files out grid seed holdout-share rows-per-partition min-f1"),
+    "health": (_health, "store tables"),
+    "run": (_run, "tables out grid strict seed holdout-share rows-per-partition min-f1 files-per-batch interval"),
 }
 
 
@@ -142,8 +164,9 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     commands.choices["run"].add_argument("job", choices=all_jobs(), metavar="job")
     args = parser.parse_args(argv)
+    args.given = {name: value for name, value in vars(args).items() if name in vars(DEFAULTS) and value is not None}
     try:
-        args.settings = Settings(**{name: value for name, value in vars(args).items() if name in vars(DEFAULTS)})
+        args.settings = Settings(**args.given)
     except ValueError as error:
         parser.error(str(error))
     return args

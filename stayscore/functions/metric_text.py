@@ -38,6 +38,17 @@ def label_set_text(labels: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *pairs)
 
 
+def without_label(label_set: Column, name: str) -> Column:
+    """The label set without the pair of that name."""
+    pairs = F.regexp_extract_all(label_set, F.lit(f"(?s){_PAIR}"), 0)
+    return F.array_join(F.filter(pairs, lambda pair: ~pair.startswith(f"{name}=")), ",")
+
+
+def family_of(metric: Column) -> Column:
+    """The name that a histogram's or summary's samples share."""
+    return F.regexp_replace(metric, r"_(bucket|count|sum)\z", "")
+
+
 def bucket_edge(le: Column) -> Column:
     """A histogram bucket's upper edge as a number; null unless the label is a numeral or +Inf."""
     return F.when(le == "+Inf", math.inf).otherwise(numeral(le))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.functions.metric_text import label_set_text
+from stayscore.functions.metric_text import bucket_edge, family_of, label_set_text, label_value, without_label
 from stayscore.functions.structs import record
 from stayscore.operators.instruments import cumulative_counts, edge_labels
 
@@ -21,6 +21,12 @@ class Distribution(NamedTuple):
     edges: Sequence[float] = ()
 
 
+def page_order() -> list[Column]:
+    """Samples go by family and series, and a series' buckets by their edges as numbers, +Inf last."""
+    metric, label_set = F.col("metric"), F.col("label_set")
+    return [family_of(metric), without_label(label_set, "le"), metric, bucket_edge(label_value(label_set, "le"))]
+
+
 def counter_samples(counts: DataFrame, metric: str, labels: Sequence[str], count: str) -> DataFrame:
     """A sample for each row of counts whose labels are all known."""
     return counts.dropna(subset=list(labels)).select(

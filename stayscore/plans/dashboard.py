@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayscore.functions import presentation
 from stayscore.functions.clock import epoch_seconds, moment, seconds
 from stayscore.functions.metric_text import label_value
-from stayscore.functions.numeric import any_of, finite, graded, is_finite
+from stayscore.functions.numeric import any_of, as_column, finite, graded, is_finite, numeral
 from stayscore.operators import series
 from stayscore.operators.frames import with_share
 from stayscore.operators.instruments import COUNTED_CODES, LATENCY_QUANTILES, OUTCOME_METRICS
@@ -41,29 +41,30 @@ def ingest_scrapes(
 ) -> DataFrame:
     """The time-series store after merging in the fetched pages and dropping what is past retention.
 
-    The store is the table ``samples``; unusable pages go to ``bad_pages``. A stored sample is never
-    changed, so ingesting a page again, or resuming after a stop, adds nothing twice.
+    The store is the table ``metric_samples``, partitioned by day, so the panels can take ``out_dir`` as their
+    data folder. Unusable pages go to ``bad_pages``. A stored sample is never changed, so ingesting a page
+    again, or resuming after a stop, adds nothing twice.
     """
     out = Workspace(spark, out_dir)
-    store, key = out.table("samples"), ["date", *SERIES, "ts"]
+    store, key = out.timed_table("metric_samples", "ts"), [*SERIES, "ts"]
     given, fetched = _samples(spark, data_dir), read_table(spark, data_dir, "scrape_pages", spread=True)
     had_samples = store.exists()
     times = given.select("ts").union(fetched.select("ts"))
-    newest = (times.union(store.read().select("ts")) if had_samples else times).agg(F.max("ts")).first()[0]
+    newest = (times.union(store.last_slot().select("ts")) if had_samples else times).agg(F.max("ts")).first()[0]
     expired = F.col("ts") < moment(newest and newest - RETENTION)
 
     pages = read_pages(fetched)
     merged = merge_samples(given.where(~expired), pages.where(~expired))
-    stamped = merged.withColumns({"service": F.lit(service), "date": F.col("ts").cast("date")})
+    stamped = merged.withColumn("service", F.lit(service))
     bad = pages.where(F.col("fault").isNotNull()).drop("lines").distinct()
     concurrently(
         spark,
         lambda: store.insert_missing(stamped, key),
         lambda: out.table("bad_pages").insert_missing(bad, ["instance_id", "ts"]),
     )
-    if had_samples:
-        store.delete(expired, ["date", "ts"])
-    return store.read().drop("service", "date")
+    if had_samples and newest:
+        store.expire(newest - RETENTION)
+    return store.read().drop("service")
 
 
 def _latest_samples(samples: DataFrame, wanted: Column) -> DataFrame:
@@ -77,6 +78,55 @@ def _is_fresh(ts: Column, as_of: Column) -> Column:
     return ts > as_of - seconds(_FIVE_MINUTES)
 
 
+def _shown(selected: Column, reading: Column | str = "value") -> Column:
+    """An aggregate over an instance's ``_latest_samples``: the newest selected one's reading, if it is fresh."""
+    latest = F.max(F.when(selected, F.struct("ts", as_column(reading).alias("reading"))))
+    return F.when(_is_fresh(latest["ts"], F.max("ts")), latest["reading"])
+
+
+def instance_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """After taking in the fetched pages: is each instance up, has it a model loaded, and is that model registered?"""
+    return health_of(ingest_scrapes(spark, data_dir, out_dir), read_table(spark, data_dir, "model_versions"))
+
+
+def health_of(samples: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each instance at its last scrape in a store of samples, with the first thing that is wrong as its ``health``."""
+    metric, label_set = F.col("metric"), F.col("label_set")
+    version = label_value(label_set, "version")
+    names_model = (metric == "model_info") & (F.col("value") == 1) & version.isNotNull()
+    flag = F.when(F.col("value").isin(0, 1), F.col("value") == 1)
+    readings = (
+        _latest_samples(samples, (metric.isin("up", "model_loaded") & (label_set == "")) | (metric == "model_info"))
+        .groupBy("instance_id")
+        .agg(
+            F.max("ts").alias("as_of"),
+            _shown(metric == "up", flag).alias("is_up"),
+            _shown(metric == "model_loaded", flag).alias("model_loaded"),
+            _shown(names_model, F.struct(version, label_set))["label_set"].alias("label_set"),
+        )
+        .withColumn("model_version", version)
+    )
+    health = (
+        F.when(~F.col("is_up"), "down")
+        .when(F.col("is_up").isNull() | F.col("model_loaded").isNull(), "unknown")
+        .when(~F.col("model_loaded"), "no_model")
+        .when(F.col("model_version").isNull() | (F.col("model_version") == "unknown"), "no_metadata")
+        .when(F.col("registered").isNull(), "unregistered")
+        .otherwise("ok")
+    )
+    registered = versions.select("model_version", F.lit(True).alias("registered"))
+    return salted_lookup(readings, registered, "model_version", ["instance_id"], "left").select(
+        "instance_id",
+        "as_of",
+        "is_up",
+        "model_loaded",
+        "model_version",
+        label_value(label_set, "type").alias("model_type"),
+        numeral(label_value(label_set, "f1")).alias("val_f1"),
+        health.alias("health"),
+    )
+
+
 def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance at its last scrape: up or down, uptime, prediction counters, alert levels and loaded model.
 
@@ -84,10 +134,6 @@ def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     metric, value = F.col("metric"), F.col("value")
 
-    def shown(selected: Column, reading: Column = value) -> Column:
-        latest = F.max(F.when(selected, F.struct("ts", reading.alias("reading"))))
-        return F.when(_is_fresh(latest["ts"], F.max("ts")), latest["reading"])
-
     unlabelled = metric.isin("up", _START_TIME, *OUTCOME_METRICS.values()) & (F.col("label_set") == "")
     version = label_value(F.col("label_set"), "version")
     readings = (
@@ -95,10 +141,10 @@ def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("instance_id")
         .agg(
             F.max("ts").alias("as_of"),
-            shown(metric == "up").alias("up"),
-            shown(metric == _START_TIME).alias("started"),
-            *[shown(metric == published).alias(name) for name, published in OUTCOME_METRICS.items()],
-            shown((metric == "model_info") & (value == 1) & version.isNotNull(), version).alias("model_version"),
+            _shown(metric == "up").alias("up"),
+            _shown(metric == _START_TIME).alias("started"),
+            *[_shown(metric == published).alias(name) for name, published in OUTCOME_METRICS.items()],
+            _shown((metric == "model_info") & (value == 1) & version.isNotNull(), version).alias("model_version"),
         )
     )
     churn_share = F.try_divide("churn", "predictions")

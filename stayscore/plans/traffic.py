@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscore.functions.clock import day, moment
-from stayscore.functions.metric_text import sample_line
+from stayscore.functions.metric_text import family_of, sample_line
 from stayscore.functions.numeric import finite, is_finite
+from stayscore.functions.presentation import look_up
 from stayscore.functions.structs import fan_out, named, record
 from stayscore.operators import exposition, instruments
 from stayscore.operators.exposition import Distribution
@@ -36,6 +37,25 @@ _CALL_DISTRIBUTIONS = [
     Distribution("predict_probability", "probability"),
     *[Distribution(f"feature_{name}", name, edges) for name, edges in instruments.INPUT_EDGES.items()],
 ]
+_GAUGES = {
+    "app_start_time_seconds": "When the instance started, in seconds since 1970.",
+    "model_loaded": "1 if the instance has a model to score with.",
+    "model_info": "The loaded model's version, type and validation F1.",
+}
+# Each family's kind and help text.
+_FAMILIES = {
+    "http_requests_total": ["counter", "Requests answered."],
+    "http_request_duration_seconds": ["histogram", "Time taken to answer a request."],
+    "predict_total": ["counter", "Calls that were scored."],
+    "predict_churn_total": ["counter", "Calls scored as churn."],
+    "predict_no_churn_total": ["counter", "Calls scored as no churn."],
+    "predict_errors_total": ["counter", "Calls that could not be scored."],
+    "predict_latency_seconds": ["histogram", "Time that a call spent in the model."],
+    "predict_probability": ["summary", "Probabilities of churn that were given."],
+    **{f"feature_{name}": ["histogram", f"Values of {name} in calls."] for name in instruments.INPUT_EDGES},
+    **{f"feature_{name}_total": ["counter", f"Calls by {name}."] for name in instruments.COUNTED_CODES},
+    **{name: ["gauge", text] for name, text in _GAUGES.items()},
+}
 
 
 def _request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +127,11 @@ def input_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each instance's request and prediction counters as lines of a metric page, exported one page per instance."""
+    samples = _counter_samples(spark, data_dir)
+    return _publish(samples, F.concat("value", F.lit(".0")), "counter_pages", Workspace(spark, out_dir))
+
+
+def _counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(_request_counts(spark, data_dir))
     requests = exposition.counter_samples(counts, "http_requests_total", REQUEST_LABELS, "n_requests")
     outcomes = (
@@ -119,29 +144,76 @@ def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None =
         record(metric=metric, label_set="", value=F.zeroifnull(name))
         for name, metric in instruments.OUTCOME_METRICS.items()
     )
-    samples = requests.unionByName(outcomes.select("instance_id", counters))
-    return _publish(samples, F.concat("value", F.lit(".0")), "metric_pages", Workspace(spark, out_dir))
+    return requests.unionByName(outcomes.select("instance_id", counters))
 
 
 def histogram_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rest of each instance's metric page: latency and input histograms, probability summary and code counters."""
+    samples = _observed_samples(spark, data_dir)
+    return _publish(samples, F.col("value").cast("string"), "histogram_pages", Workspace(spark, out_dir)).drop("line")
+
+
+def _observed_samples(spark: SparkSession, data_dir: str, instances: DataFrame | None = None) -> DataFrame:
+    """The ``instances`` show zeros for the distributions of calls even if they logged no call."""
     requests = once_per_request(_timed_requests(spark, data_dir), "instance_id", "method", "endpoint", "duration_s")
     measures = map(instruments.of_successes, ("probability", "latency_s"))
     codes = [f"inputs.{name}" for name in instruments.COUNTED_CODES]
     log = read_table(spark, data_dir, "prediction_log")
     calls = materialize(once_per_request(log, "instance_id", *measures, *instruments.observed_inputs(), *codes))
     samples = exposition.distribution_samples(requests, _REQUEST_DISTRIBUTIONS, ["method", "endpoint"])
-    samples = samples.unionByName(exposition.distribution_samples(calls, _CALL_DISTRIBUTIONS))
+    padded = calls if instances is None else calls.unionByName(instances, allowMissingColumns=True)
+    samples = samples.unionByName(exposition.distribution_samples(padded, _CALL_DISTRIBUTIONS))
     for name in instruments.COUNTED_CODES:
         counts = calls.groupBy("instance_id", name).count()
         samples = samples.unionByName(exposition.counter_samples(counts, f"feature_{name}_total", [name], "count"))
-    return _publish(samples, F.col("value").cast("string"), "histogram_pages", Workspace(spark, out_dir)).drop("line")
+    return samples
+
+
+def metric_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One complete metric page per instance: counters, histograms, summary and gauges, family by family.
+
+    Each page is one text file with HELP and TYPE lines. The table ``current_pages`` names each instance's
+    folder; a further run switches it to the new page in one step, and leaves other instances' alone.
+    """
+    counters = materialize(_counter_samples(spark, data_dir))
+    instances = counters.select("instance_id").distinct()
+    gauges = (
+        read_table(spark, data_dir, "metric_samples")
+        .where(F.col("metric").isin(*_GAUGES) & is_finite("value"))
+        .groupBy("instance_id", "metric")
+        .agg(F.max(F.struct("ts", "label_set", "value")).alias("latest"))
+        .join(instances, "instance_id", "semi")
+        .select("instance_id", "metric", "latest.label_set", "latest.value")
+    )
+    samples = counters.unionByName(_observed_samples(spark, data_dir, instances)).unionByName(gauges)
+    family = family_of(F.col("metric"))
+    pages = materialize(
+        samples.select(
+            "instance_id",
+            "metric",
+            "label_set",
+            family.alias("family"),
+            look_up(_FAMILIES, family)[0].alias("kind"),
+            F.row_number().over(Window.partitionBy("instance_id").orderBy(*exposition.page_order())).alias("position"),
+            "value",
+            sample_line(F.col("metric"), F.col("label_set"), F.col("value").cast("string")).alias("line"),
+        )
+    )
+    headings = pages.groupBy("instance_id", "family", "kind").agg((F.min("position") - 0.5).alias("position"))
+    help_text = look_up(_FAMILIES, F.col("family"))[1]
+    heading = F.format_string("# HELP %1$s %2$s\n# TYPE %1$s %3$s", "family", help_text, "kind")
+    lines = pages.unionByName(headings.withColumn("line", heading), allowMissingColumns=True)
+    out = Workspace(spark, out_dir)
+    folder = out.export_pages("metric_pages", lines, "instance_id", ["position"], whole=True)
+    current = instances.withColumn("folder", F.concat(F.lit(f"{folder}/instance_id="), "instance_id"))
+    out.table("current_pages").upsert(current, ["instance_id"])
+    return pages
 
 
 def _publish(samples: DataFrame, number: Column, name: str, out: Workspace) -> DataFrame:
     """Export the samples as one page per instance, and return them with their ``line``."""
     lines = materialize(samples.withColumn("line", sample_line(F.col("metric"), F.col("label_set"), number)))
-    out.export_pages(name, lines, page="instance_id")
+    out.export_pages(name, lines, "instance_id", exposition.page_order())
     return lines
 
 

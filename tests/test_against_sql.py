@@ -6,7 +6,8 @@ import re
 import pytest
 
 from stayscore.catalog import all_jobs
-from tests.support import assert_same_rows, physical_plan, sql_rows
+from stayscore.operators.ordered import ROWS_PER_SLICE_SETTING
+from tests.support import assert_same_rows, physical_plan, session_setting, sql_rows
 
 
 def _statement(job):
@@ -23,3 +24,12 @@ def test_job_matches_its_statement(spark, data_dir, name):
     result = job(spark, data_dir)
     assert_same_rows(result, sql_rows(data_dir, statement))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@pytest.mark.parametrize(
+    "name", ["feature_statistics", "ranking_metrics", "run_comparison", "weekly_drift_report", "served_model_lineage"]
+)
+def test_ordered_jobs_match_without_slices_too(spark, sample_dir, name):
+    job, statement = STATED[name]
+    with session_setting(spark, ROWS_PER_SLICE_SETTING, "1000000"):
+        assert_same_rows(job(spark, sample_dir), sql_rows(sample_dir, statement))

@@ -1,6 +1,7 @@
 import re
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -49,7 +50,7 @@ def test_ingesting_in_parts_and_again_expires_old_samples_and_doubles_nothing(sp
         folder = write_table(write_table(tmp_path / str(number), "metric_samples", samples), "scrape_pages", part)
         store = dashboard.ingest_scrapes(spark, folder, tmp_path / "out", service="churn")
     assert_same_rows(store, merged_store(odd_dir))
-    assert {row["service"] for row in stored_rows(spark, tmp_path, "out", "samples")} == {"churn"}
+    assert {row["service"] for row in stored_rows(spark, tmp_path, "out", "metric_samples")} == {"churn"}
     bad = {(page["instance_id"], page["ts"]) for page in pages if not page_samples(page["body"])["up", ""]}
     quarantined = stored_rows(spark, tmp_path, "out", "bad_pages")
     assert sorted((row["instance_id"], row["ts"]) for row in quarantined) == sorted(bad)
@@ -59,7 +60,7 @@ def test_each_instance_gets_a_page_that_reads_back_as_its_counters(spark, odd_di
     expected = defaultdict(lambda: {("up", ""): 1.0})
     for row in rows_of(traffic.metrics_exposition(spark, odd_dir, tmp_path)):
         expected[f"instance_id={row['instance_id']}"][row["metric"], row["label_set"]] = row["value"]
-    pages = sorted(tmp_path.glob("metric_pages/*/*/*.txt"))
+    pages = sorted(tmp_path.glob("counter_pages/*/*/*.txt"))
     assert [(page.parent.name, page_samples(page.read_text())) for page in pages] == sorted(expected.items())
 
 
@@ -120,3 +121,72 @@ def test_histogram_pages_hold_what_observing_each_request_gives(spark, data_dir,
         if series != ("up", "")
     ]
     assert len(read_back) == len(rows) and dict(read_back) == expected
+    for page in tmp_path.glob("histogram_pages/*/*/*.txt"):
+        edges = re.findall(r'^feature_tenure_months_bucket\{le="(.*)"', page.read_text(), re.MULTILINE)
+        assert edges == sorted(edges, key=float)
+
+
+def test_a_complete_page_has_headed_families_in_order_and_is_replaced_by_the_next_run(spark, odd_dir, tmp_path):
+    def place(row):
+        pairs = re.findall(PAIR, row["label_set"], re.DOTALL)
+        edges = [float(pair[4:-1]) for pair in pairs if pair.startswith("le=")]
+        return row["family"], ",".join(pair for pair in pairs if not pair.startswith("le=")), row["metric"], edges
+
+    rows = rows_of(traffic.metric_pages(spark, odd_dir, tmp_path))
+    counters = {row[:3]: row.value for row in traffic.metrics_exposition(spark, odd_dir).collect()}
+    expected = observed_one_by_one(odd_dir) | counters
+    observed = [row for row in rows if row["kind"] != "gauge"]
+    found = {(row["instance_id"], row["metric"], row["label_set"]): row["value"] for row in observed}
+    assert found == pytest.approx(dict.fromkeys(found, 0) | expected)
+    before = {row["instance_id"]: row["folder"] for row in stored_rows(spark, tmp_path, "current_pages")}
+    for instance, folder in before.items():
+        own = sorted((row for row in rows if row["instance_id"] == instance), key=place)
+        assert [row["position"] for row in own] == list(range(1, len(own) + 1))
+        (page,) = Path(folder).glob("*.txt")
+        text, wanted = page.read_bytes().decode(), {}
+        for row in own:
+            wanted.setdefault(row["family"], [f"# TYPE {row['family']} {row['kind']}"]).append(row["line"])
+        assert [part.split("\n")[1:-1] for part in text.split("# HELP ")[1:]] == list(wanted.values())
+        assert page_samples(text) == {("up", ""): 1} | {(row["metric"], row["label_set"]): row["value"] for row in own}
+
+    instance, at = min(before), odd_tables.at
+    request = {"request_id": 1, "instance_id": instance, "method": "GET", "endpoint": "/", "status": 200}
+    info = [(instance, "a", 1, 1.0), (instance, "b", 1, 1.0), (instance, "c", 2, float("nan")), (-9, "d", 1, 1.0)]
+    samples = [
+        dict(instance_id=owner, metric="model_info", label_set=f'version="{version}"', ts=at(second), value=value)
+        for owner, version, second, value in info
+    ]
+    folder = write_table(write_table(tmp_path / "in", "http_requests", [request]), "prediction_log", [])
+    again = traffic.metric_pages(spark, write_table(folder, "metric_samples", samples), tmp_path).collect()
+    assert {row.line for row in again if row.value} == {
+        'http_requests_total{endpoint="/",method="GET",status="200"} 1.0',
+        'model_info{version="b"} 1.0',
+    }
+    assert {"predict_probability_sum 0.0", 'feature_age_bucket{le="20.0"} 0.0'} <= {row.line for row in again}
+    after = {row["instance_id"]: row["folder"] for row in stored_rows(spark, tmp_path, "current_pages")}
+    assert after.keys() == before.keys() and [each for each in after if after[each] != before[each]] == [instance]
+
+
+def test_each_kind_of_health_and_panels_that_read_the_store(spark, tmp_path):
+    bodies = [
+        None,
+        "predict_total 1",
+        "model_loaded 0",
+        'model_loaded 1\nmodel_info{version="unknown"} 1',
+        'model_loaded 1\nmodel_info{f1="N/A",version="V1"} 1\nmodel_info{version="v1"} NaN',
+        'model_loaded 1\nmodel_info{version="v1",type="a\\"b",f1="0.75"} 1\nmodel_info{version="u"} 1',
+    ]
+    pages = [{"instance_id": number, "ts": odd_tables.at(300), "body": body} for number, body in enumerate(bodies)]
+    too_old = {"instance_id": 1, "metric": "model_loaded", "label_set": "", "ts": odd_tables.at(0), "value": 1.0}
+    folder = write_table(write_table(tmp_path / "in", "scrape_pages", pages * 2), "metric_samples", [too_old])
+    write_table(folder, "model_versions", [{"model_version": "v1"}])
+    assert [row[2:] for row in sorted(dashboard.instance_health(spark, folder, tmp_path / "out").collect())] == [
+        (False, None, None, None, None, "down"),
+        (True, None, None, None, None, "unknown"),
+        (True, False, None, None, None, "no_model"),
+        (True, True, "unknown", None, None, "no_metadata"),
+        (True, True, "V1", None, None, "unregistered"),
+        (True, True, "v1", 'a"b', 0.75, "ok"),
+    ]
+    board = sorted(dashboard.status_board(spark, tmp_path / "out").collect())
+    assert [row.api_status for row in board] == ["DOWN"] + ["UP"] * 5

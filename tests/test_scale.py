@@ -8,7 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayscore.catalog import all_jobs
+from stayscore.operators.csv_checks import bad_rows
 from stayscore.operators.frames import with_group_totals
+from stayscore.sources.deliveries import from_table
+from stayscore.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, rows_of, session_setting
 
 
@@ -75,3 +78,23 @@ def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark):
         assert_same_rows(totalled, rows_of(expected))
         task_sizes = totalled.withColumn("task", F.spark_partition_id()).groupBy("task").count()
         assert task_sizes.agg(F.max("count")).first()[0] < 1_200
+
+
+def shuffles(plan):
+    """The columns and the keys of each hash shuffle."""
+    found = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    return [[set(re.findall(r"(\w+)#", names)) for names in shuffle] for shuffle in found]
+
+
+@pytest.mark.parametrize("name, column", [("prediction_drift", "value"), ("prediction_traces", "request_id")])
+def test_a_busy_model_s_rows_are_not_shuffled_by_its_version_alone(spark, small_dir, name, column):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        keys = [keys for columns, keys in shuffles(plan_of(spark, small_dir, name)) if column in columns]
+    assert keys and {"model_version"} not in keys
+
+
+def test_a_long_file_s_lines_are_shuffled_once_and_in_chunks(spark, small_dir):
+    delivered = from_table(read_table(spark, small_dir, "export_files"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(bad_rows(delivered.lines_of(delivered.files.select("file_id", "path"))))
+    assert [keys for columns, keys in shuffles(plan) if columns & {"line", "chunk"}] == [{"file_id", "start"}]

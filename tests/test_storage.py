@@ -1,3 +1,4 @@
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from stayscore.session import materialize, shared_folder, small_frame
-from stayscore.sources import files, workspace
+from stayscore.sources import files, stored_table, workspace
 from stayscore.sources.stored_table import StoredTable
 from stayscore.sources.workspace import Workspace
+from tests.support import physical_plan
 
 KEYS = ["day", "name"]
 
@@ -107,3 +109,34 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def hourly(spark, *hours):
+    rows = [(datetime(2025, 3, 1) + timedelta(hours=n), n) for n in hours]
+    return small_frame(spark, rows, "ts timestamp_ntz, n int")
+
+
+def test_many_small_changes_leave_few_files_and_spare_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(0, 50_000, 1, 1))
+    (large,) = table.read().inputFiles()
+    for number in range(6):
+        table.append(spark.range(-number - 1, -number, 1, 1))
+    current = table.read().inputFiles()
+    assert len(current) <= 3 and large in current and table.read().distinct().count() == 50_006
+
+
+def test_a_timed_table_opens_rewrites_and_expires_only_the_days_concerned(spark, tmp_path):
+    table = Workspace(spark, tmp_path).timed_table("timed", "ts")
+    table.append(hourly(spark, *range(24 * 10)))
+    before = set(table.read().inputFiles())
+    found = table.matching(hourly(spark, 30, 100, 999), ["ts"])
+    assert sorted(row.n for row in found.collect()) == [30, 100] and len(found.inputFiles()) == 2
+    assert "GreaterThanOrEqual(_second" in physical_plan(found)
+
+    table.upsert(hourly(spark, 200).withColumn("n", F.lit(-1)), ["ts"])
+    assert len(before - (upserted := set(table.read().inputFiles()))) == 1
+    table.expire(datetime(2025, 3, 4, 12))
+    assert len(set(table.read().inputFiles()) - upserted) == 1 and len(table.superseded_files()) == 1 + 4
+    assert sorted(row.n for row in table.read().collect()) == [-1, *range(84, 200), *range(201, 240)]

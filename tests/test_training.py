@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -15,15 +16,15 @@ from stayscore.model.saved import ModelUnavailable, PromotionRefused, load_model
 from stayscore.model.scoring import with_probability
 from stayscore.operators import classification
 from stayscore.operators.splits import with_folds
-from stayscore.operators.validation import DatasetRefused
-from stayscore.plans import evaluation, experiments, lifecycle, registry, training
+from stayscore.operators.validation import DatasetRefused, invalid_rows
+from stayscore.plans import drift, evaluation, experiments, lifecycle, registry, rollout, training
 from stayscore.schema import FEATURES, RAW_FEATURES
 from stayscore.settings import Settings
-from stayscore.sources.datasets import valid_features
+from stayscore.sources.datasets import read_subscribers, valid_features
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 from tests.brute_force import f1, roc_auc, valid_customers
-from tests.support import exported_csv, rows_of, stored_rows, write_table
+from tests.support import exported_csv, rows_of, stored_rows, table_rows, write_table
 
 # A few large steps, for tests of what surrounds a fit.
 QUICK = Candidate(n_estimators=6, learning_rate=0.5)
@@ -49,7 +50,7 @@ def test_deep_trees_score_as_spark_ml_scores_them(spark, sample_dir, monkeypatch
 
     monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
     features = valid_features(spark, sample_dir)
-    trees = fitting.fit_trees(features, replace(QUICK, max_depth=7), seed=1).trees
+    trees = fitting.fit_trees(features, replace(QUICK, max_depth=7), Settings(seed=1)).trees
     ours = with_probability(features, trees)
     assert sorted(column(ours.collect(), "probability")) == pytest.approx(sorted(scored), abs=1e-12)
 
@@ -61,14 +62,48 @@ def test_deep_trees_score_as_spark_ml_scores_them(spark, sample_dir, monkeypatch
     assert trees.shapley(batch).sum(axis=0) + trees.expected_log_odds == pytest.approx(log_odds)
 
 
-def test_subsampled_training_ignores_row_order_and_layout(spark, odd_dir):
-    features, candidate = valid_features(spark, odd_dir), replace(QUICK, subsample=0.8)
-    batch = np.array(features.select(*FEATURES).collect()).T
-    first, second = (
-        fitting.fit_trees(rows, candidate, seed=42).trees.probability(batch)
-        for rows in (features, features.repartition(5).sortWithinPartitions("age"))
-    )
-    assert first == pytest.approx(second)
+@pytest.mark.parametrize("subsample", [0.8, 1.0])
+def test_training_on_several_partitions_ignores_row_order_layout_and_cores(spark, sample_dir, monkeypatch, subsample):
+    # Spark ML samples its bins only from over 10,000 rows.
+    copy = F.explode(F.sequence(F.lit(0), F.lit(5)))
+    shifted = {"customer_id": F.expr("6 * customer_id + copy"), "total_charges": F.expr("total_charges + copy")}
+    features = valid_features(spark, sample_dir).withColumn("copy", copy).withColumns(shifted)
+    settings, candidate = Settings(rows_per_partition=10_000), replace(QUICK, subsample=subsample)
+    assert fitting.ModelMatrix.prepare(features, settings).rows.rdd.getNumPartitions() == 3
+    batch, results = np.array(features.select(*FEATURES).take(3_000)).T, []
+    for cores, rows in ((1, features), (4, features.repartition(5).sortWithinPartitions("age"))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        results.append(fitting.fit_trees(rows, candidate, settings).trees.probability(batch))
+    assert results[0] == pytest.approx(results[1], abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_model,
+        evaluation.evaluate_model,
+        drift.drift_report,
+        lifecycle.retrain_lifecycle,
+        rollout.segment_risk_report,
+    ],
+)
+def test_a_renamed_column_is_refused_by_name_and_nothing_is_written(spark, odd_dir, tmp_path, job):
+    folder = write_table(tmp_path / "in", "serving_model", table_rows(odd_dir, "serving_model"))
+    read_subscribers(spark, odd_dir).withColumnRenamed("age", "years").write.parquet(f"{folder}/subscribers.parquet")
+    with pytest.raises(DatasetRefused, match=r"missing columns: \['age'\]; extra columns: \['years'\]"):
+        job(spark, folder, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_fractional_code_is_a_violation_and_a_text_column_is_refused(spark, odd_dir, tmp_path):
+    valid_id = valid_customers(odd_dir)[0]["customer_id"]
+    customer = read_subscribers(spark, odd_dir).where(F.col("customer_id") == valid_id)
+    assert invalid_rows(customer.withColumn("gender", F.lit(1.0))).isEmpty()
+    (fractional,) = invalid_rows(customer.withColumn("gender", F.lit(0.5))).collect()
+    assert fractional.violations == [("gender", "allowed_values", 0.5)]
+    customer.withColumn("gender", F.lit("0")).write.parquet(str(tmp_path / "subscribers.parquet"))
+    with pytest.raises(DatasetRefused, match="do not hold numbers: .'gender'"):
+        read_subscribers(spark, tmp_path)
 
 
 def test_training_without_valid_rows_is_refused(spark, empty_dir):
@@ -107,6 +142,28 @@ def test_importance_goes_to_the_feature_that_decides(spark, odd_dir, tmp_path):
     assert set(column(stored_rows(spark, tmp_path, "run_log"), "name")) == {f"importance_{name}" for name in FEATURES}
 
 
+def test_contract_and_tenure_are_among_the_most_important_features(spark, sample_dir):
+    rows = {row.feature: row for row in experiments.feature_importances(spark, sample_dir).collect()}
+    assert max(rows["contract_type"].position, rows["tenure_months"].position) <= 4
+    assert rows["gender"].importance < 0.05
+
+
+@pytest.mark.slow
+def test_the_tuned_model_reaches_its_quality(spark, sample_dir):
+    summary = training.train_model(spark, sample_dir).first()
+    assert summary.val_f1 >= 0.68 and summary.val_roc_auc >= 0.86
+
+
+@pytest.mark.slow
+def test_the_light_grid_s_winner_reaches_its_quality(spark, sample_dir):
+    assert experiments.grid_search_fits(spark, sample_dir).where("is_best").agg(F.avg("test_f1")).first()[0] >= 0.71
+
+
+def test_the_lifecycle_s_model_is_cross_validated_and_reaches_its_quality(spark, sample_dir, tmp_path):
+    assert lifecycle.retrain_lifecycle(spark, sample_dir, tmp_path).agg(F.min("test_f1")).first()[0] >= 0.68
+    assert json.loads((tmp_path / "reports" / "train_report.json").read_text())["cv_f1"] >= 0.68
+
+
 def test_shapley_values_of_a_trained_model_add_up(spark, sample_dir):
     rows, sums, sizes = rows_of(experiments.trained_model_shapley(spark, sample_dir)), defaultdict(float), Counter()
     for row in rows:
@@ -129,13 +186,14 @@ def test_grid_search_scores_equal_those_of_separate_fits(spark, small_dir, tmp_p
     assert [is_best for (*_, is_best), _ in totals.most_common()] == [True, False, False, False]
 
     folded = with_folds(valid_features(spark, small_dir))
-    trees = fitting.fit_trees(folded.where("fold != 2"), QUICK_GRID[2], seed=42).trees
+    trees = fitting.fit_trees(folded.where("fold != 2"), QUICK_GRID[2], Settings()).trees
     (shared,) = [fit for fit in fits if (fit["n_estimators"], fit["max_depth"], fit["fold"]) == (3, 3, 2)]
     for name, chosen in (("test_f1", "fold = 2"), ("train_f1", "fold != 2")):
         scored = with_probability(folded.where(chosen), trees).collect()
         assert shared[name] == pytest.approx(f1(column(scored, "churn"), column(scored, "probability")))
 
 
+@pytest.mark.slow
 def test_learning_curve_rises_to_a_useful_score(spark, sample_dir):
     steps = sorted(rows_of(experiments.learning_curve_scores(spark, sample_dir)), key=lambda row: row["step"])
     n_valid = len(valid_customers(sample_dir))
@@ -144,7 +202,7 @@ def test_learning_curve_rises_to_a_useful_score(spark, sample_dir):
 
 
 def test_training_job_saves_reports_and_logs_a_model_that_evaluates_the_same(spark, odd_dir, tmp_path):
-    summary = training.train_model(spark, odd_dir, tmp_path, QUICK_GRID).first()
+    summary = training.train_model(spark, odd_dir, tmp_path, QUICK_GRID, Settings(seed=7, holdout_share=0.3)).first()
     folder, reports = tmp_path / "models" / summary.model_version, tmp_path / "reports"
     assert summary.n_train + summary.n_val == summary.n_samples == len(valid_customers(odd_dir))
     assert summary.overfit_gap_f1 == pytest.approx(summary.train_f1 - summary.val_f1, abs=5e-5)
@@ -162,6 +220,8 @@ def test_training_job_saves_reports_and_logs_a_model_that_evaluates_the_same(spa
     customers = read_table(spark, odd_dir, "subscribers")
     result = evaluation.evaluate(load_model(spark, folder), customers, Workspace(spark, reports)).first()
     assert (result.test_f1, result.test_roc_auc) == pytest.approx((summary.val_f1, summary.val_roc_auc))
+    with pytest.raises(DatasetRefused, match=r"seed and holdout share \(7, 0.3\)"):
+        evaluation.evaluate(load_model(spark, folder), customers, Workspace(spark, reports), Settings())
     log = stored_rows(spark, reports, "run_log")
     assert len(set(column(log, "run_id"))) == 1
     assert {"data_hash", "max_depth", "cv_f1", "val_mcc", "eval_f1", "evaluation.status"} <= set(column(log, "name"))
@@ -203,9 +263,9 @@ def test_lifecycle_resumes_after_a_stop(spark, odd_dir):
     assert column(rows, "stage") == [*lifecycle.STAGES[:2], *lifecycle.STAGES * 2]
     assert column(rows, "action") == ["ran"] * 2 + ["skipped"] * 2 + ["ran"] * 3 + ["skipped"] * 5
     assert [row | {"attempt": 3, "action": "skipped"} for row in rows[2:7]] == rows[7:]
-    validate, train, evaluate, promotion, drift = rows[7:]
+    validate, train, evaluate, promotion, drifted = rows[7:]
     n_valid = len(valid_customers(odd_dir))
-    assert validate["n_rows"] == drift["n_rows"] == train["n_rows"] + evaluate["n_rows"] == n_valid
+    assert validate["n_rows"] == drifted["n_rows"] == train["n_rows"] + evaluate["n_rows"] == n_valid
     assert promotion["promoted"] == (evaluate["test_f1"] >= 0.72)
 
 
@@ -221,3 +281,20 @@ def test_lifecycle_reruns_only_what_depends_on_a_changed_input(spark, odd_dir, t
     published = load_model(spark, tmp_path / "models" / "latest").version
     assert ran(customers.where(F.col("customer_id") != 7), 1.0) == lifecycle.STAGES
     assert load_model(spark, tmp_path / "models" / "latest").version == published
+
+
+def test_going_back_to_earlier_data_brings_back_its_model_and_reports(spark, odd_dir, tmp_path):
+    def state_after(customers):
+        outcomes = list(lifecycle.run_stages(customers, Workspace(spark, tmp_path), [QUICK], Settings(min_f1=0)))
+        reports = {path.name: path.read_text() for path in (tmp_path / "reports").glob("*.json")}
+        quarantined = len(stored_rows(spark, tmp_path, "reports", "invalid_customers"))
+        ran = [outcome.stage for outcome in outcomes if outcome.action == "ran"]
+        return ran, (load_model(spark, tmp_path / "models" / "latest").version, reports, quarantined)
+
+    customers = read_subscribers(spark, odd_dir)
+    _, first = state_after(customers)
+    _, second = state_after(customers.where("customer_id % 3 != 0"))
+    assert all(before != after for before, after in zip(first, second, strict=True))
+    assert state_after(customers) == ([], first)
+    (tmp_path / "models" / first[0] / "model.bin").unlink()
+    assert state_after(customers)[0] == ["train"]
