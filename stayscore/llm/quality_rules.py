@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.02, 0.1),
-    Rule("non_letters", "n_non_letters", "word_chars", 0.1, 0.2),
+    Rule("marks", "n_marks", "word_chars", 0.1, 0.2),
     Rule("capitals", "n_capitals", "word_chars", 0.12, 0.4),
     Rule("letterless_words", "n_letterless_words", "n_words", 0.08, 0.2),
     Rule("garbled_words", "n_garbled_words", "n_words", 0.15, 0.35),
@@ -48,7 +48,7 @@ RULES = (
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1, 0.35),
     Rule("repeated_passages", "n_repeat_words", "n_words", 0.1, 0.3),
     Rule("stutter", "n_stutters", "n_words", 0.06, 0.2),
-    Rule("small_vocabulary", "expected_vocabulary", "n_distinct_words", 1, 1.5),
+    Rule("small_vocabulary", "expected_vocabulary", "n_distinct_words", 1.2, 1.5),
 )
 
 
@@ -106,14 +106,14 @@ def signals(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_open_lines": F.size(F.filter(lines, lambda line: ~F.right(line, F.lit(3)).rlike("[.!?…。！？।؟]"))),
         "n_capitals": length_without(r"\P{Lu}+"),
-        "n_non_letters": length_without(r"[\s\p{L}]+"),
+        "n_marks": length_without(r"[\s\p{L}\p{N}]+"),
         "n_letterless_words": F.regexp_count(shape, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
         "n_garbled_words": F.regexp_count(shape, F.lit(r"(?:[\p{S}#*%&@_\\]|[!?,;:]{2})\S*")),
         "n_mark_runs": F.regexp_count(shape, F.lit(r"(\p{Punct})\1\p{Punct}*")),
         "n_stutters": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        # Vocabulary grows as a power of a text's length (Heaps' law); prose lies well above this curve.
-        "expected_vocabulary": F.pow(n_words, 0.7),
+        # In prose, vocabulary grows in step with the length at first, and then as a power of it (Heaps' law).
+        "expected_vocabulary": F.least(0.7 * n_words, 4 * F.pow(n_words, 2 / 3)),
     }
     return parsed.select("doc_id", "text_hash", *[count.cast("long").alias(name) for name, count in counts.items()])
 
