@@ -18,14 +18,15 @@ _MIN_TASK_ROWS = 256
 _START = Boundary(0, 0, 0)
 
 
-def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, group_tolerance: float = 0.02) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``, the gapless place in the shard.
 
     Documents are ordered by a hash of the text and then of the id. Splitters in that order are refined
-    until each misses its share of the bytes by at most ``tolerance`` of a shard, or by half the largest
-    document. So equal texts share a shard, unless their group is too heavy to stay whole. Further
-    splitters cut the shards into one range per task. As the rows below every splitter are counted
-    exactly, a single exchange gives the slots, and no task holds a whole shard or group of copies.
+    until each misses its share of the bytes by at most ``tolerance`` of a shard, or meets a group of equal
+    texts. The group stays whole if the miss is then within ``group_tolerance`` of a shard or half the
+    largest document; a heavier one is divided by id. Further splitters cut the shards into one range per
+    task. As the rows below every splitter are counted exactly, a single exchange gives the slots, and no
+    task holds a whole shard or a heavy group.
 
     A null text counts as empty and a null id as one more id. Rows equal in id and text all stay, in
     neighbouring slots. With few documents some shards are empty. Other columns are passed on, except
@@ -35,7 +36,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> D
         raise ValueError("n_shards must be at least 1")
     size = F.octet_length(whole_text()).cast("long") + 1
     keys = materialize(docs.select(_sort_key().alias("key"), size.alias("size")))
-    shard_starts, task_starts = _starts(keys, n_shards, tolerance)
+    shard_starts, task_starts = _starts(keys, n_shards, tolerance, group_tolerance)
     shard_of_task = [bisect_right(shard_starts, start) - 1 for start in task_starts]
     first_slots = [start.rows - shard_starts[shard].rows for start, shard in zip(task_starts, shard_of_task)]
 
@@ -51,9 +52,9 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> D
     )
 
 
-def write_shards(docs: DataFrame, path: str, n_shards: int, tolerance: float = 0.001) -> None:
+def write_shards(docs: DataFrame, path: str, n_shards: int, **tolerances: float) -> None:
     """Write Parquet folders ``shard=<n>`` under a new path, with the rows of each file in slot order."""
-    sharded = assign_shards(docs, n_shards, tolerance)
+    sharded = assign_shards(docs, n_shards, **tolerances)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -62,13 +63,16 @@ def _sort_key() -> Column:
     return F.shiftleft(by_text, _ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
 
 
-def _starts(keys: DataFrame, n_shards: int, tolerance: float) -> tuple[list[Boundary], list[Boundary]]:
+def _starts(
+    keys: DataFrame, n_shards: int, tolerance: float, group_tolerance: float
+) -> tuple[list[Boundary], list[Boundary]]:
     """Where the shards begin, and where the tasks' ranges do. A range is bounded in both rows and bytes."""
     n_rows, size, largest = keys.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     if not n_rows:
         return [_START], [_START]
     n_tasks = min(shuffle_partitions(keys.sparkSession), math.ceil(n_rows / _MIN_TASK_ROWS))
-    shards = [Target("size", size * n / n_shards, tolerance * size / n_shards, largest / 2) for n in range(1, n_shards)]
+    misses = tolerance * size / n_shards, max(group_tolerance * size / n_shards, largest / 2)
+    shards = [Target("size", size * n / n_shards, *misses) for n in range(1, n_shards)]
     tasks = [
         Target(measure, total * n / n_tasks, total / n_tasks / 4)
         for measure, total in (("rows", n_rows), ("size", size))

@@ -3,8 +3,6 @@
 from hashlib import sha256
 from itertools import product
 
-from pyspark.sql import functions as F
-
 from stayscore.llm import chat, jobs
 from stayscore.session import small_frame
 from tests.support import physical_plan

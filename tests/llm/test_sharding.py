@@ -28,14 +28,16 @@ def test_every_awkward_row_gets_a_place(spark, corpus):
 
 def test_shards_are_even_and_only_a_heavy_group_of_copies_is_divided(spark):
     text = "IF(id % 3 = 0, repeat('hot', 40), repeat(string(id DIV 4), 1 + id DIV 4 % 50)) AS text"
-    sharded = sharding.assign_shards(spark.range(0, 9_000, 1, 3).selectExpr("id AS doc_id", text), 8)
+    docs = spark.range(0, 9_000, 1, 3).selectExpr("id AS doc_id", text)
+    sharded = sharding.assign_shards(docs, 8)
     plan = physical_plan(sharded)
     assert plan.count(") Exchange") == 1 and "Python" not in plan
     rows = sharded.selectExpr("*", "spark_partition_id() AS task").collect()
-    sizes = shard_sizes(rows)
-    assert [sizes[number] for number in range(8)] == pytest.approx([sum(sizes.values()) / 8] * 8, rel=0.003)
+    for placed, spread in ((rows, 0.04), (sharding.assign_shards(docs, 8, group_tolerance=0).collect(), 0.003)):
+        sizes = shard_sizes(placed)
+        assert [sizes[number] for number in range(8)] == pytest.approx([sum(sizes.values()) / 8] * 8, rel=spread)
     homes = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
-    assert [text for text, n in homes.items() if n > 2] == ["hot" * 40] and sum(n > 1 for n in homes.values()) < 8
+    assert [text for text, n in homes.items() if n > 1] == ["hot" * 40]
     assert max(Counter(row.task for row in rows).values()) < 9_000 / 5
 
     again = sharding.assign_shards(spark.range(8_999, -1, -1, 2).selectExpr("id AS doc_id", text), 8)
