@@ -1,3 +1,3 @@
 """Churn-risk analytics on Spark: validate, train, evaluate, promote, score, explain and monitor."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

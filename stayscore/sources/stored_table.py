@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from stayscore.functions.numeric import all_of, holds
 from stayscore.session import materialize
 from stayscore.sources import files
 
-# A table of more parts than this has its smallest ones merged.
-MAX_PARTS = 12
+# Every write makes a folder. Beyond this many, the smallest ones are merged.
+MAX_FOLDERS = 12
 
 
 class StoredTable:
@@ -139,13 +140,16 @@ class StoredTable:
         return [file for name in names for file in self._files_of(f"{part}/{name}")]
 
     def _compacted(self, parts: list[str], schema: StructType) -> list[str]:
-        """Few enough parts. A large one is merged only once the smaller ones weigh as much, and so but rarely."""
-        if len(parts) <= MAX_PARTS:
+        """Parts in few enough folders. A large one is merged only once the smaller ones weigh as much."""
+        by_folder = [list(same) for _, same in groupby(sorted(parts), lambda part: part.split("/")[0])]
+        if len(by_folder) <= MAX_FOLDERS:
             return parts
-        sizes, parts = zip(*sorted((files.total_size(self.spark, f"{self.root}/{part}"), part) for part in parts))
-        outweighed = [n for n in range(2, len(parts) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
-        n_merged = max([len(parts) - MAX_PARTS + 1, *outweighed])
-        return [*parts[n_merged:], *self._write(self._scan(parts[:n_merged], schema).hint("rebalance"))]
+        weights = [sum(files.total_size(self.spark, f"{self.root}/{part}") for part in same) for same in by_folder]
+        sizes, by_folder = zip(*sorted(zip(weights, by_folder, strict=True)), strict=True)
+        outweighed = [n for n in range(2, len(sizes) + 1) if sizes[n - 1] <= sum(sizes[: n - 1])]
+        n_merged = max([len(sizes) - MAX_FOLDERS + 1, *outweighed])
+        merged = self._write(self._scan([*chain(*by_folder[:n_merged])], schema).hint("rebalance"))
+        return [*chain(*by_folder[n_merged:]), *merged]
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}" for part in parts])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscore.functions.clock import epoch_seconds, moment
+from stayscore.functions.numeric import holds
 from stayscore.sources import files
 from stayscore.sources.stored_table import StoredTable, match_keys
 
@@ -82,6 +83,12 @@ class TimedTable(StoredTable):
         survivors = match_keys(self._scan(touched, self._schema), written, keys, "anti")
         return [part for part in self._parts if part not in touched] + self._write(survivors)
 
+    def _parts_without(self, where: Column, keys: Sequence[str]) -> list[str]:
+        slots = self.read().where(where).select(F.floor(self._second() / self._slot_seconds)).distinct()
+        touched = self._parts_in({slot for (slot,) in slots.collect()})
+        survivors = self._scan(touched, self._schema).where(~holds(where))
+        return [part for part in self._parts if part not in touched] + self._write(survivors)
+
     def _compacted(self, parts: list[str], schema: StructType) -> list[str]:
         compact = super()._compacted
         return [part for _, same in groupby(sorted(parts, key=_slot), _slot) for part in compact(list(same), schema)]

@@ -117,7 +117,7 @@ def hourly(spark, *hours):
 
 
 def test_many_small_changes_leave_few_files_and_spare_a_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
     table = StoredTable(spark, tmp_path)
     table.append(spark.range(0, 50_000, 1, 1))
     (large,) = table.read().inputFiles()
@@ -127,6 +127,16 @@ def test_many_small_changes_leave_few_files_and_spare_a_large_one(spark, tmp_pat
     assert len(current) <= 3 and large in current and table.read().distinct().count() == 50_006
 
 
+def test_a_timed_table_merges_each_day_s_small_files_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 2)
+    table = Workspace(spark, tmp_path).timed_table("timed", "ts")
+    for hours in ([0, 24], [1], [2], [3], [4]):
+        table.append(hourly(spark, *hours))
+    assert len(table.read().inputFiles()) <= 2 + 1
+    table.delete(F.col("n") == 2)
+    assert sorted(row.n for row in table.read().collect()) == [0, 1, 3, 4, 24]
+
+
 def test_a_timed_table_opens_rewrites_and_expires_only_the_days_concerned(spark, tmp_path):
     table = Workspace(spark, tmp_path).timed_table("timed", "ts")
     table.append(hourly(spark, *range(24 * 10)))

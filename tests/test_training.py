@@ -193,9 +193,16 @@ def test_grid_search_scores_equal_those_of_separate_fits(spark, small_dir, tmp_p
         assert shared[name] == pytest.approx(f1(column(scored, "churn"), column(scored, "probability")))
 
 
-@pytest.mark.slow
-def test_learning_curve_rises_to_a_useful_score(spark, sample_dir):
-    steps = sorted(rows_of(experiments.learning_curve_scores(spark, sample_dir)), key=lambda row: row["step"])
+@pytest.mark.parametrize(
+    "candidate",
+    [
+        Candidate(n_estimators=20, min_samples_leaf=5, learning_rate=0.3),
+        pytest.param(experiments.UNTUNED, marks=pytest.mark.slow),
+    ],
+)
+def test_learning_curve_rises_to_a_useful_score(spark, sample_dir, candidate):
+    curve = experiments.learning_curve_scores(spark, sample_dir, candidate)
+    steps = sorted(rows_of(curve), key=lambda row: row["step"])
     n_valid = len(valid_customers(sample_dir))
     assert column(steps, "n_train") == [step * (n_valid - math.ceil(n_valid / 5)) // 10 for step in range(1, 11)]
     assert steps[-1]["cv_f1_mean"] >= max(0.70, steps[0]["cv_f1_mean"])
