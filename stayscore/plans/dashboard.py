@@ -15,7 +15,7 @@ from stayscore.functions.clock import epoch_seconds, moment, seconds
 from stayscore.functions.metric_text import label_value
 from stayscore.functions.numeric import any_of, as_column, finite, graded, is_finite, numeral
 from stayscore.operators import series
-from stayscore.operators.frames import with_share
+from stayscore.operators.frames import salted_lookup, with_share
 from stayscore.operators.instruments import COUNTED_CODES, LATENCY_QUANTILES, OUTCOME_METRICS
 from stayscore.operators.ordered import Ordering
 from stayscore.operators.scrapes import merge_samples, read_pages
