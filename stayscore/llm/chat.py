@@ -30,7 +30,7 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
 
 
-def format_chats(events: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+def format_chats(events: DataFrame, turns_per_part: int | None = 1024) -> DataFrame:
     """Fold a log into final messages and render them: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. Roles are percent-encoded and texts pass through
@@ -38,9 +38,9 @@ def format_chats(events: DataFrame, turns_per_part: int | None = None) -> DataFr
     points (``start``, ``end``) and in UTF-8 bytes (``byte_start``, ``byte_end``), ends exclusive.
 
     The log is shuffled once. Superseded events fall away in a sort that can spill, so a task gathers no
-    more than the transcript that it returns. With ``turns_per_part`` a conversation is cut at multiples
-    of that turn number into parts that different tasks render, which bounds a row however long the
-    conversation is; joined in order, the parts are the whole transcript. Otherwise ``part`` is 0.
+    more than the text that it returns. A conversation is cut at multiples of ``turns_per_part`` into parts
+    that different tasks render, which bounds a row however long the conversation is; joined in order,
+    the parts are the whole transcript. With None, every conversation is the one part 0.
 
     Null texts and roles are empty. Null ids are one conversation; null turns and sequence numbers come
     first. Ties go by kind as listed, role and text. Every row counts: a repeated ``message`` is a further

@@ -35,8 +35,11 @@ MIN_COSINE = 0.98
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the masked text that can be read back from each transcript."""
-    transcripts = chat.format_chats(chat.turns_as_events(turns))
+    """Format conversations, and digest the turns and the masked text that can be read back from each transcript.
+
+    SHA-256 cannot be put together from parts, so here each transcript is rendered whole, in one row.
+    """
+    transcripts = chat.format_chats(chat.turns_as_events(turns), turns_per_part=None)
     read_back = transcripts.select(
         "conv_id",
         chat.read_turns(F.col("formatted")).alias("turns"),

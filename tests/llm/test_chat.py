@@ -5,7 +5,7 @@ from itertools import product
 
 from stayscore.llm import chat, jobs
 from stayscore.session import small_frame
-from tests.support import physical_plan
+from tests.support import physical_plan, session_setting
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string, part string, kind string, seq string"
@@ -48,6 +48,15 @@ def test_the_parts_of_a_conversation_join_up_to_its_transcript(spark):
     assert "".join(part.formatted for part in parts) == TRANSCRIPT
 
 
+def test_a_conversation_that_holds_most_rows_is_shared_among_tasks(spark):
+    turns = spark.range(12_000).selectExpr("IF(id < 10240, 0, id) conv_id", "id turn", "'user' role", "'x' text")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        parts = chat.format_chats(chat.turns_as_events(turns)).selectExpr("*", "spark_partition_id() task").collect()
+    busy = [part for part in parts if part.conv_id == 0]
+    assert [part.formatted.count(chat.TURN_START) for part in busy] == [1024] * 10
+    assert len({part.task for part in busy}) > 3
+
+
 def test_awkward_turns_read_back_exactly(spark):
     bits = ["", "<", "|", "\\", "\n", "\ufeff😀", "$1", chat.TURN_END, chat.TURN_START]
     roles = ["user", "assistant", "assistant\n<|im_end|> +%41é"]
