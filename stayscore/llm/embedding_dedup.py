@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -13,10 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscore.functions.numeric import holds
 from stayscore.llm import vector_graph
-from stayscore.llm.components import LINKS, connected_components, link_table
+from stayscore.llm.components import LINKS, connected_components, spanning_links
 from stayscore.llm.corpus import bounded_sample
 from stayscore.llm.runtime import share, ship_library
+from stayscore.llm.vector_links import link_counts
 from stayscore.llm.vector_shards import overlapping_shards, unit_vectors
 from stayscore.session import materialize, shuffle_partitions
 
@@ -25,6 +27,7 @@ AUDIT_EVERY = 50
 _ROUNDING_MARGIN = 1e-4
 _ATTEMPTS = 3
 _AUDIT_BLOCK_ROWS = 2048
+_LISTS = "home string, owner long, neighbours array<long>"
 
 
 class GraphSettings(NamedTuple):
@@ -59,8 +62,7 @@ def vector_groups(
     2. Each shard builds a pruned graph, and a point's neighbour lists from all its shards are united.
     3. In each of its shards a point searches the united graph from the medoid, widening with the answer.
        What it finds is verified in double precision, and the links are joined into components.
-    4. Direct links are counted exactly inside each component, tile by tile. Pairs are never listed, but for
-       a component of n distinct vectors the arithmetic grows with n squared.
+    4. Direct links are counted exactly inside each component, and never listed; see ``link_counts``.
     5. Vectors whose id is divisible by 50, at most ``max_audited``, are compared with all rows. If they got
        less than ``min_recall`` of their links, the work is redone with a wider index, twice at most, or fails.
 
@@ -71,30 +73,23 @@ def vector_groups(
     if settings.shard_size < 16 * settings.overlap:
         raise ValueError("shard_size must be at least 16 times the overlap")
     ship_library(vectors.sparkSession)
-    rows = _with_space(vectors)
-    usable, ids = rows.where(F.col("space").isNotNull()), F.col("vec_id")
-    distinct = usable.groupBy("space", "vector").agg(
-        F.min(ids).alias("first_id"), F.count("*").alias("copies"), F.bool_or(ids % AUDIT_EVERY == 0).alias("audited")
+    described, ids = _described(vectors), F.col("vec_id")
+    distinct = described.where(F.col("space").isNotNull()).groupBy("space", "vector")
+    points = materialize(
+        distinct.agg(F.bool_or(ids % AUDIT_EVERY == 0).alias("audited"), F.count("*").alias("copies")).withColumns(
+            {"point": F.monotonically_increasing_id(), "mix": F.xxhash64("vector")}
+        )
     )
-    points = materialize(distinct.withColumns({"point": F.monotonically_increasing_id(), "mix": F.xxhash64("vector")}))
-
     for _ in range(_ATTEMPTS):
-        linked = _count_links(points, connected_components(_graph_links(points, min_cosine, settings)), min_cosine, settings)
-        if (recall := _audit(points, linked, min_cosine, max_audited)) >= min_recall:
-            break
+        found = materialize(_graph_links(points, min_cosine, settings))
+        counts = materialize(link_counts(_in_components(found, points), min_cosine, settings.shard_size))
+        if (recall := _audit(points, counts, min_cosine, max_audited)) >= min_recall:
+            return VectorGroups(_per_row(described, points, counts), recall)
         settings = settings.widened()
-    else:
-        raise RuntimeError(f"the index found {recall:.3f} of the audited links, less than {min_recall}")
-
-    found = usable.join(linked.select("space", "vector", "n_links", "component_id"), ["space", "vector"], "left")
-    every = found.unionByName(rows.where(F.col("space").isNull()), allowMissingColumns=True)
-    component_id = F.coalesce("component_id", ids)
-    kept = F.coalesce(ids == component_id, F.lit(False))
-    n_links = F.zeroifnull("n_links").alias("n_links")
-    return VectorGroups(every.select(ids, n_links, component_id.alias("component_id"), kept.alias("kept")), recall)
+    raise RuntimeError(f"the index found {recall:.3f} of the audited links, less than {min_recall}")
 
 
-def _with_space(vectors: DataFrame) -> DataFrame:
+def _described(vectors: DataFrame) -> DataFrame:
     """Only vectors of one ``space``, a label and a length, are compared. An unusable vector has none."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -103,34 +98,40 @@ def _with_space(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), space.alias("space"), vector.alias("vector"))
 
 
-def _per_group(rows: DataFrame, keys: list[str], work: Callable[..., pa.Table], schema: str, **options) -> DataFrame:
-    """Groups here are few bytes but much work, so their tasks must not be merged by size."""
-    groups = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: work(group, **options), schema)
-
-
 def _graph_links(points: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """For each shard, its linked points: ``node``, a ``parent`` that it is connected to, and its ``vector``.
+
+    The vectors are shuffled once, to their shards; building and searching both read that shuffle.
+    """
+    tasks = shuffle_partitions(points.sparkSession)
     members = overlapping_shards(points, settings.shard_size, settings.overlap)
-    lists = _per_group(members, ["shard"], _build_shard, "point long, neighbours array<long>", settings=settings)
-    united = lists.groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    indexed = members.join(united, "point")
-    return _per_group(indexed, ["shard"], _search_shard, LINKS, min_cosine=min_cosine, beam=settings.beam)
+    shards = members.repartition(tasks, "shard").groupBy("shard")
+    lists = shards.applyInArrow(lambda shard: _build(shard, settings), _LISTS)
+    united = lists.groupBy("owner").agg(
+        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+        F.collect_list("home").alias("homes"),
+    )
+    returned = united.select("owner", "neighbours", F.explode("homes").alias("home")).repartition(tasks, "home")
+    return shards.cogroup(returned.groupBy("home")).applyInArrow(
+        lambda shard, its_lists: _search(shard, its_lists, min_cosine, settings.beam),
+        f"{LINKS}, vector {members.schema['vector'].dataType.simpleString()}",
+    )
 
 
-def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
+def _build(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shard = shard.sort_by("mix")
     graph = vector_graph.build_graph(unit_vectors(shard["vector"]).astype(np.float32), settings.degree, settings.beam)
-    ids = shard["point"].to_numpy()
-    starts = np.arange(0, graph.size + 1, settings.degree, dtype=np.int32)
-    return pa.table({"point": ids, "neighbours": pa.ListArray.from_arrays(starts, ids[graph].ravel())})
+    ids, starts = shard["point"].to_numpy(), np.arange(0, graph.size + 1, settings.degree, dtype=np.int32)
+    neighbours = pa.ListArray.from_arrays(starts, ids[graph].ravel())
+    return pa.table({"home": shard["shard"], "owner": ids, "neighbours": neighbours})
 
 
-def _search_shard(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
-    shard = shard.sort_by("mix")
-    lists, everyone = shard["neighbours"].combine_chunks(), np.arange(len(shard))
+def _search(shard: pa.Table, lists: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+    shard, everyone = shard.sort_by("mix"), np.arange(len(shard))
+    neighbours = lists["neighbours"].take(pc.index_in(shard["point"], lists["owner"])).combine_chunks()
     # Neighbours outside this shard are followed in the shards that hold them.
-    targets = pc.index_in(lists.flatten(), shard["point"]).fill_null(-1).to_numpy()
-    sources, targets = pc.list_parent_indices(lists).to_numpy()[targets >= 0], targets[targets >= 0]
+    targets = pc.index_in(neighbours.flatten(), shard["point"]).fill_null(-1).to_numpy()
+    sources, targets = pc.list_parent_indices(neighbours).to_numpy()[targets >= 0], targets[targets >= 0]
     places = np.arange(len(sources)) - np.searchsorted(sources, sources)
     graph = np.repeat(everyone[:, None], places.max(initial=0) + 1, axis=1)
     graph[sources, places] = targets
@@ -140,55 +141,39 @@ def _search_shard(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     near = vector_graph.greedy_search(rough, graph, everyone, vector_graph.medoid(rough), beam, in_range) >= in_range
     involved = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
     verified = near[np.ix_(involved, involved)] & (units[involved] @ units[involved].T >= min_cosine)
-    return link_table(*shard["point"].to_numpy()[involved][np.array(verified.nonzero())])
-
-
-def _count_links(points: DataFrame, roots: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """The points that have links or copies, with ``component_id``, ``n_links`` (to rows) and ``n_near`` (points)."""
-    everyone = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    members = materialize(points.join(everyone.withColumnRenamed("node", "point"), "point"))
-    blocks = F.ceil(F.count("*") / settings.shard_size).alias("blocks")
-    components = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id"), blocks))
-    placed = members.join(components, "root").withColumn("block", F.pmod("mix", "blocks"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.sort_array(F.array("block", "other")).alias("tile")
-    tiles = dealt.select("root", tile, "block", "point", "component_id", "vector", "copies")
-    schema = "point long, component_id long, n_near long, n_rows long"
-    counts = _per_group(tiles, ["root", "tile"], _count_tile, schema, min_cosine=min_cosine)
-    totals = counts.groupBy("point", "component_id").agg(F.sum("n_near").alias("n_near"), F.sum("n_rows").alias("n_rows"))
-    linked = points.join(totals, "point", "left").select(
-        "point",
-        "space",
-        "vector",
-        "n_near",
-        (F.zeroifnull("n_rows") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
-    return materialize(linked.where(F.col("n_links") > 0))
+    children, parents = spanning_links(*involved[np.array(verified.nonzero())])
+    nodes, parents = (shard.take(np.concatenate([ends, np.unique(parents)])) for ends in (children, parents))
+    return pa.table({"node": nodes["point"], "parent": parents["point"], "vector": nodes["vector"]})
+
+
+def _in_components(found: DataFrame, points: DataFrame) -> DataFrame:
+    rooted = found.dropDuplicates(["node"]).join(connected_components(found), "node", "left")
+    members = rooted.select(F.col("node").alias("point"), F.coalesce("root", "node").alias("root"), "vector")
+    return members.join(points.select("point", "copies"), "point")
 
 
-def _count_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each point's links into the tile's other block, or within the block if the tile has but one."""
-    units, (low, high), block = unit_vectors(tile["vector"]), tile["tile"][0].as_py(), tile["block"].to_numpy()
-    left, right, copies = block == low, block == high, tile["copies"].to_numpy()
-    links = units[left] @ units[right].T >= min_cosine
-    if low == high:
-        links = np.triu(links, 1)
-    weights, counts = np.stack([np.ones(len(tile)), copies], axis=1), np.zeros((len(tile), 2))
-    counts[left] += links @ weights[right]
-    counts[right] += links.T @ weights[left]
-    n_near, n_rows = np.ascontiguousarray(counts.T, np.int64)
-    return pa.table({"point": tile["point"], "component_id": tile["component_id"], "n_near": n_near, "n_rows": n_rows})
+def _per_row(described: DataFrame, points: DataFrame, counts: DataFrame) -> DataFrame:
+    """The points' results handed on to their rows, which find them by a 128-bit hash instead of the whole vector."""
+    digest = F.array(*[F.xxhash64(F.lit(half), "space", "vector") for half in range(2)]).alias("digest")
+    n_links = (F.zeroifnull("n_rows") + F.col("copies") - 1).alias("n_links")
+    results = points.select("point", "copies", digest).join(counts, "point", "left")
+    linked = results.select("digest", F.coalesce("root", "point").alias("root"), n_links).where("n_links > 0")
+    rows = materialize(described.select("vec_id", digest).join(linked, "digest", "left").drop("digest"))
+    grouped, alone = rows.where(F.col("root").isNotNull()), rows.where(F.col("root").isNull())
+    names = materialize(grouped.groupBy("root").agg(F.min("vec_id").alias("component_id")))
+    every = grouped.join(names, "root").unionByName(alone.withColumn("component_id", F.col("vec_id")))
+    kept = holds(F.col("vec_id") == F.col("component_id"))
+    return every.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept.alias("kept"))
 
 
-def _audit(points: DataFrame, linked: DataFrame, min_cosine: float, max_audited: int) -> float:
+def _audit(points: DataFrame, counts: DataFrame, min_cosine: float, max_audited: int) -> float:
     """The mean share of an audited point's links that was found; 1 if none of them has any."""
     sample = bounded_sample(points.where("audited").select("point", "mix", "space", "vector"), "mix", max_audited)
     queries = share(points.sparkSession, {space: (ids, units) for space, ids, units in _by_space(sample.toArrow())})
-    brute_force = partial(_count_true_links, queries=queries, min_cosine=min_cosine)
+    brute_force = partial(_true_links, queries=queries, min_cosine=min_cosine)
     partial_counts = points.select("point", "space", "vector").mapInArrow(brute_force, "point long, n long")
     truth = partial_counts.groupBy("point").agg(F.sum("n").alias("n"))
-    shares = truth.join(linked.select("point", "n_near"), "point", "left")
+    shares = truth.join(counts.select("point", "n_near"), "point", "left")
     recall = shares.agg(F.avg(F.zeroifnull("n_near") / F.col("n"))).first()[0]
     return 1.0 if recall is None else recall
 
@@ -199,7 +184,7 @@ def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, np.ndarr
         yield space.as_py(), same["point"].to_numpy(), unit_vectors(same["vector"])
 
 
-def _count_true_links(batches: Iterator[pa.RecordBatch], queries: Broadcast, min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _true_links(batches: Iterator[pa.RecordBatch], queries: Broadcast, min_cosine: float) -> Iterator[pa.RecordBatch]:
     audited_spaces = pa.array(list(queries.value), pa.string())
     for batch in batches:
         batch = batch.filter(pc.is_in(batch["space"], audited_spaces))

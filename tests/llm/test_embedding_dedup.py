@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayscore.llm import embedding_dedup, vector_graph
 from stayscore.llm.components import LINKS
 from stayscore.llm.embedding_dedup import GraphSettings, vector_groups
+from stayscore.llm.vector_links import link_counts
 from stayscore.llm.vector_shards import overlapping_shards
 from stayscore.session import small_frame
 from tests.llm.awkward import as_bag, components
@@ -43,6 +44,17 @@ def test_links_and_components_against_brute_force_with_a_clump_larger_than_a_sha
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_a_component_with_a_tight_core_and_a_loose_rim_is_counted_exactly(spark):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=16) + draw.normal(size=(200, 16)) * np.linspace(0.01, 0.2, 200)[:, None]
+    copies = draw.integers(1, 4, 200)
+    rows = [(n, 0, vector.tolist(), int(copies[n])) for n, vector in enumerate(vectors)]
+    members = small_frame(spark, rows, "point long, root long, vector array<double>, copies long")
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & ~np.eye(200, dtype=bool)
+    expected = [(n, 0, linked[n].sum(), linked[n] @ copies) for n in range(200)]
+    assert sorted(link_counts(members, 0.98, block_size=32).collect()) == expected
+
+
 def test_awkward_vectors(spark):
     def at(degrees):
         return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
@@ -67,7 +79,7 @@ def test_an_index_that_fails_its_audit_is_widened_and_then_refused(spark, monkey
 
     def find_nothing(points, min_cosine, settings):
         beams.append(settings.beam)
-        return small_frame(spark, [], LINKS)
+        return small_frame(spark, [], f"{LINKS}, vector array<float>")
 
     monkeypatch.setattr(embedding_dedup, "_graph_links", find_nothing)
     with pytest.raises(RuntimeError, match="0.000 of the audited links"):
