@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from stayscore.sources import files
 from stayscore.sources.tables import table_path
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Stored bytes that keep a core busy, and from which Spark splits a scan by itself.
 _BUSY_TASK_BYTES = 256 * 2**10
 _SCAN_TASK_BYTES = 4 * 2**20

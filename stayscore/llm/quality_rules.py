@@ -6,17 +6,19 @@ to one rule that it happens to fail, as it would be if all rules had to pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.functions.structs import let
-from stayscore.llm.corpus import WORD, id_and_text, text_hash
+from stayscore.functions.structs import let, record
+from stayscore.llm.corpus import id_and_text, text_hash
 from stayscore.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from stayscore.session import materialize
 
+# To the JVM, white space is the space and U+0009 to U+000D.
+WORD = r"\S+"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
@@ -119,23 +121,32 @@ def signals(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Windows are compared as text, so the count is exact. Only texts that do repeat one are sorted."""
+    """Windows are sketched by one byte a word. Where a sketch recurs the words are compared, so this is exact."""
+    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+    one_byte_each = F.array_join(F.transform(words, lambda word: F.char(F.hash(word).bitwiseAND(127))), "")
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("text"), start.alias("start")))
-        covered = let(let(F.sort_array(placed), _starts_of_repeats), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    def sketch(marks: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(F.substr(marks, start, F.lit(WINDOW_WORDS))))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    def count(sketches: Column) -> Column:
+        suspects = _with_twin(starts, lambda start: F.element_at(sketches, start))
+        repeats = _with_twin(suspects, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
+        any_recurs = F.size(F.array_distinct(sketches)) < F.size(sketches)
+        return F.when(any_recurs, let(F.sort_array(repeats), _covered_words)).otherwise(0)
+
+    return F.when(F.size(words) > WINDOW_WORDS, let(let(one_byte_each.cast("binary"), sketch), count)).otherwise(0)
+
+
+def _with_twin(starts: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The starts whose key is another start's too."""
 
+    def twins(by_key: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (entry.key == F.get(by_key, at - 1).key) | (entry.key == F.get(by_key, at + 1).key)
 
-def _starts_of_repeats(by_text: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        return (window.text == F.get(by_text, at - 1).text) | (window.text == F.get(by_text, at + 1).text)
+        return F.filter(by_key, has_twin)["start"]
 
-    return F.sort_array(F.filter(by_text, has_twin)["start"])
+    return let(F.sort_array(F.transform(starts, lambda start: record(key=key_of(start), start=start))), twins)
 
 
 def _covered_words(starts: Column) -> Column:
