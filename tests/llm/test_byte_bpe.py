@@ -68,6 +68,7 @@ def test_the_lookahead_does_not_grow_with_the_input():
     assert transducer.longest_lookahead() < 256
 
 
+# The bytes are made up for the test, and mostly broken UTF-8 on purpose.
 @quickly
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"), max_size=4)))
 def test_decoding_in_pieces_equals_decoding_at_once(feeds):
