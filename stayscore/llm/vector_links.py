@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stayscore.functions.numeric import holds
 from stayscore.llm.runtime import ship_library
 from stayscore.llm.vector_shards import unit_vectors
+from stayscore.operators.frames import salted_lookup
 from stayscore.session import materialize, shuffle_partitions
 
 _ROUNDING_MARGIN = 1e-9
@@ -33,7 +34,7 @@ def link_counts(members: DataFrame, min_cosine: float, block_size: int) -> DataF
         F.ceil(F.count_if(in_core) / block_size).alias("core_blocks"),
         F.ceil(F.count_if(~in_core) / block_size).alias("outer_blocks"),
     )
-    placed = marked.join(materialize(components), "root")
+    placed = salted_lookup(marked, components, "root", ["point"], "inner")
     within_core = placed.where(in_core).select("point", "root", F.expr("core_points - 1"), F.expr("core_rows - copies"))
 
     # Core blocks have the numbers below zero, and meet only the others.
@@ -57,7 +58,8 @@ def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
     centres = sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
     cosine = F.try_divide(dot("vector", "centre"), F.sqrt(dot("vector", "vector") * dot("centre", "centre")))
     in_core = holds(cosine.between(math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN, 1 + _ROUNDING_MARGIN))
-    return members.join(materialize(centres), "root").select(*members.columns, in_core.alias("in_core"))
+    centred = salted_lookup(members, centres, "root", ["point"], "inner")
+    return centred.select(*members.columns, in_core.alias("in_core"))
 
 
 def _count_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
