@@ -26,6 +26,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A stream's batches and the passes of a loop repeat their plans. These two let them reuse the compiled code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(conf or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
