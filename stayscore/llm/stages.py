@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.functions.structs import record
-from stayscore.llm import importance, jobs, packing, quality_rules, secret_scan, simhash
-from stayscore.llm.corpus import column, read_corpus_table, text_hash, unused_name
+from stayscore.llm import importance, jobs, packing, quality_rules, removal, secret_scan, simhash
+from stayscore.llm.corpus import read_corpus_table, text_hash, unused_name
 
 
 def select_by_importance(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,20 +20,12 @@ def select_by_importance(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the weighed rules keep. Rows with one id but different texts are judged apart."""
-    keyed, key = _with_identity(docs)
-    rejected = quality_rules.assess_quality(docs).verdicts.where(~F.col("kept"))
-    return keyed.join(rejected.select(F.struct("doc_id", "text_hash").alias(key)), key, "anti").drop(key)
+    return removal.without(docs, quality_rules.assess_quality(docs).verdicts.where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep exactly one row of each SimHash group: that of the smallest id, null last, with ties settled by hashes."""
-    keyed, key = _with_identity(docs)
-    groups = simhash.simhash_groups(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
-    identity = F.struct("doc_id", "text_hash")
-    chosen = groups.groupBy("group").agg(F.min_by(identity, F.struct(F.col("doc_id").isNull(), identity)).alias(key))
-    others = F.struct(*[column(name) for name in docs.columns if name.lower() != "text"])
-    row = F.min_by(F.struct(*map(column, docs.columns)), F.xxhash64(F.to_json(others)))
-    return keyed.groupBy(key).agg(row.alias("row")).join(chosen, key, "semi").select("row.*")
+    return removal.one_of_each_group(docs, simhash.simhash_groups(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +43,3 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Every piece of every document, with its token ``ids`` and its place in a training sequence."""
     pieces = jobs.training_pieces(docs)
     return packing.with_ids(packing.plan_sequences(pieces, jobs.SEQUENCE_TOKENS), pieces)
-
-
-def _with_identity(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Add id and text hash as one column, in which a null id equals a null id, and return its name too."""
-    key = unused_name(docs, "identity")
-    return docs.withColumn(key, record(doc_id=F.col("doc_id").cast("long"), text_hash=text_hash())), key
