@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.llm.corpus import id_and_text
-from stayscore.llm.pretokens import WORD_SLICE_BYTES, PieceTokenizer
+from stayscore.llm.pretokens import PieceTokenizer
 from stayscore.llm.runtime import share, ship_library, slices
 from stayscore.session import materialize
 
@@ -20,6 +20,8 @@ NEARLY_FULL = 0.99
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 _ID_BYTES = 4
+# Encoding takes over ten times a slice's size, which an idle worker would go on holding unless it is released.
+_SLICE_BYTES = 3 * 2**19
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ARROW_PIECE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -41,10 +43,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             yield doc_id, piece, start, len(content) // _ID_BYTES, content
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in slices(batch["text"], WORD_SLICE_BYTES)):
+        for some in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
             encoded = zip(some["doc_id"].to_pylist(), tokenizer.value.encode(some["text"]).to_pylist())
             rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + end)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_PIECE))
+            pa.default_memory_pool().release_unused()
 
     return id_and_text(docs).mapInArrow(cut, _PIECES)
 

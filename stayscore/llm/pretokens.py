@@ -7,8 +7,8 @@ import json
 import re
 import string
 import struct
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Mapping
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 # Long slices repeat more of their words.
 WORD_SLICE_BYTES = 6 * 2**20
-_CACHED_PRE_TOKENS, _MAX_CACHED_CHARS = 2**18, 64
+_CACHED_PRE_TOKENS, _MAX_CACHED_CHARS = 2**17, 64
 
 # The settings of a tokenizer that lower-cases, drops white space and cuts between letters, digits and marks.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -103,11 +103,10 @@ class PieceTokenizer:
         longest_first = sorted(self._added, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _ids(self, pre_token: str) -> bytes:
-        if pre_token in self._added:
-            return struct.pack("<I", self._added[pre_token])
-        ids = [piece.id for piece in self._tokenize(pre_token)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    @cached_property
+    def _ids(self) -> Callable[[str], bytes]:
+        """Not a method: a cache of one would refer back to the tokenizer, and keep both in a worker after their job."""
+        return partial(_packed_ids, self._added, self._tokenize)
 
     def _split_words(self, words: pa.Array) -> pa.ListArray:
         """Latin letters followed by ASCII marks are cut by Arrow, all at once. The library cuts every other word."""
@@ -130,6 +129,11 @@ class PieceTokenizer:
         return found
 
 
+def _packed_ids(added: Mapping[str, int], tokenize: Callable[[str], list], pre_token: str) -> bytes:
+    ids = [added[pre_token]] if pre_token in added else [piece.id for piece in tokenize(pre_token)]
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _coded(lists: pa.ListArray) -> PreTokens:
     coded = lists.values.dictionary_encode()
     return PreTokens(coded.dictionary, pa.ListArray.from_arrays(lists.offsets, coded.indices))
