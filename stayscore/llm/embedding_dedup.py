@@ -17,7 +17,7 @@ from stayscore.functions.numeric import holds
 from stayscore.llm import vector_graph
 from stayscore.llm.components import LINKS, connected_components, spanning_links
 from stayscore.llm.corpus import bounded_sample
-from stayscore.llm.runtime import share, ship_library
+from stayscore.llm.runtime import prepare_workers, share
 from stayscore.llm.vector_links import link_counts
 from stayscore.llm.vector_shards import overlapping_shards, unit_vectors
 from stayscore.session import materialize, shuffle_partitions
@@ -72,7 +72,7 @@ def vector_groups(
     """
     if settings.shard_size < 16 * settings.overlap:
         raise ValueError("shard_size must be at least 16 times the overlap")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     described, ids = _described(vectors), F.col("vec_id")
     distinct = described.where(F.col("space").isNotNull()).groupBy("space", "vector")
     points = materialize(

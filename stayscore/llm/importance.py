@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.llm.corpus import bounded_sample, id_and_text, whole_text
-from stayscore.llm.runtime import map_slices, share, ship_library, slices
+from stayscore.llm.runtime import map_slices, prepare_workers, share, slices
 from stayscore.llm.splitters import KEY_BITS, Target, find_splitters
 from stayscore.session import materialize
 
@@ -71,7 +71,7 @@ def resample(
     to k. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     labelled = id_and_text(docs).join(F.broadcast(_bounded_labels(labels, max_labels)), "doc_id", "left")
     ratios = share(spark, _log_ratios(labelled, n_buckets))
     log_weight = map_slices(whole_text(), lambda texts: pa.array(_log_weights(texts, ratios.value)), "double")

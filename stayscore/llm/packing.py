@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscore.llm.corpus import id_and_text
 from stayscore.llm.pretokens import PieceTokenizer
-from stayscore.llm.runtime import share, ship_library, slices
+from stayscore.llm.runtime import prepare_workers, share, slices
 from stayscore.session import materialize
 
 NEARLY_FULL = 0.99
@@ -65,7 +65,7 @@ def plan_sequences(pieces: DataFrame, capacity: int, node_items: int = 8192, fan
     """
     if not 2 <= fan_in <= node_items:
         raise ValueError("fan_in must be between 2 and node_items")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     described = pieces.withColumn("ids_crc32", F.crc32("ids")).groupBy(*PIECE_COLUMNS).agg(F.count("*").alias("copies"))
     described = materialize(described)
     n_nodes = max(1, math.ceil((described.agg(F.sum("copies")).first()[0] or 0) / node_items))

@@ -21,11 +21,23 @@ from stayscore.sources import files
 T = TypeVar("T")
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 6 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and small batches unless the session has chosen their size.
+
+    The JVM and its worker both hold a batch outside the heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, installed there or not. A library run from an archive is there already."""
     context = spark.sparkContext
     if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
@@ -42,7 +54,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: T) -> Broadcast[T]:
     """Send a model of bounded size to the executors. A worker keeps its copy, caches included, between tasks."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

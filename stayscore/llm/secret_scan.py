@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from stayscore.llm.automata import Automaton
 from stayscore.llm.corpus import bounded_sample, whole_text
-from stayscore.llm.runtime import map_slices, share, ship_library, slices
+from stayscore.llm.runtime import map_slices, prepare_workers, share, slices
 from stayscore.session import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -115,7 +115,7 @@ def learn_formats(
     a sample of at most ``max_examples`` distinct ones of 16 to 128 characters is used; it does not depend on
     partitions. A kind with fewer than ``min_examples`` gets no format. Null texts are empty.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     harvest = partial(_harvest, limit=max_examples)
     texts = docs.select(whole_text().alias("text"))
     found = materialize(texts.mapInArrow(harvest, "kind string, token string").distinct())

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from stayscore.llm.components import LINKS, connected_components, link_table, spanning_links
 from stayscore.llm.corpus import id_and_text, text_hash
-from stayscore.llm.runtime import map_slices, ship_library
+from stayscore.llm.runtime import map_slices, prepare_workers
 from stayscore.session import materialize, shuffle_partitions
 
 SEED = 42
@@ -36,7 +36,7 @@ def simhash_groups(
     Texts without words, null ones too, have the fingerprint zero and link like any other. Every row is
     returned, repeated ones again. Null ids are passed on and name no component. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     hashed = map_slices(F.col("text").cast("binary"), partial(_fingerprints, shingle_words=shingle_words), "long")
     rows = materialize(id_and_text(docs).select("doc_id", text_hash().alias("text_hash"), hashed.alias("fingerprint")))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import holds
-from stayscore.llm.runtime import ship_library
+from stayscore.llm.runtime import prepare_workers
 from stayscore.llm.vector_shards import unit_vectors
 from stayscore.operators.frames import salted_lookup
 from stayscore.session import materialize, shuffle_partitions
@@ -26,7 +26,7 @@ def link_counts(members: DataFrame, min_cosine: float, block_size: int) -> DataF
     other, by the triangle inequality, and are counted without a comparison; so a tight group costs no more than
     its size. The other points are compared with the whole component in tiles of two blocks, one to a task.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     marked, in_core = materialize(_with_core(materialize(members), min_cosine)), F.col("in_core")
     components = marked.groupBy("root").agg(
         F.count_if(in_core).alias("core_points"),
