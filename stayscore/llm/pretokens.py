@@ -46,6 +46,11 @@ class PreTokens(NamedTuple):
     distinct: pa.Array
     by_text: pa.ListArray
 
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> PreTokens:
+        coded = lists.values.dictionary_encode()
+        return cls(coded.dictionary, pa.ListArray.from_arrays(lists.offsets, coded.indices))
+
 
 class PieceTokenizer:
     """A tokenizer taken apart into its two steps. Together they give the library's ids without special tokens added."""
@@ -67,9 +72,10 @@ class PieceTokenizer:
     def split(self, texts: pa.Array) -> PreTokens:
         """The pre-tokens of non-null texts. An added token is one; the empty one may occur and has no pieces."""
         if not self._splits_words:
-            return _coded(pa.array([self._split_by_library(text) for text in texts.to_pylist()], pa.list_(pa.string())))
-        words = _coded(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        parts = _coded(self._split_words(words.distinct))
+            by_library = [self._split_by_library(text) for text in texts.to_pylist()]
+            return PreTokens.of(pa.array(by_library, pa.list_(pa.string())))
+        words = PreTokens.of(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        parts = PreTokens.of(self._split_words(words.distinct))
         by_word = parts.by_text.take(words.by_text.values)
         by_text = pa.ListArray.from_arrays(by_word.offsets.take(words.by_text.offsets), by_word.values)
         return PreTokens(parts.distinct, by_text)
@@ -134,11 +140,6 @@ def _packed_ids(added: Mapping[str, int], tokenize: Callable[[str], list], pre_t
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _coded(lists: pa.ListArray) -> PreTokens:
-    coded = lists.values.dictionary_encode()
-    return PreTokens(coded.dictionary, pa.ListArray.from_arrays(lists.offsets, coded.indices))
-
-
 def _as_byte_symbols(words: pa.Array) -> pa.Array:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0]
     symbols, _ = codecs.charmap_decode(joined.as_buffer(), "strict", _BYTE_SYMBOLS)

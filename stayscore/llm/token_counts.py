@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from stayscore.llm.corpus import id_and_text
 from stayscore.llm.pretokens import WORD_SLICE_BYTES, PieceTokenizer
 from stayscore.llm.runtime import map_slices, share, slices
+from stayscore.llm.sentence_pieces import SentencePieceTokenizer
 from stayscore.session import materialize
 
 _MAX_BROADCAST_TOKEN_BYTES = 64
 
+AnyTokenizer = PieceTokenizer | SentencePieceTokenizer
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast: int = 2**18) -> DataFrame:
-    """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens`` under a ``tokenizers`` file, no special tokens added.
+    """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, no special tokens added.
+
+    A path that ends in ``.model`` names a SentencePiece model, and any other a ``tokenizers`` file.
 
     The corpus's distinct pre-tokens get their number of pieces, and are joined to each document's pre-token
     frequencies. The most frequent ones, at most ``max_broadcast`` of up to 64 bytes, would be hot keys and
@@ -32,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast: int = 2**1
     repeated or unique. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
-    tokenizer = share(spark, PieceTokenizer(tokenizer_path))
+    kind = SentencePieceTokenizer if tokenizer_path.endswith(".model") else PieceTokenizer
+    tokenizer = share(spark, kind(tokenizer_path))
     vocabulary = materialize(_vocabulary(texts, tokenizer))
     frequent = share(spark, _most_frequent(vocabulary, max_broadcast))
     # The row numbers mean something only within this checkpoint, in which one task writes all rows of a number.
@@ -48,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast: int = 2**1
     return totals.select("doc.*", (F.col("n") + F.zeroifnull("rare")).alias("n_tokens"))
 
 
-def _vocabulary(texts: DataFrame, tokenizer: Broadcast[PieceTokenizer]) -> DataFrame:
+def _vocabulary(texts: DataFrame, tokenizer: Broadcast[AnyTokenizer]) -> DataFrame:
     """Every distinct ``pre_token`` with its ``n_pieces`` and a ``tier`` that grows with the log of its frequency."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +83,7 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _frequencies(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[PieceTokenizer], frequent: Broadcast[pa.Table]
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[AnyTokenizer], frequent: Broadcast[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
     """For each document, a row with the tokens of all its frequent pre-tokens, and the frequency of each rare one."""
     names = ["row", "pre_token", "n", "doc"]
