@@ -37,14 +37,19 @@ class Automaton:
         are passed over.
         """
         settled = {_prefix_tree([example for example in sorted(examples) if set(example) <= _CLASS_OF.keys()]): 0}
+        inherited: dict[_State, dict[_State, _State]] = {}
         while fringe := [(s, edge) for s in settled for edge, child in s.children.items() if child not in settled]:
             parent, edge = max(fringe, key=lambda found: found[0].children[found[1]].visits)
             state = parent.children[edge]
-            if partners := [other for other in settled if _compatible(other, state, significance)]:
+            known = inherited.pop(state, {})
+            conflicts = {other: known.get(other) or _conflict(other, state, significance) for other in settled}
+            if partners := [other for other, conflict in conflicts.items() if conflict is None]:
                 parent.children[edge] = max(partners, key=lambda other: _evidence(other, state))
                 _fold(parent.children[edge], state)
+                inherited.clear()
             else:
                 settled[state] = len(settled)
+                inherited |= _handed_down(state, conflicts)
         symbols = (*_CLASS_OF, _END)
         return cls([{symbol: (s.log_chance(symbol), settled[s.after(symbol)]) for symbol in symbols} for s in settled])
 
@@ -80,21 +85,23 @@ class _State:
 
 def _prefix_tree(examples: list[str]) -> _State:
     root = _State(len(examples))
-    growing = [(root, examples)]
+    growing = [(root, examples, 0)]
     while growing:
-        state, rests = growing.pop()
-        characters = Counter(rest[0] for rest in rests if rest)
-        classes, branches = Counter(_CLASS_OF[rest[0]] for rest in rests if rest), defaultdict(list)
-        for rest in filter(None, rests):
-            n, members = characters[rest[0]], _CLASS_OF[rest[0]]
+        state, arrived, depth = growing.pop()
+        longer = [example for example in arrived if len(example) > depth]
+        characters = Counter(example[depth] for example in longer)
+        classes, branches = Counter(_CLASS_OF[example[depth]] for example in longer), defaultdict(list)
+        for example in longer:
+            character = example[depth]
+            n, members = characters[character], _CLASS_OF[character]
             by_chance = classes[members] / len(members)
-            stands_out = n >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE * len(rests), _MIN_LITERAL_LIFT * by_chance)
-            state.counts[rest[0] if stands_out else members] += 1
-            branches[rest[0] if stands_out else _SHARED].append(rest[1:])
-        state.counts[_END] = rests.count("")
-        for edge, tails in branches.items():
-            state.children[edge] = _State(len(tails))
-            growing.append((state.children[edge], tails))
+            stands_out = n >= max(_MIN_LITERAL_COUNT, _MIN_LITERAL_SHARE * state.visits, _MIN_LITERAL_LIFT * by_chance)
+            state.counts[character if stands_out else members] += 1
+            branches[character if stands_out else _SHARED].append(example)
+        state.counts[_END] = len(arrived) - len(longer)
+        for edge, followers in branches.items():
+            state.children[edge] = _State(len(followers))
+            growing.append((state.children[edge], followers, depth + 1))
     return root
 
 
@@ -108,14 +115,23 @@ def _side_by_side(state: _State, subtree: _State, min_visits: float = 0) -> Iter
             pairs += [(ours.children[edge], child) for edge, child in theirs.children.items() if edge in ours.children]
 
 
-def _compatible(state: _State, subtree: _State, significance: float) -> bool:
+def _conflict(state: _State, subtree: _State, significance: float) -> _State | None:
+    """A state of the subtree that the test tells from its counterpart, or None if the two are compatible."""
     spread = math.log(2 / significance) / 2
     for ours, theirs in _side_by_side(state, subtree, min_visits=spread):
         bound = math.sqrt(spread / ours.visits) + math.sqrt(spread / theirs.visits)
         outcomes = ours.counts.keys() | theirs.counts.keys()
         if any(abs(ours.counts[o] / ours.visits - theirs.counts[o] / theirs.visits) > bound for o in outcomes):
-            return False
-    return True
+            return theirs
+    return None
+
+
+def _handed_down(state: _State, conflicts: Mapping[_State, _State]) -> dict[_State, dict[_State, _State]]:
+    """An only child has the conflicts that lie below its parent, so a long key is not walked anew at every state."""
+    if len(state.children) != 1:
+        return {}
+    ((edge, child),) = state.children.items()
+    return {child: {other.children[edge]: conflict for other, conflict in conflicts.items() if conflict is not state}}
 
 
 def _evidence(state: _State, subtree: _State) -> float:

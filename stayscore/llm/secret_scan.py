@@ -40,7 +40,7 @@ _INSIDE_TOKENS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _TOKEN_CHARS = _ALPHANUMERIC + "+/_-"
-_MIN_TOKEN_CHARS, _MAX_EXAMPLE_CHARS = 16, 128
+_MIN_TOKEN_CHARS = 16
 _TOKEN_MASK = bytes(ord("x" if chr(byte) in _TOKEN_CHARS else " ") for byte in range(256))
 _MASKED_TOKEN = re.compile(b"x" * _MIN_TOKEN_CHARS + b"+")
 # Numbers and words: a token of these characters is at least as likely as one drawn evenly from so many.
@@ -72,18 +72,19 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential, with the lengths of its examples, and one for ordinary tokens."""
+    """An automaton for each kind of credential, and one for ordinary tokens."""
 
-    credentials: Mapping[str, tuple[Automaton, range]]
+    credentials: Mapping[str, Automaton]
     ordinary: Automaton
     min_log_ratio: float
 
     def is_secret(self, token: str) -> bool:
-        """Whether some format makes the token more likely, by ``min_log_ratio``, than text or chance does."""
-        scores = [known.log_likelihood(token) for known, lengths in self.credentials.values() if len(token) in lengths]
-        if not scores:
-            return False
-        to_beat = max(scores) - self.min_log_ratio
+        """Whether some format makes the token more likely, by ``min_log_ratio``, than text or chance does.
+
+        Every format scores the token. Its length is a term of the likelihood: the chance of ending just there.
+        """
+        best = max((known.log_likelihood(token) for known in self.credentials.values()), default=-math.inf)
+        to_beat = best - self.min_log_ratio
         return to_beat > -len(token) * math.log(_alphabet_size(token)) and to_beat > self.ordinary.log_likelihood(token)
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
@@ -112,7 +113,7 @@ def learn_formats(
     """Infer formats from what the patterns label in all texts, and from further ``examples`` by kind.
 
     These default to the published formats. Of each kind found in the texts, and of their ordinary tokens,
-    a sample of at most ``max_examples`` distinct ones of 16 to 128 characters is used; it does not depend on
+    a sample of at most ``max_examples`` distinct ones of 16 characters or more is used; it does not depend on
     partitions. A kind with fewer than ``min_examples`` gets no format. Null texts are empty.
     """
     prepare_workers(docs.sparkSession)
@@ -127,9 +128,7 @@ def learn_formats(
     for kind, tokens in (published_examples() if examples is None else examples).items():
         labelled[kind].update(tokens)
     credentials = {
-        kind: (Automaton.inferred(tokens), range(min(map(len, tokens)), max(map(len, tokens)) + 1))
-        for kind, tokens in labelled.items()
-        if len(tokens) >= max(1, min_examples)
+        kind: Automaton.inferred(tokens) for kind, tokens in labelled.items() if len(tokens) >= max(1, min_examples)
     }
     # Bare credentials are among the unlabelled tokens, and must not teach that their own format is ordinary.
     by_chance_alone = SecretFormats(credentials, Automaton.inferred([]), min_log_ratio)
@@ -196,7 +195,7 @@ def _harvest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
         for text, matched, tokens in _scan(texts):
             for kind, start, end in matched + tokens:
-                if _MIN_TOKEN_CHARS <= end - start <= _MAX_EXAMPLE_CHARS:
+                if end - start >= _MIN_TOKEN_CHARS:
                     lowest[_ORDINARY if kind == FORMAT_KIND else kind].add(text[start:end])
         for kind, tokens in lowest.items():
             lowest[kind] = set(heapq.nsmallest(limit, tokens, key=_hash_order))

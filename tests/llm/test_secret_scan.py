@@ -72,6 +72,29 @@ def test_a_format_learned_from_assignments_is_found_bare(spark):
     assert inferred == set(secrets)
 
 
+@pytest.mark.parametrize("length", [160, 1_000])
+def test_a_long_key_learned_from_assignments_is_found_and_masked_bare(spark, length):
+    # These keys are made up for the test.
+    keys = ["acme_live_" + random_text(n, ALPHANUMERIC, length - 10) for n in range(80)]
+    harmless = [random_text(n, ALPHANUMERIC, length) for n in range(200, 210)] + ["ha" * length]
+    bare = [f"see {token}." for token in keys[59:] + harmless]
+    docs = documents(spark, enumerate(bare + [f"api_key = {key}" for key in keys[:60]]))
+    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs)).collect()
+    inferred = {row.text[span.start : span.end] for row in found for span in row.secrets if span.kind == "format"}
+    assert inferred == set(keys[59:])
+    masked = ["see [SECRET]."] * 21 + bare[21:] + ["api_key = [SECRET]"] * 60
+    assert as_bag(stages.redact_secrets(spark, docs, ""), "doc_id", "text") == Counter(enumerate(masked))
+
+
+def test_a_key_shorter_or_longer_than_every_example_is_still_scored(spark):
+    # These keys are made up for the test.
+    examples = {"house": ["acme_live_" + random_text(n, ALPHANUMERIC, 30 + n % 10) for n in range(200)]}
+    formats = secret_scan.learn_formats(documents(spark, [(1, "nothing here")]), examples)
+    for length in (28, 41):
+        assert formats.is_secret("acme_live_" + random_text(1_000, ALPHANUMERIC, length))
+        assert not formats.is_secret(random_text(1_000, ALPHANUMERIC, 10 + length))
+
+
 def test_redaction_masks_overlapping_secrets_once_and_keeps_all_rows(spark):
     leaking = f'é token = "{"0af" * 10}", then AKIA{"Q7" * 8}.'
     rows = [(1, leaking, 0), (1, leaking, 0), (2, None, None), (None, "", 0), (3, "clean", 99)]
