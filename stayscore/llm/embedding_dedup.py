@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayscore.functions.numeric import holds
 from stayscore.llm import vector_graph
 from stayscore.llm.components import LINKS, connected_components, spanning_links
-from stayscore.llm.corpus import bounded_sample
 from stayscore.llm.runtime import prepare_workers, share
 from stayscore.llm.vector_links import link_counts
 from stayscore.llm.vector_shards import overlapping_shards, unit_vectors
@@ -26,7 +22,8 @@ AUDIT_EVERY = 50
 # Searches run in single precision, and look this far beyond the threshold.
 _ROUNDING_MARGIN = 1e-4
 _ATTEMPTS = 3
-_AUDIT_BLOCK_ROWS = 2048
+# The audit shuffles vectors in blocks of about the first size, and multiplies them in steps of the second.
+_AUDIT_BLOCK_ROWS, _AUDIT_STEP_ROWS = 8192, 512
 _LISTS = "home string, owner long, neighbours array<long>"
 
 
@@ -43,10 +40,14 @@ class GraphSettings(NamedTuple):
 
 
 class VectorGroups(NamedTuple):
-    """One row per vector, and the share of the audited vectors' true links that was found."""
+    """One row per vector, the share of the audited vectors' true links that was found, and the number of those links.
+
+    Equal vectors count as one in the audit. If ``audited_links`` is 0, the ``recall`` of 1 has measured nothing.
+    """
 
     rows: DataFrame
     recall: float
+    audited_links: int
 
 
 def vector_groups(
@@ -54,7 +55,6 @@ def vector_groups(
     min_cosine: float,
     settings: GraphSettings = GraphSettings(),
     min_recall: float = 0.95,
-    max_audited: int = 4096,
 ) -> VectorGroups:
     """Link vectors of one ``label`` at ``min_cosine``; rows are ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -63,7 +63,7 @@ def vector_groups(
     3. In each of its shards a point searches the united graph from the medoid, widening with the answer.
        What it finds is verified in double precision, and the links are joined into components.
     4. Direct links are counted exactly inside each component, and never listed; see ``link_counts``.
-    5. Vectors whose id is divisible by 50, at most ``max_audited``, are compared with all rows. If they got
+    5. All vectors whose id is divisible by 50 are compared with all rows of their label. If they got
        less than ``min_recall`` of their links, the work is redone with a wider index, twice at most, or fails.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has a null label links with
@@ -80,13 +80,15 @@ def vector_groups(
             {"point": F.monotonically_increasing_id(), "mix": F.xxhash64("vector")}
         )
     )
+    truth = materialize(_true_links(points, min_cosine))
     for _ in range(_ATTEMPTS):
         found = materialize(_graph_links(points, min_cosine, settings))
         counts = materialize(link_counts(_in_components(found, points), min_cosine, settings.shard_size))
-        if (recall := _audit(points, counts, min_cosine, max_audited)) >= min_recall:
-            return VectorGroups(_per_row(described, points, counts), recall)
+        recall, audited_links = _audit(truth, counts)
+        if recall >= min_recall:
+            return VectorGroups(_per_row(described, points, counts), recall, audited_links)
         settings = settings.widened()
-    raise RuntimeError(f"the index found {recall:.3f} of the audited links, less than {min_recall}")
+    raise RuntimeError(f"the index found {recall:.3f} of the audited links ({audited_links}), less than {min_recall}")
 
 
 def _described(vectors: DataFrame) -> DataFrame:
@@ -166,30 +168,42 @@ def _per_row(described: DataFrame, points: DataFrame, counts: DataFrame) -> Data
     return every.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept.alias("kept"))
 
 
-def _audit(points: DataFrame, counts: DataFrame, min_cosine: float, max_audited: int) -> float:
-    """The mean share of an audited point's links that was found; 1 if none of them has any."""
-    sample = bounded_sample(points.where("audited").select("point", "mix", "space", "vector"), "mix", max_audited)
-    queries = share(points.sparkSession, {space: (ids, units) for space, ids, units in _by_space(sample.toArrow())})
-    brute_force = partial(_true_links, queries=queries, min_cosine=min_cosine)
-    partial_counts = points.select("point", "space", "vector").mapInArrow(brute_force, "point long, n long")
-    truth = partial_counts.groupBy("point").agg(F.sum("n").alias("n"))
+def _audit(truth: DataFrame, counts: DataFrame) -> tuple[float, int]:
+    """The mean share of an audited point's links that was found, 1 if none of them has any; and their true links."""
     shares = truth.join(counts.select("point", "n_near"), "point", "left")
-    recall = shares.agg(F.avg(F.zeroifnull("n_near") / F.col("n"))).first()[0]
-    return 1.0 if recall is None else recall
-
+    recall, n_links = shares.agg(F.avg(F.zeroifnull("n_near") / F.col("n")), F.sum("n")).first()
+    return (recall, n_links) if n_links else (1.0, 0)
 
-def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    for space in points["space"].unique():
-        same = points.filter(pc.equal(points["space"], space))
-        yield space.as_py(), same["point"].to_numpy(), unit_vectors(same["vector"])
 
+def _true_links(points: DataFrame, min_cosine: float) -> DataFrame:
+    """Each audited ``point`` that has links, with their number ``n``, by comparing it with its whole space.
 
-def _true_links(batches: Iterator[pa.RecordBatch], queries: Broadcast, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    audited_spaces = pa.array(list(queries.value), pa.string())
-    for batch in batches:
-        batch = batch.filter(pc.is_in(batch["space"], audited_spaces))
-        for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-            for space, ids, units in _by_space(batch.slice(start, _AUDIT_BLOCK_ROWS)):
-                query_ids, query_units = queries.value[space]
-                n = ((query_units @ units.T >= min_cosine) & (query_ids[:, None] != ids)).sum(axis=1)
-                yield pa.record_batch({"point": query_ids[n > 0], "n": n[n > 0]})
+    Every block of audited points meets every block of all points in a tile, so no task holds a large space.
+    """
+    sizes = points.groupBy("space").agg(
+        F.ceil(F.count_if("audited") / _AUDIT_BLOCK_ROWS).alias("query_blocks"),
+        F.ceil(F.count("*") / _AUDIT_BLOCK_ROWS).alias("row_blocks"),
+    )
+    sized = points.join(materialize(sizes.where("query_blocks > 0")), "space")
+    tile, tasks = ["space", "query_block", "row_block"], shuffle_partitions(points.sparkSession)
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        dealt = side.withColumns({f"{own}_block": F.pmod("mix", f"{own}_blocks"), f"{other}_block": partners})
+        columns = [F.col(name).alias(name) for name in (*tile, "point", "vector")]
+        return dealt.select(*columns).repartition(tasks, *tile).groupBy(*tile)
+
+    together = tiled(sized.where("audited"), "query", "row").cogroup(tiled(sized, "row", "query"))
+    counted = together.applyInArrow(lambda queries, rows: _audit_tile(queries, rows, min_cosine), "point long, n long")
+    return counted.groupBy("point").agg(F.sum("n").alias("n"))
+
+
+def _audit_tile(queries: pa.Table, rows: pa.Table, min_cosine: float) -> pa.Table:
+    ids, n = queries["point"].to_numpy(), np.zeros(len(queries), np.int64)
+    if len(queries):
+        units = unit_vectors(queries["vector"])
+        for start in range(0, len(rows), _AUDIT_STEP_ROWS):
+            step = rows.slice(start, _AUDIT_STEP_ROWS)
+            near = units @ unit_vectors(step["vector"]).T >= min_cosine
+            n += (near & (ids[:, None] != step["point"].to_numpy())).sum(axis=1)
+    return pa.table({"point": ids[n > 0], "n": n[n > 0]})

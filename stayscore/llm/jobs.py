@@ -105,9 +105,10 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's near duplicates within its label, and the recall that the audit measured."""
+    """Each vector's near duplicates within its label, the audit's recall, and the true links behind that."""
     groups = embedding_dedup.vector_groups(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
-    return groups.rows.withColumn("audit_recall", F.lit(groups.recall))
+    audit = {"audit_recall": F.lit(groups.recall), "audit_links": F.lit(groups.audited_links).cast("long")}
+    return groups.rows.withColumns(audit)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

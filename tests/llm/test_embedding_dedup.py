@@ -72,6 +72,7 @@ def test_awkward_vectors(spark):
 def test_no_vectors(spark):
     groups = vector_groups(table(spark, []), 0.98)
     assert (groups.rows.collect(), groups.recall) == ([], 1.0)
+    assert groups.audited_links == 0
 
 
 def test_an_index_that_fails_its_audit_is_widened_and_then_refused(spark, monkeypatch):
@@ -87,6 +88,29 @@ def test_an_index_that_fails_its_audit_is_widened_and_then_refused(spark, monkey
     assert beams == [16, 32, 64]
 
 
+def test_the_audit_notices_the_only_link_among_thousands_of_audited_vectors(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(4_400, 24)).astype(np.float32).tolist()
+    audited = table(spark, [(50 * n, vector, 0) for n, vector in enumerate(vectors)])
+    # The vector that a sample by hash would take last.
+    last = audited.orderBy(F.xxhash64(F.xxhash64("embedding")).desc()).first().embedding
+    nothing = small_frame(spark, [], f"{LINKS}, vector array<float>")
+    monkeypatch.setattr(embedding_dedup, "_graph_links", lambda *_: nothing)
+    monkeypatch.setattr(embedding_dedup, "_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="0.000 of the audited links"):
+        vector_groups(audited.union(table(spark, [(1, [x + 0.01 for x in last], 0)])), 0.98)
+
+
+def test_the_audit_counts_every_true_link_once_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_BLOCK_ROWS", 16)
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_STEP_ROWS", 5)
+    vectors = np.random.default_rng(3).normal(size=(240, 3)).astype(np.float32)
+    ids, labels = 25 * np.arange(240), (np.arange(240) % 3 == 0).astype(int)
+    groups = vector_groups(table(spark, zip(ids.tolist(), vectors.tolist(), labels.tolist())), 0.98)
+    units = unit(vectors.astype(float))
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(240, dtype=bool)
+    assert groups.audited_links == linked[ids % 50 == 0].sum() > 0
+
+
 def test_vectors_of_one_direction_are_still_dealt_into_bounded_shards(spark):
     vector = "array_prepend(array_repeat(0D, 7), id * 1D) AS vector"
     points = spark.range(1, 101).selectExpr("'all' AS space", "id AS point", "xxhash64(id) AS mix", vector)
