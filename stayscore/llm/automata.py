@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 
 _CLASSES = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:], "+/_-.=")
@@ -24,9 +24,10 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state and symbol, its log probability and the next state."""
+    """For each state and symbol, its log probability and the next state; and each state's characters that stand out."""
 
     moves: Sequence[Mapping[str, tuple[float, int]]]
+    literals: Sequence[Set[str]]
 
     @classmethod
     def inferred(cls, examples: Iterable[str], significance: float = 0.01) -> Automaton:
@@ -51,7 +52,28 @@ class Automaton:
                 settled[state] = len(settled)
                 inherited |= _handed_down(state, conflicts)
         symbols = (*_CLASS_OF, _END)
-        return cls([{symbol: (s.log_chance(symbol), settled[s.after(symbol)]) for symbol in symbols} for s in settled])
+        moves = [{symbol: (s.log_chance(symbol), settled[s.after(symbol)]) for symbol in symbols} for s in settled]
+        return cls(moves, [s.counts.keys() & _CLASS_OF.keys() for s in settled])
+
+    def transitions(self, text: str) -> Iterator[tuple[int, str]]:
+        """Each state on the way of a string of known characters, with the symbol that is read there."""
+        state = 0
+        for symbol in (*text, _END):
+            yield state, symbol
+            state = self.moves[state][symbol][1]
+
+    def recounted(self, counts: Iterable[tuple[int, str, int]]) -> Automaton:
+        """The same states and edges, with the probabilities that rows of (state, symbol, count) give."""
+        states = [_State(0) for _ in self.moves]
+        for number, symbol, n in counts:
+            outcome = symbol if symbol == _END or symbol in self.literals[number] else _CLASS_OF[symbol]
+            states[number].visits += n
+            states[number].counts[outcome] += n
+        moves = [
+            {symbol: (state.log_chance(symbol), target) for symbol, (_, target) in edges.items()}
+            for state, edges in zip(states, self.moves)
+        ]
+        return Automaton(moves, self.literals)
 
     def log_likelihood(self, text: str) -> float:
         """The log probability of exactly this string."""

@@ -12,7 +12,7 @@ import math
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -114,7 +115,8 @@ def learn_formats(
 
     These default to the published formats. Of each kind found in the texts, and of their ordinary tokens,
     a sample of at most ``max_examples`` distinct ones of 16 characters or more is used; it does not depend on
-    partitions. A kind with fewer than ``min_examples`` gets no format. Null texts are empty.
+    partitions. The ordinary sample only gives its automaton's states: the transitions are counted over every
+    occurrence of an ordinary token. A kind with fewer than ``min_examples`` gets no format. Null texts are empty.
     """
     prepare_workers(docs.sparkSession)
     harvest = partial(_harvest, limit=max_examples)
@@ -130,11 +132,11 @@ def learn_formats(
     credentials = {
         kind: Automaton.inferred(tokens) for kind, tokens in labelled.items() if len(tokens) >= max(1, min_examples)
     }
-    # Bare credentials are among the unlabelled tokens, and must not teach that their own format is ordinary.
     by_chance_alone = SecretFormats(credentials, Automaton.inferred([]), min_log_ratio)
-    plain = {token for token in unlabelled if _alphabet_size(token) < len(_TOKEN_CHARS)}
-    ordinary = [token for token in unlabelled if token in plain or not by_chance_alone.is_secret(token)]
-    return SecretFormats(credentials, Automaton.inferred(ordinary), min_log_ratio)
+    ordinary = Automaton.inferred(token for token in unlabelled if _is_ordinary(token, by_chance_alone))
+    count = partial(_count_transitions, models=share(docs.sparkSession, (ordinary, by_chance_alone)))
+    counts = texts.mapInArrow(count, "state long, symbol string, n long").groupBy("state", "symbol").sum("n")
+    return SecretFormats(credentials, ordinary.recounted(counts.collect()), min_log_ratio)
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
@@ -172,6 +174,11 @@ def _alphabet_size(token: str) -> int:
     return next((size for plain, size in _PLAIN_TOKENS if plain.fullmatch(token)), len(_TOKEN_CHARS))
 
 
+def _is_ordinary(token: str, by_chance_alone: SecretFormats) -> bool:
+    """Bare credentials are among the unlabelled tokens, and must not teach that their own format is ordinary."""
+    return _alphabet_size(token) < len(_TOKEN_CHARS) or not by_chance_alone.is_secret(token)
+
+
 def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with its pattern matches, kind after kind, and the long tokens that none of them covers."""
     may_assign = pc.match_substring_regex(texts, _ASSIGN.pattern).to_pylist()
@@ -203,6 +210,21 @@ def _harvest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         yield pa.record_batch({"kind": [kind] * len(tokens), "token": sorted(tokens)})
 
 
+def _count_transitions(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[pa.RecordBatch]:
+    """How often the partition's ordinary tokens read each symbol in each state of their automaton."""
+    ordinary, by_chance_alone = models.value
+    counts: Counter[tuple[int, str]] = Counter()
+    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+        unlabelled = Counter(text[start:end] for text, _, tokens in _scan(texts) for _, start, end in tokens)
+        for token, n in unlabelled.items():
+            if _is_ordinary(token, by_chance_alone):
+                for transition in ordinary.transitions(token):
+                    counts[transition] += n
+    if counts:
+        states, symbols = zip(*counts)
+        yield pa.record_batch({"state": list(states), "symbol": list(symbols), "n": list(counts.values())})
+
+
 def _hash_order(token: str) -> int:
     """Sorts as Spark's signed ``xxhash64`` does."""
     return xxh64_intdigest(token.encode(), 42) ^ 2**63

@@ -95,6 +95,21 @@ def test_a_key_shorter_or_longer_than_every_example_is_still_scored(spark):
         assert not formats.is_secret(random_text(1_000, ALPHANUMERIC, 10 + length))
 
 
+def test_common_harmless_tokens_outside_the_sample_still_veto_a_format(spark):
+    # These passwords and words are made up for the test.
+    examples = {"house": [random_text(n, "abcdef", 18) for n in range(100)]}
+    numbers = [random_text(n, string.digits, 18) for n in range(300)]
+    words = sorted((random_text(n, "abcdef", 18) for n in range(200, 250)), key=secret_scan._hash_order)[-3:]
+    without_words = secret_scan.learn_formats(documents(spark, enumerate(numbers)), examples, max_examples=20)
+    assert all(map(without_words.is_secret, words))
+
+    docs = documents(spark, enumerate(numbers + [" ".join(words)] * 1_000))
+    whole, dealt = (secret_scan.learn_formats(docs.repartition(n), examples, max_examples=20) for n in (1, 5))
+    assert not any(map(whole.is_secret, words))
+    assert whole == dealt
+    assert math.exp(whole.ordinary.moves[0]["a"][0]) == pytest.approx(3_000 / 3_300 / 6, rel=1e-3)
+
+
 def test_redaction_masks_overlapping_secrets_once_and_keeps_all_rows(spark):
     leaking = f'é token = "{"0af" * 10}", then AKIA{"Q7" * 8}.'
     rows = [(1, leaking, 0), (1, leaking, 0), (2, None, None), (None, "", 0), (3, "clean", 99)]
