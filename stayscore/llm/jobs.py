@@ -65,7 +65,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that patterns find, and the spans of all."""
     docs = id_and_text(read_documents(spark, data_dir))
-    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs))
+    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs), with_names=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

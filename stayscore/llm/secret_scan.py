@@ -64,7 +64,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "en
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, the end exclusive. Of an assignment it covers the value."""
+    """A secret's place in code points, the end exclusive. Of an assignment it covers at least the value."""
 
     kind: str
     start: int
@@ -88,9 +88,9 @@ class SecretFormats:
         to_beat = best - self.min_log_ratio
         return to_beat > -len(token) * math.log(_alphabet_size(token)) and to_beat > self.ordinary.log_likelihood(token)
 
-    def spans(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+    def spans(self, texts: pa.Array, with_names: bool = False) -> Iterator[tuple[str, list[Span]]]:
         """Each text with its secrets, by start and then by kind."""
-        for text, matched, tokens in _scan(texts):
+        for text, matched, tokens in _scan(texts, with_names):
             inferred = [token for token in tokens if self.is_secret(text[token.start : token.end])]
             yield text, sorted(matched + inferred, key=lambda span: span.start)
 
@@ -139,9 +139,10 @@ def learn_formats(
     return SecretFormats(credentials, ordinary.recounted(counts.collect()), min_log_ratio)
 
 
-def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: SecretFormats, with_names: bool = False) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each whole text, by start and then by kind.
 
+    An assignment's span is its value or, ``with_names``, the pattern's whole match from the name on.
     Spans of different patterns may overlap. Those of the kind ``format`` are long tokens that no pattern covers.
     A null or empty text has none. There is no shuffle: all rows stay, repeated ones too, with their other
     columns, except one that is itself named ``secrets``.
@@ -149,7 +150,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     shared = share(docs.sparkSession, formats)
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in shared.value.spans(texts)], _ARROW_SPANS)
+        return pa.array([spans for _, spans in shared.value.spans(texts, with_names)], _ARROW_SPANS)
 
     return docs.withColumn("secrets", map_slices(whole_text(), find, _SPANS))
 
@@ -179,12 +180,13 @@ def _is_ordinary(token: str, by_chance_alone: SecretFormats) -> bool:
     return _alphabet_size(token) < len(_TOKEN_CHARS) or not by_chance_alone.is_secret(token)
 
 
-def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
+def _scan(texts: pa.Array, with_names: bool = False) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with its pattern matches, kind after kind, and the long tokens that none of them covers."""
     may_assign = pc.match_substring_regex(texts, _ASSIGN.pattern).to_pylist()
     for text, assigns in zip(texts.to_pylist(), may_assign):
-        values = [match.span(2) for match in _ASSIGN.finditer(text)] if assigns else []
-        matched = [Span("assign", start, end) for start, end in values if end - start >= _MIN_ASSIGNED_CHARS]
+        found = _ASSIGN.finditer(text) if assigns else []
+        assigned = [match for match in found if len(match[2]) >= _MIN_ASSIGNED_CHARS]
+        matched = [Span("assign", *match.span(0 if with_names else 2)) for match in assigned]
         # One byte stands for each code point, so places in the mask are places in the text.
         mask = text.encode("ascii", "replace").translate(_TOKEN_MASK)
         tokens = [match.span() for match in _MASKED_TOKEN.finditer(mask)]

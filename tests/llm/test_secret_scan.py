@@ -56,6 +56,18 @@ def test_awkward_texts_without_secrets_are_left_alone(spark, corpus):
     assert found == Counter((doc_id, 0, 0, sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in listed)
 
 
+def test_findings_give_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        f'😀 Token = "{"0af" * 8}"': "assign:2:35,hex:11:35",
+        f"secret=short my_api_key:AKIA{'Q7' * 8}": "assign:16:44,access:24:44",
+        "password=12345": "",
+    }
+    small_frame(spark, enumerate(expected), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = as_bag(jobs.secret_findings(spark, tmp_path), "doc_id", "spans", "base_sha256")
+    assert found == Counter((n, spans, sha256(spans.encode()).hexdigest()) for n, spans in enumerate(expected.values()))
+
+
 def test_a_format_learned_from_assignments_is_found_bare(spark):
     def house_key(seed):
         return "acme_" + random_text(seed, ALPHANUMERIC, 22)
