@@ -83,3 +83,11 @@ def test_a_search_takes_one_pass_for_each_level_of_its_longest_fit(spark, large_
     assert len(passes) == N_LEVELS and len(fits) == 20
     assert {sum(fit[name] for name in ("n_train", "tp", "fp", "fn", "tn")) for fit in fits} == {N_ROWS}
     assert all(fit["max_depth"] == 3 and fit["test_f1"] > 0.8 for fit in fits if fit["is_best"])
+
+
+def test_the_winner_is_refitted_within_the_passes_of_the_search(spark, large_dir, tmp_path, passes):
+    summary = training.train_model(spark, large_dir, tmp_path, SHORT_GRID).first()
+    assert len(passes) == N_LEVELS and summary.max_depth == 3
+    rows = with_split(valid_features(spark, large_dir)).where("split = 'train'")
+    alone = fitting.fit_trees(rows, replace(SHORT_GRID[-1], n_estimators=summary.n_estimators), Settings())
+    assert load_model(spark, tmp_path / "models" / summary.model_version).trees == alone.trees
