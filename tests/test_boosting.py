@@ -91,3 +91,10 @@ def test_the_winner_is_refitted_within_the_passes_of_the_search(spark, large_dir
     rows = with_split(valid_features(spark, large_dir)).where("split = 'train'")
     alone = fitting.fit_trees(rows, replace(SHORT_GRID[-1], n_estimators=summary.n_estimators), Settings())
     assert load_model(spark, tmp_path / "models" / summary.model_version).trees == alone.trees
+
+
+def test_a_large_release_is_tuned_and_refitted_in_one_series_of_passes(spark, customers, tmp_path, passes):
+    rows = rows_of(release.release_from_deliveries(spark, deliver(tmp_path, customers), grid=SHORT_GRID))
+    held_out = [row for row in rows if row["split"] == "validation"]
+    assert len(passes) == N_LEVELS and len(rows) == N_ROWS
+    assert rows[0]["test_f1"] == f1(column(held_out, "churn"), column(held_out, "probability")) > 0.8
