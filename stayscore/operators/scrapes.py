@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.metric_text import is_sample_line, sample_parts
@@ -10,6 +12,7 @@ from stayscore.operators.frames import with_parsed
 from stayscore.operators.series import SERIES
 
 _STORED = -1
+SAMPLES_PER_TASK = 400_000
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -20,12 +23,21 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return with_parsed(with_parsed(pages, "lines", lines), "fault", fault)
 
 
-def merge_samples(stored: DataFrame, pages: DataFrame) -> DataFrame:
+def most_samples(body: Column) -> Column:
+    """The most samples that a page can give: one a line, and ``up``."""
+    return F.zeroifnull(F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n"))) + 1) + 1
+
+
+def merge_samples(stored: DataFrame, pages: DataFrame, n_samples: int) -> DataFrame:
     """One sample per series and time, with its ``source``, from stored samples and ``read_pages`` rows.
 
     Each page reports ``up``, and a faulty page nothing else. A stored sample wins over the page's
     ``up``, which wins over the page's lines, of which the first wins.
+
+    Samples are stored in a few bytes each and hardly ever repeat, so grouping them where they are read would hold
+    millions in one task's memory for no gain. They are dealt out first, to as many tasks as ``n_samples`` need.
     """
+    tasks = max(math.ceil(n_samples / SAMPLES_PER_TASK), stored.sparkSession.sparkContext.defaultParallelism)
     usable = F.col("fault").isNull()
     lines = F.when(usable, F.array_prepend("lines", "up 1")).otherwise(F.array(F.lit("up 0")))
     scraped = pages.select("instance_id", "ts", F.posexplode(lines).alias("precedence", "line")).select(
@@ -33,6 +45,7 @@ def merge_samples(stored: DataFrame, pages: DataFrame) -> DataFrame:
     )
     return (
         scraped.unionByName(stored.withColumn("precedence", F.lit(_STORED)))
+        .repartition(tasks, *SERIES, "ts")
         .groupBy(*SERIES, "ts")
         .agg(
             F.min_by("value", "precedence").alias("value"),

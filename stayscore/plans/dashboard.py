@@ -18,7 +18,7 @@ from stayscore.operators import series
 from stayscore.operators.frames import salted_lookup, with_share
 from stayscore.operators.instruments import COUNTED_CODES, LATENCY_QUANTILES, OUTCOME_METRICS
 from stayscore.operators.ordered import Ordering
-from stayscore.operators.scrapes import merge_samples, read_pages
+from stayscore.operators.scrapes import merge_samples, most_samples, read_pages
 from stayscore.operators.series import SERIES
 from stayscore.session import concurrently, materialize
 from stayscore.sources.tables import read_table
@@ -49,12 +49,14 @@ def ingest_scrapes(
     store, key = out.timed_table("metric_samples", "ts"), [*SERIES, "ts"]
     given, fetched = _samples(spark, data_dir), read_table(spark, data_dir, "scrape_pages", spread=True)
     had_samples = store.exists()
-    times = given.select("ts").union(fetched.select("ts"))
-    newest = (times.union(store.last_slot().select("ts")) if had_samples else times).agg(F.max("ts")).first()[0]
+    times = given.select("ts", F.lit(1).alias("n")).union(fetched.select("ts", most_samples(F.col("body"))))
+    if had_samples:
+        times = times.union(store.last_slot().select("ts", F.lit(0)))
+    newest, n_samples = times.agg(F.max("ts"), F.zeroifnull(F.sum("n"))).first()
     expired = F.col("ts") < moment(newest and newest - RETENTION)
 
     pages = read_pages(fetched)
-    merged = merge_samples(given.where(~expired), pages.where(~expired))
+    merged = merge_samples(given.where(~expired), pages.where(~expired), n_samples)
     stamped = merged.withColumn("service", F.lit(service))
     bad = pages.where(F.col("fault").isNotNull()).drop("lines").distinct()
     concurrently(

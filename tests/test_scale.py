@@ -8,11 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayscore.catalog import all_jobs
+from stayscore.operators import scrapes
 from stayscore.operators.csv_checks import bad_rows
 from stayscore.operators.frames import with_group_totals
 from stayscore.sources.deliveries import from_table
 from stayscore.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, rows_of, session_setting
+from stayscore.sources.timed_table import TimedTable
+from tests.odd_tables import at
+from tests.support import assert_same_rows, physical_plan, rows_of, session_setting, write_table
 
 
 def plan_of(spark, folder, name):
@@ -98,3 +101,15 @@ def test_a_long_file_s_lines_are_shuffled_once_and_in_chunks(spark, small_dir):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = physical_plan(bad_rows(delivered.lines_of(delivered.files.select("file_id", "path"))))
     assert [keys for columns, keys in shuffles(plan) if columns & {"line", "chunk"}] == [{"file_id", "start"}]
+
+
+def test_samples_are_grouped_only_after_they_are_dealt_out_by_their_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scrapes, "SAMPLES_PER_TASK", 100)
+    samples = [{"instance_id": 1, "metric": "up", "label_set": "", "ts": at(n), "value": 1.0} for n in range(1_000)]
+    pages = [{"instance_id": 2, "ts": at(0), "body": "\n".join(f"gauge_{n} 1" for n in range(2_999))}]
+    folder = write_table(write_table(tmp_path, "metric_samples", samples), "scrape_pages", pages)
+    with patch.object(TimedTable, "append", autospec=True, side_effect=TimedTable.append) as append:
+        assert all_jobs()["ingest_scrapes"](spark, folder).count() == 4_000
+    merged = append.call_args.args[1]
+    assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", physical_plan(merged))[0] == "Exchange"
+    assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
