@@ -113,3 +113,10 @@ def test_many_blocks_send_the_driver_one_histogram_a_pass_on_any_cluster(spark,
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         models += [fit.trees for fit in matrix.fit([(SHORT_GRID[-1], fitting.ALL_ROWS)], 42)]
     assert passes == [1] * 2 * N_LEVELS and models[0] == models[1]
+
+
+def test_a_lone_fit_runs_one_task_a_core_and_not_one_a_partition(spark, large_dir, passes, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    rows = rows_of(experiments.model_behavior_checks(spark, large_dir, SHORT, Settings(rows_per_partition=1_400)))
+    assert passes == [2] * N_LEVELS
+    assert column(rows, "n_train") == [N_ROWS] * 3 and all(column(rows, "passed"))
