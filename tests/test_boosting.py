@@ -120,3 +120,12 @@ def test_a_lone_fit_runs_one_task_a_core_and_not_one_a_partition(spark, large_di
     rows = rows_of(experiments.model_behavior_checks(spark, large_dir, SHORT, Settings(rows_per_partition=1_400)))
     assert passes == [2] * N_LEVELS
     assert column(rows, "n_train") == [N_ROWS] * 3 and all(column(rows, "passed"))
+
+
+def test_blocks_are_cut_to_keep_all_cores_busy_without_changing_the_model(spark, large_dir, passes, monkeypatch):
+    matrix = fitting.ModelMatrix.prepare(valid_features(spark, large_dir), Settings(rows_per_partition=N_ROWS // 4))
+    models = []
+    for cores in (4, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models += [fit.trees for fit in matrix.fit([(SHORT_GRID[-1], fitting.ALL_ROWS)], 42)]
+    assert passes == [4] * N_LEVELS + [3] * N_LEVELS and models[0] == models[1]
