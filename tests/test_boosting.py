@@ -129,3 +129,12 @@ def test_blocks_are_cut_to_keep_all_cores_busy_without_changing_the_model(spark,
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         models += [fit.trees for fit in matrix.fit([(SHORT_GRID[-1], fitting.ALL_ROWS)], 42)]
     assert passes == [4] * N_LEVELS + [3] * N_LEVELS and models[0] == models[1]
+
+
+def test_fits_on_nested_subsets_carry_only_their_own_rows_through_the_passes(spark, large_dir):
+    rows, carried = valid_features(spark, large_dir), [0] * 11
+    subsets = [rows.customer_id % 10 < step for step in range(11)]
+    for fit, record in histograms.BinnedRows(rows, N_ROWS, [[0.5]] * len(FEATURES), subsets, 42)._start.collect():
+        if fit is not None:
+            carried[fit] += len(record[-1])
+    assert carried == [step * N_ROWS // 10 for step in range(11)]
