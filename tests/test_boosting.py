@@ -138,3 +138,13 @@ def test_fits_on_nested_subsets_carry_only_their_own_rows_through_the_passes(spa
         if fit is not None:
             carried[fit] += len(record[-1])
     assert carried == [step * N_ROWS // 10 for step in range(11)]
+
+
+def test_a_fit_on_all_rows_sums_up_its_root_without_drawing_or_picking_rows(monkeypatch):
+    bins, churned = np.array([[0, 1, 1, 1], [2, 0, 2, 1]], np.uint8), np.array([True, False, True, True])
+    records = [(None, (0, np.arange(4), bins, churned)), (0, (np.packbits([1] * 4), np.array([1.0, 1.0, 3.0, 1.0])))]
+    with monkeypatch.context() as patch:
+        patch.setattr(np.random, "default_rng", None)
+        patch.setattr(np, "flatnonzero", None)
+        (sums,) = histograms._histograms({0: (1.0, [], 0)}, [[]], [2, 3], 1.0, (42, 0), records)
+    assert histograms._unzipped(sums).reshape(-1, 2).tolist() == [[1, 2], [3, 1], [1, -2], [1, 2], [2, 3]]
