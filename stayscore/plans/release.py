@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,20 @@ def release_from_deliveries(
 ) -> DataFrame:
     """Train on the delivered files, and release the model into stored copies of the registry and the run log."""
     out = Workspace(spark, out_dir)
-    for name, key in (("model_versions", "model_version"), ("run_log", "entry_id")):
+
+    def copy(name: str, key: str) -> None:
         out.folder("reports").table(name).insert_missing(read_table(spark, data_dir, name), [key])
-    return release(from_table(read_table(spark, data_dir, "export_files")), out, grid, settings)
+
+    copies = [partial(copy, "model_versions", "model_version"), partial(copy, "run_log", "entry_id")]
+    return release(from_table(read_table(spark, data_dir, "export_files")), out, grid, settings, while_loading=copies)
 
 
 def release(
-    delivered: Deliveries, out: Workspace, grid: Sequence[Candidate], settings: Settings = DEFAULTS
+    delivered: Deliveries,
+    out: Workspace,
+    grid: Sequence[Candidate],
+    settings: Settings = DEFAULTS,
+    while_loading: Sequence[Callable[[], object]] = (),
 ) -> DataFrame:
     """Load, train, register, evaluate, gate and describe, skipping the stages whose inputs are unchanged.
 
@@ -52,9 +60,10 @@ def release(
     Models go to ``models``. ``reports`` has the tables ``model_versions``, ``run_log``, ``promotions``,
     ``latest`` and ``model_cards``. Returns every training-table row with its split and its probability under
     the new model, beside the figures of the release; no rows if a class is too small to hold out and fold.
+    The actions ``while_loading`` run beside the first stage, and have ended before the next one begins.
     """
     spark, reports = out.spark, out.folder("reports")
-    rows = with_row_ids(_load(delivered, out))
+    rows, *_ = concurrently(spark, lambda: with_row_ids(_load(delivered, out)), *while_loading)
     class_sizes = rows.agg(*[F.count_if(F.col("churn") == label) for label in (0, 1)]).first()
     if any(n - holdout_size(n, settings.holdout_share) < N_FOLDS for n in class_sizes):
         return small_frame(spark, [], _RELEASED_ROWS)
@@ -69,15 +78,16 @@ def release(
         F.col("file_id").cast("string").alias("value"),
     )
     card = registry.model_cards(spark, reports.root).where(F.col("model_version") == model.version)
-    decisions, *_ = concurrently(
+    decisions, split, *_ = concurrently(
         spark,
         lambda: registry.promote_model(spark, reports.root, reports.root, settings),
+        lambda: with_split(rows, settings),
         lambda: make_current(reports.table("run_log"), sources.distinct()),
         lambda: reports.table("model_cards").upsert(card, ["model_version"]),
     )
     if_current = F.when(F.col("is_current"), F.col("model_version"))
     n_versions, current = decisions.agg(F.count("*"), F.max(if_current)).first()
-    return with_probability(with_split(rows, settings), model.trees).select(
+    return with_probability(split, model.trees).select(
         "path",
         "row_no",
         "churn",

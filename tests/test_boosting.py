@@ -1,6 +1,7 @@
 """Training on tables large enough for fits to share their passes. All customers are made up for the tests."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ from stayscore.model import fitting, histograms
 from stayscore.model.grids import Candidate, grid
 from stayscore.model.saved import load_model
 from stayscore.operators.splits import with_split
-from stayscore.plans import experiments, release, training
+from stayscore.plans import experiments, exports, release, training
 from stayscore.schema import FEATURES, RAW_FIELDS
 from stayscore.settings import Settings
 from stayscore.sources.datasets import valid_features
+from stayscore.sources.stored_table import StoredTable
 from tests.brute_force import f1
 from tests.support import rows_of, write_table
 from tests.test_release import deliver
@@ -148,3 +150,32 @@ def test_a_fit_on_all_rows_sums_up_its_root_without_drawing_or_picking_rows(monk
         patch.setattr(np, "flatnonzero", None)
         (sums,) = histograms._histograms({0: (1.0, [], 0)}, [[]], [2, 3], 1.0, (42, 0), records)
     assert histograms._unzipped(sums).reshape(-1, 2).tolist() == [[1, 2], [3, 1], [1, -2], [1, 2], [2, 3]]
+
+
+def test_a_release_copies_its_registry_and_run_log_while_it_loads(spark, customers, tmp_path, monkeypatch):
+    all_begun = Barrier(3, timeout=120)
+
+    def once_all_have_begun(step):
+        def waiting(*arguments):
+            all_begun.wait()
+            return step(*arguments)
+
+        return waiting
+
+    monkeypatch.setattr(exports, "load_deliveries", once_all_have_begun(exports.load_deliveries))
+    monkeypatch.setattr(StoredTable, "insert_missing", once_all_have_begun(StoredTable.insert_missing))
+    assert release.release_from_deliveries(spark, deliver(tmp_path, customers[:8])).isEmpty()
+
+
+def test_a_pass_carries_no_trees_of_fits_that_wait_for_deeper_ones(spark, large_dir, monkeypatch):
+    map_partitions, carried = RDD.mapPartitions, []
+
+    def recorded(blocks, task, *arguments):
+        if getattr(task, "func", None) is histograms._histograms:
+            carried.append(len(task.args[1]))
+        return map_partitions(blocks, task, *arguments)
+
+    monkeypatch.setattr(RDD, "mapPartitions", recorded)
+    wanted = [(replace(SHORT, max_depth=depth), fitting.ALL_ROWS) for depth in (1, 3)]
+    fitting.ModelMatrix.prepare(valid_features(spark, large_dir), Settings()).fit(wanted, 42)
+    assert carried == [2, 1, 1] * SHORT.n_estimators
