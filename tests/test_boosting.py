@@ -179,3 +179,15 @@ def test_a_pass_carries_no_trees_of_fits_that_wait_for_deeper_ones(spark, large_
     wanted = [(replace(SHORT, max_depth=depth), fitting.ALL_ROWS) for depth in (1, 3)]
     fitting.ModelMatrix.prepare(valid_features(spark, large_dir), Settings()).fit(wanted, 42)
     assert carried == [2, 1, 1] * SHORT.n_estimators
+
+
+def test_the_passes_of_a_learning_curve_read_their_state_without_unpacking_it(spark, large_dir, monkeypatch):
+    persist, levels = RDD.persist, []
+
+    def recorded(blocks, level):
+        levels.append(level)
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", recorded)
+    experiments.learning_curve_scores(spark, large_dir, SHORT)
+    assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
