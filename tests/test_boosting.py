@@ -191,3 +191,13 @@ def test_the_passes_of_a_learning_curve_read_their_state_without_unpacking_it(sp
     monkeypatch.setattr(RDD, "persist", recorded)
     experiments.learning_curve_scores(spark, large_dir, SHORT)
     assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
+
+
+def test_a_lone_fit_on_many_blocks_shuffles_no_sums_and_keeps_its_result(spark, large_dir, passes, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    settings = Settings(rows_per_partition=900)
+    direct = rows_of(experiments.model_behavior_checks(spark, large_dir, SHORT, settings))
+    monkeypatch.setattr(histograms, "_PARTS_PER_SUM", 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    assert rows_of(experiments.model_behavior_checks(spark, large_dir, SHORT, settings)) == direct
+    assert passes == [2] * N_LEVELS + [1] * N_LEVELS
