Parse fetched pages once in ingest_scrapes

Symptom: ingest_scrapes read the page bodies three times, and shuffled them each time when the table was small enough to be spread over the cores.
Evidence: With 4.1 million samples and 8,160 pages, sizing the merge, merging and quarantining each ran their own exchange of bodies: 12.5, 10.7 and 12.6 MB.
Fix: Parse the pages once into a checkpoint that the three steps share, and keep a body there only if its page is bad.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 506 -> 456 s, shuffle 3.39 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 2497 -> 2012 s, shuffle 21.65 -> 5.81 GB, spill 3.23 -> 1.98 GB, read 2.42 -> 1.76 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 546 -> 490 s, shuffle 3.39 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -48,17 +48,19 @@ def ingest_scrapes(
     out = Workspace(spark, out_dir)
     store, key = out.timed_table("metric_samples", "ts"), [*SERIES, "ts"]
     given, fetched = _samples(spark, data_dir), read_table(spark, data_dir, "scrape_pages", spread=True)
+    body, is_bad = F.col("body"), F.col("fault").isNotNull()
+    # Pages are parsed once for all steps below. Only the quarantine needs a body after that.
+    pages = materialize(read_pages(fetched).withColumns({"n": most_samples(body), "body": F.when(is_bad, body)}))
     had_samples = store.exists()
-    times = given.select("ts", F.lit(1).alias("n")).union(fetched.select("ts", most_samples(F.col("body"))))
+    times = given.select("ts", F.lit(1).alias("n")).union(pages.select("ts", "n"))
     if had_samples:
         times = times.union(store.last_slot().select("ts", F.lit(0)))
     newest, n_samples = times.agg(F.max("ts"), F.zeroifnull(F.sum("n"))).first()
     expired = F.col("ts") < moment(newest and newest - RETENTION)
 
-    pages = read_pages(fetched)
     merged = merge_samples(given.where(~expired), pages.where(~expired), n_samples)
     stamped = merged.withColumn("service", F.lit(service))
-    bad = pages.where(F.col("fault").isNotNull()).drop("lines").distinct()
+    bad = pages.where(is_bad).drop("lines", "n").distinct()
     concurrently(
         spark,
         lambda: store.insert_missing(stamped, key),

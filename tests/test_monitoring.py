@@ -56,6 +56,23 @@ def test_ingesting_in_parts_and_again_expires_old_samples_and_doubles_nothing(sp
     assert sorted((row["instance_id"], row["ts"]) for row in quarantined) == sorted(bad)
 
 
+def test_the_quarantine_keeps_the_body_of_each_bad_page_even_if_expired_or_without_keys(spark, tmp_path):
+    now, long_ago = odd_tables.at(40 * 86_400), odd_tables.at(0)
+    # The broken bodies are made up for the test.
+    bad = [
+        {"instance_id": 1, "ts": now, "body": "a 1\n<html>", "fault": "unreadable line: <html>"},
+        {"instance_id": 1, "ts": long_ago, "body": "a", "fault": "unreadable line: a"},
+        {"instance_id": 1, "ts": None, "body": "b", "fault": "unreadable line: b"},
+        {"instance_id": None, "ts": now, "body": None, "fault": "fetch failed"},
+    ]
+    pages = [*bad, {"instance_id": 2, "ts": now, "body": ""}] * 2
+    folder = write_table(write_table(tmp_path / "in", "scrape_pages", pages), "metric_samples", [])
+    store = dashboard.ingest_scrapes(spark, folder, tmp_path / "out")
+    up = {"metric": "up", "label_set": "", "ts": now, "source": "page"}
+    assert_same_rows(store, [up | {"instance_id": each, "value": float(each == 2)} for each in (1, None, 2)])
+    assert_same_rows(stored_rows(spark, tmp_path, "out", "bad_pages"), bad)
+
+
 def test_each_instance_gets_a_page_that_reads_back_as_its_counters(spark, odd_dir, tmp_path):
     expected = defaultdict(lambda: {("up", ""): 1.0})
     for row in rows_of(traffic.metrics_exposition(spark, odd_dir, tmp_path)):

@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether the jobs hold up on large and skewed tables."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from stayscore.catalog import all_jobs
@@ -113,3 +114,17 @@ def test_samples_are_grouped_only_after_they_are_dealt_out_by_their_number(spark
     merged = append.call_args.args[1]
     assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", physical_plan(merged))[0] == "Exchange"
     assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+
+
+def writes_of(spark, folder, name, out_dir):
+    """The rows that the job hands to Spark's writer, by the name of their stored table."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as parquet:
+        all_jobs()[name](spark, folder, out_dir)
+    calls = [call.args for call in parquet.call_args_list]
+    return {str(Path(path).parent.relative_to(out_dir)): writer._df for writer, path in calls}
+
+
+def test_the_store_and_the_quarantine_do_not_read_the_pages_anew(spark, small_dir, tmp_path):
+    writes = writes_of(spark, small_dir, "ingest_scrapes", tmp_path)
+    assert writes.keys() == {"metric_samples", "bad_pages"}
+    assert not [file for rows in writes.values() for file in rows.inputFiles() if "scrape_pages" in file]
