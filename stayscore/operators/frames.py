Merge and store samples with one shuffle in ingest_scrapes

Symptom: ingest_scrapes shuffled every sample twice, 267 MB in all for 10 MB of input.
Evidence: With 4.1 million samples, the merge by series and time wrote 104 MB, and regrouping its scattered rows by day for the store wrote 150 MB more.
Fix: Deal samples out by ranges of time, merge them in the store's sort order and write them from the same tasks. Masses of copies of one sample or page are dropped first, so they cannot fill one task's sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 506 -> 456 s, shuffle 3.39 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 2497 -> 2012 s, shuffle 21.65 -> 5.81 GB, spill 3.23 -> 1.98 GB, read 2.42 -> 1.76 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 546 -> 490 s, shuffle 3.39 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayscore.session import materialize
 
 _PIECES_PER_GROUP = 1_024
+_KEY_BUCKETS = 1_024
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -26,6 +27,25 @@ def once_per_request(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
+def key_bucket(*key: str) -> Column:
+    """One of a fixed number of buckets. Counting rows by it shows a very frequent key without a shuffle of keys."""
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+
+
+def without_hot_copies(
+    rows: DataFrame, bucket: Column, counts: Mapping[int, int], most: int, alike: list[str] | None = None
+) -> DataFrame:
+    """Drop the copies of rows that have over ``most`` of them, which a repartition would bring into one task.
+
+    ``counts`` are the rows in each ``key_bucket``. Only buckets that exceed the mean by so many are shuffled, and
+    usually there is none. Copies are rows that are equal in the ``alike`` columns, by default in all.
+    """
+    mean = sum(counts.values()) / _KEY_BUCKETS
+    if not (hot := [number for number, count in counts.items() if count > mean + most]):
+        return rows
+    return rows.where(~bucket.isin(hot)).union(rows.where(bucket.isin(hot)).dropDuplicates(alike))
+
+
 def with_group_totals(
     rows: DataFrame, groups: Sequence[str], salt_by: Sequence[str], **totals: tuple[Callable[[str], Column], str]
 ) -> DataFrame:

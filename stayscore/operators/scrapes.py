@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.metric_text import is_sample_line, sample_parts
+from stayscore.functions.structs import record
 from stayscore.operators.frames import with_parsed
 from stayscore.operators.series import SERIES
 
@@ -28,7 +30,7 @@ def most_samples(body: Column) -> Column:
     return F.zeroifnull(F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n"))) + 1) + 1
 
 
-def merge_samples(stored: DataFrame, pages: DataFrame, n_samples: int) -> DataFrame:
+def merge_samples(stored: DataFrame, pages: DataFrame, n_samples: int, layout: Mapping[str, Column]) -> DataFrame:
     """One sample per series and time, with its ``source``, from stored samples and ``read_pages`` rows.
 
     Each page reports ``up``, and a faulty page nothing else. A stored sample wins over the page's
@@ -36,6 +38,7 @@ def merge_samples(stored: DataFrame, pages: DataFrame, n_samples: int) -> DataFr
 
     Samples are stored in a few bytes each and hardly ever repeat, so grouping them where they are read would hold
     millions in one task's memory for no gain. They are dealt out first, to as many tasks as ``n_samples`` need.
+    A task gets a range of time and adds the store's ``layout``, so one shuffle and one sort serve the write too.
     """
     tasks = max(math.ceil(n_samples / SAMPLES_PER_TASK), stored.sparkSession.sparkContext.defaultParallelism)
     usable = F.col("fault").isNull()
@@ -43,12 +46,12 @@ def merge_samples(stored: DataFrame, pages: DataFrame, n_samples: int) -> DataFr
     scraped = pages.select("instance_id", "ts", F.posexplode(lines).alias("precedence", "line")).select(
         "instance_id", "ts", "precedence", *sample_parts(F.col("line"))
     )
+    source = F.when(F.col("precedence") == _STORED, "stored").otherwise("page")
     return (
         scraped.unionByName(stored.withColumn("precedence", F.lit(_STORED)))
-        .repartition(tasks, *SERIES, "ts")
-        .groupBy(*SERIES, "ts")
-        .agg(
-            F.min_by("value", "precedence").alias("value"),
-            F.when(F.min("precedence") == _STORED, "stored").otherwise("page").alias("source"),
-        )
+        .repartitionByRange(tasks, "ts", *SERIES)
+        .withColumns(dict(layout))
+        .groupBy(*layout, *SERIES, "ts")
+        .agg(F.min_by(record(value=F.col("value"), source=source), "precedence").alias("winner"))
+        .select(*SERIES, "ts", "winner.*", *layout)
     )

@@ -15,10 +15,10 @@ from stayscore.functions.clock import epoch_seconds, moment, seconds
 from stayscore.functions.metric_text import label_value
 from stayscore.functions.numeric import any_of, as_column, finite, graded, is_finite, numeral
 from stayscore.operators import series
-from stayscore.operators.frames import salted_lookup, with_share
+from stayscore.operators.frames import key_bucket, salted_lookup, with_share, without_hot_copies
 from stayscore.operators.instruments import COUNTED_CODES, LATENCY_QUANTILES, OUTCOME_METRICS
 from stayscore.operators.ordered import Ordering
-from stayscore.operators.scrapes import merge_samples, most_samples, read_pages
+from stayscore.operators.scrapes import SAMPLES_PER_TASK, merge_samples, most_samples, read_pages
 from stayscore.operators.series import SERIES
 from stayscore.session import concurrently, materialize
 from stayscore.sources.tables import read_table
@@ -51,14 +51,21 @@ def ingest_scrapes(
     body, is_bad = F.col("body"), F.col("fault").isNotNull()
     # Pages are parsed once for all steps below. Only the quarantine needs a body after that.
     pages = materialize(read_pages(fetched).withColumns({"n": most_samples(body), "body": F.when(is_bad, body)}))
-    had_samples = store.exists()
-    times = given.select("ts", F.lit(1).alias("n")).union(pages.select("ts", "n"))
+    had_samples, bucket = store.exists(), key_bucket("instance_id", "ts")
+    times = given.select(bucket.alias("bucket"), "ts", F.lit(1).alias("n")).union(pages.select(bucket, "ts", "n"))
     if had_samples:
-        times = times.union(store.last_slot().select("ts", F.lit(0)))
-    newest, n_samples = times.agg(F.max("ts"), F.zeroifnull(F.sum("n"))).first()
+        times = times.union(store.last_slot().select(bucket, "ts", F.lit(0)))
+    newest, n_samples, counts = (
+        times.groupBy("bucket")
+        .agg(F.max("ts").alias("ts"), F.sum("n").alias("n"), F.count("*").alias("n_rows"))
+        .agg(F.max("ts"), F.zeroifnull(F.sum("n")), F.map_from_entries(F.collect_list(F.struct("bucket", "n_rows"))))
+        .first()
+    )
     expired = F.col("ts") < moment(newest and newest - RETENTION)
 
-    merged = merge_samples(given.where(~expired), pages.where(~expired), n_samples)
+    kept_samples = without_hot_copies(given.where(~expired), bucket, counts, SAMPLES_PER_TASK, key)
+    kept_pages = without_hot_copies(pages.where(~expired), bucket, counts, SAMPLES_PER_TASK)
+    merged = merge_samples(kept_samples, kept_pages, n_samples, store.layout())
     stamped = merged.withColumn("service", F.lit(service))
     bad = pages.where(is_bad).drop("lines", "n").distinct()
     concurrently(

@@ -31,6 +31,18 @@ class TimedTable(StoredTable):
         super().__init__(spark, root)
         self._time, self._slot_seconds = time, slot_seconds
 
+    def layout(self) -> dict[str, Column]:
+        """The columns that the files are divided and sorted by.
+
+        A job that has dealt its rows out by ranges of time may add these before it appends them. Such rows
+        are written by the tasks that hold them, without another shuffle. Readers do not see the columns.
+        """
+        return {"slot": F.floor(self._second() / self._slot_seconds), "_second": self._second()}
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The given rows whose keys are not stored yet. A join with stored ones undoes their ``layout``."""
+        return super().missing(rows.drop(*self.layout()) if self.exists() else rows, keys)
+
     def around(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The stored rows that lie, within their clock hour, between the first and last of the given ones."""
         second = self._second()
@@ -94,13 +106,17 @@ class TimedTable(StoredTable):
         return [part for _, same in groupby(sorted(parts, key=_slot), _slot) for part in compact(list(same), schema)]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._new_folder()
-        slotted = rows.withColumns({"_second": self._second(), "slot": F.floor(self._second() / self._slot_seconds)})
-        # Rebalancing gives a small slot one file, and spreads a large one over many tasks.
-        laid_out = slotted.hint("rebalance", "slot").sortWithinPartitions("slot", "_second")
-        laid_out.write.partitionBy("slot").parquet(f"{self.root}/{folder}")
+        folder, layout = self._new_folder(), self.layout()
+        if not set(layout) <= set(rows.columns):
+            # Rebalancing gives a small slot one file, and spreads a large one over many tasks.
+            rows = rows.withColumns(layout).hint("rebalance", "slot")
+        rows.sortWithinPartitions(*layout).write.partitionBy("slot").parquet(f"{self.root}/{folder}")
         return [f"{folder}/{name}" for name in files.names_in(self.spark, f"{self.root}/{folder}")]
 
+    def _commit(self, parts: list[str], schema: StructType, batch_id: int = -1) -> None:
+        layout = self.layout()
+        super()._commit(parts, StructType([field for field in schema if field.name not in layout]), batch_id)
+
 
 def _slot(part: str) -> int:
     return int(part.rpartition("slot=")[2])

@@ -56,6 +56,17 @@ def test_ingesting_in_parts_and_again_expires_old_samples_and_doubles_nothing(sp
     assert sorted((row["instance_id"], row["ts"]) for row in quarantined) == sorted(bad)
 
 
+def test_samples_with_nulls_or_a_repeated_key_are_stored_once(spark, tmp_path):
+    first = {"instance_id": 1, "metric": "a", "label_set": "", "ts": odd_tables.at(0), "value": None}
+    kept = [first, *[first | {name: None, "value": 2.0} for name in ("instance_id", "metric", "label_set")]]
+    repeated = [first | {"metric": "b", "value": value} for value in (1.0, 5.0, 3.0)]
+    folder = write_table(tmp_path, "metric_samples", [*kept, *kept, *repeated, first | {"ts": None}])
+    write_table(folder, "scrape_pages", [{"instance_id": 1, "ts": first["ts"], "body": "a 7\nb 7"}])
+    stored = [row | {"source": "stored"} for row in [*kept, repeated[-1]]]
+    up = first | {"metric": "up", "value": 1.0, "source": "page"}
+    assert_same_rows(dashboard.ingest_scrapes(spark, folder), [*stored, up])
+
+
 def test_the_quarantine_keeps_the_body_of_each_bad_page_even_if_expired_or_without_keys(spark, tmp_path):
     now, long_ago = odd_tables.at(40 * 86_400), odd_tables.at(0)
     # The broken bodies are made up for the test.

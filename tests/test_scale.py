@@ -12,6 +12,7 @@ from stayscore.catalog import all_jobs
 from stayscore.operators import scrapes
 from stayscore.operators.csv_checks import bad_rows
 from stayscore.operators.frames import with_group_totals
+from stayscore.plans import dashboard
 from stayscore.sources.deliveries import from_table
 from stayscore.sources.tables import read_table
 from stayscore.sources.timed_table import TimedTable
@@ -128,3 +129,31 @@ def test_the_store_and_the_quarantine_do_not_read_the_pages_anew(spark, small_di
     writes = writes_of(spark, small_dir, "ingest_scrapes", tmp_path)
     assert writes.keys() == {"metric_samples", "bad_pages"}
     assert not [file for rows in writes.values() for file in rows.inputFiles() if "scrape_pages" in file]
+
+
+def steps(rows):
+    """The shuffles of a plan and the steps that hold rows in memory, in order."""
+    return re.findall(r"\(\d+\) (Exchange|Sort|HashAggregate)\b", physical_plan(rows))
+
+
+def test_one_shuffle_and_one_sort_serve_the_merge_and_the_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scrapes, "SAMPLES_PER_TASK", 100)
+    up = {"instance_id": 1, "metric": "up", "label_set": "", "value": 1.0}
+    samples = [up | {"ts": at(864 * n)} for n in range(1_000)]
+    folder = write_table(write_table(tmp_path / "in", "metric_samples", samples), "scrape_pages", [])
+    written = writes_of(spark, folder, "ingest_scrapes", tmp_path / "out")["metric_samples"]
+    assert steps(written) == ["Exchange", "Sort"]
+    store = TimedTable(spark, tmp_path / "out" / "metric_samples", "ts").read()
+    assert store.columns == ["instance_id", "metric", "label_set", "ts", "value", "source", "service"]
+    assert len(store.inputFiles()) < written.rdd.getNumPartitions() + len({row["ts"].date() for row in samples})
+
+
+def test_masses_of_copies_of_a_sample_or_a_page_do_not_reach_the_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "SAMPLES_PER_TASK", 100)
+    samples = [{"instance_id": None, "metric": "up", "label_set": "", "ts": at(n), "value": -0.0} for n in range(50)]
+    page = {"instance_id": 2, "ts": at(0), "body": "a 1"}
+    folder = write_table(tmp_path, "metric_samples", samples + samples[:1] * 500)
+    with patch.object(dashboard, "merge_samples", side_effect=scrapes.merge_samples) as merge:
+        store = dashboard.ingest_scrapes(spark, write_table(folder, "scrape_pages", [page] * 500))
+    assert [rows.count() for rows in merge.call_args.args[:2]] == [50, 1]
+    assert sorted(str(row.value) for row in store.collect()) == ["-0.0"] * 50 + ["1.0"] * 2

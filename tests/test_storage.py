@@ -137,6 +137,15 @@ def test_a_timed_table_merges_each_day_s_small_files_apart(spark, tmp_path, monk
     assert sorted(row.n for row in table.read().collect()) == [0, 1, 3, 4, 24]
 
 
+def test_rows_that_bring_their_layout_stay_in_their_tasks_unless_they_are_joined(spark, tmp_path):
+    table = Workspace(spark, tmp_path).timed_table("timed", "ts")
+    for hours, n_files in [(range(24), 3), (range(12, 48), 3 + 1)]:
+        table.insert_missing(hourly(spark, *hours).repartitionByRange(3, "ts").withColumns(table.layout()), ["ts"])
+        assert (table.read().columns, len(table.read().inputFiles())) == (["ts", "n"], n_files)
+    assert sorted(row.n for row in table.read().collect()) == list(range(48))
+    assert sorted(row.n for row in table.matching(hourly(spark, 5, 30), ["ts"]).collect()) == [5, 30]
+
+
 def test_a_timed_table_opens_rewrites_and_expires_only_the_days_concerned(spark, tmp_path):
     table = Workspace(spark, tmp_path).timed_table("timed", "ts")
     table.append(hourly(spark, *range(24 * 10)))
