Shuffle a batch once, by time, in stream_endpoint_p95

Symptom: stream_endpoint_p95 shuffled every request twice, 202 MB in all for 48 MB of input.
Evidence: With 4.8 million requests, dropping copies wrote 103 MB and scattered the rows over time, so the ledger of ids regrouped them (71 MB) and every task sent partial sums for most windows (20 MB).
Fix: Deal a batch out by ranges of time, drop copies there and write the ledger from the same tasks. Ids of earlier batches and masses of copies of one request are removed beforehand. The other request streams share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 476 -> 445 s, shuffle 2.02 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.29 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2055 -> 1757 s, shuffle 12.06 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 7.79 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 467 -> 499 s, shuffle 2.02 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscore.operators.frames import key_bucket, without_hot_copies
 from stayscore.session import concurrently, materialize
 from stayscore.sources.timed_table import TimedTable
 from stayscore.sources.workspace import Workspace
@@ -14,6 +16,9 @@ from stayscore.streaming.runner import Pace, run_stream
 
 # A batch of at most this many rows (16 MB of ids) is broadcast, so that the ledger is scanned but not shuffled.
 MAX_BROADCAST_IDS = 2_000_000
+# About how many rows of a large batch go to one task, and how many make it worth using another core.
+REQUESTS_PER_TASK = 250_000
+_BUSY_TASK_REQUESTS = 25_000
 
 
 def run_on_first_arrivals(
@@ -23,27 +28,43 @@ def run_on_first_arrivals(
 
     The ids that have arrived are kept in the ledger ``_arrivals/<name>``, in the order of ``ts``. Copies are
     exact and so share that time: a batch is compared only with the stretches of time that it holds.
+
+    Each task gets a range of time. That one shuffle brings copies together, lays the rows out for the ledger,
+    and leaves the rows of a time window side by side for ``apply``.
     """
     ledger = out.timed_table(f"_arrivals/{name}", "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unseen = materialize(batch.distinct())
+        bucket = key_bucket("request_id")
+        counts = dict(batch.groupBy(bucket).count().collect())
+        rows, n_rows = without_hot_copies(batch, bucket, counts, REQUESTS_PER_TASK), sum(counts.values())
         if ledger.exists():
-            unseen = materialize(_without_earlier(unseen, batch_id, ledger))
+            rows = _without_earlier(rows, n_rows, batch_id, ledger)
+        unseen = materialize(_distinct_by_time(rows, n_rows))
 
         def record() -> None:
             if not ledger.has_batch(batch_id):
                 entries = unseen.select("request_id", "ts", F.lit(batch_id).cast("bigint").alias("batch_id"))
-                ledger.append(entries, batch_id)
+                ledger.append(entries.withColumns(ledger.layout()), batch_id)
 
         concurrently(batch.sparkSession, lambda: apply(unseen, batch_id), record)
 
     run_stream(requests, name, out, pace, handle)
 
 
-def _without_earlier(batch: DataFrame, batch_id: int, ledger: TimedTable) -> DataFrame:
+def _distinct_by_time(batch: DataFrame, n_rows: int) -> DataFrame:
+    """Each row once, dealt out by ranges of time. A task holds one sort, where ``distinct`` would need two maps."""
+    busy_cores = min(batch.sparkSession.sparkContext.defaultParallelism, n_rows // _BUSY_TASK_REQUESTS)
+    tasks = max(math.ceil(n_rows / REQUESTS_PER_TASK), busy_cores, 1)
+    copies = Window.partitionBy("ts", *batch.drop("ts").columns).orderBy("ts")
+    numbered = batch.repartitionByRange(tasks, "ts", "request_id").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
+def _without_earlier(batch: DataFrame, n_rows: int, batch_id: int, ledger: TimedTable) -> DataFrame:
     """The batch's rows that are not in the ledger. A repeated batch ignores its own entries."""
     earlier = ledger.around(batch).where(F.col("batch_id") < batch_id).select("request_id")
-    if batch.count() <= MAX_BROADCAST_IDS:
-        earlier = earlier.join(F.broadcast(batch.select("request_id")), "request_id", "semi")
+    if n_rows <= MAX_BROADCAST_IDS:
+        # The ids that are found are some of the batch's own, so they are within the same limit.
+        earlier = F.broadcast(earlier.join(F.broadcast(batch.select("request_id")), "request_id", "semi"))
     return batch.join(earlier, "request_id", "anti")

@@ -16,6 +16,7 @@ from stayscore.plans import dashboard
 from stayscore.sources.deliveries import from_table
 from stayscore.sources.tables import read_table
 from stayscore.sources.timed_table import TimedTable
+from stayscore.streaming import arrivals
 from tests.odd_tables import at
 from tests.support import assert_same_rows, physical_plan, rows_of, session_setting, write_table
 
@@ -157,3 +158,24 @@ def test_masses_of_copies_of_a_sample_or_a_page_do_not_reach_the_merge(spark, tm
         store = dashboard.ingest_scrapes(spark, write_table(folder, "scrape_pages", [page] * 500))
     assert [rows.count() for rows in merge.call_args.args[:2]] == [50, 1]
     assert sorted(str(row.value) for row in store.collect()) == ["-0.0"] * 50 + ["1.0"] * 2
+
+
+def test_a_stream_s_ledger_is_written_without_a_shuffle_of_its_own_in_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "REQUESTS_PER_TASK", 100)
+    requests = [{"request_id": n, "ts": at(864 * n if n % 3 else 0), "duration_s": 0.1} for n in range(1_000)]
+    folder = write_table(tmp_path / "in", "http_requests", requests)
+    entries = writes_of(spark, folder, "stream_endpoint_p95", tmp_path / "out")["_arrivals/endpoint_p95"]
+    assert steps(entries) == ["Sort"]
+    assert entries.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+    ledger = TimedTable(spark, tmp_path / "out" / "_arrivals" / "endpoint_p95", "ts").read()
+    assert (ledger.columns, ledger.count()) == (["request_id", "ts", "batch_id"], 1_000)
+    assert len(ledger.inputFiles()) < 10 + len({row["ts"].date() for row in requests})
+
+
+def test_masses_of_copies_of_a_request_are_dropped_before_a_batch_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "REQUESTS_PER_TASK", 100)
+    requests = [{"request_id": n, "ts": at(n), "duration_s": 0.1} for n in range(50)]
+    folder = write_table(tmp_path, "http_requests", requests + requests[:1] * 500)
+    with patch.object(arrivals, "_distinct_by_time", side_effect=arrivals._distinct_by_time) as deal_out:
+        windows = all_jobs()["stream_endpoint_p95"](spark, folder)
+    assert deal_out.call_args.args[0].count() == sum(row.n_requests for row in windows.collect()) == 50
