@@ -26,7 +26,7 @@ from stayscore.operators.instruments import (
 )
 from stayscore.operators.ordered import Ordering, exact_quantiles
 from stayscore.operators.profile import SKETCH_ACCURACY
-from stayscore.session import materialize
+from stayscore.session import materialize, shuffle_partitions
 from stayscore.sources.tables import read_table
 from stayscore.sources.workspace import Workspace
 
@@ -186,28 +186,35 @@ def metric_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .select("instance_id", "metric", "latest.label_set", "latest.value")
     )
     samples = counters.unionByName(_observed_samples(spark, data_dir, instances)).unionByName(gauges)
-    family = family_of(F.col("metric"))
+    _, series, metric, edge = exposition.page_order()
+    family, page = F.col("family"), Window.partitionBy("instance_id").orderBy("family", "series", metric, "edge")
+    # One shuffle serves the numbering and the export. Labels are costly to parse, so that is done before a page
+    # meets in one task. All other text is made afterwards and does not travel.
     pages = materialize(
-        samples.select(
+        samples.withColumns({"series": series, "edge": edge})
+        .repartition(shuffle_partitions(spark), "instance_id")
+        .withColumn("family", family_of(metric))
+        .withColumns({"position": F.row_number().over(page), "previous_family": F.lag(family).over(page)})
+        .select(
             "instance_id",
             "metric",
             "label_set",
-            family.alias("family"),
+            "family",
             look_up(_FAMILIES, family)[0].alias("kind"),
-            F.row_number().over(Window.partitionBy("instance_id").orderBy(*exposition.page_order())).alias("position"),
+            "position",
             "value",
             sample_line(F.col("metric"), F.col("label_set"), F.col("value").cast("string")).alias("line"),
+            (~family.eqNullSafe(F.col("previous_family"))).alias("opens_family"),
         )
     )
-    headings = pages.groupBy("instance_id", "family", "kind").agg((F.min("position") - 0.5).alias("position"))
-    help_text = look_up(_FAMILIES, F.col("family"))[1]
-    heading = F.format_string("# HELP %1$s %2$s\n# TYPE %1$s %3$s", "family", help_text, "kind")
-    lines = pages.unionByName(headings.withColumn("line", heading), allowMissingColumns=True)
+    help_text = look_up(_FAMILIES, family)[1]
+    headed = F.format_string("# HELP %1$s %2$s\n# TYPE %1$s %3$s\n%4$s", "family", help_text, "kind", "line")
+    lines = pages.withColumn("line", F.when(F.col("opens_family"), headed).otherwise(F.col("line")))
     out = Workspace(spark, out_dir)
-    folder = out.export_pages("metric_pages", lines, "instance_id", ["position"], whole=True)
+    folder = out.export_pages("metric_pages", lines, "instance_id", ["position"], whole=True, gathered=True)
     current = instances.withColumn("folder", F.concat(F.lit(f"{folder}/instance_id="), "instance_id"))
     out.table("current_pages").upsert(current, ["instance_id"])
-    return pages
+    return pages.drop("opens_family")
 
 
 def _publish(samples: DataFrame, number: Column, name: str, out: Workspace) -> DataFrame:

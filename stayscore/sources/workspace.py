@@ -79,17 +79,25 @@ class Workspace:
         return folder
 
     def export_pages(
-        self, name: str, lines: DataFrame, page: str, order: Sequence[Column | str] = ("line",), whole: bool = False
+        self,
+        name: str,
+        lines: DataFrame,
+        page: str,
+        order: Sequence[Column | str] = ("line",),
+        whole: bool = False,
+        gathered: bool = False,
     ) -> str:
         """Write the column ``line`` as text in the given order, in one folder per value of the ``page`` column.
 
         A page is one file. Unless it must stay ``whole``, a very long one is shared among all tasks.
+        Pages that are ``gathered`` in one partition each already are written from there, without a shuffle.
         """
         folder = self._export_folder(name)
-        too_long = lines.groupBy(page).count().where(F.col("count") > LONG_PAGE)
-        piece = F.when(F.col(page).isin([] if whole else [row[page] for row in too_long.collect()]), F.col("line"))
-        dealt_out = lines.repartition(shuffle_partitions(self.spark), page, piece)
-        dealt_out.sortWithinPartitions(page, *order).select(page, "line").write.partitionBy(page).text(folder)
+        if not gathered:
+            too_long = lines.groupBy(page).count().where(F.col("count") > LONG_PAGE)
+            piece = F.when(F.col(page).isin([] if whole else [row[page] for row in too_long.collect()]), F.col("line"))
+            lines = lines.repartition(shuffle_partitions(self.spark), page, piece)
+        lines.sortWithinPartitions(page, *order).select(page, "line").write.partitionBy(page).text(folder)
         return folder
 
     def _export_folder(self, name: str) -> str:

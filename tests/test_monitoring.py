@@ -9,7 +9,7 @@ from stayscore.operators.instruments import INPUT_EDGES, LATENCY_QUANTILES, MODE
 from stayscore.plans import dashboard, traffic
 from tests import odd_tables
 from tests.brute_force import assert_near_rank, is_finite, numeral, once
-from tests.support import assert_same_rows, rows_of, stored_rows, table_rows, write_table
+from tests.support import assert_same_rows, rows_of, session_setting, stored_rows, table_rows, write_table
 
 PAIR = r'[a-zA-Z_]\w*="(?:[^"\\]|\\.)*"'
 SAMPLE = re.compile(rf"([a-zA-Z_:][\w:]*)(?:\{{((?:{PAIR}(?:,{PAIR})*)?)\}})? (.*)", re.ASCII)
@@ -195,6 +195,27 @@ def test_a_complete_page_has_headed_families_in_order_and_is_replaced_by_the_nex
     assert after.keys() == before.keys() and [each for each in after if after[each] != before[each]] == [instance]
 
 
+def test_pages_of_requests_with_nulls_and_repeated_ids_stay_whole_in_several_tasks(spark, empty_dir, tmp_path):
+    first = {"request_id": 1, "instance_id": 1, "method": "GET", "endpoint": "/", "status": 200, "duration_s": 0.5}
+    changes = [{}, {"duration_s": 0.25}, {"status": 500}, {"instance_id": None}, {"instance_id": 2, "endpoint": None}]
+    folder = write_table(tmp_path / "in", "http_requests", [first | change for change in changes] * 2)
+    write_table(write_table(folder, "prediction_log", []), "metric_samples", [])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = sorted(traffic.metric_pages(spark, folder, tmp_path).collect(), key=lambda row: row.position)
+    assert [row.line for row in rows if row.instance_id == 1 and row.value and "_bucket" not in row.metric] == [
+        'http_request_duration_seconds_count{endpoint="/",method="GET"} 2.0',
+        'http_request_duration_seconds_sum{endpoint="/",method="GET"} 0.75',
+        'http_requests_total{endpoint="/",method="GET",status="200"} 1.0',
+        'http_requests_total{endpoint="/",method="GET",status="500"} 1.0',
+    ]
+    for instance in (1, 2, None):
+        (page,) = tmp_path.glob(f"metric_pages/*/instance_id={instance or '__HIVE_DEFAULT_PARTITION__'}/*.txt")
+        lines, own = page.read_text().splitlines(), [row for row in rows if row.instance_id == instance]
+        assert [line for line in lines if not line.startswith("#")] == [row.line for row in own]
+        assert len(lines) == len(own) + 2 * len({row.family for row in own})
+    assert traffic.metric_pages(spark, empty_dir).isEmpty()
+
+
 def test_each_kind_of_health_and_panels_that_read_the_store(spark, tmp_path):
     bodies = [
         None,

@@ -179,3 +179,11 @@ def test_masses_of_copies_of_a_request_are_dropped_before_a_batch_is_dealt_out(s
     with patch.object(arrivals, "_distinct_by_time", side_effect=arrivals._distinct_by_time) as deal_out:
         windows = all_jobs()["stream_endpoint_p95"](spark, folder)
     assert deal_out.call_args.args[0].count() == sum(row.n_requests for row in windows.collect()) == 50
+
+
+def test_a_page_s_samples_are_shuffled_once_and_its_lines_never(spark, small_dir):
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as export:
+        plan = plan_of(spark, small_dir, "metric_pages")
+    (columns,) = {frozenset(columns) for columns, _ in shuffles(plan) if "label_set" in columns}
+    assert not columns & {"line", "kind", "family"}
+    assert steps(export.call_args.args[0]._df) == ["Sort"]
