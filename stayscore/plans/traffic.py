@@ -17,7 +17,7 @@ from stayscore.functions.presentation import look_up
 from stayscore.functions.structs import fan_out, named, record
 from stayscore.operators import exposition, instruments
 from stayscore.operators.exposition import Distribution
-from stayscore.operators.frames import once_per_request, with_share
+from stayscore.operators.frames import counted_requests, once_per_request, requests_by_range, with_share
 from stayscore.operators.instruments import (
     LATENCY_QUANTILES,
     MODEL_SECONDS_EDGES,
@@ -59,8 +59,12 @@ _FAMILIES = {
 
 
 def _request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = once_per_request(read_table(spark, data_dir, "http_requests"), "instance_id", *REQUEST_LABELS)
-    return requests.groupBy("instance_id", *REQUEST_LABELS).agg(F.count("*").alias("n_requests"))
+    """Requests per series. A task gets few series, so their labels compress well and it sends on few counts."""
+    series = ["instance_id", *REQUEST_LABELS]
+    series_hash = F.xxhash64(*series)
+    log, n_rows = counted_requests(read_table(spark, data_dir, "http_requests").select("request_id", *series))
+    requests = once_per_request(requests_by_range(log, n_rows, series_hash), series_hash.alias("series_hash"), *series)
+    return requests.groupBy(*series).agg(F.count("*").alias("n_requests"))
 
 
 def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

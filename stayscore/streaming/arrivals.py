@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.operators.frames import key_bucket, without_hot_copies
+from stayscore.operators.frames import counted_requests, requests_by_range
 from stayscore.session import concurrently, materialize
 from stayscore.sources.timed_table import TimedTable
 from stayscore.sources.workspace import Workspace
@@ -16,9 +15,6 @@ from stayscore.streaming.runner import Pace, run_stream
 
 # A batch of at most this many rows (16 MB of ids) is broadcast, so that the ledger is scanned but not shuffled.
 MAX_BROADCAST_IDS = 2_000_000
-# About how many rows of a large batch go to one task, and how many make it worth using another core.
-REQUESTS_PER_TASK = 250_000
-_BUSY_TASK_REQUESTS = 25_000
 
 
 def run_on_first_arrivals(
@@ -35,9 +31,7 @@ def run_on_first_arrivals(
     ledger = out.timed_table(f"_arrivals/{name}", "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bucket = key_bucket("request_id")
-        counts = dict(batch.groupBy(bucket).count().collect())
-        rows, n_rows = without_hot_copies(batch, bucket, counts, REQUESTS_PER_TASK), sum(counts.values())
+        rows, n_rows = counted_requests(batch)
         if ledger.exists():
             rows = _without_earlier(rows, n_rows, batch_id, ledger)
         unseen = materialize(_distinct_by_time(rows, n_rows))
@@ -54,10 +48,8 @@ def run_on_first_arrivals(
 
 def _distinct_by_time(batch: DataFrame, n_rows: int) -> DataFrame:
     """Each row once, dealt out by ranges of time. A task holds one sort, where ``distinct`` would need two maps."""
-    busy_cores = min(batch.sparkSession.sparkContext.defaultParallelism, n_rows // _BUSY_TASK_REQUESTS)
-    tasks = max(math.ceil(n_rows / REQUESTS_PER_TASK), busy_cores, 1)
     copies = Window.partitionBy("ts", *batch.drop("ts").columns).orderBy("ts")
-    numbered = batch.repartitionByRange(tasks, "ts", "request_id").withColumn("_copy", F.row_number().over(copies))
+    numbered = requests_by_range(batch, n_rows, "ts").withColumn("_copy", F.row_number().over(copies))
     return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 

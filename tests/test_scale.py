@@ -9,10 +9,10 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from stayscore.catalog import all_jobs
-from stayscore.operators import scrapes
+from stayscore.operators import frames, scrapes
 from stayscore.operators.csv_checks import bad_rows
 from stayscore.operators.frames import with_group_totals
-from stayscore.plans import dashboard
+from stayscore.plans import dashboard, traffic
 from stayscore.sources.deliveries import from_table
 from stayscore.sources.tables import read_table
 from stayscore.sources.timed_table import TimedTable
@@ -161,7 +161,7 @@ def test_masses_of_copies_of_a_sample_or_a_page_do_not_reach_the_merge(spark, tm
 
 
 def test_a_stream_s_ledger_is_written_without_a_shuffle_of_its_own_in_even_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(arrivals, "REQUESTS_PER_TASK", 100)
+    monkeypatch.setattr(frames, "REQUESTS_PER_TASK", 100)
     requests = [{"request_id": n, "ts": at(864 * n if n % 3 else 0), "duration_s": 0.1} for n in range(1_000)]
     folder = write_table(tmp_path / "in", "http_requests", requests)
     entries = writes_of(spark, folder, "stream_endpoint_p95", tmp_path / "out")["_arrivals/endpoint_p95"]
@@ -173,7 +173,7 @@ def test_a_stream_s_ledger_is_written_without_a_shuffle_of_its_own_in_even_tasks
 
 
 def test_masses_of_copies_of_a_request_are_dropped_before_a_batch_is_dealt_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(arrivals, "REQUESTS_PER_TASK", 100)
+    monkeypatch.setattr(frames, "REQUESTS_PER_TASK", 100)
     requests = [{"request_id": n, "ts": at(n), "duration_s": 0.1} for n in range(50)]
     folder = write_table(tmp_path, "http_requests", requests + requests[:1] * 500)
     with patch.object(arrivals, "_distinct_by_time", side_effect=arrivals._distinct_by_time) as deal_out:
@@ -187,3 +187,16 @@ def test_a_page_s_samples_are_shuffled_once_and_its_lines_never(spark, small_dir
     (columns,) = {frozenset(columns) for columns, _ in shuffles(plan) if "label_set" in columns}
     assert not columns & {"line", "kind", "family"}
     assert steps(export.call_args.args[0]._df) == ["Sort"]
+
+
+def test_requests_are_shuffled_once_to_be_counted_and_only_a_busy_series_spans_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "REQUESTS_PER_TASK", 100)
+    requests = [{"request_id": n, "instance_id": n % 40 if n % 2 else None} for n in range(1_000)]
+    folder = write_table(tmp_path, "http_requests", requests * 2)
+    with patch.object(traffic, "once_per_request", side_effect=frames.once_per_request) as once:
+        counts = traffic._request_counts(spark, folder)
+    assert steps(counts).count("Exchange") == 2
+    assert sorted(row.n_requests for row in counts.collect()) == [25] * 20 + [500]
+    dealt_out = once.call_args.args[0].withColumn("task", F.spark_partition_id())
+    assert dealt_out.groupBy("task").count().agg(F.max("count")).first()[0] < 150
+    assert dealt_out.select("task", "instance_id").distinct().count() <= 20 + 20
